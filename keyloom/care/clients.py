@@ -18,7 +18,7 @@ from keyloom.sources.tables import CLIENTS, EVENTS
 def client_address_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each client's addresses into one object keyed ``addresses.<type>.<attribute>``."""
     clients = with_fields(
-        CLIENTS.read(spark, data_dir),
+        CLIENTS.scan(spark, data_dir),
         "json",
         addresses=Field("addresses", "array<map<string, variant>>"),
     )
@@ -36,7 +36,7 @@ def events_with_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     Deleted rows are left out on both sides, and events without a known client stay.
     """
     events = with_fields(
-        EVENTS.read_live(spark, data_dir), "json", event_type=EVENT_TYPE, entity_id=ENTITY_ID
+        EVENTS.scan_live(spark, data_dir), "json", event_type=EVENT_TYPE, entity_id=ENTITY_ID
     ).selectExpr("id AS event_id", "event_type", "entity_id")
     details = {
         "first_name": "firstName",
@@ -44,7 +44,7 @@ def events_with_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         "age": "attributes.age",
         "edd": "attributes.edd",
     }
-    records = with_fields(CLIENTS.read_live(spark, data_dir), "json", entity_id=ENTITY_ID, **details)
+    records = with_fields(CLIENTS.scan_live(spark, data_dir), "json", entity_id=ENTITY_ID, **details)
     clients = latest_per_key(
         records.where("entity_id IS NOT NULL"), ["entity_id"], ["server_version", "id"]
     ).selectExpr("entity_id", "id AS client_id", *details)
@@ -57,7 +57,7 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Identifiers match ignoring case and outer spaces. Each record is linked only to the lowest
     record with the same mark, so a mark shared by n records gives n links and not all pairs.
     """
-    clients = CLIENTS.read_live(spark, data_dir)
+    clients = CLIENTS.scan_live(spark, data_dir)
     filled = "filter(map_entries(identifiers), entry -> trim(entry.value) != '')"
     normalised = "to_json(array(lower(entry.key), lower(trim(entry.value))))"
     identifier_marks = f"coalesce(transform({filled}, entry -> {normalised}), array())"

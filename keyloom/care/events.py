@@ -30,7 +30,7 @@ def client_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = stage(
         with_fields(
-            EVENTS.read_live(spark, data_dir),
+            EVENTS.scan_live(spark, data_dir),
             "json",
             entity_id=ENTITY_ID,
             event_type=EVENT_TYPE,
@@ -65,7 +65,7 @@ def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical document, so no payload is shuffled.
     """
     events, seen = stage_observed(
-        EVENTS.read_live(spark, data_dir)
+        EVENTS.scan_live(spark, data_dir)
         .selectExpr("*", parse_step("json", before_filter=True))
         .selectExpr(
             "id",
@@ -101,7 +101,7 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each combination of top-level keys within an event type, commonest first."""
     commonest_first = Window.partitionBy("event_type").orderBy(F.desc("event_count"), "first_id")
     return (
-        EVENTS.read(spark, data_dir)
+        EVENTS.scan(spark, data_dir)
         .selectExpr("id", parse_step("json", before_filter=True))
         .selectExpr(
             "id",
@@ -124,7 +124,7 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedded_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the details of all events to their scalars, decoding JSON in strings at any depth."""
-    events = EVENTS.read(spark, data_dir).where(may_hold_text("json", "details"))
+    events = EVENTS.scan(spark, data_dir).where(may_hold_text("json", "details"))
     return unfold(events, ["id"], parse("json").child("details"), DECODED_SCALARS).selectExpr(
         "id", "pointer", "decode_count", f"{Json('value').text()} AS value"
     )

@@ -34,7 +34,7 @@ def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Observations and values are numbered from 1. One without values has ``value_no`` 0.
     """
     events = with_fields(
-        EVENTS.read(spark, data_dir),
+        EVENTS.scan(spark, data_dir),
         "json",
         event_type=EVENT_TYPE,
         entity_id=ENTITY_ID,
@@ -59,7 +59,7 @@ def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each event type's observation columns, and how many values repeats overwrite there."""
     events = with_fields(
-        EVENTS.read(spark, data_dir),
+        EVENTS.scan(spark, data_dir),
         "json",
         event_type=EVENT_TYPE,
         obs=Field(OBSERVATIONS, "array<map<string, string>>"),
@@ -83,7 +83,7 @@ def event_key_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = (
         with_fields(
-            EVENTS.read(spark, data_dir),
+            EVENTS.scan(spark, data_dir),
             "json",
             event_type=EVENT_TYPE,
             event_date=EVENT_DATE,
@@ -121,7 +121,7 @@ def observation_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` is of the type's events that answered the field at all. Deleted events don't count.
     """
     events = with_fields(
-        EVENTS.read_live(spark, data_dir),
+        EVENTS.scan_live(spark, data_dir),
         "json",
         event_type=EVENT_TYPE,
         entity_id=ENTITY_ID,
@@ -161,7 +161,7 @@ def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = (
         with_fields(
-            EVENTS.read_live(spark, data_dir),
+            EVENTS.scan_live(spark, data_dir),
             "json",
             entity_id=ENTITY_ID,
             event_date=EVENT_DATE,
@@ -196,7 +196,7 @@ def typed_exam_table(spark: SparkSession, data_dir: str) -> DataFrame:
     as bad.
     """
     exams = of_type(
-        EVENTS.read_live(spark, data_dir),
+        EVENTS.scan_live(spark, data_dir),
         PHYSICAL_EXAM,
         entity_id=ENTITY_ID,
         event_date=EVENT_DATE,
@@ -224,7 +224,7 @@ def approx_observation_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     Counts and extremes are exact. Deleted events don't count.
     """
     events = with_fields(
-        EVENTS.read_live(spark, data_dir),
+        EVENTS.scan_live(spark, data_dir),
         "json",
         event_type=EVENT_TYPE,
         obs=observations("values: array<variant>"),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from keyloom.session import concurrently
 from keyloom.sources.files import Location, output_folder
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.layouts import BucketedLayout, PartitionedLayout, buckets_for
-from keyloom.sources.staging import stage_observed
+from keyloom.sources.staging import held
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import CLIENTS, EVENT_FEED, EVENTS, DocumentSource
 
@@ -46,9 +43,14 @@ class EventStore:
         if not self.table.exists():
             self.table.replace(events.withColumn("action", F.lit("unchanged")))
 
-    def merge(self, feed: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Write the feed rows that have an id and outrank the stored row. Deletions are rows too."""
-        self.table.update(self.table.winners(feed.where("id IS NOT NULL")), notes)
+    def merge(self, feed: DataFrame) -> None:
+        """Write the feed rows that have an id and outrank the stored row, deletions included.
+
+        Rows that were merged before outrank nothing, so a repeated merge writes nothing.
+        """
+        with held(self.table.winners(feed.where("id IS NOT NULL"))) as winners:
+            if not winners.isEmpty():
+                self.table.update(winners)
 
 
 class FlatEventStore:
@@ -72,11 +74,9 @@ class FlatEventStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Flatten and write the usable feed rows that outrank the stored row, and no others."""
-        winners, seen = stage_observed(
-            self.table.winners(feed.where(f"{DELIVERY_PROBLEM} IS NULL")), found=F.count("*")
-        )
-        if seen["found"]:
-            self._store(winners)
+        with held(self.table.winners(feed.where(f"{DELIVERY_PROBLEM} IS NULL"))) as winners:
+            if not winners.isEmpty():
+                self._store(winners)
 
     def _store(self, events: DataFrame) -> None:
         carried = list(EVENTS.columns)
@@ -109,7 +109,7 @@ def flat_table_upsert(
     folder = output_folder(spark, output_dir)
     feed = EVENT_FEED.read(spark, data_dir)
     store = FlatEventStore(spark, folder)
-    store.load_once(EVENTS.read(spark, data_dir))
+    store.load_once(EVENTS.scan(spark, data_dir))
     StoredTable(spark, f"{folder}/quarantine").replace(unusable_deliveries(feed))
     store.merge(feed)
     return labelled_cells(store.table.read(), EVENTS.envelope, store.keys).where("value IS NOT NULL")
@@ -169,7 +169,7 @@ def entity_lookup_layout(
 def store_by_event_type(spark: SparkSession, data_dir: str, folder: str) -> PartitionedLayout:
     """Store all events with their ``event_type``, so that one type can be read on its own."""
     layout = PartitionedLayout(spark, f"{folder}/events_by_type", "event_type")
-    events = EVENTS.read(spark, data_dir)
+    events = EVENTS.scan(spark, data_dir)
     layout.write(events.selectExpr("*", f"{field_text('json', EVENT_TYPE)} AS event_type"))
     return layout
 
@@ -179,7 +179,7 @@ def store_by_entity(
 ) -> BucketedLayout:
     """Store all clients or events with their ``entity_id``, so that one entity is cheap to find."""
     layout = BucketedLayout(spark, f"{folder}/{source.view_stem}s_by_entity", "entity_id")
-    rows = source.read(spark, data_dir)
+    rows = source.scan(spark, data_dir)
     buckets = buckets_for(Location(spark, source.path(data_dir)).size())
     layout.write(rows.selectExpr("*", f"{field_text('json', ENTITY_ID)} AS entity_id"), buckets)
     return layout

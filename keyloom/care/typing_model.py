@@ -28,7 +28,7 @@ def predict_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     in_training = F.expr(f"actual_type IS NOT NULL AND id % {HELD_OUT_EVERY} != 0")
     events, seen = stage_observed(
-        _structures(EVENTS.read(spark, data_dir)), training=F.count_if(in_training)
+        _structures(EVENTS.scan(spark, data_dir)), training=F.count_if(in_training)
     )
     unseen = events.where(~in_training)
     if not seen["training"]:

@@ -59,20 +59,18 @@ class CareViews:
     events: DocumentTable
     namespace: str | None = None
 
-    def refresh(self) -> list[Published]:
-        """Rebuild every view, with one discovery scan per table.
-
-        Nothing is published until both scans are done, so a failed one leaves all views as they
-        were.
-        """
-        spark = self.events.spark
+    def plan(self) -> list[View]:
+        """Define every view, with one discovery scan per table."""
         wanted = [
             (self.clients, FLAT_VIEW, CLIENT_DETAILED_VIEW),
             (self.events, FLAT_VIEW, EVENT_TYPE_VIEWS, CONTACT_VISIT_VIEW),
         ]
-        planned = concurrently(spark, lambda table_and_specs: plan_views(*table_and_specs), wanted)
-        by_name = {view.name: view for views in planned for view in views}
-        return ViewCatalog(spark, self.namespace).publish(list(by_name.values()))
+        planned = concurrently(self.events.spark, lambda each: plan_views(*each), wanted)
+        return list({view.name: view for views in planned for view in views}.values())
+
+    def refresh(self) -> list[Published]:
+        """Rebuild every view. All discovery comes first, so a failure in it changes no view."""
+        return ViewCatalog(self.events.spark, self.namespace).publish(self.plan())
 
 
 def client_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _TASK = "struct<key: string, value: string, isComplete: variant, createdAt: vari
 def visit_details_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a fixed set of fields from every visit's details, with no key discovery."""
     visits = of_type(
-        EVENTS.read(spark, data_dir),
+        EVENTS.scan(spark, data_dir),
         CONTACT_VISIT,
         entity_id=ENTITY_ID,
         contact="details.Contact",
@@ -48,7 +48,7 @@ def visit_details_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_test_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each visit's twice-encoded task list into a typed row per task, numbered from 1."""
     visits = of_type(
-        EVENTS.read(spark, data_dir),
+        EVENTS.scan(spark, data_dir),
         CONTACT_VISIT,
         entity_id=ENTITY_ID,
         task_list="details.open_test_tasks",
@@ -72,7 +72,7 @@ def open_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by site and test the clients whose latest visit left that test open."""
     visits = (
         of_type(
-            EVENTS.read_live(spark, data_dir),
+            EVENTS.scan_live(spark, data_dir),
             CONTACT_VISIT,
             entity_id=ENTITY_ID,
             event_date=EVENT_DATE,
@@ -101,7 +101,7 @@ def monthly_attention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by month and team the visits that assessed each flag, and those that raised it."""
     visits = (
         of_type(
-            EVENTS.read_live(spark, data_dir),
+            EVENTS.scan_live(spark, data_dir),
             CONTACT_VISIT,
             entity_id=ENTITY_ID,
             event_date=EVENT_DATE,
@@ -130,7 +130,7 @@ def visit_linked_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ids that each visit lists.
     """
     events = with_fields(
-        EVENTS.read_live(spark, data_dir),
+        EVENTS.scan_live(spark, data_dir),
         "json",
         event_type=EVENT_TYPE,
         own_id=SUBMISSION_ID,

@@ -15,7 +15,7 @@ from keyloom.session import concurrently
 from keyloom.sources.csv_files import read_csv, write_csv
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.files import output_folder
-from keyloom.sources.staging import stage_split
+from keyloom.sources.staging import held_apart
 from keyloom.sources.stored import Output
 from keyloom.sources.tables import SUBMISSIONS
 
@@ -56,17 +56,14 @@ def export_forms(submissions: DocumentTable, export: Output) -> list[View]:
     """
     spark, part = submissions.spark, export.new_part()
     views = plan_views(submissions, FORM_VIEWS)
-    by_form = stage_split(
-        submissions.rows().select("id", "xform_id", submissions.payload),
-        "xform_id",
-        [view.doc_type for view in views],
-    )
+    answers = submissions.rows().select("id", "xform_id", submissions.payload)
+    with held_apart(answers, "xform_id", [view.doc_type for view in views]) as by_form:
 
-    def write_form(view: View) -> None:
-        wide = project(by_form[view.doc_type], ["id"], submissions.payload, view.columns)
-        write_csv(wide, f"{export.path}/{part}/form_{view.doc_type}")
+        def write_form(view: View) -> None:
+            wide = project(by_form[view.doc_type], ["id"], submissions.payload, view.columns)
+            write_csv(wide, f"{export.path}/{part}/form_{view.doc_type}")
 
-    concurrently(spark, write_form, views)
+        concurrently(spark, write_form, views)
     entries = [(view.doc_type, name, key) for view in views for name, key in view.keys.items()]
     dictionary = small_frame(spark, entries, "xform_id int, column_name string, json_key string")
     write_csv(dictionary.coalesce(1), f"{export.path}/{part}/dictionary")

@@ -23,7 +23,7 @@ def cluster_submission_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``xform_id`` plays no part and is passed through only for comparison.
     """
-    shapes = SUBMISSIONS.read(spark, data_dir).selectExpr(
+    shapes = SUBMISSIONS.scan(spark, data_dir).selectExpr(
         "id", "xform_id", f"explode(filter(array({SUBMISSION_KEYS}), k -> size(k) > 0)) AS keys"
     )
     return cluster_by_keys(shapes, MAX_FAMILIES).drop("keys")
@@ -42,6 +42,7 @@ def cluster_by_keys(shapes: DataFrame, families: int) -> DataFrame:
         HashingTF(inputCol="keys", outputCol="present", numFeatures=_KEY_SLOTS, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=families, predictionCol="cluster_no", seed=_SEED, maxIter=10, tol=1e-2),
+        # The default solver fails when there are fewer distinct shapes than families.
+        KMeans(k=families, predictionCol="cluster_no", seed=_SEED, tol=1e-2, solver="row"),
     ]
     return Pipeline(stages=steps).fit(shapes).transform(shapes).select(*shapes.columns, "cluster_no")

@@ -31,7 +31,7 @@ def form_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deleted submissions don't count. Of equally common values the least is taken.
     """
-    submissions = SUBMISSIONS.read_live(spark, data_dir)
+    submissions = SUBMISSIONS.scan_live(spark, data_dir)
     sizes = submissions.groupBy("xform_id").agg(F.count("*").alias("form_rows"))
     return (
         answer_rows(submissions)
@@ -72,7 +72,7 @@ def form_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     as_text = "struct('string' AS suggested_type, 0L AS misfit_count)"
     return (
-        answer_rows(SUBMISSIONS.read(spark, data_dir), "variant")
+        answer_rows(SUBMISSIONS.scan(spark, data_dir), "variant")
         .selectExpr("xform_id", "json_key", f"{text_format(Json('value'))} AS format")
         .groupBy("xform_id", "json_key")
         .agg(F.count("format").alias("value_count"), *fitting)
@@ -89,7 +89,7 @@ def approx_frequent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     leading = F.expr(f"approx_top_k(value, {_LEADING_ANSWERS}, {_TRACKED_ANSWERS})")
     return (
-        answer_rows(SUBMISSIONS.read_live(spark, data_dir))
+        answer_rows(SUBMISSIONS.scan_live(spark, data_dir))
         .where("value IS NOT NULL")
         .groupBy("xform_id", "json_key")
         .agg(F.count("*").alias("filled_rows"), leading.alias("leading"))

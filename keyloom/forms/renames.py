@@ -2,8 +2,9 @@
 
 Every dropped or added key is described three ways: by the trigrams of its name, by its answers,
 and by the patterns of its answers. Each description is a distribution, and two keys are as alike as
-their distributions overlap. Keys meet through a join on the features that they share, and answers
-are counted before that, so the work on pairs depends on the questions and not on the submissions.
+their distributions overlap (the Bhattacharyya coefficient). Keys meet through a join on the
+features that they share, and answers are counted before that, so the work on pairs depends on the
+number of questions and not of submissions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,16 @@ from keyloom.sources.tables import SUBMISSIONS
 
 MIN_SCORE = 0.5
 
-_WEIGHTS = {"name": 0.45, "answer": 0.25, "pattern": 0.3}
+_ASPECTS = ("name", "answer", "pattern")
+
+# Either a like name or like answers speak for a pair, and unlike patterns speak against it. What
+# the answers say counts in step with their number, and never as proof: many questions share
+# "yes" and "no".
+_EVIDENCE = "answers / (answers + 10)"
+_SCORE = (
+    f"(1 - (1 - name_similarity) * (1 - 0.7 * {_EVIDENCE} * answer_similarity))"
+    f" * (1 - {_EVIDENCE} * (1 - pattern_similarity))"
+)
 
 # Answers are counted in this many hash buckets, which bounds the profile of a free-text question.
 _ANSWER_BUCKETS = 2**16
@@ -32,10 +42,11 @@ def suggest_renamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose pairs of a dropped and an added key that are one question under two names.
 
     A pair is proposed if each key is the other's best match and ``score``, between 0 and 1, is at
-    least a half. The three similarities behind the score are given for whoever checks the pair.
+    least a half. For whoever checks the pair, the three similarities behind the score are given,
+    and the number of ``answers`` to the less used of the two keys.
     """
-    submissions = SUBMISSIONS.read(spark, data_dir)
-    changes = stage(key_changes(submissions).drop("submission_count"))
+    submissions = SUBMISSIONS.scan(spark, data_dir)
+    changes = stage(key_changes(submissions))
     described = Window.partitionBy(*_STEP, "json_key", "aspect")
     features = stage(
         _name_features(changes)
@@ -46,29 +57,30 @@ def suggest_renamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = [*_STEP, "aspect", "feature"]
     dropped, added = (
         features.where(F.col("change") == change).selectExpr(
-            *shared, f"json_key AS {side}_key", f"share AS {side}_share"
+            *shared, f"json_key AS {side}_key", f"struct(share, submission_count) AS {side}"
         )
         for change, side in (("dropped", "old"), ("added", "new"))
     )
-    overlaps = [
-        F.expr(f"round(sum(if(aspect = '{aspect}', least(old_share, new_share), 0)), 6)").alias(
+    overlap = F.sqrt(F.col("old.share") * F.col("new.share"))
+    similarities = [
+        F.round(F.sum(F.when(F.col("aspect") == aspect, overlap).otherwise(0)), 6).alias(
             f"{aspect}_similarity"
         )
-        for aspect in _WEIGHTS
+        for aspect in _ASPECTS
     ]
-    score = " + ".join(f"{weight} * {aspect}_similarity" for aspect, weight in _WEIGHTS.items())
+    answers = F.min(F.least("old.submission_count", "new.submission_count")).alias("answers")
     pairs = (
         dropped.join(added, shared)
         .groupBy(*_STEP, "old_key", "new_key")
-        .agg(*overlaps)
-        .selectExpr("*", f"round({score}, 6) AS score")
+        .agg(*similarities, answers)
+        .selectExpr("*", f"round({_SCORE}, 6) AS score")
         .where(F.col("score") >= MIN_SCORE)
     )
-    is_best_for_old, is_best_for_new = (
+    best_for_old, best_for_new = (
         F.row_number().over(Window.partitionBy(*_STEP, one).orderBy(F.desc("score"), other)) == 1
         for one, other in (("old_key", "new_key"), ("new_key", "old_key"))
     )
-    return pairs.withColumn("mutual", is_best_for_old & is_best_for_new).where("mutual").drop("mutual")
+    return pairs.withColumn("mutual", best_for_old & best_for_new).where("mutual").drop("mutual")
 
 
 def _name_features(changes: DataFrame) -> DataFrame:

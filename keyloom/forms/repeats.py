@@ -31,7 +31,7 @@ def form_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``entry_path`` places the entry in its submission, as in ``members[2].members/doses[1]``.
     """
-    submissions = SUBMISSIONS.read(spark, data_dir)
+    submissions = SUBMISSIONS.scan(spark, data_dir)
     return (
         unfold(submissions, ["id", "xform_id"], parse("json"), _REPEATS)
         .where("entry_path IS NOT NULL AND json_key IS NOT NULL")

@@ -16,7 +16,7 @@ def form_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Versions are ordered by their earliest submission.
     """
-    return key_changes(SUBMISSIONS.read(spark, data_dir))
+    return key_changes(SUBMISSIONS.scan(spark, data_dir))
 
 
 def versioned(submissions: DataFrame) -> DataFrame:

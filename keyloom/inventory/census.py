@@ -14,7 +14,7 @@ from keyloom.sources.tables import STORED_SOURCES, DocumentSource
 def document_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every document type, which shows the views that a refresh will make."""
     typed = union_all(
-        source.read(spark, data_dir).selectExpr(
+        source.scan(spark, data_dir).selectExpr(
             f"{literal(source.name)} AS source_table",
             f"{source.doc_type_text()} AS doc_type",
             f"{source.payload} IS NOT NULL AS has_payload",
@@ -36,7 +36,7 @@ def top_level_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     def members(source: DocumentSource) -> DataFrame:
         doc_type = source.split.doc_type(DOCUMENT) if source.split else literal(source.view_stem)
         return (
-            source.read(spark, data_dir)
+            source.scan(spark, data_dir)
             .selectExpr("*", parse_step(source.payload, before_filter=True))
             .selectExpr(f"string({doc_type}) AS doc_type", DOCUMENT.root)
             .where("doc_type IS NOT NULL")

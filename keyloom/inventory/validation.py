@@ -75,7 +75,7 @@ def payload_validation(
     quarantine = StoredTable(spark, f"{output_folder(spark, output_dir)}/payload_quarantine")
     quarantine.replace(
         union_all(
-            source.read(spark, data_dir).selectExpr(
+            source.scan(spark, data_dir).selectExpr(
                 f"{literal(source.name)} AS source_table",
                 f"{source.row_id} AS row_id",
                 f"explode(array_compact(array({payload_problem(source.payload)}))) AS problem",
@@ -97,7 +97,7 @@ def nested_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     def findings(source: DocumentSource, fields: tuple[Expected, ...]) -> DataFrame:
         checks = ", ".join(field.finding() for field in fields)
         return (
-            source.read(spark, data_dir)
+            source.scan(spark, data_dir)
             .selectExpr("id", f"{parse_structure(source.payload).root} AS {DOCUMENT.root}")
             .selectExpr(f"{literal(source.name)} AS source_table", "id", f"inline(array({checks}))")
             .where("problem IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Making, combining and spreading DataFrames."""
 
 from __future__ import annotations
 
@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MIN_BYTES_PER_TASK = 256 * 2**10
+_SPARK_MIN_BYTES_PER_TASK = 4 * 2**20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows``, shared out over the cores if they are so few that Spark would leave most idle.
+
+    Spark gives a task at least 4 MB of Parquet, which is seconds of work once it is parsed as
+    JSON. A table that is large enough to fill the cores is returned as it is, with no shuffle.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SPARK_MIN_BYTES_PER_TASK + 1) else rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames. Pairing halves keeps planning fast for many frames."""

@@ -16,7 +16,7 @@ from keyloom.functions.parsing import parse, parse_structure
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.trees import LEAF_PATHS
 from keyloom.functions.variants import KeyPath
-from keyloom.operators.frames import union_all
+from keyloom.operators.frames import spread, union_all
 from keyloom.operators.unfold import unfold
 from keyloom.plans.groups import ColumnGroup, KeyedArray, Leaves
 from keyloom.plans.projection import DOCUMENT
@@ -86,7 +86,7 @@ def _typed_documents(
     table: DocumentTable, specs: Sequence[ViewSpec], groups: Sequence[ColumnGroup]
 ) -> DataFrame:
     """The parsed documents that some spec covers, with ``_type`` and ``_filled``."""
-    rows, payload = table.rows(), identifier(table.payload)
+    rows, payload = spread(table.rows()), identifier(table.payload)
     split = table.split if any(spec.per_type for spec in specs) else None
     if split is None and any(spec.per_type for spec in specs):
         raise ValueError(f"Table {table.name} needs a split to have a view per type")

@@ -30,7 +30,7 @@ def resource_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     even where a clock ran backwards.
     """
     return sliced_window(
-        slice_by_counter(RESOURCE_VERSIONS.read(spark, data_dir), "res_ver").selectExpr(
+        slice_by_counter(RESOURCE_VERSIONS.scan(spark, data_dir), "res_ver").selectExpr(
             "*", f"{field_text('res_text_vc', 'status')} AS status"
         ),
         "res_id",
@@ -55,7 +55,7 @@ def resource_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Versions are paired by their ids alone. The two bodies of a pair then meet in one row and are
     compared there, so leaves are never shuffled.
     """
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     readable = stage(
         versions.where(parse_structure("res_text_vc").is_object()).select("pid", "res_id", "res_ver")
     )
@@ -100,7 +100,7 @@ def observation_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Both kinds of version are put on one timeline per patient, along which the highest patient
     version so far is carried. No observation is ever joined to all versions of its patient.
     """
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     patient_versions = versions.where("res_type = 'Patient'")
     patients = (
         with_reference_strings(

@@ -56,7 +56,7 @@ def leaf_path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Only keys that contain dots can give one version the same path twice, so version ids are
     compared for those leaves alone.
     """
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     keep = ["pid", "res_id", "res_type", "res_updated"]
     is_ambiguous = "size(split(path, '[.]')) > depth"
     return (
@@ -77,7 +77,7 @@ def leaf_path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places that hold different JSON kinds in different versions of one type."""
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     return (
         unfold(versions, ["pid", "res_type"], _BODY_STRUCTURE, _KINDS)
         .where("kind != 'null'")
@@ -91,7 +91,7 @@ def path_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_leaf_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct values each leaf has, to tell identifiers from categories."""
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     return (
         unfold(versions, ["res_type"], _BODY, LEAF_POINTERS)
         .where("NOT is_variant_null(value)")
@@ -105,7 +105,7 @@ def approx_leaf_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_array_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every version through arrays as well as objects, into a row per scalar."""
-    versions = RESOURCE_VERSIONS.read(spark, data_dir)
+    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     return unfold(versions, ["pid", "res_type"], _BODY, SCALARS).selectExpr(
         "pid", "res_type", "pointer", f"{_VALUE.kind()} AS kind", f"{_VALUE.text()} AS value"
     )
@@ -132,7 +132,7 @@ def compressed_resource_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     A body that can't be unpacked into a JSON object gives one row that is not ``readable``.
     """
     unpacked = (
-        RESOURCE_VERSIONS.read(spark, data_dir)
+        RESOURCE_VERSIONS.scan(spark, data_dir)
         .where("res_encoding = 'JSONC'")
         .select("pid", "res_type", gunzip_text("res_text").alias("body"))
         .selectExpr("pid", "res_type", parse_step("body", before_filter=True))
@@ -153,7 +153,7 @@ def rebuild_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     is_kept = f"NOT is_variant_null(leaf.value) AND leaf.path[0] NOT IN {_SERVER_KEYS}"
     kept = f"filter({LEAF_PATHS.ends(_BODY)}, leaf -> {is_kept})"
     return (
-        RESOURCE_VERSIONS.read(spark, data_dir)
+        RESOURCE_VERSIONS.scan(spark, data_dir)
         .selectExpr("pid", "res_type", f"explode(array({kept})) AS leaves")
         .where("size(leaves) > 0")
         .selectExpr(

@@ -17,7 +17,7 @@ from keyloom.resources.views import DEEP_VIEWS
 from keyloom.session import concurrently
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.files import output_folder
-from keyloom.sources.staging import stage_split
+from keyloom.sources.staging import held_apart
 from keyloom.sources.stored import Output, StoredTable
 from keyloom.sources.tables import FORCED_IDS, RESOURCE_VERSIONS
 
@@ -53,14 +53,14 @@ class ResourceTables:
         if not types:
             return
         referenced = with_live_reference_strings(versions, self.forced_ids).rows()
-        by_type = stage_split(referenced, "res_type", types)
+        with held_apart(referenced, "res_type", types) as by_type:
 
-        def write_table(name: str) -> None:
-            view = define_view(versions, DEEP_VIEWS, name, [(), self._paths[name]])
-            wide = project(by_type[name], versions.envelope, versions.payload, view.columns)
-            self.tables[name].replace(wide, {"res_type": name})
+            def write_table(name: str) -> None:
+                view = define_view(versions, DEEP_VIEWS, name, [(), self._paths[name]])
+                wide = project(by_type[name], versions.envelope, versions.payload, view.columns)
+                self.tables[name].replace(wide, {"res_type": name})
 
-        concurrently(versions.spark, write_table, types)
+            concurrently(versions.spark, write_table, types)
 
     def summary(self) -> DataFrame:
         """The rows, distinct references, leaf columns and filled cells of the finished tables."""

@@ -65,6 +65,10 @@ class DocumentTable:
     payload: str = "json"
     split: ByColumn | ByField | None = None
 
+    def __post_init__(self) -> None:
+        if not self.envelope:
+            raise ValueError(f"Table {self.name} needs at least one envelope column")
+
     @classmethod
     def from_frame(
         cls,

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +22,6 @@ class Location:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._store = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
-
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._store.exists(self._hadoop_path)
@@ -74,7 +73,21 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate results, removed when the application ends."""
+    return _new_scratch(spark).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for intermediate results, removed when the block ends."""
+    folder = _new_scratch(spark)
+    try:
+        yield folder.path
+    finally:
+        folder._store.delete(folder._hadoop_path, True)
+
+
+def _new_scratch(spark: SparkSession) -> Location:
     folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
     folder._store.mkdirs(folder._hadoop_path)
     folder._store.deleteOnExit(folder._hadoop_path)
-    return folder.path
+    return folder

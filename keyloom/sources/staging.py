@@ -6,21 +6,21 @@ has a known size, which lets Spark choose a broadcast join only where one is saf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.sources.files import scratch_folder
+from keyloom.sources.files import scratch_folder, temporary_folder
+
+_SLOT = "slot_of_split"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """``rows``, written out and read back."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``rows``, written out and read back. The files stay until the application ends."""
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -30,17 +30,28 @@ def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     return stage(rows.observe(observation, *named)), observation.get
 
 
-def stage_split(rows: DataFrame, column: str, values: Sequence[Any]) -> dict[Any, DataFrame]:
-    """The rows for each of the ``values`` of ``column``, sorted apart in one pass over ``rows``."""
-    if not values:
-        return {}
-    listed = ", ".join(map(literal, values))
-    slot = F.expr(f"array_position(array({listed}), {identifier(column)})")
-    slotted = rows.where(f"{identifier(column)} IN ({listed})").withColumn("slot_of_split", slot)
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    slotted.write.partitionBy("slot_of_split").parquet(path)
-    staged = rows.sparkSession.read.schema(slotted.schema).parquet(path)
-    return {
-        value: staged.where(f"slot_of_split = {number}").drop("slot_of_split")
-        for number, value in enumerate(values, start=1)
-    }
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, staged for the length of a block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
+
+
+@contextmanager
+def held_apart(rows: DataFrame, column: str, values: Sequence[Any]) -> Iterator[dict[Any, DataFrame]]:
+    """The rows of each of the ``values`` of ``column``, sorted apart in one pass for a block."""
+    cases = " ".join(
+        f"WHEN {identifier(column)} <=> {literal(value)} THEN {slot}"
+        for slot, value in enumerate(values)
+    )
+    slotted = rows.selectExpr("*", f"CASE {cases} WHEN false THEN -1 END AS {_SLOT}")
+    with temporary_folder(rows.sparkSession) as folder:
+        staged = _written(slotted.where(f"{_SLOT} IS NOT NULL"), folder, _SLOT)
+        yield {
+            value: staged.where(f"{_SLOT} = {slot}").drop(_SLOT) for slot, value in enumerate(values)
+        }
+
+
+def _written(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

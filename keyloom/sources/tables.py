@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.parsing import parse_as
 from keyloom.functions.quoting import identifier, literal
+from keyloom.operators.frames import spread
 from keyloom.sources.documents import ByColumn, ByField, DocumentTable
 from keyloom.sources.files import Location
 
@@ -80,9 +81,13 @@ class DocumentSource(Table):
         """The columns other than the payload."""
         return [name for name in self.columns if name != self.payload]
 
-    def read_live(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows that are not marked as deleted."""
-        return self.read(spark, data_dir).where(f"{self.deleted_at} IS NULL")
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table, for a job that goes on to parse its payloads."""
+        return spread(self.read(spark, data_dir))
+
+    def scan_live(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """:meth:`scan` without the rows that are marked as deleted."""
+        return self.scan(spark, data_dir).where(f"{self.deleted_at} IS NULL")
 
     def doc_type_text(self) -> str:
         """SQL for a row's type as text. A table that isn't split is one type."""

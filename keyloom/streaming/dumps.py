@@ -10,6 +10,7 @@ from keyloom.care.fields import EVENT_TYPE
 from keyloom.care.storage import DELIVERY_PROBLEM
 from keyloom.functions.parsing import parse_structure
 from keyloom.sources.keyed_table import KeyedTable
+from keyloom.sources.staging import held
 from keyloom.sources.tables import EVENTS
 from keyloom.streaming.runner import Batch, run_batches
 
@@ -47,7 +48,7 @@ def load_event_dump(spark: SparkSession, dump_dir: str, folder: str) -> DataFram
             table.create(StructType.fromDDL(_LOADED))
 
     def load(batch: Batch) -> None:
-        with batch.held(_distinct_rows) as rows:
+        with held(_distinct_rows(batch.rows)) as rows:
             for table, belongs in routes:
                 if not batch.is_in(table):
                     table.update(_with_earlier_copies(rows.where(belongs), table), batch.receipt)

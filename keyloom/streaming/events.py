@@ -15,6 +15,7 @@ from keyloom.operators.records import with_fields
 from keyloom.plans.evolving import key_columns, top_level_keys, with_new_keys
 from keyloom.plans.projection import DOCUMENT, ViewColumn, parse_step, project
 from keyloom.sources.files import output_folder
+from keyloom.sources.staging import held
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import EVENT_FEED, EVENTS
 from keyloom.streaming.runner import Batch, run_batches
@@ -30,15 +31,14 @@ def stream_event_upsert(
 ) -> DataFrame:
     """Apply the feed to a stored copy of the events, and give those that are not deleted.
 
-    Deleted events stay in the table, so that a late, older delivery can't revive them.
+    Deleted events stay in the table, so that a late, older delivery can't revive them. A
+    batch that is replayed outranks no stored row, and so changes nothing.
     """
     folder = output_folder(spark, output_dir)
     EventStore(spark, folder).load_once(EVENTS.read(spark, data_dir))
 
     def upsert(batch: Batch) -> None:
-        store = EventStore(batch.rows.sparkSession, folder)
-        if not batch.is_in(store.table):
-            store.merge(batch.rows, batch.receipt)
+        EventStore(batch.rows.sparkSession, folder).merge(batch.rows)
 
     run_batches(EVENT_FEED.read_stream(spark, data_dir), f"{folder}/events_checkpoint", upsert)
     events = EventStore(spark, folder).table.read().where("date_deleted IS NULL")
@@ -57,7 +57,7 @@ def stream_key_registry(
     folder = output_folder(spark, output_dir)
     known = StoredTable(spark, f"{folder}/known_keys")
     if not known.exists():
-        known.replace(_event_keys(EVENTS.read(spark, data_dir)).drop("server_version").distinct())
+        known.replace(_event_keys(EVENTS.scan(spark, data_dir)).drop("server_version").distinct())
     registry = StoredTable(spark, f"{folder}/key_registry")
 
     def replace_registry(batch: Batch) -> None:
@@ -91,7 +91,7 @@ def stream_flatten_events(
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/flat_feed")
     quarantine = StoredTable(spark, f"{folder}/flat_feed_quarantine")
-    events = EVENTS.read(spark, data_dir)
+    events = EVENTS.scan(spark, data_dir)
     if table.exists():
         keys = table.manifest["keys"]
     else:
@@ -101,7 +101,7 @@ def stream_flatten_events(
         table.create(project(events, EVENTS.envelope, "json", columns).schema, {"keys": keys})
 
     def append(batch: Batch) -> None:
-        with batch.held() as rows:
+        with held(batch.rows) as rows:
             if not batch.is_in(table):
                 usable = rows.where("problem IS NULL")
                 table.append(project(usable, EVENTS.envelope, "json", columns), batch.receipt)

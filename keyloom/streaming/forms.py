@@ -15,7 +15,7 @@ from keyloom.plans.evolving import key_columns, with_new_keys
 from keyloom.plans.projection import project
 from keyloom.session import concurrently
 from keyloom.sources.files import output_folder
-from keyloom.sources.staging import stage_split
+from keyloom.sources.staging import held_apart
 from keyloom.sources.stored import Output, StoredTable
 from keyloom.sources.tables import SUBMISSIONS
 from keyloom.streaming.runner import Batch, run_batches
@@ -47,24 +47,26 @@ class FormTables:
         keys = batch.rows.selectExpr("xform_id", f"explode_outer({SUBMISSION_KEYS})").distinct()
         for form, key in collect_keys(keys):
             found[form].add(key)
-        by_form = stage_split(batch.rows, "xform_id", list(found))
-
-        def append_form(form: int | None) -> None:
-            table, rows = self.table(form), by_form[form]
-            if batch.is_in(table):
-                return
-            if form is None:
-                table.append(rows, batch.receipt)
-                return
-            known = table.manifest.get("keys", {})
-            columns = with_new_keys(known, found[form] - {None}, SUBMISSIONS.envelope)
-            wide = project(rows, SUBMISSIONS.envelope, "json", key_columns(columns))
-            table.append(wide, {"keys": columns, **batch.receipt})
-
-        concurrently(self.spark, append_form, found)
+        with held_apart(batch.rows, "xform_id", list(found)) as by_form:
+            concurrently(
+                self.spark,
+                lambda form: self._append_form(form, by_form[form], found[form] - {None}, batch),
+                found,
+            )
         if new_forms := found.keys() - {None, *self.forms}:
             self._index.commit(forms=sorted({*self.forms, *new_forms}))
 
+    def _append_form(self, form: int | None, rows: DataFrame, keys: set[str], batch: Batch) -> None:
+        table = self.table(form)
+        if batch.is_in(table):
+            return
+        if form is None:
+            table.append(rows, batch.receipt)
+        else:
+            columns = with_new_keys(table.manifest.get("keys", {}), keys, SUBMISSIONS.envelope)
+            wide = project(rows, SUBMISSIONS.envelope, "json", key_columns(columns))
+            table.append(wide, {"keys": columns, **batch.receipt})
+
 
 def stream_split_forms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

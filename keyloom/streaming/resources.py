@@ -9,6 +9,7 @@ from keyloom.operators.records import field_text
 from keyloom.resources.identity import VERSION_ORDER, with_reference_strings
 from keyloom.sources.files import output_folder
 from keyloom.sources.keyed_table import KeyedTable
+from keyloom.sources.staging import held
 from keyloom.sources.tables import FORCED_IDS, RESOURCE_VERSIONS
 from keyloom.streaming.runner import Batch, run_batches
 
@@ -48,7 +49,7 @@ def stream_current_resources(
         table.create(current(states).schema)
 
     def store(batch: Batch) -> None:
-        with batch.held() as touched:
+        with held(batch.rows) as touched:
             if not batch.is_in(table):
                 table.update(current(touched), batch.receipt)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,7 +13,11 @@ from keyloom.sources.stored import Output
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Spark may offer it again after a stop, with the same rows and number."""
+    """One micro-batch. Spark may offer it again after a stop, with the same rows and number.
+
+    A stateful query saves its state while its rows are computed, so they have to be read in full
+    and once, even if the batch is not written again. Staging them does that.
+    """
 
     rows: DataFrame
     stream_id: str
@@ -29,20 +32,6 @@ class Batch:
         """Whether the batch has been written to ``output`` before."""
         return any(output.manifest.get(note, -1) >= self.number for note in self.receipt)
 
-    @contextmanager
-    def held(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Iterator[DataFrame]:
-        """The rows, after ``prepare``, computed in full and once however they are then read.
-
-        A stateful query saves its state as its rows are computed, so that has to happen even for
-        a batch that is not written again.
-        """
-        rows = (prepare(self.rows) if prepare else self.rows).persist()
-        try:
-            rows.write.format("noop").mode("append").save()
-            yield rows
-        finally:
-            rows.unpersist()
-
 
 def run_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None], mode: str = "append"
