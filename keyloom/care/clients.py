@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.care.fields import ENTITY_ID, EVENT_TYPE
-from keyloom.functions.keyed import keyed_entries, last_wins
+from keyloom.functions.keyed import as_object, keyed_entries
+from keyloom.functions.variants import Json
 from keyloom.operators.graph import connected_components
 from keyloom.operators.latest import latest_per_key
 from keyloom.operators.lookup import commonest, lookup_join, salted_join
@@ -22,11 +23,11 @@ def client_address_objects(spark: SparkSession, data_dir: str) -> DataFrame:
         "json",
         addresses=Field("addresses", "array<map<string, variant>>"),
     )
-    folded = last_wins(keyed_entries("addresses", "addressType", prefix="addresses"))
-    return clients.selectExpr("id", f"{folded} AS entries").selectExpr(
-        "id",
-        "if(size(entries) > 0, to_json(entries), NULL) AS folded",
-        "greatest(size(entries), 0) AS entry_count",
+    entries = as_object(keyed_entries("addresses", "addressType", prefix="addresses"))
+    return (
+        clients.selectExpr("id", f"{entries.variant()} AS entries")
+        .selectExpr("*", f"greatest(size({Json('entries').keys()}), 0) AS entry_count")
+        .selectExpr("id", "if(entry_count > 0, to_json(entries), NULL) AS folded", "entry_count")
     )
 
 

@@ -14,7 +14,7 @@ from keyloom.operators.lookup import commonest, salted_join
 from keyloom.operators.ordered import Previous, RowNumber, slice_by_range, sliced_window
 from keyloom.operators.records import with_fields
 from keyloom.operators.unfold import unfold
-from keyloom.plans.projection import DOCUMENT, parse_step
+from keyloom.plans.projection import DOCUMENT, parsed_having
 from keyloom.sources.staging import stage, stage_observed
 from keyloom.sources.tables import EVENTS
 
@@ -64,16 +64,11 @@ def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     The original is the event with the lowest id. Contents are compared by a SHA-256 digest of the
     canonical document, so no payload is shuffled.
     """
+    live = EVENTS.scan_live(spark, data_dir)
+    parsed = parsed_having(live, "json", form_submission_id=SUBMISSION_ID)
+    digest = f"unhex(sha2({DOCUMENT.without(_DELIVERY_KEYS)}, 256))"
     events, seen = stage_observed(
-        EVENTS.scan_live(spark, data_dir)
-        .selectExpr("*", parse_step("json", before_filter=True))
-        .selectExpr(
-            "id",
-            "server_version",
-            f"{DOCUMENT.child(SUBMISSION_ID).text()} AS form_submission_id",
-            f"unhex(sha2({DOCUMENT.without(_DELIVERY_KEYS)}, 256)) AS digest",
-        )
-        .where("form_submission_id IS NOT NULL"),
+        parsed.selectExpr("id", "server_version", "form_submission_id", f"{digest} AS digest"),
         common_ids=commonest("form_submission_id"),
     )
     originals = (
@@ -101,15 +96,8 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each combination of top-level keys within an event type, commonest first."""
     commonest_first = Window.partitionBy("event_type").orderBy(F.desc("event_count"), "first_id")
     return (
-        EVENTS.scan(spark, data_dir)
-        .selectExpr("id", parse_step("json", before_filter=True))
-        .selectExpr(
-            "id",
-            f"{DOCUMENT.child(EVENT_TYPE).text()} AS event_type",
-            f"{DOCUMENT.keys()} AS keys",
-        )
-        .where("event_type IS NOT NULL")
-        .groupBy("event_type", F.sort_array("keys").alias("keys"))
+        parsed_having(EVENTS.scan(spark, data_dir), "json", event_type=EVENT_TYPE)
+        .groupBy("event_type", F.sort_array(F.expr(DOCUMENT.keys())).alias("keys"))
         .agg(F.count("*").alias("event_count"), F.min("id").alias("first_id"))
         .select(
             "event_type",

@@ -64,12 +64,8 @@ def _structures(events: DataFrame) -> DataFrame:
         for part, names in parts.items()
     )
     # A mark that all events share keeps the vocabulary from being empty.
-    return (
-        events.selectExpr("id", parse_step("json", before_filter=True))
-        .where(DOCUMENT.is_object())
-        .selectExpr(
-            "id",
-            f"{DOCUMENT.child(EVENT_TYPE).text()} AS actual_type",
-            f"concat(array('event'), {marks}) AS structure",
-        )
+    return events.selectExpr("id", parse_step("json", where=DOCUMENT.is_object())).selectExpr(
+        "id",
+        f"{DOCUMENT.child(EVENT_TYPE).text()} AS actual_type",
+        f"concat(array('event'), {marks}) AS structure",
     )

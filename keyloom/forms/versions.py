@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.forms.answers import VERSION_KEY
-from keyloom.plans.projection import DOCUMENT, parse_step
+from keyloom.plans.projection import DOCUMENT, parsed_having
 from keyloom.sources.staging import stage
 from keyloom.sources.tables import SUBMISSIONS
 
@@ -21,12 +21,7 @@ def form_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versioned(submissions: DataFrame) -> DataFrame:
     """The submissions that have a form and a version, parsed and with their ``form_version``."""
-    return (
-        submissions.where("xform_id IS NOT NULL")
-        .selectExpr("*", parse_step("json", before_filter=True))
-        .selectExpr("*", f"{DOCUMENT.child(VERSION_KEY).text()} AS form_version")
-        .where("form_version IS NOT NULL")
-    )
+    return parsed_having(submissions.where("xform_id IS NOT NULL"), "json", form_version=VERSION_KEY)
 
 
 def key_changes(submissions: DataFrame) -> DataFrame:

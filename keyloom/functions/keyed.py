@@ -43,16 +43,18 @@ def keyed_object(objects: str, name_field: str) -> Json:
     return Json(f"to_variant_object({let('_objects', f'array_compact({objects})', by_name)})")
 
 
-def last_wins(entries: str, rank: str = "_at") -> str:
-    """An array of ``(key, value)`` as a map in key order, keeping the last entry of each key.
-
-    ``rank`` says what "last" means, in terms of ``_entry`` and its position ``_at``.
-    """
-    slot = f"struct(_entry.key AS key, {rank} AS rank, _at AS at)"
-    ordered = f"sort_array(transform(_entries, (_entry, _at) -> {slot}))"
+def last_wins(entries: str) -> str:
+    """An array of ``(key, value)`` as a map that keeps the last entry of each key."""
+    ordered = "sort_array(transform(_entries, (_entry, _at) -> struct(_entry.key, _at AS at)))"
     winners = "filter(_slots, (_slot, _i) -> NOT _slot.key <=> get(_slots, _i + 1).key)"
-    picked = f"transform({winners}, _slot -> struct(_slot.key, _entries[_slot.at].value))"
-    return let("_entries", entries, let("_slots", ordered, f"map_from_entries({picked})"))
+    picked = let("_slots", ordered, f"transform({winners}, _slot -> _entries[_slot.at])")
+    no_repeats = "size(array_distinct(_entries.key)) = size(_entries)"
+    return let("_entries", entries, f"map_from_entries(if({no_repeats}, _entries, {picked}))")
+
+
+def as_object(entries: str) -> Json:
+    """An array of ``(key, value)`` as a JSON object, in which the last entry of a key wins."""
+    return Json(f"to_variant_object({last_wins(entries)})")
 
 
 def flag_first(items: str) -> str:

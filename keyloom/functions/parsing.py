@@ -8,6 +8,7 @@ an exponent while every other number prints plain.
 from __future__ import annotations
 
 import json
+import re
 
 from keyloom.functions.quoting import let, literal
 from keyloom.functions.variants import Json
@@ -31,7 +32,7 @@ def parse_structure(text: str) -> Json:
     """
     wrapped = f"""try_parse_json(concat('{{"document":', {text}, ',"end of document":0}}'))"""
     is_intact = f"{Json('_wrapped').keys()} = array('document', 'end of document')"
-    return Json(f"get(filter(array({wrapped}), _wrapped -> {is_intact}), 0)", ("document",))
+    return Json(let("_wrapped", wrapped, f"if({is_intact}, _wrapped, NULL)"), ("document",))
 
 
 def parse_as(text: str, as_type: str) -> str:
@@ -69,10 +70,12 @@ def may_hold_text(text: str, value: str) -> str:
     """
     if value in ("true", "false") or value[:1] in "-0123456789[{":
         return "true"
-    spellings = [json.dumps(value, ensure_ascii=False)[1:], "\\u"]
+    unescaped = json.dumps(value, ensure_ascii=False)
+    spellings = [unescaped, "\\u00" if max(value) <= "\xff" else "\\u"]
     if "/" in value:
         spellings.append("\\/")
-    return "(" + " OR ".join(f"contains({text}, {literal(s)})" for s in spellings) + ")"
+    # Java skips ahead when a pattern is plain text, which makes it faster than `contains`.
+    return "(" + " OR ".join(f"{text} RLIKE {literal(re.escape(s))}" for s in spellings) + ")"
 
 
 def _without_exponents(text: str) -> str:

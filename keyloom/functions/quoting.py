@@ -23,5 +23,8 @@ def identifier(name: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body`` with ``name`` standing for ``value``, which is evaluated only once.
+
+    This is a fold over nothing. ``transform`` would do too, but makes a deep copy of its result.
+    """
+    return f"aggregate(array(), {value}, (_bound, _unused) -> _bound, {name} -> {body})"

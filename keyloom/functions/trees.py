@@ -57,31 +57,31 @@ class Walk:
         return f"CAST({node} AS {self.node_type})"
 
     def ends(self, document: Json) -> str:
-        """The array of nodes at which the walk ends; null if the document is no object."""
-        return let("_node", self.typed(self.root), self.below(f"map_entries({document.members()})"))
-
-    def below(self, members: str) -> str:
-        """The end nodes under ``members`` of ``_node``, opening one more level at every step."""
-        state_type = (
-            f"array<struct<node: {self.node_type},"
-            " members: array<struct<key: string, value: variant>>>>"
+        """The nodes at which the walk ends, level by level; none if the document is no object."""
+        top = self._children(f"map_entries({document.members()})")
+        return self.ends_from(let("_node", self.typed(self.root), top))
+
+    def ends_from(self, nodes: str) -> str:
+        """The end nodes among and below an array of nodes, opening one level at every step."""
+        ended = "filter(_walk.open, (_ended, _i) -> _below[_i] IS NULL)"
+        one_level_down = let(
+            "_below",
+            f"transform(_walk.open, _node -> {self._children(self.members)})",
+            f"struct(concat(_walk.done, {ended}) AS done, flatten(array_compact(_below)) AS open)",
         )
-        children = f"transform(_item.members, (_member, _at) -> {self.typed(self.child)})"
-        opened = (
-            f"transform({let('_node', '_item.node', children)},"
-            f" _node -> struct(_node AS node, {self.members} AS members))"
-        )
-        unfinished = "exists(_open, _item -> _item.members IS NOT NULL)"
-        deeper = f"transform(_open, _item -> if(_item.members IS NULL, array(_item), {opened}))"
-        step = f"if({unfinished}, flatten({deeper}), _open)"
-        run = f"aggregate(sequence(1, _steps), _open, (_open, _step) -> {step})"
+        unfinished = "size(_walk.open) > 0"
+        step = f"if({unfinished}, {one_level_down}, _walk)"
+        run = f"aggregate(sequence(1, _steps), _walk, (_walk, _step) -> {step})"
+        state_type = f"struct<done: array<{self.node_type}>, open: array<{self.node_type}>>"
         too_deep = "raise_error('A document is nested too deeply to be walked')"
-        folded = (
-            f"aggregate({_RUN_LENGTHS}, CAST(array(struct(_node, _top)) AS {state_type}),"
-            f" (_open, _steps) -> if({unfinished}, {run}, _open),"
-            f" _open -> if({unfinished}, {too_deep}, _open.node))"
+        return (
+            f"aggregate({_RUN_LENGTHS}, CAST(struct(array(), {nodes}) AS {state_type}),"
+            f" (_walk, _steps) -> if({unfinished}, {run}, _walk),"
+            f" _walk -> if({unfinished}, {too_deep}, _walk.done))"
         )
-        return let("_top", members, f"if(_top IS NULL, NULL, {folded})")
+
+    def _children(self, members: str) -> str:
+        return f"transform({members}, (_member, _at) -> {self.typed(self.child)})"
 
 
 def _decoding_child() -> str:
@@ -98,7 +98,7 @@ def _decoding_child() -> str:
 
 
 # A leaf is a non-object reached through objects only: arrays and JSON nulls are leaves, and
-# empty objects vanish. These two walks find them, by list of keys and by JSON Pointer.
+# empty objects vanish. These walks find them by list of keys, JSON Pointer and dotted name.
 LEAF_PATHS = Walk(
     node_type="struct<path: array<string>, value: variant>",
     root="struct(array(), NULL)",
@@ -113,6 +113,13 @@ LEAF_POINTERS = Walk(
     child=f"struct({MEMBER_POINTER}, _member.value)",
     usual_depth=3,
 )
+_LEAF_NAMES = Walk(
+    node_type="struct<key: string, value: variant>",
+    root="struct(NULL, NULL)",
+    members=OBJECT_MEMBERS,
+    child="struct(concat_ws('.', _node.key, _member.key), _member.value)",
+    usual_depth=3,
+)
 
 # Through objects and arrays, down to the scalars.
 SCALARS = Walk(
@@ -135,9 +142,7 @@ DECODED_SCALARS = Walk(
 
 def leaf_object(document: Json) -> str:
     """A map from dotted leaf path to value. Of leaves that share a path the deepest wins."""
-    entry = "struct(array_join(_leaf.path, '.') AS key, _leaf.value AS value, _leaf.path AS path)"
-    entries = f"transform({LEAF_PATHS.ends(document)}, _leaf -> {entry})"
-    return last_wins(entries, rank="struct(size(_entry.path), _entry.path)")
+    return last_wins(_LEAF_NAMES.ends(document))
 
 
 def nested_document(leaves: str) -> str:

@@ -37,9 +37,8 @@ def top_level_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         doc_type = source.split.doc_type(DOCUMENT) if source.split else literal(source.view_stem)
         return (
             source.scan(spark, data_dir)
-            .selectExpr("*", parse_step(source.payload, before_filter=True))
+            .selectExpr("*", parse_step(source.payload, where=f"{doc_type} IS NOT NULL"))
             .selectExpr(f"string({doc_type}) AS doc_type", DOCUMENT.root)
-            .where("doc_type IS NOT NULL")
             .selectExpr(
                 f"{literal(source.name)} AS source_table",
                 "doc_type",

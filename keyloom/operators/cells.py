@@ -26,18 +26,14 @@ def filled_cells(wide: DataFrame, keep: Sequence[str], columns: Sequence[str]) -
 
     Columns are numbered from 1. A row without any such cell gives ``(0, null, null)``.
     """
-    numbers = ", ".join(str(number) for number in range(1, len(columns) + 1))
-    numbered = f"arrays_zip(array({numbers}), {cell_array(columns)})"
-    cells = f"CAST({numbered} AS array<struct<no: int, value: string>>)"
-    names = _strings(map(literal, columns))
+    cells = _strings(["NULL", *map(identifier, columns)])
+    names = _strings(["NULL", *map(literal, columns)])
     return (
-        wide.selectExpr(*keep, f"filter({cells}, _cell -> _cell.value IS NOT NULL) AS _cells")
-        .selectExpr("* EXCEPT (_cells)", "explode_outer(_cells) AS _cell")
+        wide.selectExpr(*keep, f"{cells} AS _cells")
+        .selectExpr("*", "posexplode_outer(_cells) AS (column_no, _value)")
+        .where("_value IS NOT NULL OR (column_no = 0 AND array_max(_cells) IS NULL)")
         .selectExpr(
-            "* EXCEPT (_cell)",
-            "coalesce(_cell.no, 0) AS column_no",
-            f"get({names}, _cell.no - 1) AS column_name",
-            "_cell.value",
+            "* EXCEPT (_cells, _value)", f"{names}[column_no] AS column_name", "_value AS value"
         )
     )
 

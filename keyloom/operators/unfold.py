@@ -32,7 +32,7 @@ def unfold(
         members = f"coalesce({walk.members}, array(NULL))"
         nodes = nodes.selectExpr(*kept, step).selectExpr("*", _each(members))
 
-    deeper = f"if({walk.members} IS NULL, NULL, {walk.below(walk.members)}) AS _deeper"
+    deeper = f"if({walk.members} IS NULL, NULL, {walk.ends_from('array(_node)')}) AS _deeper"
     return (
         nodes.selectExpr(*kept, step)
         .selectExpr("*", deeper)

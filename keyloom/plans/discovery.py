@@ -25,7 +25,7 @@ from keyloom.sources.documents import ByField, DocType, DocumentTable
 
 MAX_KEYS = 200_000
 
-_KEY_LISTS = "array<struct<stem: array<string>, keys: array<string>>>"
+_KEY_LISTS = "array<struct<name: string, keys: array<string>>>"
 
 
 class TooManyKeys(RuntimeError):
@@ -58,12 +58,13 @@ def discover(table: DocumentTable, specs: Sequence[ViewSpec], max_keys: int = MA
     scans = []
     if Leaves() in groups:
         leaves = unfold(documents, ["_type", "_filled"], DOCUMENT, LEAF_PATHS, with_root=True)
-        scans.append(leaves.selectExpr("_type", "_filled", str(groups.index(Leaves())), "path"))
+        group_no = str(groups.index(Leaves()))
+        scans.append(leaves.selectExpr("_type", "_filled", group_no, "path").distinct())
     if not scans or any(group.key_lists() for group in groups):
         scans.append(_listed_paths(documents, specs, groups))
 
     found = KeySets()
-    for doc_type, filled, group_no, path in collect_keys(union_all(scans).distinct(), max_keys):
+    for doc_type, filled, group_no, path in collect_keys(union_all(scans), max_keys):
         found.types.add(doc_type)
         if filled:
             found.types_with_payload.add(doc_type)
@@ -106,7 +107,7 @@ def _typed_documents(
 def _listed_paths(
     documents: DataFrame, specs: Sequence[ViewSpec], groups: Sequence[ColumnGroup]
 ) -> DataFrame:
-    """``(type, filled, group number, path)``, with at least one row for every document."""
+    """The distinct ``(type, filled, group number, path)``, with at least one row per type."""
     lists = []
     for group in groups:
         keys = f"CAST({group.key_lists() or 'NULL'} AS {_KEY_LISTS})"
@@ -117,9 +118,10 @@ def _listed_paths(
         documents.selectExpr("_type", "_filled", f"array({', '.join(lists)}) AS _groups")
         .selectExpr("_type", "_filled", "posexplode_outer(_groups) AS (_group_no, _lists)")
         .selectExpr("*", "inline_outer(_lists)")
-        .selectExpr("*", "explode_outer(keys) AS _key")
+        .selectExpr("_type", "_filled", "_group_no", "name", "explode_outer(keys) AS _key")
+        .distinct()
         .selectExpr(
-            "_type", "_filled", "_group_no", "if(_key IS NULL, NULL, concat(stem, array(_key)))"
+            "_type", "_filled", "_group_no", "if(_key IS NULL, NULL, array_compact(array(name, _key)))"
         )
     )
 

@@ -22,9 +22,9 @@ class ColumnGroup:
     """What all groups have in common. By default a group needs no discovery and hides no key."""
 
     def key_lists(self) -> str | None:
-        """SQL for one document's key paths, as an array of ``(stem, keys)``.
+        """SQL for one document's key paths, as an array of ``(name, keys)``.
 
-        Each key, appended to its stem, is one path.
+        Each key is one path, which starts with the name of its array element if it has one.
         """
         return None
 
@@ -42,7 +42,7 @@ class TopLevel(ColumnGroup):
     """A column per top-level key. Objects and arrays stay whole, as JSON text."""
 
     def key_lists(self) -> str:
-        return f"array(struct(array() AS stem, {DOCUMENT.keys()} AS keys))"
+        return f"array(struct(NULL AS name, {DOCUMENT.keys()} AS keys))"
 
     def columns(self, paths: Collection[KeyPath], doc_type: DocType | None) -> list[ViewColumn]:
         return _in_name_order("", DOCUMENT, paths)
@@ -60,7 +60,7 @@ class SubObject(ColumnGroup):
     in_string: bool = False
 
     def key_lists(self) -> str:
-        return f"array(struct(array() AS stem, {_part(self.at, self.in_string).keys()} AS keys))"
+        return f"array(struct(NULL AS name, {_part(self.at, self.in_string).keys()} AS keys))"
 
     def columns(self, paths: Collection[KeyPath], doc_type: DocType | None) -> list[ViewColumn]:
         return _in_name_order(f"{self.prefix}.", _part(self.at, self.in_string), paths, self.at)
@@ -99,11 +99,11 @@ class KeyedArray(ColumnGroup):
         field = literal(self.name_field)
         attributes = f"array_remove(map_keys(_object), {field})"
         if self.in_string:
-            named = f"struct(array(coalesce(_object[{field}], '')) AS stem, {attributes} AS keys)"
+            named = f"struct(coalesce(_object[{field}], '') AS name, {attributes} AS keys)"
             return f"transform({self._objects()}, _object -> {named})"
         # Names and keys are read apart, so that no other value has to be printed.
         array, name = DOCUMENT.child(*self.at), identifier(self.name_field)
-        named = f"struct(array(coalesce(_named.{name}, '')) AS stem, {attributes} AS keys)"
+        named = f"struct(coalesce(_named.{name}, '') AS name, {attributes} AS keys)"
         return (
             f"zip_with({array.elements(f'struct<{name}: string>')},"
             f" {array.elements(f'map<string, {OPAQUE}>')}, (_named, _object) -> {named})"

@@ -28,14 +28,24 @@ class ViewColumn:
     origin: KeyPath = ()
 
 
-def parse_step(payload: str, *, before_filter: bool = False) -> str:
-    """The select item that provides :data:`DOCUMENT`.
+def parse_step(payload: str, where: str | None = None) -> str:
+    """The select item that provides :data:`DOCUMENT`, for the rows ``where`` it passes a test.
 
-    As a plain expression, the parse is skipped by reads that need only the envelope. Ahead of a
-    filter on the document it is a generator, which keeps Spark from copying it into the filter.
+    Without a test it is a plain expression, which reads of the envelope alone skip. With one it is
+    a generator, since Spark would copy the parse into an ordinary filter and so run it twice.
     """
     parsed = parse(identifier(payload)).root
-    return f"{f'explode(array({parsed}))' if before_filter else parsed} AS {DOCUMENT.root}"
+    if where:
+        parsed = f"explode(filter(array({parsed}), {DOCUMENT.root} -> {where}))"
+    return f"{parsed} AS {DOCUMENT.root}"
+
+
+def parsed_having(rows: DataFrame, payload: str, /, **required: str) -> DataFrame:
+    """The rows that have all ``required`` top-level keys, with their text and :data:`DOCUMENT`."""
+    texts = {name: DOCUMENT.child(key).text() for name, key in required.items()}
+    has_all = " AND ".join(f"{text} IS NOT NULL" for text in texts.values())
+    parsed = rows.selectExpr("*", parse_step(payload, where=has_all))
+    return parsed.selectExpr("*", *(f"{text} AS {name}" for name, text in texts.items()))
 
 
 def column_steps(envelope: Sequence[str], columns: Sequence[ViewColumn]) -> list[list[str]]:

@@ -13,7 +13,7 @@ from keyloom.plans.groups import TopLevel
 from keyloom.plans.naming import ColumnNamer
 from keyloom.plans.projection import DOCUMENT, ViewColumn, column_steps, parse_step
 from keyloom.plans.specs import ViewSpec
-from keyloom.sources.documents import ByField, DocType, DocumentTable
+from keyloom.sources.documents import DocType, DocumentTable
 
 
 @dataclass(frozen=True)
@@ -65,14 +65,12 @@ def define_view(
 ) -> View:
     """The view of one type, or of all rows, given the paths of each of the spec's groups."""
     columns = _name_columns(table, spec, doc_type, paths)
-    filters_on_document = doc_type is not None and isinstance(table.split, ByField)
-
-    parsed = parse_step(table.payload, before_filter=filters_on_document)
-    sql = f"SELECT *, {parsed} FROM {table.relation}"
-    if doc_type is not None:
-        sql += f" WHERE {table.split.scan_filter(identifier(table.payload), doc_type)}"
-    if filters_on_document:
-        sql = f"SELECT * FROM ({sql}) WHERE {table.split.doc_type(DOCUMENT)} = {literal(doc_type)}"
+    if doc_type is None:
+        sql = f"SELECT *, {parse_step(table.payload)} FROM {table.relation}"
+    else:
+        parsed = parse_step(table.payload, where=table.split.document_filter(DOCUMENT, doc_type))
+        scan_filter = table.split.scan_filter(identifier(table.payload), doc_type)
+        sql = f"SELECT *, {parsed} FROM {table.relation} WHERE {scan_filter}"
     for step in column_steps(table.envelope, columns):
         sql = f"SELECT {', '.join(step)} FROM ({sql})"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.care.fields import CONTACT_VISIT, ENTITY_ID, FIELD_NAME, OBSERVATIONS, of_type
 from keyloom.care.observations import latest_observations
 from keyloom.forms.answers import VERSION_KEY
-from keyloom.functions.keyed import keyed_entries, last_wins
+from keyloom.functions.keyed import as_object, keyed_entries, last_wins
 from keyloom.functions.parsing import embedded_elements, parse, parse_structure
 from keyloom.functions.trees import LEAF_PATHS, LEAF_POINTERS
 from keyloom.functions.variants import Json
@@ -133,7 +133,7 @@ def decode_embedded_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_array_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's observations as one object keyed ``obs.<field>.<attribute>``."""
-    folded = f"to_json({last_wins(_OBSERVATION_ENTRIES)})"
+    folded = as_object(_OBSERVATION_ENTRIES).compact()
     return (
         EVENTS.scan(spark, data_dir)
         .selectExpr("id", f"{folded} AS folded")

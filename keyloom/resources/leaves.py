@@ -135,7 +135,7 @@ def compressed_resource_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
         RESOURCE_VERSIONS.scan(spark, data_dir)
         .where("res_encoding = 'JSONC'")
         .select("pid", "res_type", gunzip_text("res_text").alias("body"))
-        .selectExpr("pid", "res_type", parse_step("body", before_filter=True))
+        .selectExpr("pid", "res_type", parse_step("body"))
         .selectExpr("*", f"{DOCUMENT.is_object()} AS readable")
     )
     return (

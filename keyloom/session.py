@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every view has generated code of its own, and the default cache holds only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

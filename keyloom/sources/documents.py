@@ -26,9 +26,12 @@ class ByColumn:
         return identifier(self.name)
 
     def scan_filter(self, payload: str, doc_type: DocType) -> str:
-        """SQL that keeps all rows of a type without parsing; here it keeps no others."""
+        """SQL that keeps the rows of a type without parsing."""
         return f"{identifier(self.name)} = {literal(doc_type)}"
 
+    def document_filter(self, document: Json, doc_type: DocType) -> None:
+        """Nothing is left to test after :meth:`scan_filter`."""
+
 
 @dataclass(frozen=True)
 class ByField:
@@ -44,6 +47,10 @@ class ByField:
         """SQL that keeps all rows of a type without parsing, and possibly a few others."""
         return may_hold_text(payload, str(doc_type))
 
+    def document_filter(self, document: Json, doc_type: DocType) -> str:
+        """SQL that keeps exactly the rows of a type."""
+        return f"{self.doc_type(document)} = {literal(doc_type)}"
+
 
 @dataclass(frozen=True)
 class DocumentTable:

@@ -13,7 +13,7 @@ from keyloom.operators.cells import filled_count
 from keyloom.operators.frames import empty_frame
 from keyloom.operators.records import with_fields
 from keyloom.plans.evolving import key_columns, top_level_keys, with_new_keys
-from keyloom.plans.projection import DOCUMENT, ViewColumn, parse_step, project
+from keyloom.plans.projection import DOCUMENT, ViewColumn, parsed_having, project
 from keyloom.sources.files import output_folder
 from keyloom.sources.staging import held
 from keyloom.sources.stored import StoredTable
@@ -128,13 +128,9 @@ def stream_flatten_events(
 
 def _event_keys(events: DataFrame) -> DataFrame:
     """A row for each distinct key of each typed event, with observations opened into keys."""
-    prefix = f"concat('{OBSERVATIONS}.', named.stem[0], '.')"
+    prefix = f"concat('{OBSERVATIONS}.', named.name, '.')"
     per_observation = f"coalesce(transform(named.keys, key -> concat({prefix}, key)), array())"
     opened = f"flatten(transform({OBSERVATION_COLUMNS.key_lists()}, named -> {per_observation}))"
     keys = f"array_union(array_remove({DOCUMENT.keys()}, '{OBSERVATIONS}'), coalesce({opened}, array()))"
-    return (
-        events.selectExpr("server_version", parse_step("json", before_filter=True))
-        .selectExpr("*", f"{DOCUMENT.child(EVENT_TYPE).text()} AS event_type")
-        .where("event_type IS NOT NULL")
-        .selectExpr("event_type", f"explode({keys}) AS json_key", "server_version")
-    )
+    typed = parsed_having(events, "json", event_type=EVENT_TYPE)
+    return typed.selectExpr("event_type", f"explode({keys}) AS json_key", "server_version")
