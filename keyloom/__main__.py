@@ -17,16 +17,12 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function that needs only a session and a data folder, and gives a DataFrame."""
+    """Every function that needs only a session and a data folder, and gives a DataFrame."""
     jobs = {}
-    for found in pkgutil.walk_packages(keyloom.__path__, "keyloom."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(function) and function.__module__ == found.name:
-                signature = inspect.signature(function)
-                needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                is_job = needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
-                if is_job and not name.startswith("_"):
-                    jobs[name] = function
+    for module in pkgutil.walk_packages(keyloom.__path__, "keyloom."):
+        for name, member in vars(importlib.import_module(module.name)).items():
+            if inspect.isfunction(member) and member.__module__ == module.name and _is_job(member):
+                jobs[name] = member
     return jobs
 
 
@@ -58,6 +54,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needed = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "").replace("%", " percent")
 

@@ -45,10 +45,11 @@ def events_with_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         "age": "attributes.age",
         "edd": "attributes.edd",
     }
-    records = with_fields(CLIENTS.scan_live(spark, data_dir), "json", entity_id=ENTITY_ID, **details)
-    clients = latest_per_key(
-        records.where("entity_id IS NOT NULL"), ["entity_id"], ["server_version", "id"]
-    ).selectExpr("entity_id", "id AS client_id", *details)
+    records = with_fields(
+        CLIENTS.scan_live(spark, data_dir), "json", entity_id=ENTITY_ID, **details
+    ).where("entity_id IS NOT NULL")
+    newest = latest_per_key(records, ["entity_id"], ["server_version", "id"])
+    clients = newest.selectExpr("entity_id", "id AS client_id", *details)
     return lookup_join(events, clients, "entity_id").select(*events.columns, "client_id", *details)
 
 

@@ -21,7 +21,8 @@ PHYSICAL_EXAM = "Physical Exam"
 
 def observations(*attributes: str) -> Field:
     """The observations as an array of their name and the given ``attribute: type`` pairs."""
-    return Field(OBSERVATIONS, f"array<struct<{', '.join([f'{FIELD_NAME}: string', *attributes])}>>")
+    fields = ", ".join([f"{FIELD_NAME}: string", *attributes])
+    return Field(OBSERVATIONS, f"array<struct<{fields}>>")
 
 
 def of_type(events: DataFrame, event_type: str, /, **fields: str | Field) -> DataFrame:

@@ -84,7 +84,9 @@ class FlatEventStore:
         self.table.update(project(events, carried, "json", key_columns(keys)), {"keys": keys})
 
 
-def event_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_feed_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the event feed into a stored copy of the events, and give the resulting table.
 
     Only the rows that change are written. The feed's rows without an id go to ``quarantine``.
@@ -112,7 +114,8 @@ def flat_table_upsert(
     store.load_once(EVENTS.scan(spark, data_dir))
     StoredTable(spark, f"{folder}/quarantine").replace(unusable_deliveries(feed))
     store.merge(feed)
-    return labelled_cells(store.table.read(), EVENTS.envelope, store.keys).where("value IS NOT NULL")
+    cells = labelled_cells(store.table.read(), EVENTS.envelope, store.keys)
+    return cells.where("value IS NOT NULL")
 
 
 def unusable_deliveries(feed: DataFrame) -> DataFrame:

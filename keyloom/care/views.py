@@ -18,6 +18,7 @@ from keyloom.care.fields import (
     OBSERVATIONS,
     PHYSICAL_EXAM,
 )
+from keyloom.care.storage import store_by_event_type
 from keyloom.functions.quoting import literal
 from keyloom.operators.cells import CELL_COLUMNS
 from keyloom.operators.frames import small_frame
@@ -28,6 +29,7 @@ from keyloom.plans.specs import FLAT_VIEW, ViewSpec, detailed_view
 from keyloom.plans.views import View, plan_views
 from keyloom.session import concurrently
 from keyloom.sources.documents import DocumentTable
+from keyloom.sources.files import output_folder
 from keyloom.sources.tables import CLIENTS, EVENTS
 
 CLIENT_DETAILED_VIEW = detailed_view("identifiers", "attributes")
@@ -93,12 +95,20 @@ def event_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view per event type, with its observations as columns, and give their cells."""
-    return read_together(
-        spark,
-        publish(EVENTS.documents(spark, data_dir), EVENT_TYPE_VIEWS),
-        lambda events: events.cells(literal(events.view.doc_type), "id"),
-        f"event_type string, id bigint, {CELL_COLUMNS}",
-    )
+    return _cells_by_type(EVENTS.documents(spark, data_dir))
+
+
+def event_views_over_layout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the events by type and publish the per-type views over that copy; give their cells.
+
+    A view over the source has to scan all events to find its own. These views read one folder
+    each, so reading all of them costs one scan however many types there are. In return they show
+    the events as of this run.
+    """
+    layout = store_by_event_type(spark, data_dir, output_folder(spark, output_dir))
+    return _cells_by_type(layout.documents("stored_event", EVENTS.envelope))
 
 
 def contact_visit_detailed_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +176,14 @@ def republish_event_views(
     )
 
 
+def _cells_by_type(events: DocumentTable) -> DataFrame:
+    return read_together(
+        events.spark,
+        publish(events, EVENT_TYPE_VIEWS),
+        lambda typed: typed.cells(literal(typed.view.doc_type), "id"),
+        f"event_type string, id bigint, {CELL_COLUMNS}",
+    )
+
+
 def _event_keys(view: View) -> set[str]:
     return {".".join(column.origin) for column in view.columns} - {OBSERVATIONS}

@@ -45,4 +45,5 @@ def cluster_by_keys(shapes: DataFrame, families: int) -> DataFrame:
         # The default solver fails when there are fewer distinct shapes than families.
         KMeans(k=families, predictionCol="cluster_no", seed=_SEED, tol=1e-2, solver="row"),
     ]
-    return Pipeline(stages=steps).fit(shapes).transform(shapes).select(*shapes.columns, "cluster_no")
+    model = Pipeline(stages=steps).fit(shapes)
+    return model.transform(shapes).select(*shapes.columns, "cluster_no")

@@ -86,10 +86,10 @@ def suggest_renamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _name_features(changes: DataFrame) -> DataFrame:
     """The trigrams of each key's last segment, and its group as one more feature."""
     trigrams = "transform(sequence(1, length(padded) - 2), at -> substr(padded, at, 3))"
-    group = "regexp_extract(json_key, '(?s)^(.*/)', 1)"
+    features = f"array_append({trigrams}, regexp_extract(json_key, '(?s)^(.*/)', 1))"
     return (
         changes.selectExpr("*", "concat('//', substring_index(json_key, '/', -1), '/') AS padded")
-        .selectExpr("*", "'name' AS aspect", f"explode(array_append({trigrams}, {group})) AS feature")
+        .selectExpr("*", "'name' AS aspect", f"explode({features}) AS feature")
         .groupBy(*changes.columns, "aspect", "feature")
         .count()
     )

@@ -21,7 +21,8 @@ def form_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versioned(submissions: DataFrame) -> DataFrame:
     """The submissions that have a form and a version, parsed and with their ``form_version``."""
-    return parsed_having(submissions.where("xform_id IS NOT NULL"), "json", form_version=VERSION_KEY)
+    with_form = submissions.where("xform_id IS NOT NULL")
+    return parsed_having(with_form, "json", form_version=VERSION_KEY)
 
 
 def key_changes(submissions: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def utc_time_of_millis(value: Json) -> str:
     """A JSON integer of epoch milliseconds as UTC."""
     millis = value.cast("bigint")
     first, last = _MILLIS_RANGE
-    fits = f"schema_of_variant({value.variant()}) = 'BIGINT' AND {millis} BETWEEN {first} AND {last}"
+    is_integer = f"schema_of_variant({value.variant()}) = 'BIGINT'"
+    fits = f"{is_integer} AND {millis} BETWEEN {first} AND {last}"
     return f"if({fits}, {_after_epoch(f'{millis} * 1000')}, NULL)"
 
 

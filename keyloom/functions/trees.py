@@ -19,11 +19,10 @@ _RUN_LENGTHS = "array(4, 32, 1024, 32768)"
 
 NODE = Json("_node.value")
 MEMBER = Json("_member.value")
+MEMBER_TYPE = "struct<key: string, value: variant>"
 
 OBJECT_MEMBERS = f"map_entries({NODE.members()})"
-ARRAY_MEMBERS = (
-    f"CAST(arrays_zip(array(), {NODE.elements()}) AS array<struct<key: string, value: variant>>)"
-)
+ARRAY_MEMBERS = f"CAST(arrays_zip(array(), {NODE.elements()}) AS array<{MEMBER_TYPE}>)"
 ANY_MEMBERS = f"coalesce({OBJECT_MEMBERS}, {ARRAY_MEMBERS})"
 MEMBER_POINTER = (
     "concat(_node.pointer, '/',"
@@ -153,13 +152,18 @@ def nested_document(leaves: str) -> str:
     """
     printed = "struct(_leaf.path AS path, to_json(_leaf.value) AS json)"
     ordered = f"sort_array(transform({leaves}, _leaf -> {printed}))"
+
     before = "_leaves[_i - 1].path"
-    differs = f"zip_with(_leaf.path, {before}, (_mine, _other) -> _mine <=> _other)"
-    first_own_key = f"if(_i = 0, 1, int(array_position({differs}, false)))"
+    alike = f"zip_with(_leaf.path, {before}, (_mine, _other) -> _mine <=> _other)"
+    shares_nothing = f"_i = 0 OR _leaf.path[0] != {before}[0]"
+    first_own_key = f"if({shares_nothing}, 1, int(array_position({alike}, false)))"
+
     closing = f"if(_i = 0, '', concat(repeat('}}', size({before}) - _from), ','))"
-    quoted = "concat(btrim(to_json(array(_key)), '[]'), ':')"
-    opening = f"transform(slice(_leaf.path, _from, size(_leaf.path)), _key -> {quoted})"
-    piece = let("_from", first_own_key, f"concat({closing}, array_join({opening}, '{{'), _leaf.json)")
-    body = f"array_join(transform(_leaves, (_leaf, _i) -> {piece}), '')"
+    needs_escapes = literal(r'["\\\x00-\x1f]')
+    quoted = f"""if(_key RLIKE {needs_escapes}, to_json(_key::variant), concat('"', _key, '"'))"""
+    own_keys = f"transform(slice(_leaf.path, _from, size(_leaf.path)), _key -> {quoted})"
+    piece = f"concat({closing}, array_join({own_keys}, ':{{'), ':', _leaf.json)"
+
+    pieces = f"transform(_leaves, (_leaf, _i) -> {let('_from', first_own_key, piece)})"
     last_closing = "repeat('}', size(try_element_at(_leaves, -1).path))"
-    return let("_leaves", ordered, f"concat('{{', {body}, {last_closing})")
+    return let("_leaves", ordered, f"concat('{{', array_join({pieces}, ''), {last_closing})")

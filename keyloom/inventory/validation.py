@@ -30,29 +30,32 @@ class Expected:
     event_type: str | None = None
 
     def finding(self) -> str:
-        """SQL for the ``(field_name, problem, bad_count)`` of a document; no problem is null."""
+        """SQL for a document's ``(field_name, problem, bad_count)``; null if the field is fine."""
         raw = DOCUMENT.child(*self.at)
         decoded = embedded(raw) if self.in_string else raw
         field = Json("_field", decoded.path)
-        elements = embedded_elements(field, OPAQUE) if self.in_string else field.elements(OPAQUE)
-        bad_count = f"size(filter({elements}, element -> element IS NULL))"
-        otherwise = (
-            f"CASE WHEN {raw.text()} IS NULL OR {field.kind()} = 'null' THEN NULL"
-            f" WHEN {field.kind()} IS NULL THEN 'undecodable' ELSE 'wrong_kind' END"
-        )
+
         if self.kind == "object":
-            problem, count = f"if({field.is_object()}, NULL, {otherwise})", "int(NULL)"
+            as_expected = f"WHEN {field.is_object()} THEN NULL"
         else:
-            problem = f"CASE WHEN _bad > 0 THEN 'bad_elements' WHEN NOT {field.is_array()} THEN {otherwise} END"
-            count = bad_count
-        found = (
-            f"struct({literal(self.at[-1])} AS field_name, {problem} AS problem,"
-            " if(_bad > 0, _bad, NULL) AS bad_count)"
+            objects = embedded_elements(field, OPAQUE) if self.in_string else field.elements(OPAQUE)
+            bad_count = f"size(filter({objects}, element -> element IS NULL))"
+            if_any = f"if(_bad > 0, {self._found('bad_elements', '_bad')}, NULL)"
+            as_expected = f"WHEN {field.is_array()} THEN {let('_bad', bad_count, if_any)}"
+        verdict = (
+            f"CASE {as_expected} WHEN {raw.text()} IS NULL OR {field.kind()} = 'null' THEN NULL"
+            f" WHEN {field.root} IS NULL THEN {self._found('undecodable')}"
+            f" ELSE {self._found('wrong_kind')} END"
         )
-        checked = let("_field", decoded.root, let("_bad", count, found))
-        if self.event_type is None:
-            return checked
-        return f"if({DOCUMENT.child(EVENT_TYPE).text()} = {literal(self.event_type)}, {checked}, NULL)"
+
+        applies = "true"
+        if self.event_type:
+            applies = f"{DOCUMENT.child(EVENT_TYPE).text()} = {literal(self.event_type)}"
+        return f"if({applies}, {let(field.root, decoded.root, verdict)}, NULL)"
+
+    def _found(self, problem: str, bad_count: str = "int(NULL)") -> str:
+        name = literal(self.at[-1])
+        return f"struct({name} AS field_name, '{problem}' AS problem, {bad_count} AS bad_count)"
 
 
 _CLIENT_FIELDS = (Expected(("identifiers",), "object"), Expected(("attributes",), "object"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By default Spark cuts timestamps to milliseconds when it writes JSON.
+EXACT_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _MIN_BYTES_PER_TASK = 256 * 2**10
 _SPARK_MIN_BYTES_PER_TASK = 4 * 2**20
 
@@ -23,7 +26,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SPARK_MIN_BYTES_PER_TASK + 1) else rows
+    tasks_as_it_is = size // _SPARK_MIN_BYTES_PER_TASK + 1
+    return rows.repartition(tasks) if tasks >= 2 * tasks_as_it_is else rows
+
+
+def with_digest(rows: DataFrame) -> DataFrame:
+    """``rows`` with a SHA-256 ``digest`` of all columns, which stands in for them in joins."""
+    whole_row = F.to_json(F.struct("*"), EXACT_JSON_OPTIONS)
+    return rows.withColumn("digest", F.unhex(F.sha2(whole_row, 256)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -77,7 +77,8 @@ def climb_to_roots(nodes: DataFrame, separator: str) -> DataFrame:
             break
         rooted_before = seen["rooted"]
         above = climbed.selectExpr("node AS next", "struct(next, root, depth, trail) AS above")
-        further = salted_join(climbed.where("next IS NOT NULL"), above, "next", seen["next"]).select(
+        climbing = climbed.where("next IS NOT NULL")
+        further = salted_join(climbing, above, "next", seen["next"]).select(
             "node",
             "parent",
             "above.next",
@@ -107,7 +108,7 @@ def nearest_goals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     reached = [nodes.where("is_goal").selectExpr("node", "name", "node AS goal", "0 AS hops")]
     waiting, seen = stage_observed(links, target=commonest("target"))
     for hops in count(1):
-        frontier = reached[-1].groupBy(F.col("name").alias("target")).agg(F.min("goal").alias("goal"))
+        frontier = reached[-1].groupBy("name").agg(F.min("goal")).toDF("target", "goal")
         tried = (
             salted_join(waiting, frontier, "target", seen["target"])
             .groupBy("node", "name")

@@ -105,7 +105,7 @@ def slice_by_range(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return stage(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_by_counter(rows: DataFrame, counter: str, width: int = 8192) -> DataFrame:
+def slice_by_counter(rows: DataFrame, counter: str, width: int = 4096) -> DataFrame:
     """``rows`` with the slice column, for an order led by a number that a key doesn't repeat."""
     return rows.withColumn(SLICE, F.expr(f"{counter} div {width}"))
 
@@ -117,15 +117,17 @@ def sliced_window(
     rank = F.struct(*order)
     slices = Window.partitionBy(key).orderBy(SLICE)
     rows = Window.partitionBy(key, SLICE).orderBy(*order)
-    carried = {f"_carry_{name}": function for name, function in outputs.items()}
-
-    carries = (
+    summaries, carries, results = [], {}, {}
+    for name, function in outputs.items():
+        carried = f"_carry_{name}"
+        summaries.append(function.summary(rank).alias(carried))
+        carries[carried] = function.carry(F.col(carried), slices)
+        results[name] = function.result(F.col(carried), rows)
+
+    across_cuts = (
         sliced.groupBy(key, SLICE)
-        .agg(*(function.summary(rank).alias(name) for name, function in carried.items()))
-        .withColumns({name: function.carry(F.col(name), slices) for name, function in carried.items()})
-        .dropna("all", subset=list(carried))
+        .agg(*summaries)
+        .withColumns(carries)
+        .dropna("all", subset=list(carries))
     )
-    results = {
-        name: function.result(F.col(f"_carry_{name}"), rows) for name, function in outputs.items()
-    }
-    return sliced.join(carries, [key, SLICE], "left").withColumns(results).drop(SLICE, *carried)
+    return sliced.join(across_cuts, [key, SLICE], "left").withColumns(results).drop(SLICE, *carries)

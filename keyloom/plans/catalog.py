@@ -116,8 +116,16 @@ class ViewCatalog:
             self.spark.conf.set(_owner_setting(published.stored_name), view.name)
 
 
-def publish(table: DocumentTable, *specs: ViewSpec, namespace: str | None = None) -> list[Published]:
-    """Discover the keys of ``table`` in one scan, and publish the views that ``specs`` ask for."""
+def publish(
+    table: DocumentTable, *specs: ViewSpec, namespace: str | None = None, strict: bool = False
+) -> list[Published]:
+    """Discover the keys of ``table`` in one scan, and publish the views that ``specs`` ask for.
+
+    With ``strict``, a payload that is malformed or no object is an error, and nothing is published.
+    """
+    if strict and (rejected := table.spark.sql(rejects_view(table).sql).first()):
+        key = table.envelope[0]
+        raise ValueError(f"The payload of {table.name} {key} {rejected[key]} is {rejected[-1]}")
     return publish_planned(table, plan_views(table, *specs), namespace)
 
 
@@ -144,9 +152,10 @@ def read_together(
 
 def view_directory(spark: SparkSession, views: Sequence[Published]) -> DataFrame:
     """``view_name``, ``stored_name``, ``column_count`` and ``row_count`` of published views."""
-    frames = concurrently(spark, Published.read, views)
-    named = [(each.view.name, each.stored_name, len(rows.columns)) for each, rows in zip(views, frames)]
-    tagged = [rows.selectExpr(literal(each.view.name)) for each, rows in zip(views, frames)]
+    named, tagged = [], []
+    for published, rows in zip(views, concurrently(spark, Published.read, views)):
+        named.append((published.view.name, published.stored_name, len(rows.columns)))
+        tagged.append(rows.selectExpr(literal(published.view.name)))
     counts = stacked(spark, tagged, "view_name string").groupBy("view_name").count()
     return (
         small_frame(spark, named, "view_name string, stored_name string, column_count int")

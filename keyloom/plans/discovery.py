@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import parse, parse_structure
 from keyloom.functions.quoting import identifier, literal
@@ -120,9 +121,8 @@ def _listed_paths(
         .selectExpr("*", "inline_outer(_lists)")
         .selectExpr("_type", "_filled", "_group_no", "name", "explode_outer(keys) AS _key")
         .distinct()
-        .selectExpr(
-            "_type", "_filled", "_group_no", "if(_key IS NULL, NULL, array_compact(array(name, _key)))"
-        )
+        .withColumn("path", F.expr("if(_key IS NULL, NULL, array_compact(array(name, _key)))"))
+        .drop("name", "_key")
     )
 
 

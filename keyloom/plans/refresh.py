@@ -49,7 +49,8 @@ def refresh_changed_views(
     merged, changes = {}, []
     for doc_type in sorted({*kept, *present} - {None}):
         known = kept.get(doc_type, [set()] * len(spec.groups))
-        merged[doc_type] = [old | found.paths[doc_type, new] for old, new in zip(known, spec.groups)]
+        fresh = [found.paths[doc_type, group] for group in spec.groups]
+        merged[doc_type] = [old | new for old, new in zip(known, fresh)]
         before = define_view(table, spec, doc_type, known) if doc_type in kept else None
         changes.append(ViewChange(before, define_view(table, spec, doc_type, merged[doc_type])))
 
@@ -58,5 +59,5 @@ def refresh_changed_views(
         [c.after for c in changes if c.after != c.before or not catalog.holds(c.after.name)]
     )
     if merged != kept:
-        store.commit(key_sets=[[name, list(map(sorted, groups))] for name, groups in merged.items()])
+        store.commit(key_sets=[[name, list(map(sorted, own))] for name, own in merged.items()])
     return changes

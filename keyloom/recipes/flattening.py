@@ -16,7 +16,12 @@ from keyloom.operators.frames import stacked
 from keyloom.plans.catalog import VIEW_NAMESPACE, publish, read_together, view_directory
 from keyloom.plans.flatten import flatten, flatten_by_type
 from keyloom.plans.groups import KeyedArray, SubObject, TopLevel
-from keyloom.resources.views import DOCUMENT_VIEWS, LEAF_VIEWS, publish_deep_views
+from keyloom.resources.views import (
+    DOCUMENT_NAMESPACE,
+    DOCUMENT_VIEWS,
+    LEAF_VIEWS,
+    publish_deep_views,
+)
 from keyloom.sources.documents import DocType
 from keyloom.sources.tables import CLIENTS, EVENT_FEED, EVENTS, RESOURCE_VERSIONS, SUBMISSIONS
 
@@ -65,7 +70,7 @@ def flatten_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients' family names, read by path from the view of their parsed documents."""
     versions = RESOURCE_VERSIONS.documents(spark, data_dir)
-    [patients] = publish(versions, DOCUMENT_VIEWS.for_type("Patient"), namespace=VIEW_NAMESPACE)
+    [patients] = publish(versions, DOCUMENT_VIEWS.for_type("Patient"), namespace=DOCUMENT_NAMESPACE)
     family_name = F.try_variant_get("Patient", "$.name[0].family", "string")
     return patients.read().select("pid", "res_id", "res_ver", family_name.alias("family_name"))
 
@@ -95,7 +100,7 @@ def split_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_typed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of the parsed-document views of all resource types."""
     versions = RESOURCE_VERSIONS.documents(spark, data_dir)
-    return view_directory(spark, publish(versions, DOCUMENT_VIEWS, namespace=VIEW_NAMESPACE))
+    return view_directory(spark, publish(versions, DOCUMENT_VIEWS, namespace=DOCUMENT_NAMESPACE))
 
 
 def split_deep(spark: SparkSession, data_dir: str) -> DataFrame:

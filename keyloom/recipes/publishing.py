@@ -56,7 +56,8 @@ def partition_by_json_field(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the events by type, and read the contact visits from their folder alone."""
-    return store_by_event_type(spark, data_dir, output_folder(spark, output_dir)).lookup(CONTACT_VISIT)
+    layout = store_by_event_type(spark, data_dir, output_folder(spark, output_dir))
+    return layout.lookup(CONTACT_VISIT)
 
 
 def bucket_by_json_field(
@@ -64,5 +65,6 @@ def bucket_by_json_field(
 ) -> DataFrame:
     """Store the events by entity, and read those of the busiest entity from its bucket alone."""
     layout = store_by_entity(spark, data_dir, output_folder(spark, output_dir), EVENTS)
-    busiest = layout.read().groupBy("entity_id").count().orderBy(F.desc("count"), "entity_id").first()
+    sizes = layout.read().groupBy("entity_id").count()
+    busiest = sizes.orderBy(F.desc("count"), "entity_id").first()
     return layout.lookup(busiest and busiest["entity_id"])

@@ -64,7 +64,8 @@ def project_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed record of every client. Rows without the fields stay, with nulls."""
-    fields = {"gender": "gender", "birthdate": "birthdate", "age": Field("attributes.age", "double")}
+    age = Field("attributes.age", "double")
+    fields = {"gender": "gender", "birthdate": "birthdate", "age": age}
     return with_fields(CLIENTS.scan(spark, data_dir), "json", **fields).select("id", *fields)
 
 
@@ -107,7 +108,8 @@ def filter_by_json_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per attribute of every client."""
     attributes = _PAYLOAD.child("attributes").members("string")
-    return CLIENTS.scan(spark, data_dir).selectExpr("id", f"explode({attributes}) AS (json_key, value)")
+    each = f"explode({attributes}) AS (json_key, value)"
+    return CLIENTS.scan(spark, data_dir).selectExpr("id", each)
 
 
 def unnest_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +121,8 @@ def unnest_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_embedded_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per earlier finding that a visit carries as JSON inside a string."""
-    visits = of_type(EVENTS.scan(spark, data_dir), CONTACT_VISIT, earlier="details.previous_contacts")
-    findings = parse("earlier").members("string")
+    visits = of_type(EVENTS.scan(spark, data_dir), CONTACT_VISIT, past="details.previous_contacts")
+    findings = parse("past").members("string")
     return visits.selectExpr("id", f"explode({findings}) AS (finding, value)")
 
 

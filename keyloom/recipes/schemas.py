@@ -18,7 +18,9 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of clients, of their identifiers and of their attributes, from one scan."""
     found = discover(CLIENTS.documents(spark, data_dir), [CLIENT_DETAILED_VIEW])
     keys = [
-        (group.replaces(paths), key) for (_, group), paths in found.paths.items() for (key,) in paths
+        (group.replaces(paths), key)
+        for (_, group), paths in found.paths.items()
+        for (key,) in paths
     ]
     return small_frame(spark, keys, "parent_key string, json_key string")
 
@@ -68,5 +70,5 @@ def match_and_slice(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("json_key LIKE '%/%'")
         .distinct()
         .selectExpr("*", "substring_index(json_key, '/', -1) AS question")
-        .selectExpr("*", "left(json_key, length(json_key) - length(question) - 1) AS question_group")
+        .selectExpr("*", "regexp_extract(json_key, '(?s)(.*)/') AS question_group")
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.parsing import parse, parse_structure
+from keyloom.functions.parsing import parse
 from keyloom.functions.trees import LEAF_POINTERS
-from keyloom.functions.variants import Json
+from keyloom.functions.variants import OPAQUE, Json
 from keyloom.operators.lookup import lookup_join
 from keyloom.operators.ordered import (
     Following,
@@ -55,9 +55,10 @@ def resource_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Versions are paired by their ids alone. The two bodies of a pair then meet in one row and are
     compared there, so leaves are never shuffled.
     """
-    versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     readable = stage(
-        versions.where(parse_structure("res_text_vc").is_object()).select("pid", "res_id", "res_ver")
+        with_fields(RESOURCE_VERSIONS.scan(spark, data_dir), "res_text_vc", body=Field((), OPAQUE))
+        .where("body IS NOT NULL")
+        .select("pid", "res_id", "res_ver")
     )
     pairs = sliced_window(
         slice_by_counter(readable, "res_ver"),
@@ -66,7 +67,7 @@ def resource_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         previous_pid=Previous("pid"),
         previous_ver=Previous("res_ver"),
     )
-    bodies = versions.select("pid", "res_text_vc")
+    bodies = RESOURCE_VERSIONS.read(spark, data_dir).select("pid", "res_text_vc")
 
     def leaves_of(body: str) -> str:
         leaves = LEAF_POINTERS.ends(parse(body))
@@ -78,7 +79,7 @@ def resource_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         pairs.join(bodies.toDF("previous_pid", "old_body"), "previous_pid")
-        .join(bodies.toDF("pid", "new_body"), "pid")
+        .join(bodies.toDF("pid", "new_body").hint("merge"), "pid")
         .where("old_body != new_body")
         .selectExpr("*", f"explode({side_by_side}) AS (pointer, leaf)")
         .where("NOT leaf.old_json <=> leaf.new_json")
@@ -102,23 +103,18 @@ def observation_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     patient_versions = versions.where("res_type = 'Patient'")
+    patient_ids = patient_versions.select("res_id", "res_type").distinct()
     patients = (
-        with_reference_strings(
-            patient_versions.select("res_id", "res_type").distinct(), FORCED_IDS.read(spark, data_dir)
-        )
+        with_reference_strings(patient_ids, FORCED_IDS.read(spark, data_dir))
         .groupBy(F.col("reference_string").alias("subject_reference"))
         .agg(F.min("res_id").alias("patient_res_id"))
     )
+    subject = Field("subject.reference", "variant")
     observations = (
-        with_fields(
-            versions.where("res_type = 'Observation'"),
-            "res_text_vc",
-            subject=Field("subject.reference", "variant"),
-        )
-        .selectExpr(
-            "pid", "res_updated", f"{Json('subject').if_kind('string', 'string')} AS subject_reference"
-        )
+        with_fields(versions.where("res_type = 'Observation'"), "res_text_vc", subject=subject)
+        .withColumn("subject_reference", F.expr(Json("subject").if_kind("string", "string")))
         .where("subject_reference IS NOT NULL")
+        .select("pid", "res_updated", "subject_reference")
     )
     states = patient_versions.selectExpr(
         "pid",

@@ -31,8 +31,8 @@ def with_reference_strings(resources: DataFrame, forced_ids: DataFrame) -> DataF
     Reading the result fails if a resource has two forced ids. These grow with the resources, so
     Spark is left to choose the join by their size.
     """
-    public_ids = forced_ids.groupBy("resource_pid").agg(F.expr(_PUBLIC_ID)).toDF("res_id", "_public_id")
-    return resources.join(public_ids, "res_id", "left").selectExpr(
+    public_ids = forced_ids.groupBy("resource_pid").agg(F.expr(_PUBLIC_ID))
+    return resources.join(public_ids.toDF("res_id", "_public_id"), "res_id", "left").selectExpr(
         "* EXCEPT (_public_id)",
         "_public_id IS NOT NULL AS has_forced_id",
         f"{_REFERENCE_STRING} AS reference_string",
@@ -70,7 +70,7 @@ def live_resources(versions: DataFrame) -> DataFrame:
 
 
 def bodies_only_of(versions: DataFrame, *res_types: str) -> DataFrame:
-    """All versions, with the bodies of other types nulled so that they aren't parsed or shuffled."""
+    """All versions, without the bodies of other types, which are then not parsed or shuffled."""
     wanted = F.col("res_type").isin(*res_types)
     return versions.withColumn("res_text_vc", F.when(wanted, F.col("res_text_vc")))
 

@@ -16,6 +16,7 @@ from keyloom.functions.trees import (
     LEAF_POINTERS,
     MEMBER,
     MEMBER_POINTER,
+    MEMBER_TYPE,
     OBJECT_MEMBERS,
     SCALARS,
     Walk,
@@ -34,14 +35,14 @@ _VALUE = Json("value")
 # What the server adds to a resource: its bookkeeping and its rendered narrative.
 _SERVER_KEYS = ("meta", "text")
 
-# The relative standard error of the distinct counts.
-_DISTINCT_ERROR = 0.017
+# Gives distinct counts a standard error of under 1%, and exact ones for small sets.
+_SKETCH_SIZE_LOG2 = 14
 
 # An object also gives itself, as one more member that has no key.
 _KINDS = Walk(
     node_type="struct<pointer: string, kind: string, value: variant>",
     root="struct('', NULL, NULL)",
-    members=f"array_append({OBJECT_MEMBERS}, CAST(struct(NULL, NULL) AS struct<key: string, value: variant>))",
+    members=f"array_append({OBJECT_MEMBERS}, CAST(struct(NULL, NULL) AS {MEMBER_TYPE}))",
     child=f"""struct(
         if(_member.key IS NULL, _node.pointer, {MEMBER_POINTER}),
         if(_member.key IS NULL, 'object', {MEMBER.kind()}),
@@ -92,14 +93,14 @@ def path_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_leaf_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct values each leaf has, to tell identifiers from categories."""
     versions = RESOURCE_VERSIONS.scan(spark, data_dir)
+    # The sketch skips empty text, so it is given hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64(F.expr(_VALUE.text())), _SKETCH_SIZE_LOG2)
+    distinct_values = F.hll_sketch_estimate(sketch)
     return (
         unfold(versions, ["res_type"], _BODY, LEAF_POINTERS)
         .where("NOT is_variant_null(value)")
         .groupBy("res_type", "pointer")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.approx_count_distinct(F.expr(_VALUE.text()), _DISTINCT_ERROR).alias("approx_distinct"),
-        )
+        .agg(F.count("*").alias("value_count"), distinct_values.alias("approx_distinct"))
     )
 
 
@@ -156,7 +157,6 @@ def rebuild_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         RESOURCE_VERSIONS.scan(spark, data_dir)
         .selectExpr("pid", "res_type", f"explode(array({kept})) AS leaves")
         .where("size(leaves) > 0")
-        .selectExpr(
-            "pid", "res_type", "size(leaves) AS leaf_count", f"{nested_document('leaves')} AS document"
-        )
+        .selectExpr("*", "size(leaves) AS leaf_count", f"{nested_document('leaves')} AS document")
+        .drop("leaves")
     )

@@ -45,16 +45,18 @@ def questionnaire_answer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = bodies_only_of(RESOURCE_VERSIONS.read(spark, data_dir), "QuestionnaireResponse")
     responses = live_resources(versions).where("res_type = 'QuestionnaireResponse'")
     answer = Json("value")
+    value_keys = f"filter({answer.keys()}, key -> startswith(key, 'value'))"
+    chosen = Json(f"{answer.members()}[value_key]")
     return (
         unfold(responses, ["res_id"], parse("res_text_vc"), _ANSWERS)
         .where("role = 'found'")
-        .selectExpr("*", f"array_min(filter({answer.keys()}, k -> startswith(k, 'value'))) AS value_key")
+        .selectExpr("*", f"array_min({value_keys}) AS value_key")
         .selectExpr(
             "res_id",
             "pointer",
             "array_join(links, '>') AS link_path",
             "size(links) AS depth",
             "value_key",
-            f"{Json(f'{answer.members()}[value_key]').text()} AS value",
+            f"{chosen.text()} AS value",
         )
     )

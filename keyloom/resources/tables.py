@@ -37,7 +37,7 @@ class ResourceTables:
             keys = discover(versions, [DEEP_VIEWS])
             types = sorted(keys.types_with_payload)
             plan.commit(paths={name: sorted(keys.paths[name, Leaves()]) for name in types})
-        self._paths = {name: list(map(tuple, paths)) for name, paths in plan.manifest["paths"].items()}
+        self._paths = {name: list(map(tuple, own)) for name, own in plan.manifest["paths"].items()}
         self.tables = {
             name: StoredTable(versions.spark, f"{folder}/type_{number:03d}")
             for number, name in enumerate(self._paths)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keyloom.functions.parsing import may_hold_text
 from keyloom.functions.quoting import identifier, literal
@@ -14,6 +17,8 @@ from keyloom.functions.variants import Json
 
 DocType = str | int
 
+SOURCE_NAMESPACE = "document_sources"
+
 
 @dataclass(frozen=True)
 class ByColumn:
@@ -85,7 +90,12 @@ class DocumentTable:
         payload: str = "json",
         split: ByColumn | ByField | None = None,
     ) -> DocumentTable:
-        """Any DataFrame as a document table. Views over it last as long as the session."""
+        """Any DataFrame as a document table. Views over it last as long as the session.
+
+        The payload may also be a variant, a struct or a map.
+        """
+        if not isinstance(rows.schema[payload].dataType, StringType):
+            rows = rows.withColumn(payload, F.expr(f"to_json({identifier(payload)})"))
         relation = f"documents_{uuid.uuid4().hex}"
         rows.createTempView(relation)
         return cls(rows.sparkSession, name, relation, envelope, payload, split)
@@ -93,3 +103,19 @@ class DocumentTable:
     def rows(self) -> DataFrame:
         """The table as it is stored."""
         return self.spark.sql(f"SELECT * FROM {self.relation}")
+
+
+def register_parquet(spark: SparkSession, name: str, path: str, schema: str) -> str:
+    """Make files known to the catalog as an external table, and give its SQL name.
+
+    Catalog views can read only such tables. Calling this again picks up files added since.
+    """
+    table = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
+    relation = f"{SOURCE_NAMESPACE}.{identifier(table)}"
+    if spark.catalog.tableExists(relation):
+        spark.catalog.refreshTable(relation)
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SOURCE_NAMESPACE}")
+        stored_as = f"USING parquet LOCATION {literal(path)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {relation} ({schema}) {stored_as}")
+    return relation

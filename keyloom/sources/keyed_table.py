@@ -29,11 +29,11 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
-        parts = self.manifest["parts"]
-        base, later = self._read_parts(parts[:1]), parts[1:]
+        parts = self.folders()
+        base, later = self._read_folders(parts[:1]), parts[1:]
         if not later:
             return base
-        changes = self._read_parts(later)
+        changes = self._read_folders(later)
         untouched = base.join(changes.select(self.key), self.key, "left_anti")
         if len(later) > 1:
             changes = latest_per_key(changes, [self.key], self.rank)
@@ -61,5 +61,5 @@ class KeyedTable(StoredTable):
     def update(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store ``rows``: at most one per key, each outranking the stored row of its key."""
         self.append(rows, notes)
-        if len(self.manifest["parts"]) > self.max_updates:
+        if len(self.folders()) > self.max_updates:
             self.replace(self.read())

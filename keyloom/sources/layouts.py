@@ -6,19 +6,24 @@ arranged by it, a lookup opens only the folder that can hold its value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from keyloom.functions.quoting import identifier, literal
+from keyloom.sources.documents import ByColumn, DocType, DocumentTable, register_parquet
 from keyloom.sources.stored import StoredTable
 
 _FOLDER = "folder"
 
+_LANES = 8
 _MIN_BUCKETS = 16
 _BYTES_PER_BUCKET = 4 * 2**30
 
 
-class _Layout:
-    """A stored table in which the value of ``column`` decides a row's folder."""
+class _Layout(ABC):
+    """A stored table in which the value of the text ``column`` decides a row's folder."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.table = StoredTable(spark, path)
@@ -30,12 +35,13 @@ class _Layout:
 
     def lookup(self, value: str | None) -> DataFrame:
         """The rows that have ``value``, read from one folder."""
-        wanted = F.lit(value).cast("string")
-        in_folder = F.col(_FOLDER) == self._folder_of(wanted)
-        return self.table.read().where(in_folder & F.col(self.column).eqNullSafe(wanted)).drop(_FOLDER)
+        wanted = f"string({literal(value)})"
+        in_folder = self.table.read().where(f"{_FOLDER} = {self._folder_of(wanted)}")
+        return in_folder.where(f"{identifier(self.column)} <=> {wanted}").drop(_FOLDER)
 
-    def _folder_of(self, value: Column) -> Column:
-        raise NotImplementedError
+    @abstractmethod
+    def _folder_of(self, value: str) -> str:
+        """SQL for the folder that holds a value."""
 
 
 class PartitionedLayout(_Layout):
@@ -43,35 +49,58 @@ class PartitionedLayout(_Layout):
 
     def write(self, rows: DataFrame) -> None:
         """Replace the table. Nothing is shuffled: each task writes a file per value it meets."""
-        placed = rows.withColumn(_FOLDER, self._folder_of(F.col(self.column)))
+        placed = rows.selectExpr("*", f"{self._folder_of(identifier(self.column))} AS {_FOLDER}")
         self.table.replace(placed, partition_by=[_FOLDER])
 
-    def _folder_of(self, value: Column) -> Column:
-        """A short, readable name. Values themselves can be empty, long or differ only in case."""
-        readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), 1, 40)
-        return F.concat_ws("-", readable, F.hex(F.xxhash64(value)))
+    def documents(self, name: str, envelope: Sequence[str], payload: str = "json") -> DocumentTable:
+        """The table as it is now, split so that each type's view reads only its own folder."""
+        spark, [folder] = self.table.spark, self.table.folders()
+        relation = register_parquet(spark, name, folder, self.table.schema().toDDL())
+        return DocumentTable(spark, name, relation, envelope, payload, _ByFolder(self.column))
+
+    def _folder_of(self, value: str) -> str:
+        return _folder_name(value)
 
 
 class BucketedLayout(_Layout):
     """One folder per hash bucket, sorted inside, for a field with many values such as an id."""
 
     def write(self, rows: DataFrame, buckets: int) -> None:
-        """Replace the table. A bucket that one value has made large is written by several tasks."""
+        """Replace the table.
+
+        One value can make its bucket very large, so every bucket is written in several lanes, and
+        Spark splits a lane that is still too large.
+        """
+        column = identifier(self.column)
         placed = (
-            rows.withColumn(_FOLDER, _bucket(F.col(self.column), buckets))
-            .hint("rebalance", _FOLDER)
-            .sortWithinPartitions(_FOLDER, self.column)
+            rows.selectExpr("*", f"{_bucket(column, buckets)} AS {_FOLDER}")
+            .selectExpr("*", f"{_bucket('*', _LANES)} AS _lane")
+            .hint("rebalance", _FOLDER, "_lane")
+            .drop("_lane")
+            .sortWithinPartitions(_FOLDER, column)
         )
         self.table.replace(placed, {"buckets": buckets}, partition_by=[_FOLDER])
 
-    def _folder_of(self, value: Column) -> Column:
+    def _folder_of(self, value: str) -> str:
         return _bucket(value, self.table.manifest["buckets"])
 
 
+class _ByFolder(ByColumn):
+    def scan_filter(self, payload: str, doc_type: DocType) -> str:
+        in_folder = f"{_FOLDER} = {_folder_name(literal(doc_type))}"
+        return f"{in_folder} AND {super().scan_filter(payload, doc_type)}"
+
+
 def buckets_for(table_bytes: int) -> int:
     """A number of buckets that keeps the cost of a lookup level as the table grows."""
     return max(_MIN_BUCKETS, table_bytes // _BYTES_PER_BUCKET)
 
 
-def _bucket(value: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(buckets))
+def _folder_name(value: str) -> str:
+    """A short, readable name. Values themselves can be empty, long or differ only in case."""
+    readable = f"left(regexp_replace({value}, '[^A-Za-z0-9]+', '_'), 40)"
+    return f"concat_ws('-', {readable}, hex(xxhash64({value})))"
+
+
+def _bucket(value: str, buckets: int) -> str:
+    return f"pmod(xxhash64({value}), {buckets})"

@@ -38,7 +38,9 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def held_apart(rows: DataFrame, column: str, values: Sequence[Any]) -> Iterator[dict[Any, DataFrame]]:
+def held_apart(
+    rows: DataFrame, column: str, values: Sequence[Any]
+) -> Iterator[dict[Any, DataFrame]]:
     """The rows of each of the ``values`` of ``column``, sorted apart in one pass for a block."""
     cases = " ".join(
         f"WHEN {identifier(column)} <=> {literal(value)} THEN {slot}"
@@ -48,7 +50,8 @@ def held_apart(rows: DataFrame, column: str, values: Sequence[Any]) -> Iterator[
     with temporary_folder(rows.sparkSession) as folder:
         staged = _written(slotted.where(f"{_SLOT} IS NOT NULL"), folder, _SLOT)
         yield {
-            value: staged.where(f"{_SLOT} = {slot}").drop(_SLOT) for slot, value in enumerate(values)
+            value: staged.where(f"{_SLOT} = {slot}").drop(_SLOT)
+            for slot, value in enumerate(values)
         }
 
 

@@ -66,7 +66,15 @@ class StoredTable(Output):
 
     def read(self) -> DataFrame:
         """All rows. Columns that were added after a row was written are null in it."""
-        return self._read_parts(self.manifest["parts"])
+        return self._read_folders(self.folders())
+
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self.manifest["schema"])
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table, oldest first."""
+        return [f"{self.path}/{part}" for part in self.manifest["parts"]]
 
     def create(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
         """Start the table without rows."""
@@ -97,8 +105,7 @@ class StoredTable(Output):
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
         self.commit(parts=[*kept_parts, part], schema=rows.schema.jsonValue(), **(notes or {}))
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self.manifest["schema"])
-        if not parts:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema())
+        return self.spark.read.schema(self.schema()).parquet(*folders)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -12,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.functions.parsing import parse_as
 from keyloom.functions.quoting import identifier, literal
 from keyloom.operators.frames import spread
-from keyloom.sources.documents import ByColumn, ByField, DocumentTable
+from keyloom.sources.documents import ByColumn, ByField, DocumentTable, register_parquet
 from keyloom.sources.files import Location
 
-SOURCE_NAMESPACE = "document_sources"
-
 # Bounds the work that a stream repeats after a stop, and what one micro-batch holds at a time.
 _BYTES_PER_BATCH = 256 * 2**30
 
@@ -35,8 +32,8 @@ class Table:
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
-        folder = str(data_dir)
-        return f"{folder if urlparse(folder).scheme else os.path.abspath(folder)}/{self.name}.parquet"
+        path = f"{data_dir}/{self.name}.parquet"
+        return path if urlparse(path).scheme else os.path.abspath(path)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as it is now."""
@@ -52,18 +49,8 @@ class Table:
         return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
 
     def register(self, spark: SparkSession, data_dir: str) -> str:
-        """Make the files known to the catalog as an external table, and give its SQL name."""
-        path = self.path(data_dir)
-        relation = f"{SOURCE_NAMESPACE}.{self.name}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
-        if spark.catalog.tableExists(relation):
-            spark.catalog.refreshTable(relation)
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {SOURCE_NAMESPACE}")
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {relation} ({self.schema})"
-                f" USING parquet LOCATION {literal(path)}"
-            )
-        return relation
+        """Make the table known to the catalog, and give its SQL name."""
+        return register_parquet(spark, self.name, self.path(data_dir), self.schema)
 
 
 @dataclass(frozen=True)
@@ -98,7 +85,9 @@ class DocumentSource(Table):
 
     def over(self, spark: SparkSession, relation: str) -> DocumentTable:
         """A table of this shape that the session already knows as ``relation``."""
-        return DocumentTable(spark, self.view_stem, relation, self.envelope, self.payload, self.split)
+        return DocumentTable(
+            spark, self.view_stem, relation, self.envelope, self.payload, self.split
+        )
 
     def documents(self, spark: SparkSession, data_dir: str) -> DocumentTable:
         """The stored table, ready for views to be generated over it."""

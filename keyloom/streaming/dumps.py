@@ -9,14 +9,12 @@ from pyspark.sql.types import StructType
 from keyloom.care.fields import EVENT_TYPE
 from keyloom.care.storage import DELIVERY_PROBLEM
 from keyloom.functions.parsing import parse_structure
+from keyloom.operators.frames import EXACT_JSON_OPTIONS, with_digest
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.staging import held
 from keyloom.sources.tables import EVENTS
 from keyloom.streaming.runner import Batch, run_batches
 
-# Spark's default format would cut timestamps to milliseconds.
-_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 _LOADED = f"digest binary, {EVENTS.schema}, copies bigint, outcome string"
 _IS_ACCEPTED = "outcome IN ('ok', 'untyped')"
 _OUTCOME = (
@@ -28,7 +26,7 @@ _OUTCOME = (
 
 def write_event_dump(events: DataFrame, dump_dir: str) -> None:
     """Add events to a dump folder."""
-    events.write.mode("append").option("timestampNTZFormat", _MICROSECONDS).json(dump_dir)
+    events.write.mode("append").options(**EXACT_JSON_OPTIONS).json(dump_dir)
 
 
 def load_event_dump(spark: SparkSession, dump_dir: str, folder: str) -> DataFrame:
@@ -61,18 +59,17 @@ def load_event_dump(spark: SparkSession, dump_dir: str, folder: str) -> DataFram
 
 
 def _distinct_rows(lines: DataFrame) -> DataFrame:
-    row = [*EVENTS.columns, "is_broken"]
-    whole_row = F.to_json(F.struct(*row), {"timestampNTZFormat": _MICROSECONDS})
-    return (
+    rows = with_digest(
         lines.selectExpr(
             *EVENTS.envelope,
             "coalesce(broken_line, json) AS json",
             "broken_line IS NOT NULL AS is_broken",
         )
-        .groupBy(*row)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("digest", F.unhex(F.sha2(whole_row, 256)))
-        .selectExpr("digest", *EVENTS.columns, "copies", f"{_OUTCOME} AS outcome")
+    )
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .selectExpr("digest", *EVENTS.columns, "count AS copies", f"{_OUTCOME} AS outcome")
     )
 
 

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.care.fields import ENTITY_ID, EVENT_TYPE, OBSERVATIONS
-from keyloom.care.storage import DELIVERY_PROBLEM, EventStore
+from keyloom.care.storage import DELIVERY_PROBLEM, EventStore, unusable_deliveries
 from keyloom.care.views import OBSERVATION_COLUMNS
 from keyloom.functions.quoting import identifier
 from keyloom.operators.cells import filled_count
-from keyloom.operators.frames import empty_frame
+from keyloom.operators.frames import empty_frame, with_digest
 from keyloom.operators.records import with_fields
 from keyloom.plans.evolving import key_columns, top_level_keys, with_new_keys
 from keyloom.plans.projection import DOCUMENT, ViewColumn, parsed_having, project
 from keyloom.sources.files import output_folder
-from keyloom.sources.staging import held
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import EVENT_FEED, EVENTS
 from keyloom.streaming.runner import Batch, run_batches
@@ -79,58 +78,76 @@ def stream_key_registry(
     return registry.read() if registry.exists() else empty_frame(spark, _REGISTRY)
 
 
+class FlatFeed:
+    """The feed as a wide table with fixed columns, in which each distinct row appears once.
+
+    Members whose keys have no column are kept together in ``rescued``. A redelivery can come any
+    time later, which rules out a watermark; rather than keep all rows in stream state, each batch
+    is checked against the ``digest`` column of the table. Unusable rows go to a quarantine.
+    """
+
+    _CARRIED = (*EVENTS.envelope, "digest")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, f"{folder}/flat_feed")
+        self.quarantine = StoredTable(spark, f"{folder}/flat_feed_quarantine")
+
+    @property
+    def keys(self) -> dict[str, str]:
+        """The name of each generated column, and its key."""
+        return self.table.manifest["keys"]
+
+    def fix_columns_once(self, events: DataFrame) -> None:
+        """Start the table with a column per key of ``events``, unless it has been started."""
+        if not self.table.exists():
+            keys = with_new_keys({}, top_level_keys(events, "json"), [*self._CARRIED, "rescued"])
+            self.table.create(self._flattened(with_digest(events), keys).schema, {"keys": keys})
+
+    def append(self, batch: Batch) -> None:
+        """Add a batch to the table and the quarantine, unless they have it already."""
+        rows = with_digest(batch.rows)
+        if not batch.is_in(self.table):
+            usable = _unseen(rows.where(f"{DELIVERY_PROBLEM} IS NULL"), self.table)
+            self.table.append(self._flattened(usable, self.keys), batch.receipt)
+        if not batch.is_in(self.quarantine):
+            unusable = _unseen(unusable_deliveries(rows), self.quarantine)
+            self.quarantine.append(unusable, batch.receipt)
+
+    def _flattened(self, events: DataFrame, keys: dict[str, str]) -> DataFrame:
+        rescued = ViewColumn("rescued", DOCUMENT.without(keys.values()))
+        return project(events, self._CARRIED, "json", [*key_columns(keys), rescued])
+
+
 def stream_flatten_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed to a wide table with fixed columns, and describe each row written.
-
-    The columns are the keys of the stored events at the first run; other members are kept in
-    ``rescued``. A redelivery is dropped however late it comes, so there is no watermark, and the
-    state holds a digest in place of each payload. Unusable rows go to a quarantine.
-    """
+    """Append the feed to a wide table with the stored events' columns, and describe its rows."""
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/flat_feed")
-    quarantine = StoredTable(spark, f"{folder}/flat_feed_quarantine")
-    events = EVENTS.scan(spark, data_dir)
-    if table.exists():
-        keys = table.manifest["keys"]
-    else:
-        keys = with_new_keys({}, top_level_keys(events, "json"), [*EVENTS.envelope, "rescued"])
-    columns = [*key_columns(keys), ViewColumn("rescued", DOCUMENT.without(keys.values()))]
-    if not table.exists():
-        table.create(project(events, EVENTS.envelope, "json", columns).schema, {"keys": keys})
-
-    def append(batch: Batch) -> None:
-        with held(batch.rows) as rows:
-            if not batch.is_in(table):
-                usable = rows.where("problem IS NULL")
-                table.append(project(usable, EVENTS.envelope, "json", columns), batch.receipt)
-            if not batch.is_in(quarantine):
-                quarantine.append(rows.where("problem IS NOT NULL"), batch.receipt)
-
-    deliveries = (
-        EVENT_FEED.read_stream(spark, data_dir)
-        .withColumn("digest", F.unhex(F.sha2("json", 256)))
-        .dropDuplicates([*EVENTS.envelope, "digest"])
-        .selectExpr(*EVENTS.columns, f"{DELIVERY_PROBLEM} AS problem")
-    )
-    run_batches(deliveries, f"{folder}/flat_feed_checkpoint", append)
+    flat = FlatFeed(spark, folder)
+    flat.fix_columns_once(EVENTS.scan(spark, data_dir))
+    arriving = EVENT_FEED.read_stream(spark, data_dir)
+    run_batches(arriving, f"{folder}/flat_feed_checkpoint", flat.append)
 
-    column_of = {key: identifier(name) for name, key in keys.items()}
-    return table.read().selectExpr(
+    column_of = {key: identifier(name) for name, key in flat.keys.items()}
+    return flat.table.read().selectExpr(
         *EVENTS.envelope,
         f"{column_of.get(EVENT_TYPE, 'string(NULL)')} AS event_type",
         f"{column_of.get(ENTITY_ID, 'string(NULL)')} AS entity_id",
-        f"{filled_count(keys)} AS filled_cells",
+        f"{filled_count(flat.keys)} AS filled_cells",
         "rescued",
     )
 
 
+def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
+    return rows.distinct().join(table.read(), "digest", "left_anti")
+
+
 def _event_keys(events: DataFrame) -> DataFrame:
     """A row for each distinct key of each typed event, with observations opened into keys."""
     prefix = f"concat('{OBSERVATIONS}.', named.name, '.')"
     per_observation = f"coalesce(transform(named.keys, key -> concat({prefix}, key)), array())"
     opened = f"flatten(transform({OBSERVATION_COLUMNS.key_lists()}, named -> {per_observation}))"
-    keys = f"array_union(array_remove({DOCUMENT.keys()}, '{OBSERVATIONS}'), coalesce({opened}, array()))"
+    top_level = f"array_remove({DOCUMENT.keys()}, '{OBSERVATIONS}')"
+    keys = f"array_union({top_level}, coalesce({opened}, array()))"
     typed = parsed_having(events, "json", event_type=EVENT_TYPE)
     return typed.selectExpr("event_type", f"explode({keys}) AS json_key", "server_version")

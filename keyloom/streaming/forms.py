@@ -80,7 +80,8 @@ def stream_split_forms(
     def measures(form: int) -> DataFrame:
         table = tables.table(form)
         keys = table.manifest["keys"]
-        return table.read().selectExpr("xform_id", str(len(keys)), filled_count(keys), "date_created")
+        counts = str(len(keys)), filled_count(keys)
+        return table.read().selectExpr("xform_id", *counts, "date_created")
 
     schema = "xform_id int, keys int, filled int, date_created timestamp_ntz"
     return (

@@ -79,7 +79,7 @@ def client_docs() -> list[dict]:
     home = {"addressType": "home", "city": "One", "zone": None}
     documents = [
         {"baseEntityId": "c1", "firstName": "Old", "identifiers": {"ANC_ID": " A-1 ", "x": ""}},
-        {"baseEntityId": "c1", "firstName": "New", "attributes": {"age": 29, "Age": "x", "edd": []}},
+        {"baseEntityId": "c1", "firstName": "New", "attributes": {"age": 29, "Age": 1, "edd": []}},
         {"baseEntityId": "c2", "identifiers": {"anc_id": "a-1", "nid": 99943633288663954}},
         {"identifiers": {"NID": "99943633288663954", "x": "", "y": None}, "attributes": "wrong"},
         {"baseEntityId": "", "identifiers": ["wrong"], "attributes": None, "attributes.age": 1},
@@ -107,6 +107,8 @@ def event_docs() -> list[dict]:
         '{"key": "cut',
         None,
     ]
+    twice_encoded = json.dumps([json.dumps({"a/b": None})])
+    risk = {"risk": True}
     exam = [
         obs("weight", ["60"], comments="first"),
         obs("weight", [" 61.5 ", "62"]),
@@ -131,18 +133,18 @@ def event_docs() -> list[dict]:
         event("Physical Exam", date="2024-03-01T01:30:00.5+07:00", formSubmissionId="f1", obs={}),
         event("Physical Exam", None, "01-03-2024", obs=[obs("weight", ["7\n"]), obs("height", [])]),
         event("Physical Exam", "c2", "2024-02-30T10:00:00Z", obs=[obs("weight", ["-0.5"])]),
-        event("Check", "unknown", "2024-05-01T10:00-0330", obs=[obs(7, [1], **ODD_KEYS)], **ODD_KEYS),
+        event("Check", "c9", "2024-05-01T10:00-0330", obs=[obs(7, [1], **ODD_KEYS)], **ODD_KEYS),
         event("check", date="2024-03-01T10:00:00", obs=[], note="Physical Exam"),
         event("Birth/Outcome (révisé) `x` 'y' ${z}", date="1970-01-01T00:00:00.000Z", obs="wrong"),
         event(""),
         event(5, 5),
-        event(None, details={"deep": json.dumps(nested(12, json.dumps([json.dumps({"a/b": None})])))}),
+        event(None, details={"deep": json.dumps(nested(12, twice_encoded))}),
         '{"eventType": "Ch\\u0065ck", "details": {' + NUMBERS + "}, " + NUMBERS + "}",
         visit(
             Contact=2,
             form_submission_ids=json.dumps(["f1", "f1", "lost", 5, None]),
             previous_contacts=json.dumps({"weight": "60", "Weight": 1, "gest_age": {"weeks": 20}}),
-            attention_flag_facts=json.dumps({"risk": "TRUE", "fever": True, "low": None, "no": "no"}),
+            attention_flag_facts=json.dumps({"risk": "TRUE", "fever": True, "low": None, "no": 0}),
             open_test_tasks=json.dumps(tasks),
             notes=["[1] see note", " {} ", "12 weeks"],
         ),
@@ -150,12 +152,12 @@ def event_docs() -> list[dict]:
             "c2",
             form_submission_ids=["f1"],
             previous_contacts={"contact_date": "2024-01-01"},
-            attention_flag_facts={"risk": True},
+            attention_flag_facts=risk,
             open_test_tasks=tasks,
         ),
         visit("c3", "", open_test_tasks=[task], previous_contacts="", attention_flag_facts="null"),
-        visit(None, attention_flag_facts={"risk": True}, previous_contacts="[]", open_test_tasks="{}"),
-        visit("c4", previous_contacts='{"weight": 1} x', attention_flag_facts=7, open_test_tasks="["),
+        visit(None, attention_flag_facts=risk, previous_contacts="[]", open_test_tasks="{}"),
+        visit("c4", previous_contacts='{"kg": 1} x', attention_flag_facts=7, open_test_tasks="["),
         event("Contact Visit", "c5", details=json.dumps({"Contact": 1}), Contact="own key"),
         *BROKEN_PAYLOADS,
     ]
@@ -172,7 +174,7 @@ def event_feed() -> list[dict]:
         newcomer,
         newcomer,
         care_row(200, event("Postnatal", _rev="older"), 8),
-        care_row(1, event("Physical Exam", _rev="edited", obs=[obs("new", ["1"])], EVENTTYPE=1), 50),
+        care_row(1, event("Physical Exam", _rev="edited", obs=[obs("new", [1])], EVENTTYPE=1), 50),
         care_row(2, event("Physical Exam", _rev="stale"), 1),
         care_row(3, event("Physical Exam", _rev="deleted"), 3, day(2)),
         care_row(4, '{"eventType": "Zzz tie"}', 4),
@@ -190,7 +192,11 @@ def event_feed() -> list[dict]:
 def form_submissions() -> list[dict]:
     visits = "household/{}/antenatal_care_history/number_of_visits_in_last_pregnancy"
     doses = [{"dose": 1, "lots": [{"lot": "a", "parts": [{"more": [{"deep": True}]}]}]}, [{"x": 1}]]
-    members = [{"name": "A", "doses": doses, "tags": []}, 3, {"name": None, "own": {"in": [{"y": 1}]}}]
+    members = [
+        {"name": "A", "doses": doses, "tags": []},
+        3,
+        {"name": None, "own": {"in": [{"y": 1}]}},
+    ]
     first = {
         "__version__": "v1",
         visits.format("members"): "4",
@@ -220,7 +226,7 @@ def form_submissions() -> list[dict]:
         (None, first),
     ]
     return [
-        *(submission(number, *each, status="web") for number, each in enumerate(documents, start=1)),
+        *(submission(n, *each, status="web") for n, each in enumerate(documents, start=1)),
         submission(100, 1, {"head/age": "41", "only in deleted": 1}, deleted_at=day(1)),
     ]
 
@@ -236,6 +242,7 @@ def resource_versions() -> list[dict]:
         return {"res_encoding": "JSONC", "res_text": content}
 
     gone = {"res_deleted_at": day(9), "res_encoding": "DEL"}
+    backdated = {"res_updated": day(5)}
     answer = {"valueString": "b", "valueCoding": {"code": "a"}}
     item = {"linkId": "last", "answer": [answer]}
     for level in range(4):
@@ -243,7 +250,7 @@ def resource_versions() -> list[dict]:
     rows = [
         (1, 1, "Patient", {"gender": "f", "managingOrganization": refers("Organization/o")}, {}),
         (1, 2, "Patient", '{"gender": "cut', {"res_updated": day(7)}),
-        (1, 9000, "Patient", {"gender": "m", "birthDate": 1990, "x": {"y": 2}}, {"res_updated": day(5)}),
+        (1, 9000, "Patient", {"gender": "m", "birthDate": 1990, "x": {"y": 2}}, backdated),
         (2, 1, "Patient", {"x": 1, "meta": {"a": 1}, "text": "t", "empty": {"in": {}}}, {}),
         (2, 2, "Patient", {"x": {"y": None}, "a.b": {"c": 1}, "a": {"b.c": 2, "b": {"c": 3}}}, {}),
         (2, 3, "Patient", None, gone),
@@ -267,7 +274,7 @@ def resource_versions() -> list[dict]:
         (35, 1, "Location", {"name": "Closed"}, gone),
         (36, 1, "Location", {"name": "Orphan", "partOf": refers("Location/35")}, {}),
         (40, 1, "Task", {"basedOn": [refers("Task/41"), refers("Observation/11")]}, {}),
-        (41, 1, "Task", {"a": [[{"reference": refers("Task/40")}]], "x/reference": "Patient/p1"}, {}),
+        (41, 1, "Task", {"a": [[refers(refers("Task/40"))]], "x/reference": "Patient/p1"}, {}),
         (50, 1, "QuestionnaireResponse", {"item": [item], "answer": [answer]}, {}),
         (51, 1, "QuestionnaireResponse", {"item": {"answer": [answer]}}, {}),
         (60, 1, "Binary", None, packed(gzip.compress(json.dumps(ODD_KEYS).encode()))),
@@ -288,5 +295,5 @@ def forced_ids() -> list[dict]:
 
 
 def tables() -> dict[str, list[dict]]:
-    builders = (client_docs, event_docs, event_feed, form_submissions, resource_versions, forced_ids)
+    builders = client_docs, event_docs, event_feed, form_submissions, resource_versions, forced_ids
     return {build.__name__: build() for build in builders}

@@ -37,7 +37,8 @@ def payload(document) -> str | None:
 
 
 def care_row(row_id, document, version=1, deleted=None) -> dict:
-    return {"id": row_id, "date_deleted": deleted, "server_version": version, "json": payload(document)}
+    envelope = {"id": row_id, "date_deleted": deleted, "server_version": version}
+    return {**envelope, "json": payload(document)}
 
 
 def submission(row_id, form, document, **columns) -> dict:

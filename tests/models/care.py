@@ -105,9 +105,10 @@ def type_view(rows):
 
 
 def visit_view(rows):
+    declared = "Contact", "form_submission_ids"
     groups = [
         top_level("details"),
-        lambda row: {key: at(body(row), "details", key) for key in ("Contact", "form_submission_ids")},
+        lambda row: {key: at(body(row), "details", key) for key in declared},
         lambda row: prefixed("prev_cntcts", detail(row, "previous_contacts")),
         lambda row: prefixed("attention_f_facts", detail(row, "attention_flag_facts")),
         lambda row: keyed(tasks(row), "key", "open_t_tasks"),
@@ -118,7 +119,7 @@ def visit_view(rows):
 
 def cells_of(rows, view, lead):
     names, cells = view(rows)
-    return [(*lead(row), *cell) for row, values in zip(rows, cells) for cell in filled(names, values)]
+    return [(*lead(row), *cell) for row, own in zip(rows, cells) for cell in filled(names, own)]
 
 
 def client_flat_view(tables):
@@ -138,6 +139,9 @@ def event_type_views(tables):
         yield from cells_of(rows, type_view, lambda row: (event_type(row), row["id"]))
 
 
+event_views_over_layout = event_type_views
+
+
 def contact_visit_detailed_view(tables):
     return cells_of(visits(tables.event_docs), visit_view, lambda row: (row["id"],))
 
@@ -188,7 +192,11 @@ def republish_changed_views(tables):
 
 def frozen_view_live_rows(tables):
     stored, grown = tables.event_docs, tables.event_docs + tables.event_feed
-    stages = [("published", stored, stored), ("appended", stored, grown), ("refreshed", grown, grown)]
+    stages = [
+        ("published", stored, stored),
+        ("appended", stored, grown),
+        ("refreshed", grown, grown),
+    ]
     for name, discovered, rows in stages:
         documents = list(map(body, rows))
         for key in all_keys(map(body, discovered)):
@@ -256,15 +264,17 @@ def flat_table_upsert(tables):
 
 def stream_event_upsert(tables):
     for row in live(winners(tables.event_docs + tables.event_feed)):
-        yield row["id"], row["server_version"], text(body(row), "_rev"), event_type(row), entity(row)
+        fields = text(body(row), "_rev"), event_type(row), entity(row)
+        yield row["id"], row["server_version"], *fields
 
 
 def stream_flatten_events(tables):
     known = all_keys(map(body, tables.event_docs))
     for row, *_ in grouped(usable(tables.event_feed), whole).values():
-        rescued = top_level(*known)(row)
+        unknown = top_level(*known)(row)
+        rescued = compact(unknown) if unknown else None
         cells = sum(body(row).get(key) is not None for key in known)
-        yield *envelope(row), event_type(row), entity(row), cells, compact(rescued) if rescued else None
+        yield *envelope(row), event_type(row), entity(row), cells, rescued
 
 
 def stream_key_registry(tables):
@@ -283,7 +293,8 @@ def observation_rows(tables):
         for obs_no, each in enumerate(as_array(body(row).get("obs")), start=1):
             if isinstance(each, dict):
                 about = *about_event, text(each, NAME), text(each, "fieldDataType")
-                for value_no, value in list(enumerate(as_array(each.get("values")), 1)) or [(0, None)]:
+                numbered = list(enumerate(as_array(each.get("values")), start=1))
+                for value_no, value in numbered or [(0, None)]:
                     yield row["id"], obs_no, value_no, *about, text(value)
 
 
@@ -398,7 +409,7 @@ def open_task_backlog(tables):
 
 def monthly_attention_flags(tables):
     facts = [
-        (month(row), text(body(row), "team"), flag, (text(fact) or "").lower() == "true", entity(row))
+        (month(row), text(body(row), "team"), flag, str(fact).lower() == "true", entity(row))
         for row in filter(event_time, visits(live(tables.event_docs)))
         for flag, fact in as_object(detail(row, "attention_flag_facts")).items()
         if text(body(row), "team") is not None
@@ -435,7 +446,8 @@ def resent_events(tables):
 
 
 def client_event_timeline(tables):
-    for client, rows in grouped_by_known(filter(event_time, live(tables.event_docs)), entity).items():
+    timed = filter(event_time, live(tables.event_docs))
+    for client, rows in grouped_by_known(timed, entity).items():
         before = None
         for number, row in enumerate(sorted(rows, key=lambda r: (event_time(r), r["id"])), start=1):
             gap = before and (event_time(row) - event_time(before)) // timedelta(milliseconds=1)
@@ -447,8 +459,8 @@ def client_event_timeline(tables):
 def document_shapes(tables):
     for name, rows in grouped_by_known(tables.event_docs, event_type).items():
         shapes = grouped(rows, lambda row: tuple(sorted(body(row))))
-        ranked = sorted((-len(own), min(r["id"] for r in own), keys) for keys, own in shapes.items())
-        for rank, (negative_count, first, keys) in enumerate(ranked, start=1):
+        sizes = [(-len(own), min(row["id"] for row in own), keys) for keys, own in shapes.items()]
+        for rank, (negative_count, first, keys) in enumerate(sorted(sizes), start=1):
             yield name, compact(list(keys)), len(keys), -negative_count, first, rank
 
 
@@ -487,7 +499,7 @@ def events_with_clients(tables):
 def client_identity_groups(tables):
     def marks(row):
         identifiers = as_object(body(row).get("identifiers")).items()
-        pairs = {(key.lower(), (text(value) or "").strip(" ").lower()) for key, value in identifiers}
+        pairs = {(key.lower(), (text(own) or "").strip(" ").lower()) for key, own in identifiers}
         return {entity(row), *(pair for pair in pairs if pair[1])} - {None}
 
     groups = {row["id"]: {row["id"]} for row in live(tables.client_docs)}

@@ -59,7 +59,8 @@ def kind(value):
 
 def compact(value):
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(key)}:{compact(value[key])}" for key in sorted(value)) + "}"
+        members = (f"{compact(key)}:{compact(value[key])}" for key in sorted(value))
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
     if isinstance(value, Decimal):
@@ -154,7 +155,7 @@ def wide_view(rows, groups, envelope):
     members = [[group(row) for row in rows] for group in groups]
     columns = [(per_row, name) for per_row in members for name in all_keys(per_row)]
     names = final_names([name for _, name in columns], envelope)
-    return names, [[text(per_row[i].get(name)) for per_row, name in columns] for i in range(len(rows))]
+    return names, [[text(per_row[i], name) for per_row, name in columns] for i in range(len(rows))]
 
 
 def filled(names, values):

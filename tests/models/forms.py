@@ -61,7 +61,7 @@ def form_column_names(tables):
 def one_form_view(tables):
     forms = by_form(tables)
     visits = "household/{}/antenatal_care_history/number_of_visits_in_last_pregnancy"
-    keys = ["id", "status", "head/age", "members", visits.format("members"), visits.format("visitor")]
+    keys = ["id", "status", "head/age", "members", *map(visits.format, ["members", "visitor"])]
     for form in sorted(forms, key=lambda form: (-len(forms[form]), form))[:1]:
         for row in forms[form]:
             answers = [text(body(row), key) for key in keys]
@@ -141,7 +141,7 @@ def form_repeat_rows(tables):
 def form_version_drift(tables):
     for form, rows in by_form(tables).items():
         versions = grouped_by_known(rows, lambda row: text(body(row), "__version__"))
-        uses = {name: Counter(k for row in own for k in body(row)) for name, own in versions.items()}
+        uses = {v: Counter(key for row in own for key in body(row)) for v, own in versions.items()}
         order = sorted(versions, key=lambda v: (min(row["date_created"] for row in versions[v]), v))
         for older, newer in zip(order, order[1:]):
             for change, has, lacks in (("added", newer, older), ("dropped", older, newer)):

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from tests.models.care import event_type
-from tests.models.documents import all_keys, at, body, decoded, grouped, grouped_by_known, kind, load
+from tests.models.documents import (
+    all_keys,
+    at,
+    body,
+    decoded,
+    grouped,
+    grouped_by_known,
+    kind,
+    load,
+)
 
 # Each table's id column, payload column, deletion column, and the type of a row.
 SOURCES = {

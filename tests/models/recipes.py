@@ -185,7 +185,8 @@ def json_text(tables):
 
 
 def json_path_text(tables):
-    return [(row["pid"], text(body(row), "subject", "reference")) for row in tables.resource_versions]
+    for row in tables.resource_versions:
+        yield row["pid"], text(body(row), "subject", "reference")
 
 
 def project_envelope(tables):
@@ -217,7 +218,8 @@ def filter_by_json_field(tables):
 
 
 def filter_has_payload(tables):
-    return _counted((r["res_type"],) for r in tables.resource_versions if r["res_text_vc"] is not None)
+    filled = [row for row in tables.resource_versions if row["res_text_vc"] is not None]
+    return _counted((row["res_type"],) for row in filled)
 
 
 def filter_by_json_kind(tables):
@@ -286,7 +288,8 @@ def walk_paths(tables):
 
 
 def replace_text(tables):
-    return {(r["xform_id"], pointer(path)) for r in tables.form_submissions for path in leaves(body(r))}
+    rows = tables.form_submissions
+    return {(row["xform_id"], pointer(path)) for row in rows for path in leaves(body(row))}
 
 
 def has_forced_id(tables):

@@ -54,7 +54,8 @@ def lowest_by_reference(rows):
 
 def types_with_payload(tables):
     by_type = grouped(versions(tables), lambda row: row["res_type"])
-    return {t: rows for t, rows in by_type.items() if any(r["res_text_vc"] is not None for r in rows)}
+    having = {row["res_type"] for row in tables.resource_versions if row["res_text_vc"] is not None}
+    return {res_type: by_type[res_type] for res_type in having}
 
 
 def leaf_paths(rows):
@@ -67,8 +68,8 @@ def column_names(res_type, rows):
 
 
 def references(row):
-    found = scalars(body(row))
-    return [(path, each) for path, each in found if path[-1] == "reference" and kind(each) == "string"]
+    strings = [(path, each) for path, each in scalars(body(row)) if isinstance(each, str)]
+    return [(path, each) for path, each in strings if path[-1] == "reference"]
 
 
 def resource_document_views(tables):
@@ -109,7 +110,7 @@ def one_resource_type_view(tables):
 def resource_tables_resume(tables):
     for res_type, rows in types_with_payload(tables).items():
         paths = leaf_paths(rows)
-        cells = sum(at(document, *path) is not None for document in map(body, rows) for path in paths)
+        cells = sum(at(each, *path) is not None for each in map(body, rows) for path in paths)
         yield res_type, len(rows), len({row["reference"] for row in rows}), len(paths), cells
 
 
@@ -288,7 +289,8 @@ def patient_record_closure(tables):
         while ring and not ring & patients:
             seen |= ring
             ring, hops = {target for each in ring for target in links[each]} - seen, hops + 1
-        yield row["res_id"], row["res_type"], *((min(ring & patients), hops) if ring else (None, None))
+        nearest = (min(ring & patients), hops) if ring else (None, None)
+        yield row["res_id"], row["res_type"], *nearest
 
 
 def questionnaire_answer_rows(tables):

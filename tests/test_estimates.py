@@ -56,8 +56,8 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, data_dir):
         own = readings[field]
         assert (count, least, greatest) == (len(own), own[0], own[-1])
         for share, cut in zip((0.05, 0.5, 0.95), cuts):
-            first, last = bisect.bisect_left(own, cut) + 1, bisect.bisect_right(own, cut)
-            assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in range(first, last + 1))
+            ranks = range(bisect.bisect_left(own, cut) + 1, bisect.bisect_right(own, cut) + 1)
+            assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
 
 
 def test_dominant_answers_are_found_and_rare_ones_are_not(spark, data_dir):
@@ -75,7 +75,8 @@ def test_dominant_answers_are_found_and_rare_ones_are_not(spark, data_dir):
 
 
 def test_held_out_event_types_are_predicted(spark, larger_dir):
-    events = [row for row in python_tables(larger_dir).event_docs if isinstance(load(row["json"]), dict)]
+    stored = python_tables(larger_dir).event_docs
+    events = [row for row in stored if isinstance(load(row["json"]), dict)]
     unseen = [row for row in events if row["id"] % 5 == 0 or care.event_type(row) is None]
     got = rows_of(predict_event_type(spark, larger_dir))
 
@@ -96,7 +97,7 @@ def test_families_follow_key_sets_and_mostly_match_forms(spark, data_dir):
     shapes = {row["id"]: frozenset(body(row)) for row in python_tables(data_dir).form_submissions}
     got = rows_of(cluster_submission_shapes(spark, data_dir))
 
-    assert sorted(row[0] for row in got) == sorted(row_id for row_id, keys in shapes.items() if keys)
+    assert sorted(row[0] for row in got) == sorted(filter(shapes.get, shapes))
     assert {row[2] for row in got} <= set(range(12))
     assert len({(shapes[row[0]], row[2]) for row in got}) == len({shapes[row[0]] for row in got})
     with_form = [row for row in got if row[1] is not None]

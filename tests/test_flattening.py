@@ -29,7 +29,7 @@ from tests.strategies import batches_of, documents, few_examples
 
 
 def frame_of(spark, *payloads):
-    return small_frame(spark, list(enumerate(map(payload, payloads), start=1)), "id int, json string")
+    return small_frame(spark, enumerate(map(payload, payloads), start=1), "id int, json string")
 
 
 def assert_table(frame, columns, *rows):
@@ -80,8 +80,9 @@ def test_json_inside_strings_is_decoded_with_its_quotes_intact(spark):
         "open_test_tasks": json.dumps([json.dumps({"key": "hb", "note": 'a "{b}"'})]),
         "other": "dropped",
     }
+    rows = frame_of(spark, {"details": details}, {})
     assert_table(
-        flatten(frame_of(spark, {"details": details}, {}), ["id"], "json", *CONTACT_VISIT_VIEW.groups),
+        flatten(rows, ["id"], "json", *CONTACT_VISIT_VIEW.groups),
         ["id", "Contact", "form_submission_ids", "prev_cntcts.kg", "open_t_tasks.hb.note"],
         (1, "2", None, "60", 'a "{b}"'),
         (2, None, None, None, None),
@@ -102,8 +103,14 @@ def test_a_table_without_keys_is_its_envelope(spark):
     assert_table(flatten(frame_of(spark, {}, "[1]"), ["id"], "json"), ["id"], (1,), (2,))
 
 
+def test_the_payload_may_be_a_variant(spark):
+    rows = frame_of(spark, {"a": [1]}).selectExpr("id", "parse_json(json) AS parsed")
+    assert_table(flatten(rows, ["id"], "parsed"), ["id", "a"], (1, "[1]"))
+
+
 def test_the_last_of_two_equal_keys_wins(spark):
-    assert_table(flatten(frame_of(spark, '{"a": 1, "a": 2}'), ["id"], "json"), ["id", "a"], (1, "2"))
+    rows = frame_of(spark, '{"a": 1, "a": 2}')
+    assert_table(flatten(rows, ["id"], "json"), ["id", "a"], (1, "2"))
 
 
 @few_examples

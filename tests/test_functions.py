@@ -27,7 +27,8 @@ def frame_of(spark, payloads):
 
 
 def evaluate(spark, expression, payloads):
-    return [row[1] for row in sorted(frame_of(spark, payloads).selectExpr("id", expression).collect())]
+    rows = frame_of(spark, payloads).selectExpr("id", expression).collect()
+    return [value for _, value in sorted(rows)]
 
 
 @few_examples
@@ -78,7 +79,11 @@ def test_a_walk_has_no_depth_limit_of_its_own(spark):
     assert_same_rows(depths, [(300, 301)])
 
 
-@pytest.mark.parametrize("read", [parse("json").child("n").text(), parse_as("json", "struct<n: string>") + ".n"])
+@pytest.mark.parametrize(
+    "read",
+    [parse("json").child("n").text(), parse_as("json", "struct<n: string>") + ".n"],
+    ids=["whole", "part"],
+)
 def test_numbers_print_plain_and_lose_no_digit(spark, read):
     numbers = {
         "1.50": "1.5",

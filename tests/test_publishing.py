@@ -74,6 +74,13 @@ def test_unusable_payloads_are_listed_as_rejects(spark, events, namespace):
     assert view.read().count() == 4
 
 
+def test_strict_publishing_stops_at_an_unusable_payload(spark, events):
+    insert(events, {"a": 1}, "[]")
+    with pytest.raises(ValueError, match="id 1 is array"):
+        publish(events, FLAT_VIEW, strict=True)
+    assert not ViewCatalog(spark).holds(f"{events.name}_view")
+
+
 def test_a_failed_discovery_leaves_all_views_as_they_were(spark, events):
     clients = replace(CLIENTS.over(spark, events.relation), name=f"{events.name}_client")
     insert(events, {"old": 1})
@@ -102,8 +109,8 @@ def test_only_views_with_new_keys_are_republished(spark, events, tmp_path):
 
 
 def test_catalog_names_are_safe_distinct_and_stable(spark, awkward_dir):
-    first, second = (rows_of(publish_all_to_catalog(spark, awkward_dir, "everything")) for _ in "12")
-    assert sorted(first) == sorted(second)
+    first = rows_of(publish_all_to_catalog(spark, awkward_dir, "everything"))
+    assert_same_rows(publish_all_to_catalog(spark, awkward_dir, "everything"), first)
     assert {(source, name, rows) for source, name, _, rows in first} == set(
         inventory.published_views(python_tables(awkward_dir))
     )

@@ -8,6 +8,7 @@ import pytest
 
 from keyloom import FLAT_VIEW, plan_views, publish
 from keyloom.__main__ import find_jobs
+from keyloom.care.storage import store_by_event_type
 from keyloom.care.views import CONTACT_VISIT_VIEW, EVENT_TYPE_VIEWS
 from keyloom.forms.views import FORM_VIEWS
 from keyloom.operators.frames import spread
@@ -33,7 +34,8 @@ def test_one_scan_discovers_all_types_and_groups(spark, sample_dir, monkeypatch)
 
 
 def test_an_event_view_is_one_scan_and_one_parse_even_when_filtered(spark, sample_dir):
-    [exams] = publish(EVENTS.documents(spark, sample_dir), EVENT_TYPE_VIEWS.for_type("Physical Exam"))
+    events = EVENTS.documents(spark, sample_dir)
+    [exams] = publish(events, EVENT_TYPE_VIEWS.for_type("Physical Exam"))
     rows = exams.read().where("team = 'North' AND id > 5")
     plan = physical_plan(rows)
     assert (plan.count("FileScan"), plan.count("Exchange"), parses(rows)) == (1, 0, 1)
@@ -48,6 +50,20 @@ def test_a_form_view_reads_only_the_columns_that_are_asked_for(spark, sample_dir
     assert parses(form.read()) == 1
 
 
+def test_a_view_over_the_type_layout_reads_one_folder(spark, sample_dir, tmp_path):
+    events = store_by_event_type(spark, sample_dir, tmp_path).documents("laid_out", ["id"])
+    [exams] = publish(events, EVENT_TYPE_VIEWS.for_type("Physical Exam"), namespace="laid_out")
+    assert re.search(r"PartitionFilters: [^\]]*= Physical_Exam-", physical_plan(exams.read()))
+
+
+def test_a_view_over_a_source_in_folders_by_form_reads_one_folder(spark, sample_dir, tmp_path):
+    submissions = SUBMISSIONS.read(spark, sample_dir)
+    submissions.write.partitionBy("xform_id").parquet(SUBMISSIONS.path(tmp_path))
+    [form] = publish(SUBMISSIONS.documents(spark, tmp_path), FORM_VIEWS.for_type(101))
+    assert re.search(r"PartitionFilters: [^\]]*= 101", physical_plan(form.read()))
+    assert form.read().count() == submissions.where("xform_id = 101").count()
+
+
 def test_forced_ids_are_not_broadcast_once_they_are_large(spark, as_if_large, sample_dir):
     [encounters] = publish_deep_views(spark, sample_dir, "Encounter")
     assert "Broadcast" not in physical_plan(encounters.read())

@@ -90,7 +90,8 @@ def test_a_feed_applied_again_changes_nothing(spark, awkward_dir, tmp_path, job,
     assert_same_rows(job(spark, awkward_dir, tmp_path), first)
     assert data_files(store(spark, tmp_path).table.path) == files
 
-    set_aside = [row for row in python_tables(awkward_dir).event_feed if care.outcome(row) in outcomes]
+    feed = python_tables(awkward_dir).event_feed
+    set_aside = [row for row in feed if care.outcome(row) in outcomes]
     quarantine = StoredTable(spark, tmp_path / "quarantine").read()
     assert_same_rows(quarantine.drop("problem"), map(care.whole, set_aside))
 

@@ -42,7 +42,7 @@ def crash_after_first_commit(run):
 
 
 @pytest.mark.parametrize(("job", "models", "source"), STREAMS)
-def test_batches_order_and_a_crash_make_no_difference(spark, awkward_dir, tmp_path, job, models, source):
+def test_order_and_a_crash_make_no_difference(spark, awkward_dir, tmp_path, job, models, source):
     tables = awkward.tables()
     arriving = random.Random(3).sample(tables[source], len(tables[source]))
     data_dir = add_rows(tmp_path / "in", **{**tables, source: arriving[::2]})
@@ -68,7 +68,9 @@ def test_a_late_redelivery_is_dropped_and_unusable_rows_are_quarantined(spark, t
 
 
 def test_a_form_table_gains_columns_and_keeps_their_names(spark, tmp_path):
-    for rows in ([submission(1, 7, {"age": 1})], [submission(2, 7, {"Age": 2}), submission(3, None, {})]):
+    first = [submission(1, 7, {"age": 1})]
+    second = [submission(2, 7, {"Age": 2}), submission(3, None, {})]
+    for rows in (first, second):
         stream_split_forms(spark, add_rows(tmp_path / "in", form_submissions=rows), tmp_path)
     tables = FormTables(spark, tmp_path / "form_tables")
     answers = tables.table(7).read().select("id", "age", "Age~2")
