@@ -139,7 +139,8 @@ def stream_flatten_events(
 
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.distinct().join(table.read(), "digest", "left_anti")
+    once = rows.distinct()
+    return once.join(table.read(), "digest", "left_anti") if table.exists() else once
 
 
 def _event_keys(events: DataFrame) -> DataFrame:
