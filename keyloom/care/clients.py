@@ -10,9 +10,9 @@ from keyloom.functions.keyed import as_object, keyed_entries
 from keyloom.functions.variants import Json
 from keyloom.operators.graph import connected_components
 from keyloom.operators.latest import latest_per_key
-from keyloom.operators.lookup import commonest, lookup_join, salted_join
+from keyloom.operators.lookup import lookup_join
 from keyloom.operators.records import Field, with_fields
-from keyloom.sources.staging import stage_observed
+from keyloom.sources.staging import stage
 from keyloom.sources.tables import CLIENTS, EVENTS
 
 
@@ -50,7 +50,8 @@ def events_with_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("entity_id IS NOT NULL")
     newest = latest_per_key(records, ["entity_id"], ["server_version", "id"])
     clients = newest.selectExpr("entity_id", "id AS client_id", *details)
-    return lookup_join(events, clients, "entity_id").select(*events.columns, "client_id", *details)
+    joined = lookup_join(stage(events), entity_id=clients)
+    return joined.select(*events.columns, "client_id", *details)
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     normalised = "to_json(array(lower(entry.key), lower(trim(entry.value))))"
     identifier_marks = f"coalesce(transform({filled}, entry -> {normalised}), array())"
     all_marks = f"array_union({identifier_marks}, array(concat('entity ', entity_id)))"
-    marks, seen = stage_observed(
+    marks = stage(
         with_fields(
             clients,
             "json",
@@ -72,15 +73,14 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             identifiers=Field("identifiers", "map<string, string>"),
         )
         .selectExpr("id AS high", f"explode({all_marks}) AS mark")
-        .where("mark IS NOT NULL"),
-        common_marks=commonest("mark"),
+        .where("mark IS NOT NULL")
     )
     shared = (
         marks.groupBy("mark")
         .agg(F.min("high").alias("low"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = salted_join(marks, shared, "mark", seen["common_marks"], "inner").where("high > low")
+    links = lookup_join(marks, "inner", mark=shared).where("high > low")
     groups = connected_components(links.select("high", "low")).withColumnRenamed("node", "id")
     return clients.join(groups, "id", "left").selectExpr(
         "id", "coalesce(component, id) AS group_id", "coalesce(size, 1) AS group_size"

@@ -10,12 +10,12 @@ from keyloom.functions.parsing import may_hold_text, parse
 from keyloom.functions.scalars import utc_time
 from keyloom.functions.trees import DECODED_SCALARS
 from keyloom.functions.variants import Json
-from keyloom.operators.lookup import commonest, salted_join
+from keyloom.operators.lookup import lookup_join
 from keyloom.operators.ordered import Previous, RowNumber, slice_by_range, sliced_window
 from keyloom.operators.records import with_fields
 from keyloom.operators.unfold import unfold
 from keyloom.plans.projection import DOCUMENT, parsed_having
-from keyloom.sources.staging import stage, stage_observed
+from keyloom.sources.staging import stage
 from keyloom.sources.tables import EVENTS
 
 # The server sets these anew each time it receives an event.
@@ -66,11 +66,8 @@ def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     live = EVENTS.scan_live(spark, data_dir)
     parsed = parsed_having(live, "json", form_submission_id=SUBMISSION_ID)
-    digest = f"unhex(sha2({DOCUMENT.without(_DELIVERY_KEYS)}, 256))"
-    events, seen = stage_observed(
-        parsed.selectExpr("id", "server_version", "form_submission_id", f"{digest} AS digest"),
-        common_ids=commonest("form_submission_id"),
-    )
+    digest = f"unhex(sha2({DOCUMENT.without(_DELIVERY_KEYS)}, 256)) AS digest"
+    events = stage(parsed.selectExpr("id", "server_version", "form_submission_id", digest))
     originals = (
         events.groupBy("form_submission_id")
         .agg(
@@ -80,7 +77,7 @@ def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sendings > 1")
     )
     return (
-        salted_join(events, originals, "form_submission_id", seen["common_ids"], "inner")
+        lookup_join(events, "inner", form_submission_id=originals)
         .where("id != original.id")
         .selectExpr(
             "id",

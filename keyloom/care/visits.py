@@ -18,9 +18,9 @@ from keyloom.functions.parsing import embedded_elements, parse, parse_structure
 from keyloom.functions.scalars import utc_time, utc_time_of_millis
 from keyloom.functions.variants import Json
 from keyloom.operators.latest import latest_per_key
-from keyloom.operators.lookup import commonest, salted_join
+from keyloom.operators.lookup import lookup_join
 from keyloom.operators.records import with_fields
-from keyloom.sources.staging import stage_observed
+from keyloom.sources.staging import stage
 from keyloom.sources.tables import EVENTS
 
 _TASK = "struct<key: string, value: string, isComplete: variant, createdAt: variant>"
@@ -142,11 +142,10 @@ def visit_linked_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = f"if(event_type = '{CONTACT_VISIT}', array_distinct({strings}), NULL)"
     own_then_listed = f"concat(array(own_id), coalesce({listed}, array()))"
-    mentions, seen = stage_observed(
+    mentions = stage(
         events.selectExpr(
             "id", "event_type", f"posexplode({own_then_listed}) AS (at, form_submission_id)"
-        ).where("form_submission_id IS NOT NULL"),
-        common_ids=commonest("form_submission_id"),
+        ).where("form_submission_id IS NOT NULL")
     )
     arrived = (
         mentions.where("at = 0")
@@ -154,7 +153,7 @@ def visit_linked_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("matches"), F.min(F.struct("id", "event_type")).alias("first"))
     )
     wanted = mentions.where("at > 0").select("id", "form_submission_id")
-    return salted_join(wanted, arrived, "form_submission_id", seen["common_ids"]).selectExpr(
+    return lookup_join(wanted, form_submission_id=arrived).selectExpr(
         "id AS visit_id",
         "form_submission_id",
         "coalesce(matches, 0) AS match_count",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 def gunzip_text(column: Column | str) -> Column:
     """Gzipped UTF-8 as text; null where the bytes are cut off, not gzip or not UTF-8."""
 
-    # A nested function is shipped whole, so executors don't need this package installed.
-    def unpack(packed):
+    # Nested functions are shipped whole, so executors don't need this package installed.
+    def unpack(packed: bytes | None) -> str | None:
         try:
             return None if packed is None else gzip.decompress(packed).decode()
         except (OSError, EOFError, zlib.error, UnicodeDecodeError):
             return None
 
-    return F.pandas_udf(lambda batch: batch.map(unpack), "string")(column)
+    @F.arrow_udf("string")
+    def unpack_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(map(unpack, batch.to_pylist()), pa.string())
+
+    return unpack_batch(column)

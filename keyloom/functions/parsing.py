@@ -14,7 +14,7 @@ from keyloom.functions.quoting import let, literal
 from keyloom.functions.variants import Json
 
 _HAS_EXPONENT = literal(r"\d[eE][-+]?\d+\s*(?:[,}\]]|\z)")
-_PRINTED_DOUBLE = literal(r"\.(?:0\b|\d+E)")
+_PRINTED_DOUBLE = r"\.(?:0\b|\d+E)"
 _STRING_NUMBER_OR_REST = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++|[^-+.\deE"]++')
 _EXPONENT_NUMBER = literal(r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?[eE]([-+]?\d{1,3})\z")
 
@@ -41,11 +41,16 @@ def parse_as(text: str, as_type: str) -> str:
     Searching a payload for exponents costs as much as parsing it, so that is done only for the
     rows whose result shows something that looks like a double.
     """
-    suspect = f"CAST(_part AS string) RLIKE {_PRINTED_DOUBLE}"
+    suspect = f"CAST(_part AS string) RLIKE {literal(_PRINTED_DOUBLE)}"
     checked = f"if({suspect}, {parse(text).cast(as_type)}, _part)"
     return let("_part", parse_structure(text).cast(as_type), checked)
 
 
+def may_show_double(text: str) -> bool:
+    """Whether text that was read with :func:`parse_structure` could differ with :func:`parse`."""
+    return re.search(_PRINTED_DOUBLE, text) is not None
+
+
 def embedded(value: Json) -> Json:
     """The JSON that a string value holds, decoded once. Any other value stands for itself."""
     decoded = parse("_text")

@@ -11,31 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# By default Spark cuts timestamps to milliseconds when it writes JSON.
-EXACT_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 _MIN_BYTES_PER_TASK = 256 * 2**10
 _SPARK_MIN_BYTES_PER_TASK = 4 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, which is huge where it knows nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """``rows``, shared out over the cores if they are so few that Spark would leave most idle.
 
     Spark gives a task at least 4 MB of Parquet, which is seconds of work once it is parsed as
     JSON. A table that is large enough to fill the cores is returned as it is, with no shuffle.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
     tasks_as_it_is = size // _SPARK_MIN_BYTES_PER_TASK + 1
     return rows.repartition(tasks) if tasks >= 2 * tasks_as_it_is else rows
 
 
-def with_digest(rows: DataFrame) -> DataFrame:
-    """``rows`` with a SHA-256 ``digest`` of all columns, which stands in for them in joins."""
-    whole_row = F.to_json(F.struct("*"), EXACT_JSON_OPTIONS)
-    return rows.withColumn("digest", F.unhex(F.sha2(whole_row, 256)))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames. Pairing halves keeps planning fast for many frames."""
     frames = list(frames)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frames import union_all
-from keyloom.operators.lookup import commonest, salted_join
-from keyloom.sources.staging import stage_observed
+from keyloom.operators.lookup import lookup_join
+from keyloom.sources.staging import stage, stage_observed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,16 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.withColumn("moved", F.lit(True))
     while True:
-        edges, seen = stage_observed(
-            edges, moved=F.count_if("moved"), high=commonest("high"), low=commonest("low")
-        )
+        edges, seen = stage_observed(edges, moved=F.count_if("moved"))
         if not seen["moved"]:
             break
         parents = edges.groupBy("high").agg(F.min("low"))
-        for end in ("high", "low"):
-            edges = salted_join(edges, parents.toDF(end, f"{end}_parent"), end, seen[end])
+        parents_of_ends = {end: parents.toDF(end, f"{end}_parent") for end in ("high", "low")}
         edges = (
-            edges.selectExpr(
+            lookup_join(edges, **parents_of_ends)
+            .selectExpr(
                 "if(low = high_parent, high, high_parent) AS one",
                 "coalesce(low_parent, low) AS other",
                 "low != high_parent OR low_parent IS NOT NULL AS moved",
@@ -45,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     centres = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     return (
-        salted_join(edges, centres, "low", seen["low"])
+        lookup_join(edges, low=centres)
         .selectExpr("high AS node", "low AS component", "size")
         .union(centres.select("low", "low", "size"))
     )
@@ -70,15 +68,12 @@ def climb_to_roots(nodes: DataFrame, separator: str) -> DataFrame:
     )
     rooted_before = 0
     while True:
-        climbed, seen = stage_observed(
-            climbed, rooted=F.count("root"), climbing=F.count("next"), next=commonest("next")
-        )
+        climbed, seen = stage_observed(climbed, rooted=F.count("root"), climbing=F.count("next"))
         if not seen["climbing"] or seen["rooted"] == rooted_before:
             break
         rooted_before = seen["rooted"]
         above = climbed.selectExpr("node AS next", "struct(next, root, depth, trail) AS above")
-        climbing = climbed.where("next IS NOT NULL")
-        further = salted_join(climbing, above, "next", seen["next"]).select(
+        further = lookup_join(climbed.where("next IS NOT NULL"), next=above).select(
             "node",
             "parent",
             "above.next",
@@ -106,18 +101,18 @@ def nearest_goals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     share a name never multiply the links to it, and links leave the search once their node is done.
     """
     reached = [nodes.where("is_goal").selectExpr("node", "name", "node AS goal", "0 AS hops")]
-    waiting, seen = stage_observed(links, target=commonest("target"))
+    waiting = stage(links)
     for hops in count(1):
         frontier = reached[-1].groupBy("name").agg(F.min("goal")).toDF("target", "goal")
         tried = (
-            salted_join(waiting, frontier, "target", seen["target"])
+            lookup_join(waiting, target=frontier)
             .groupBy("node", "name")
             .agg(F.min("goal").alias("goal"), F.collect_set("target").alias("targets"))
             .selectExpr(
                 "node", "name", "goal", "explode_outer(if(goal IS NULL, targets, NULL)) AS target"
             )
         )
-        tried, seen = stage_observed(tried, arrived=F.count("goal"), target=commonest("target"))
+        tried, seen = stage_observed(tried, arrived=F.count("goal"))
         if not seen["arrived"]:
             break
         reached.append(

@@ -1,72 +1,80 @@
 """Joins of many rows to one, where a single key may hold a large share of the many.
 
-The commonest keys are found by a sketch while the rows are being staged. Only their rows are
-salted over many tasks, and only their partners are copied to meet them.
+Such keys are spotted in a sample. Only their rows are salted over many tasks, and only their
+partners are copied to meet them. The sample decides how evenly work is spread, never a result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.sources.staging import stage_observed
+from keyloom.operators.frames import estimated_bytes
 
-_COMMONEST_KEYS = 100
-_SKETCH_ITEMS = 1000
-_MIN_ROWS_TO_SALT = 1000
+# Keys that take up less than this can't overload a task, however they are distributed.
+MIN_KEY_BYTES = 256 * 2**10
+
+_SAMPLE_ROWS = 200_000
+_MIN_HOT_SHARE = 0.001
 _SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Which keys to spread, and over how many salts. It decides balance only, never results."""
+    """Which keys to spread, and over how many salts. Null can be a hot key too."""
 
-    hot_keys: Sequence[str | int | None]
-    salts: int
+    hot_keys: Sequence[str | int | None] = ()
+    salts: int = 1
 
     @classmethod
-    def of(cls, spark: SparkSession, common_keys: Sequence[Row]) -> Salting:
-        """The salting for the result of :func:`commonest`."""
+    def of(cls, rows: DataFrame, key: str) -> Salting:
+        """The salting for keys that would fill half a task; there are about 1,000 at most."""
+        keys, spark = rows.select(identifier(key)), rows.sparkSession
+        if estimated_bytes(keys) < MIN_KEY_BYTES:
+            return cls()
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(partitions, spark.sparkContext.defaultParallelism)
-        hot = [seen["item"] for seen in common_keys if seen["count"] >= _MIN_ROWS_TO_SALT]
-        return cls(hot, _SALTS_PER_TASK * tasks)
+
+        total = max(keys.count(), 1)
+        sampled = min(total, _SAMPLE_ROWS)
+        is_hot = F.col("count") >= sampled * max(_MIN_HOT_SHARE, 0.5 / tasks)
+        counts = keys.sample(sampled / total, seed=0).groupBy(identifier(key)).count()
+        hot = dict(counts.where(is_hot).collect())
+        largest_share = max(hot.values(), default=1) / sampled
+        return cls(list(hot), math.ceil(largest_share * tasks * _SALTS_PER_TASK))
 
     def salt(self, key: str, row_identity: str) -> str:
         """SQL for a row's salt: a hash, which unlike a random number survives a task's retry."""
-        spread = f"int(pmod(xxhash64({row_identity}), {self.salts}))"
-        return f"if({key} IS NULL OR {self._is_hot(key)}, {spread}, 0)"
+        return f"if({self._is_hot(key)}, int(pmod(xxhash64({row_identity}), {self.salts})), 0)"
 
     def all_salts(self, key: str) -> str:
         """SQL for the array of salts that rows with this key can have."""
         return f"if({self._is_hot(key)}, sequence(0, {self.salts - 1}), array(0))"
 
     def _is_hot(self, key: str) -> str:
-        return f"{key} IN ({', '.join(map(literal, self.hot_keys))})" if self.hot_keys else "false"
-
-
-def commonest(key: str) -> Column:
-    """An aggregate: the commonest values of a column with their estimated counts."""
-    return F.expr(f"approx_top_k({identifier(key)}, {_COMMONEST_KEYS}, {_SKETCH_ITEMS})")
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``rows`` joined to ``lookup``, which has at most one row per ``key``."""
-    staged, seen = stage_observed(rows, common_keys=commonest(key))
-    return salted_join(staged, lookup, key, seen["common_keys"], how)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, common_keys: Sequence[Row], how: str = "left"
-) -> DataFrame:
-    """:func:`lookup_join` for rows whose commonest keys are known; ``how`` is left or inner."""
-    salting = Salting.of(rows.sparkSession, common_keys)
-    if not salting.hot_keys:
-        return rows.join(lookup, key, how)
-    salted = rows.selectExpr("*", f"{salting.salt(identifier(key), '*')} AS _salt")
-    copies = lookup.selectExpr("*", f"explode({salting.all_salts(identifier(key))}) AS _salt")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        if not self.hot_keys:
+            return "false"
+        return f"{key} IS NULL OR {key} IN ({', '.join(sorted(map(literal, self.hot_keys)))})"
+
+
+def lookup_join(rows: DataFrame, how: str = "left", /, **lookups: DataFrame) -> DataFrame:
+    """``rows`` joined to each lookup on the column it is named after; ``how`` is left or inner.
+
+    A lookup has at most one row per key. ``rows`` is read more than once, so stage it first if it
+    is costly to compute.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        salting = Salting.of(rows, key)
+        if salting.hot_keys:
+            salted = joined.selectExpr("*", f"{salting.salt(key, '*')} AS _salt")
+            copies = lookup.selectExpr("*", f"explode({salting.all_salts(key)}) AS _salt")
+            joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
+        else:
+            joined = joined.join(lookup, key, how)
+    return joined

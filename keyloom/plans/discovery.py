@@ -13,10 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from keyloom.functions.parsing import parse, parse_structure
+from keyloom.functions.parsing import may_show_double, parse, parse_structure
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.trees import LEAF_PATHS
-from keyloom.functions.variants import KeyPath
+from keyloom.functions.variants import Json, KeyPath
 from keyloom.operators.frames import spread, union_all
 from keyloom.operators.unfold import unfold
 from keyloom.plans.groups import ColumnGroup, KeyedArray, Leaves
@@ -54,18 +54,17 @@ class KeySets:
 def discover(table: DocumentTable, specs: Sequence[ViewSpec], max_keys: int = MAX_KEYS) -> KeySets:
     """The keys that all ``specs`` need, however many types and groups they have."""
     groups = list(dict.fromkeys(group for spec in specs for group in spec.groups))
-    documents = _typed_documents(table, specs, groups)
+    payload = identifier(table.payload)
+    keys = collect_keys(_distinct_keys(table, specs, groups, parse_structure(payload)), max_keys)
 
-    scans = []
-    if Leaves() in groups:
-        leaves = unfold(documents, ["_type", "_filled"], DOCUMENT, LEAF_PATHS, with_root=True)
-        group_no = str(groups.index(Leaves()))
-        scans.append(leaves.selectExpr("_type", "_filled", group_no, "path").distinct())
-    if not scans or any(group.key_lists() for group in groups):
-        scans.append(_listed_paths(documents, specs, groups))
+    # Types and element names are the only values read, and they are hardly ever numbers.
+    values = {str(doc_type) for doc_type, *_ in keys if isinstance(table.split, ByField)}
+    values |= {path[0] for *_, no, path in keys if path and isinstance(groups[no], KeyedArray)}
+    if any(map(may_show_double, values)):
+        keys = collect_keys(_distinct_keys(table, specs, groups, parse(payload)), max_keys)
 
     found = KeySets()
-    for doc_type, filled, group_no, path in collect_keys(union_all(scans), max_keys):
+    for doc_type, filled, group_no, path in keys:
         found.types.add(doc_type)
         if filled:
             found.types_with_payload.add(doc_type)
@@ -84,31 +83,41 @@ def collect_keys(keys: DataFrame, max_keys: int = MAX_KEYS) -> list[Row]:
     return rows
 
 
-def _typed_documents(
-    table: DocumentTable, specs: Sequence[ViewSpec], groups: Sequence[ColumnGroup]
+def _distinct_keys(
+    table: DocumentTable, specs: Sequence[ViewSpec], groups: Sequence[ColumnGroup], parsed: Json
 ) -> DataFrame:
-    """The parsed documents that some spec covers, with ``_type`` and ``_filled``."""
-    rows, payload = spread(table.rows()), identifier(table.payload)
-    split = table.split if any(spec.per_type for spec in specs) else None
-    if split is None and any(spec.per_type for spec in specs):
-        raise ValueError(f"Table {table.name} needs a split to have a view per type")
+    """The distinct ``(type, filled, group number, path)``, with at least one row per type."""
+    documents = _typed_documents(table, specs, parsed)
+    scans = []
+    if Leaves() in groups:
+        leaves = unfold(documents, ["_type", "_filled"], DOCUMENT, LEAF_PATHS, with_root=True)
+        group_no = str(groups.index(Leaves()))
+        scans.append(leaves.selectExpr("_type", "_filled", group_no, "path").distinct())
+    if not scans or any(group.key_lists() for group in groups):
+        scans.append(_listed_paths(documents, specs, groups))
+    return union_all(scans)
+
+
+def _typed_documents(table: DocumentTable, specs: Sequence[ViewSpec], parsed: Json) -> DataFrame:
+    """The documents that some spec covers, their ``_type``, and whether they are ``_filled``."""
+    rows, payload, doc_type = spread(table.rows()), identifier(table.payload), "string(NULL)"
+    if any(spec.per_type for spec in specs):
+        if table.split is None:
+            raise ValueError(f"Table {table.name} needs a split to have a view per type")
+        doc_type = table.split.doc_type(DOCUMENT)
     if chosen := _chosen_types(specs):
-        rows = rows.where(" OR ".join(split.scan_filter(payload, doc_type) for doc_type in chosen))
+        rows = rows.where(" OR ".join(table.split.scan_filter(payload, each) for each in chosen))
 
-    reads_values = isinstance(split, ByField) or any(isinstance(g, KeyedArray) for g in groups)
-    parsed = (parse if reads_values else parse_structure)(payload)
     filled = f"{payload} IS NOT NULL" if any(spec.needs_payload for spec in specs) else "true"
     return rows.selectExpr("*", f"{parsed.root} AS {DOCUMENT.root}").selectExpr(
-        f"{split.doc_type(DOCUMENT) if split else 'string(NULL)'} AS _type",
-        f"{filled} AS _filled",
-        DOCUMENT.root,
+        f"{doc_type} AS _type", f"{filled} AS _filled", DOCUMENT.root
     )
 
 
 def _listed_paths(
     documents: DataFrame, specs: Sequence[ViewSpec], groups: Sequence[ColumnGroup]
 ) -> DataFrame:
-    """The distinct ``(type, filled, group number, path)``, with at least one row per type."""
+    """:func:`_distinct_keys` for the groups that list their keys."""
     lists = []
     for group in groups:
         keys = f"CAST({group.key_lists() or 'NULL'} AS {_KEY_LISTS})"

@@ -28,6 +28,10 @@ class ViewSpec:
     needs_payload: bool = False
     short_names: bool = False
 
+    def __post_init__(self) -> None:
+        if self.only is not None and not self.per_type:
+            raise ValueError("A view of only one type is a view per type; use for_type")
+
     def for_type(self, doc_type: DocType | None) -> ViewSpec:
         """The same view for one type, or for every type if ``doc_type`` is None."""
         return replace(self, per_type=True, only=doc_type)

@@ -124,7 +124,7 @@ def observation_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         f" {field_text('res_text_vc', 'managingOrganization.reference')} AS organization) AS state",
     )
     timeline = (
-        lookup_join(observations, patients, "subject_reference")
+        lookup_join(stage(observations), subject_reference=patients)
         .unionByName(states, allowMissingColumns=True)
         .selectExpr("*", "subject_reference IS NOT NULL AS is_observation")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.latest import latest_per_key
-from keyloom.operators.lookup import Salting, commonest
+from keyloom.operators.lookup import Salting
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.tables import FORCED_IDS, RESOURCE_VERSIONS
 
@@ -45,8 +45,7 @@ def with_live_reference_strings(versions: DocumentTable, forced_ids: str) -> Doc
     The resources that now have very many versions are salted, so that their rows don't meet in
     one task. Any that grow later are left to Spark's own handling of skew.
     """
-    [common] = versions.rows().agg(commonest("res_id")).first()
-    salting = Salting.of(versions.spark, common)
+    salting = Salting.of(versions.rows(), "res_id")
     public_ids = (
         f"SELECT resource_pid, {_PUBLIC_ID} AS _public_id FROM {forced_ids} GROUP BY resource_pid"
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from keyloom.care.fields import EVENT_TYPE
 from keyloom.care.storage import DELIVERY_PROBLEM
 from keyloom.functions.parsing import parse_structure
-from keyloom.operators.frames import EXACT_JSON_OPTIONS, with_digest
+from keyloom.operators.digests import EXACT_JSON_OPTIONS, with_digest
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.staging import held
 from keyloom.sources.tables import EVENTS

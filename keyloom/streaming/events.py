@@ -10,7 +10,8 @@ from keyloom.care.storage import DELIVERY_PROBLEM, EventStore, unusable_deliveri
 from keyloom.care.views import OBSERVATION_COLUMNS
 from keyloom.functions.quoting import identifier
 from keyloom.operators.cells import filled_count
-from keyloom.operators.frames import empty_frame, with_digest
+from keyloom.operators.digests import with_digest
+from keyloom.operators.frames import empty_frame
 from keyloom.operators.records import with_fields
 from keyloom.plans.evolving import key_columns, top_level_keys, with_new_keys
 from keyloom.plans.projection import DOCUMENT, ViewColumn, parsed_having, project

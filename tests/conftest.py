@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from keyloom.operators import lookup
 from keyloom.session import build_session
 
 pytest.register_assert_rewrite("tests.datasets")
@@ -47,8 +48,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Turn off what Spark does only for small data: broadcasting it and merging its partitions."""
+def as_if_large(spark, monkeypatch):
+    """Turn off the shortcuts for small data: broadcasts, merged partitions and unsalted joins."""
+    monkeypatch.setattr(lookup, "MIN_KEY_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -73,6 +73,12 @@ def test_each_type_has_its_own_columns_and_keeps_raw_obs_only_without_any(spark)
     assert_table(tables["Close"], ["id", "eventType", "obs"], (3, "Close", "[]"))
 
 
+def test_types_and_element_names_may_be_numbers(spark):
+    rows = frame_of(spark, '{"eventType": 1e3, "obs": [{"formSubmissionField": 2e1, "v": 1}]}')
+    tables = flatten_by_type(rows, ["id"], "json", ByField("eventType"), *EVENT_TYPE_VIEWS.groups)
+    assert_table(tables["1000"], ["id", "eventType", "obs.20.v"], (1, "1000", "1"))
+
+
 def test_json_inside_strings_is_decoded_with_its_quotes_intact(spark):
     details = {
         "Contact": "2",

@@ -55,6 +55,21 @@ DATA_DEPENDENT = [
     "stream_split_forms",
 ]
 
+# The jobs that treat hot keys differently once tables are large.
+SALTED_OR_SLICED = [
+    "client_event_timeline",
+    "client_identity_groups",
+    "events_with_clients",
+    "location_hierarchy",
+    "observation_patient_as_of",
+    "patient_observations",
+    "patient_record_closure",
+    "resent_events",
+    "resolve_reference",
+    "resource_reference_links",
+    "visit_linked_events",
+]
+
 
 def test_no_job_goes_untested():
     assert JOBS.keys() - MODELS.keys() == WITHOUT_MODEL
@@ -72,6 +87,11 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("name", SALTED_OR_SLICED)
+def test_with_the_plans_for_large_tables(spark, as_if_large, awkward_dir, name):
+    assert_same_rows(JOBS[name](spark, awkward_dir), MODELS[name](python_tables(awkward_dir)))
+
+
 @pytest.mark.parametrize("name", DATA_DEPENDENT)
 def test_on_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
