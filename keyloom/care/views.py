@@ -19,10 +19,8 @@ from keyloom.care.fields import (
     PHYSICAL_EXAM,
 )
 from keyloom.care.storage import store_by_event_type
-from keyloom.functions.quoting import literal
-from keyloom.operators.cells import CELL_COLUMNS
 from keyloom.operators.frames import small_frame
-from keyloom.plans.catalog import Published, ViewCatalog, publish, read_together, view_directory
+from keyloom.plans.catalog import Published, ViewCatalog, cells_together, publish, view_directory
 from keyloom.plans.groups import Declared, KeyedArray, SubObject, TopLevel
 from keyloom.plans.refresh import refresh_changed_views
 from keyloom.plans.specs import FLAT_VIEW, ViewSpec, detailed_view
@@ -177,12 +175,8 @@ def republish_event_views(
 
 
 def _cells_by_type(events: DocumentTable) -> DataFrame:
-    return read_together(
-        events.spark,
-        publish(events, EVENT_TYPE_VIEWS),
-        lambda typed: typed.cells(literal(typed.view.doc_type), "id"),
-        f"event_type string, id bigint, {CELL_COLUMNS}",
-    )
+    views = publish(events, EVENT_TYPE_VIEWS)
+    return cells_together(events.spark, views, "event_type string", "id bigint")
 
 
 def _event_keys(view: View) -> set[str]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keyloom.functions.parsing import parse, parse_structure
+from keyloom.functions.scalars import text_format
+from keyloom.functions.variants import Json
 
 VERSION_KEY = "__version__"
 
@@ -16,3 +18,14 @@ def answer_rows(submissions: DataFrame, value_type: str = "string") -> DataFrame
     return submissions.where("xform_id IS NOT NULL").selectExpr(
         "xform_id", f"explode({parse('json').members(value_type)}) AS (json_key, value)"
     )
+
+
+def with_format(answers: DataFrame) -> DataFrame:
+    """Answers whose ``value`` is a variant, with the ``format`` that it has; null if it is blank.
+
+    Objects and arrays have the format ``json``. Anything else is judged as ``trimmed`` text.
+    """
+    value = Json("value")
+    is_json = f"{value.is_object()} OR {value.is_array()}"
+    trimmed = answers.selectExpr("*", f"if({is_json}, NULL, trim({value.text()})) AS trimmed")
+    return trimmed.selectExpr("*", f"if({is_json}, 'json', {text_format('trimmed')}) AS format")

@@ -67,10 +67,11 @@ def export_forms(submissions: DocumentTable, export: Output) -> list[View]:
     entries = [(view.doc_type, name, key) for view in views for name, key in view.keys.items()]
     dictionary = small_frame(spark, entries, "xform_id int, column_name string, json_key string")
     write_csv(dictionary.coalesce(1), f"{export.path}/{part}/dictionary")
-    export.commit(part=part)
+    export.commit(parts=[part])
     return views
 
 
 def form_folder(export: Output, form: int) -> str:
     """Where the current export keeps the files of one form."""
-    return f"{export.path}/{export.manifest['part']}/form_{form}"
+    [current] = export.folders()
+    return f"{current}/form_{form}"

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.forms.answers import answer_rows
-from keyloom.functions.scalars import text_format
-from keyloom.functions.variants import Json
+from keyloom.forms.answers import answer_rows, with_format
 from keyloom.sources.tables import SUBMISSIONS
 
 # The types to suggest, in order of preference, and the formats of the values that fit each.
@@ -72,8 +70,7 @@ def form_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     as_text = "struct('string' AS suggested_type, 0L AS misfit_count)"
     return (
-        answer_rows(SUBMISSIONS.scan(spark, data_dir), "variant")
-        .selectExpr("xform_id", "json_key", f"{text_format(Json('value'))} AS format")
+        with_format(answer_rows(SUBMISSIONS.scan(spark, data_dir), "variant"))
         .groupBy("xform_id", "json_key")
         .agg(F.count("format").alias("value_count"), *fitting)
         .selectExpr("*", f"CASE {choices} ELSE {as_text} END AS choice")

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.forms.answers import with_format
 from keyloom.forms.versions import key_changes, versioned
-from keyloom.functions.scalars import text_format
-from keyloom.functions.variants import Json
 from keyloom.plans.projection import DOCUMENT
 from keyloom.sources.staging import stage
 from keyloom.sources.tables import SUBMISSIONS
@@ -97,24 +96,22 @@ def _name_features(changes: DataFrame) -> DataFrame:
 
 def _answer_features(submissions: DataFrame, changes: DataFrame) -> DataFrame:
     """The answers to each key, and their patterns, in the version that has the key."""
-    answer = Json("value")
-    bucket = f"string(pmod(xxhash64(trim({answer.text()})), {_ANSWER_BUCKETS}))"
-    pattern = f"concat(format, ' ', int(log2(length({answer.text()}))))"
-    where = ["xform_id", "answered_in", "json_key"]
+    place = ["xform_id", "answered_in", "json_key"]
     asked = changes.selectExpr(
         "*", "if(change = 'added', form_version, previous_version) AS answered_in"
     )
+    answers = versioned(submissions).selectExpr(
+        "xform_id",
+        "form_version AS answered_in",
+        f"explode({DOCUMENT.members()}) AS (json_key, value)",
+    )
+    bucket = f"string(pmod(xxhash64(coalesce(trimmed, to_json(value))), {_ANSWER_BUCKETS}))"
+    pattern = "concat_ws(' ', format, int(log2(length(trimmed))))"
     counts = (
-        versioned(submissions)
-        .selectExpr(
-            "xform_id",
-            "form_version AS answered_in",
-            f"explode({DOCUMENT.members()}) AS (json_key, value)",
-        )
-        .join(asked, where, "left_semi")
-        .selectExpr("*", f"explode(array_compact(array({text_format(answer)}))) AS format")
+        with_format(answers.join(asked, place, "left_semi"))
         .selectExpr("*", f"stack(2, 'answer', {bucket}, 'pattern', {pattern}) AS (aspect, feature)")
-        .groupBy(*where, "aspect", "feature")
-        .count()
+        .groupBy(*place, "aspect", "feature")
+        .agg(F.count("format").alias("count"))
+        .where("count > 0")
     )
-    return counts.join(asked, where).drop("answered_in")
+    return counts.join(asked, place).drop("answered_in")

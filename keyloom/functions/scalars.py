@@ -20,23 +20,24 @@ _FORMATS = {
     "timestamp": rf"{_DATE}T{_CLOCK}:[0-5]\d(?:\.\d+)?(?:Z|[-+]{_CLOCK})?\z",
 }
 
-# The first and last millisecond of the years 1 to 9999, counted from 1970.
-_MILLIS_RANGE = (-62135596800000, 253402300799999)
+# The first and last millisecond of the years 1 to 9999, counted from 1970. Most clients, Python
+# among them, can't hold a time outside these.
+_FIRST_MILLISECOND = -62_135_596_800_000
+_LAST_MILLISECOND = 253_402_300_799_999
 
 
 def utc_time(text: str) -> str:
     """An ISO 8601 date-time with ``Z`` or an offset as UTC, whatever the session's time zone."""
     with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
     instant = f"try_cast(replace({with_seconds}, ',', '.') AS timestamp)"
-    return f"if({text} RLIKE {_ZONED_TIME}, {_after_epoch(f'unix_micros({instant})')}, NULL)"
+    fits = f"{text} RLIKE {_ZONED_TIME} AND {_in_range(f'unix_millis({instant})')}"
+    return f"if({fits}, {_after_epoch(f'unix_micros({instant})')}, NULL)"
 
 
 def utc_time_of_millis(value: Json) -> str:
     """A JSON integer of epoch milliseconds as UTC."""
     millis = value.cast("bigint")
-    first, last = _MILLIS_RANGE
-    is_integer = f"schema_of_variant({value.variant()}) = 'BIGINT'"
-    fits = f"{is_integer} AND {millis} BETWEEN {first} AND {last}"
+    fits = f"schema_of_variant({value.variant()}) = 'BIGINT' AND {_in_range(millis)}"
     return f"if({fits}, {_after_epoch(f'{millis} * 1000')}, NULL)"
 
 
@@ -46,19 +47,18 @@ def reading(value: Json) -> str:
     return f"if({is_numeric}, {value.cast('double')}, NULL)"
 
 
-def text_format(value: Json) -> str:
-    """What a value looks like once outer spaces are trimmed; null if nothing is left.
-
-    One of ``boolean``, ``integer``, ``decimal``, ``date``, ``timestamp``, ``json`` and ``string``.
-    """
-    text = f"trim({value.text()})"
+def text_format(text: str) -> str:
+    """``boolean``, ``integer``, ``decimal``, ``date``, ``timestamp``, ``string``; null if empty."""
     real_date = f" AND try_cast(left({text}, 10) AS date) IS NOT NULL"
     matches = " ".join(
         f"WHEN {text} RLIKE {literal(pattern)}{real_date if _DATE in pattern else ''} THEN '{name}'"
         for name, pattern in _FORMATS.items()
     )
-    is_container = f"{value.is_object()} OR {value.is_array()}"
-    return f"CASE WHEN {is_container} THEN 'json' {matches} WHEN {text} != '' THEN 'string' END"
+    return f"CASE {matches} WHEN {text} != '' THEN 'string' END"
+
+
+def _in_range(millis: str) -> str:
+    return f"{millis} BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND}"
 
 
 def _after_epoch(micros: str) -> str:

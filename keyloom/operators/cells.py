@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from keyloom.functions.quoting import identifier, literal
 
 CELL_COLUMNS = "column_no int, column_name string, value string"
+PACKED_COLUMNS = "_table_no int, _cells array<string>"
 
 
 def cell_array(columns: Iterable[str]) -> str:
@@ -26,14 +27,27 @@ def filled_cells(wide: DataFrame, keep: Sequence[str], columns: Sequence[str]) -
 
     Columns are numbered from 1. A row without any such cell gives ``(0, null, null)``.
     """
+    return unpack_cells(pack_cells(wide, keep, columns), [columns])
+
+
+def pack_cells(
+    wide: DataFrame, keep: Sequence[str], columns: Sequence[str], table_no: int = 0
+) -> DataFrame:
+    """The ``keep`` expressions and ``PACKED_COLUMNS``, a form in which tables can be stacked."""
     cells = _strings(["NULL", *map(identifier, columns)])
-    names = _strings(["NULL", *map(literal, columns)])
+    return wide.selectExpr(*keep, f"{table_no} AS _table_no", f"{cells} AS _cells")
+
+
+def unpack_cells(packed: DataFrame, columns: Sequence[Sequence[str]]) -> DataFrame:
+    """:func:`filled_cells` of packed tables, given the columns of each table by its number."""
+    per_table = ", ".join(_strings(["NULL", *map(literal, own)]) for own in columns or [[]])
     return (
-        wide.selectExpr(*keep, f"{cells} AS _cells")
-        .selectExpr("*", "posexplode_outer(_cells) AS (column_no, _value)")
+        packed.selectExpr("*", "posexplode_outer(_cells) AS (column_no, _value)")
         .where("_value IS NOT NULL OR (column_no = 0 AND array_max(_cells) IS NULL)")
         .selectExpr(
-            "* EXCEPT (_cells, _value)", f"{names}[column_no] AS column_name", "_value AS value"
+            "* EXCEPT (_table_no, _cells, _value)",
+            f"array({per_table})[_table_no][column_no] AS column_name",
+            "_value AS value",
         )
     )
 

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.operators.cells import filled_cells, labelled_cells
+from keyloom.operators.cells import (
+    PACKED_COLUMNS,
+    filled_cells,
+    labelled_cells,
+    pack_cells,
+    unpack_cells,
+)
 from keyloom.operators.frames import small_frame, stacked
 from keyloom.plans.naming import fold_case
 from keyloom.plans.specs import ViewSpec
@@ -150,6 +156,25 @@ def read_together(
     return stacked(spark, concurrently(spark, read, views), schema)
 
 
+def cells_together(
+    spark: SparkSession, views: Sequence[Published], type_column: str, id_column: str
+) -> DataFrame:
+    """The document type, row id and :meth:`Published.cells` of all the views.
+
+    The first two columns are described in DDL form, as in ``xform_id int`` and ``id bigint``.
+    """
+    row_id, _ = id_column.split()
+
+    def packed(number: int) -> DataFrame:
+        view = views[number].view
+        keep = [literal(view.doc_type), row_id]
+        return pack_cells(views[number].read(), keep, view.generated, number)
+
+    frames = concurrently(spark, packed, range(len(views)))
+    all_packed = stacked(spark, frames, f"{type_column}, {id_column}, {PACKED_COLUMNS}")
+    return unpack_cells(all_packed, [published.view.generated for published in views])
+
+
 def view_directory(spark: SparkSession, views: Sequence[Published]) -> DataFrame:
     """``view_name``, ``stored_name``, ``column_count`` and ``row_count`` of published views."""
     named, tagged = [], []

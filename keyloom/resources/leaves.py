@@ -59,11 +59,14 @@ def leaf_path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     keep = ["pid", "res_id", "res_type", "res_updated"]
-    is_ambiguous = "size(split(path, '[.]')) > depth"
     return (
         unfold(versions, keep, _BODY_STRUCTURE, LEAF_PATHS)
-        .selectExpr(*keep, "size(path) AS depth", "array_join(path, '.') AS path")
-        .selectExpr("*", f"if({is_ambiguous}, pid, NULL) AS ambiguous_in")
+        .selectExpr(
+            *keep,
+            "size(path) AS depth",
+            "if(contains(array_join(path, ''), '.'), pid, NULL) AS ambiguous_in",
+            "array_join(path, '.') AS path",
+        )
         .groupBy("res_type", "path", "depth")
         .agg(
             F.expr("count_if(ambiguous_in IS NULL) + count(DISTINCT ambiguous_in)").alias(

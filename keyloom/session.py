@@ -18,7 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Every view has generated code of its own, and the default cache holds only 100 classes.
+    # Lets views share the generated code that they have in common, and keeps the rest cached.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # There is a sketch per column, and past this many groups Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

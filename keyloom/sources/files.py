@@ -19,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._store = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -34,6 +34,11 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._store.getContentSummary(self._hadoop_path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of what this folder holds."""
+        entries = self._store.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._store.open(self._hadoop_path)
@@ -67,8 +72,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's outputs, or else a new one."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder that the caller chose for a job's outputs, or else a scratch folder."""
+    return str(chosen) if chosen else scratch_folder(spark)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -2,8 +2,8 @@
 
 Overwriting a folder leaves nothing to read if the job stops midway, and appending to one repeats
 rows when a batch is replayed. So every write goes to a new folder, and counts only once a small
-numbered manifest names it. Nothing is ever deleted here: a folder that the latest manifest doesn't
-name can be removed whenever its readers are done.
+numbered manifest names it. Nothing is ever deleted here: a superseded folder can be removed
+whenever its readers are done.
 """
 
 from __future__ import annotations
@@ -36,6 +36,16 @@ class Output:
         """Whether any write has been completed."""
         return self.version > 0
 
+    def folders(self) -> list[str]:
+        """The folders that make up the current content, oldest first."""
+        return [f"{self.path}/{part}" for part in self.manifest.get("parts", [])]
+
+    def superseded(self) -> list[str]:
+        """The folders left by replaced or failed writes. A write under way is not among them."""
+        names = Location(self.spark, f"{self.path}/parts").names()
+        ended = [name for name in names if int(name.split("-")[0]) <= self.version]
+        return sorted({f"{self.path}/parts/{name}" for name in ended} - set(self.folders()))
+
     def new_part(self) -> str:
         """A name below this folder that no earlier attempt has used."""
         return f"parts/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -72,10 +82,6 @@ class StoredTable(Output):
         """The table's columns."""
         return StructType.fromJson(self.manifest["schema"])
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return [f"{self.path}/{part}" for part in self.manifest["parts"]]
-
     def create(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
         """Start the table without rows."""
         self.commit(parts=[], schema=schema.jsonValue(), **(notes or {}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import re
 import zlib
+from types import SimpleNamespace
 
 from tests.models.documents import (
     MALFORMED,
@@ -156,12 +157,24 @@ def current_resource_leaves(tables):
             yield row["res_id"], row["res_ver"], row["reference"], pointer(path), text(value)
 
 
+def unpacked(row):
+    try:
+        return row["res_text"] and gzip.decompress(row["res_text"]).decode()
+    except (OSError, EOFError, ValueError, zlib.error):
+        return None
+
+
+def unpacked_resource_views(tables):
+    rows = [
+        {**row, "res_text_vc": unpacked(row)} if row["res_encoding"] == "JSONC" else row
+        for row in tables.resource_versions
+    ]
+    return resource_flat_views(SimpleNamespace(**{**vars(tables), "resource_versions": rows}))
+
+
 def compressed_resource_leaves(tables):
     for row in grouped(tables.resource_versions, lambda row: row["res_encoding"])["JSONC"]:
-        try:
-            document = load(gzip.decompress(row["res_text"] or b"").decode())
-        except (OSError, EOFError, ValueError, zlib.error):
-            document = MALFORMED
+        document = load(unpacked(row))
         if not isinstance(document, dict):
             yield row["pid"], row["res_type"], "", None, False
         for path, value in leaves(document).items():

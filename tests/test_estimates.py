@@ -12,6 +12,7 @@ import pytest
 from keyloom.care.observations import approx_observation_quantiles
 from keyloom.care.typing_model import predict_event_type
 from keyloom.forms.families import cluster_submission_shapes
+from keyloom.forms.merging import merged_form_views
 from keyloom.forms.profiles import approx_frequent_answers
 from keyloom.forms.renames import suggest_renamed_keys
 from keyloom.resources.leaves import approx_leaf_cardinality
@@ -122,8 +123,13 @@ def test_renamed_keys_are_told_from_keys_that_merely_came_and_went(spark, tmp_pa
         answers = {question[side]: question[2]() for question in questions if question[side]}
         rows.append(submission(number, 1, {"__version__": f"v{side}", **answers}))
 
-    proposed = suggest_renamed_keys(spark, add_rows(tmp_path, form_submissions=rows))
+    data_dir = add_rows(tmp_path, form_submissions=rows)
+    proposed = suggest_renamed_keys(spark, data_dir)
     assert_same_rows(
         proposed.select("previous_version", "form_version", "old_key", "new_key"),
         [("v0", "v1", old, new) for old, new, _ in questions if old and new],
     )
+    assert_same_rows(
+        merged_form_views(spark, data_dir).groupBy("column_name").count(),
+        [("__version__", 200), *((b or a, 200 if a and b else 100) for a, b, _ in questions)],
+    )

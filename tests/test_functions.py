@@ -108,6 +108,7 @@ def test_times_need_a_zone_and_come_out_in_utc(spark):
         "2024-03-01T10:00:00": None,
         "2024-02-30T10:00:00Z": None,
         "2024-03-01T10:00:00Z\n": None,
+        "0001-01-01T00:00:00+07:00": None,
         "01-03-2024": None,
         "": None,
     }

@@ -22,6 +22,7 @@ WITHOUT_MODEL = {
     "approx_leaf_cardinality",
     "approx_observation_quantiles",
     "cluster_submission_shapes",
+    "merged_form_views",
     "predict_event_type",
     "publish_all_to_catalog",
     "refresh_all",

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from keyloom import FLAT_VIEW, ViewCatalog, publish
 from keyloom.care.views import EVENT_TYPE_VIEWS, CareViews, republish_event_views
+from keyloom.forms.merging import publish_merged_views
 from keyloom.forms.views import form_views
 from keyloom.inventory.publishing import publish_all_to_catalog
 from keyloom.operators.frames import small_frame
@@ -19,7 +20,15 @@ from keyloom.recipes.publishing import refresh_all
 from keyloom.resources.identity import resource_reference_strings
 from keyloom.resources.views import resource_flat_views
 from keyloom.sources.tables import CLIENTS, EVENTS, RESOURCE_VERSIONS, SUBMISSIONS
-from tests.datasets import add_rows, assert_same_rows, care_row, python_tables, rows_of, version
+from tests.datasets import (
+    add_rows,
+    assert_same_rows,
+    care_row,
+    python_tables,
+    rows_of,
+    submission,
+    version,
+)
 from tests.models import care, inventory, resources
 
 
@@ -148,6 +157,17 @@ def test_a_form_without_keys_gets_a_view_of_its_envelope(spark, awkward_dir):
     assert (view.dtypes, view.collect()) == (stored.dtypes, stored.collect())
 
 
+def test_renames_are_followed_to_the_latest_key_but_not_in_circles(spark, tmp_path):
+    documents = [{"a": 1, "x": 4}, {"b": 2, "y": 5}, {"a": 0, "c": 3}]
+    rows = [submission(number, 7, each) for number, each in enumerate(documents)]
+    submissions = SUBMISSIONS.documents(spark, add_rows(tmp_path, form_submissions=rows))
+    [merged] = publish_merged_views(submissions, [(7, *pair) for pair in ("ab", "bc", "xy", "yx")])
+    assert merged.view.generated == ["c", "x", "y"]
+    assert_same_rows(
+        merged.read().select("c", "x", "y"), [("1", "4", None), ("2", None, "5"), ("3", None, None)]
+    )
+
+
 @pytest.mark.parametrize("job", [resource_reference_strings, resource_flat_views])
 def test_two_forced_ids_for_one_resource_are_an_error(spark, tmp_path, job):
     data_dir = add_rows(

@@ -54,6 +54,15 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert_same_rows(StoredTable(spark, tmp_path).read(), [(0,), (1,), (2,)])
 
 
+def test_replaced_folders_are_listed_for_removal(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    first = table.folders()
+    table.replace(spark.range(2))
+    (tmp_path / table.new_part()).mkdir()
+    assert table.superseded() == first
+
+
 def test_the_latest_manifest_is_found_and_a_second_writer_is_refused(spark, tmp_path):
     stale = Output(spark, tmp_path)
     for number in range(1, 20):
