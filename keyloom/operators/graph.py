@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frames import union_all
-from keyloom.operators.lookup import lookup_join
-from keyloom.sources.staging import stage, stage_observed
+from keyloom.operators.lookup import Salting, lookup_join
+from keyloom.sources.staging import stage_observed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,17 +95,18 @@ def nearest_goals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, goal, hops)`` for every node from which links lead to a goal.
 
     ``nodes`` is ``(node, name, is_goal)``, and a link ``(node, name, target)`` leads to all nodes
-    whose name is its target. Of the goals that are fewest hops away, the lowest wins.
+    whose name is its target. Of the goals that are fewest hops away, the lowest wins. Both frames
+    are read more than once, so stage them first if they are costly to compute.
 
     The search spreads backwards from the goals one hop per pass. It goes by names, so nodes that
     share a name never multiply the links to it, and links leave the search once their node is done.
     """
     reached = [nodes.where("is_goal").selectExpr("node", "name", "node AS goal", "0 AS hops")]
-    waiting = stage(links)
+    waiting, salting = links, Salting.of(links, "target")
     for hops in count(1):
         frontier = reached[-1].groupBy("name").agg(F.min("goal")).toDF("target", "goal")
         tried = (
-            lookup_join(waiting, target=frontier)
+            salting.join(waiting, frontier, "target")
             .groupBy("node", "name")
             .agg(F.min("goal").alias("goal"), F.collect_set("target").alias("targets"))
             .selectExpr(

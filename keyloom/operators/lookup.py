@@ -48,6 +48,14 @@ class Salting:
         largest_share = max(hot.values(), default=1) / sampled
         return cls(list(hot), math.ceil(largest_share * tasks * _SALTS_PER_TASK))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """``rows`` joined to a ``lookup`` that has at most one row per key."""
+        if not self.hot_keys:
+            return rows.join(lookup, key, how)
+        salted = rows.selectExpr("*", f"{self.salt(identifier(key), '*')} AS _salt")
+        copies = lookup.selectExpr("*", f"explode({self.all_salts(identifier(key))}) AS _salt")
+        return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
     def salt(self, key: str, row_identity: str) -> str:
         """SQL for a row's salt: a hash, which unlike a random number survives a task's retry."""
         return f"if({self._is_hot(key)}, int(pmod(xxhash64({row_identity}), {self.salts})), 0)"
@@ -70,11 +78,5 @@ def lookup_join(rows: DataFrame, how: str = "left", /, **lookups: DataFrame) ->
     """
     joined = rows
     for key, lookup in lookups.items():
-        salting = Salting.of(rows, key)
-        if salting.hot_keys:
-            salted = joined.selectExpr("*", f"{salting.salt(key, '*')} AS _salt")
-            copies = lookup.selectExpr("*", f"explode({salting.all_salts(key)}) AS _salt")
-            joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
-        else:
-            joined = joined.join(lookup, key, how)
+        joined = Salting.of(rows, key).join(joined, lookup, key, how)
     return joined

@@ -23,10 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # There is a sketch per column, and past this many groups Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # One stream keeps state per resource, which on a large table doesn't fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 

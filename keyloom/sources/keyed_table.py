@@ -62,4 +62,4 @@ class KeyedTable(StoredTable):
         """Store ``rows``: at most one per key, each outranking the stored row of its key."""
         self.append(rows, notes)
         if len(self.folders()) > self.max_updates:
-            self.replace(self.read())
+            self.compact()

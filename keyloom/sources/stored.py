@@ -100,6 +100,10 @@ class StoredTable(Output):
         """Add ``rows``, which must have all of the table's columns and may have more."""
         self._write(rows, self.manifest.get("parts", []), notes, ())
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which makes it faster to read after many appends."""
+        self.replace(self.read())
+
     def _write(
         self,
         rows: DataFrame,

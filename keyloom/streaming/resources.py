@@ -8,50 +8,55 @@ from pyspark.sql import functions as F
 from keyloom.operators.records import field_text
 from keyloom.resources.identity import VERSION_ORDER, with_reference_strings
 from keyloom.sources.files import output_folder
-from keyloom.sources.keyed_table import KeyedTable
-from keyloom.sources.staging import held
+from keyloom.sources.folded_table import FoldedTable
 from keyloom.sources.tables import FORCED_IDS, RESOURCE_VERSIONS
 from keyloom.streaming.runner import Batch, run_batches
 
+_STATE = ("res_updated", "reference_string", "is_deleted", "status", "versions_seen")
+
 
 def stream_current_resources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a stored row per resource from its highest version, in whatever order versions arrive.
 
-    Versions are reduced before the shuffle, the state holds no body, and each batch writes only
-    the resources that it touched.
+    No version is ever too late, so stream state would grow with the resources for good. The table
+    holds it instead: each batch is reduced before the shuffle, and writes only what it touched.
     """
     folder = output_folder(spark, output_dir)
     forced_ids = FORCED_IDS.read(spark, data_dir)
-
-    def current(states: DataFrame) -> DataFrame:
-        resources = states.select("res_id", "latest.*", "versions_seen")
-        return with_reference_strings(resources, forced_ids).selectExpr(
-            "res_id",
-            "res_ver",
-            "res_updated",
-            "reference_string",
-            "res_deleted_at IS NOT NULL AS is_deleted",
-            "status",
-            "versions_seen",
-        )
-
-    version = F.struct(*VERSION_ORDER, "res_type", "res_updated", "res_deleted_at", "status")
-    states = (
-        RESOURCE_VERSIONS.read_stream(spark, data_dir)
-        .selectExpr("*", f"{field_text('res_text_vc', 'status')} AS status")
-        .groupBy("res_id")
-        .agg(F.max(version).alias("latest"), F.count("*").alias("versions_seen"))
-    )
-    table = KeyedTable(spark, f"{folder}/current_resources", "res_id", ["versions_seen"])
+    arriving = RESOURCE_VERSIONS.read_stream(spark, data_dir)
+    table = FoldedTable(spark, f"{folder}/current_resources", _highest_version)
     if not table.exists():
-        table.create(current(states).schema)
+        table.create(_states(arriving, forced_ids).schema)
 
     def store(batch: Batch) -> None:
-        with held(batch.rows) as touched:
-            if not batch.is_in(table):
-                table.update(current(touched), batch.receipt)
+        if not batch.is_in(table):
+            table.add(_states(batch.rows, forced_ids), batch.receipt)
+
+    run_batches(arriving, f"{folder}/current_resources_checkpoint", store)
+    return table.read().select("res_id", "res_ver", *_STATE)
+
+
+def _states(versions: DataFrame, forced_ids: DataFrame) -> DataFrame:
+    """The state of each resource as far as these versions go."""
+    described = versions.selectExpr(
+        "res_id",
+        *VERSION_ORDER,
+        "res_type",
+        "res_updated",
+        "res_deleted_at IS NOT NULL AS is_deleted",
+        f"{field_text('res_text_vc', 'status')} AS status",
+        "1L AS versions_seen",
+    )
+    return with_reference_strings(_highest_version(described), forced_ids)
+
 
-    run_batches(states, f"{folder}/current_resources_checkpoint", store, mode="update")
-    return table.read()
+def _highest_version(states: DataFrame) -> DataFrame:
+    described = states.drop("res_id", "versions_seen", *VERSION_ORDER).columns
+    highest = F.max(F.struct(*VERSION_ORDER, *described)).alias("highest")
+    return (
+        states.groupBy("res_id")
+        .agg(highest, F.sum("versions_seen").alias("versions_seen"))
+        .select("res_id", "highest.*", "versions_seen")
+    )

@@ -4,43 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 
+from keyloom.operators.frames import spread
 from keyloom.sources.stored import Output
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Spark may offer it again after a stop, with the same rows and number.
-
-    A stateful query saves its state while its rows are computed, so they have to be read in full
-    and once, even if the batch is not written again. Staging them does that.
-    """
+    """One micro-batch. Spark may offer it again after a stop, with the same rows and number."""
 
     rows: DataFrame
-    stream_id: str
+    stream: str
     number: int
 
     @property
-    def receipt(self) -> dict[str, Any]:
-        """Notes to store with the batch's rows, by which :meth:`is_in` knows the batch."""
-        return {f"stream {self.stream_id}": self.number}
+    def receipt(self) -> dict[str, int]:
+        """Notes to store together with the batch's rows, by which :meth:`is_in` knows the batch."""
+        return {self.stream: self.number}
 
     def is_in(self, output: Output) -> bool:
         """Whether the batch has been written to ``output`` before."""
-        return any(output.manifest.get(note, -1) >= self.number for note in self.receipt)
+        return output.manifest.get(self.stream, -1) >= self.number
 
 
-def run_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None], mode: str = "append"
-) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
     """Give ``handle`` all that has arrived since the last run with this checkpoint, and return."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        # The id belongs to the checkpoint, so a new one doesn't inherit old batch numbers.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, stream_id, number))
+        handle(Batch(spread(rows), f"stream {stream_id}", number))
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer.trigger(availableNow=True).start().awaitTermination()

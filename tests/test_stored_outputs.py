@@ -25,6 +25,7 @@ from keyloom.operators.frames import small_frame
 from keyloom.resources.tables import ResourceTables
 from keyloom.sources.csv_files import read_csv, write_csv
 from keyloom.sources.files import shared_folder
+from keyloom.sources.folded_table import FoldedTable
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.stored import Output, StoredTable
 from keyloom.sources.tables import EVENTS, FORCED_IDS, RESOURCE_VERSIONS
@@ -80,6 +81,14 @@ def test_updates_are_folded_into_one_part_now_and_then(spark, tmp_path):
     assert len(table.manifest["parts"]) == 2
 
 
+def test_partial_aggregates_read_the_same_before_and_after_folding(spark, tmp_path):
+    table = FoldedTable(spark, tmp_path, lambda rows: rows.selectExpr("sum(id) AS id"), max_parts=2)
+    for number in range(1, 5):
+        table.add(spark.range(number, number + 1))
+        assert_same_rows(table.read(), [(number * (number + 1) // 2,)])
+    assert len(table.folders()) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from keyloom.operators.frames import small_frame
 from keyloom.sources.stored import Output, StoredTable
-from keyloom.sources.tables import EVENTS
+from keyloom.sources.tables import EVENT_FEED, EVENTS
 from keyloom.streaming.dumps import load_event_dump, write_event_dump
-from keyloom.streaming.events import stream_event_upsert, stream_flatten_events, stream_key_registry
+from keyloom.streaming.events import stream_event_upsert, stream_flatten_events
 from keyloom.streaming.forms import FormTables, stream_split_forms
+from keyloom.streaming.key_registry import stream_key_registry
 from keyloom.streaming.resources import stream_current_resources
+from keyloom.streaming.runner import run_batches
 from tests import awkward
 from tests.datasets import add_rows, assert_same_rows, care_row, python_tables, submission
 from tests.models import care, forms, resources
@@ -56,6 +58,18 @@ def test_order_and_a_crash_make_no_difference(spark, awkward_dir, tmp_path, job,
     assert_same_rows(run(), getattr(models, job.__name__)(python_tables(awkward_dir)))
 
 
+def test_a_new_checkpoint_does_not_inherit_batch_numbers(spark, awkward_dir, tmp_path):
+    output, written_before = Output(spark, tmp_path / "out"), []
+
+    def record(batch):
+        written_before.append(batch.is_in(output))
+        output.commit(**batch.receipt)
+
+    for name in ("first", "second"):
+        run_batches(EVENT_FEED.read_stream(spark, awkward_dir), str(tmp_path / name), record)
+    assert written_before == [False, False]
+
+
 def test_a_late_redelivery_is_dropped_and_unusable_rows_are_quarantined(spark, tmp_path):
     feed = [care_row(1, {"known": 1, "new": 2}), care_row(None, {}), care_row(2, "[]")]
     add_rows(tmp_path / "in", event_docs=[care_row(9, {"known": 0})])
