@@ -38,14 +38,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--output", help="where a job that stores tables keeps them between runs")
+    parser.add_argument("--namespace", help="the catalog namespace to publish views in")
     parser.add_argument("--result", help="write the job's rows to this new folder, as Parquet")
     chosen = parser.parse_args(arguments)
 
     if chosen.job not in jobs:
         parser.error(f"there is no job {chosen.job}; --help lists them")
-    job, options = jobs[chosen.job], {"output_dir": chosen.output} if chosen.output else {}
-    if options and "output_dir" not in inspect.signature(job).parameters:
+    job = jobs[chosen.job]
+    given = {"output_dir": chosen.output, "namespace": chosen.namespace}
+    options = {name: value for name, value in given.items() if value}
+    refused = options.keys() - inspect.signature(job).parameters.keys()
+    if "output_dir" in refused:
         parser.error(f"{chosen.job} stores no tables; use --result to keep its rows")
+    if "namespace" in refused:
+        parser.error(f"{chosen.job} takes no namespace")
 
     result = job(build_session(), chosen.data_dir, **options)
     if chosen.result:

@@ -73,31 +73,34 @@ class CareViews:
         return ViewCatalog(self.events.spark, self.namespace).publish(self.plan())
 
 
-def client_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_flat_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish ``client_view``, with a text column per top-level key, and give its cells."""
-    [clients] = publish(CLIENTS.documents(spark, data_dir), FLAT_VIEW)
+    [clients] = publish(CLIENTS.documents(spark, data_dir), FLAT_VIEW, namespace=namespace)
     return clients.cells(*CLIENTS.envelope)
 
 
-def client_detailed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_detailed_view(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Publish ``client_detailed_view``, which opens identifiers and attributes; give its cells."""
-    [clients] = publish(CLIENTS.documents(spark, data_dir), CLIENT_DETAILED_VIEW)
-    return clients.cells(*CLIENTS.envelope)
+    clients = CLIENTS.documents(spark, data_dir)
+    [detailed] = publish(clients, CLIENT_DETAILED_VIEW, namespace=namespace)
+    return detailed.cells(*CLIENTS.envelope)
 
 
-def event_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_flat_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish ``event_view``, the top-level keys of events of all types, and give its cells."""
-    [events] = publish(EVENTS.documents(spark, data_dir), FLAT_VIEW)
+    [events] = publish(EVENTS.documents(spark, data_dir), FLAT_VIEW, namespace=namespace)
     return events.cells(*EVENTS.envelope)
 
 
-def event_type_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_type_views(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish a view per event type, with its observations as columns, and give their cells."""
-    return _cells_by_type(EVENTS.documents(spark, data_dir))
+    return _cells_by_type(EVENTS.documents(spark, data_dir), namespace)
 
 
 def event_views_over_layout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Store the events by type and publish the per-type views over that copy; give their cells.
 
@@ -106,12 +109,15 @@ def event_views_over_layout(
     the events as of this run.
     """
     layout = store_by_event_type(spark, data_dir, output_folder(spark, output_dir))
-    return _cells_by_type(layout.documents("stored_event", EVENTS.envelope))
+    return _cells_by_type(layout.documents("stored_event", EVENTS.envelope), namespace)
 
 
-def contact_visit_detailed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_visit_detailed_view(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Publish contact visits with the JSON inside their details decoded, and give the cells."""
-    [visits] = publish(EVENTS.documents(spark, data_dir), CONTACT_VISIT_VIEW)
+    events = EVENTS.documents(spark, data_dir)
+    [visits] = publish(events, CONTACT_VISIT_VIEW, namespace=namespace)
     return visits.cells("id")
 
 
@@ -130,9 +136,12 @@ def one_event_type_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_all_care_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_care_views(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Rebuild every client and event view, and give the number of rows and columns in each."""
-    views = CareViews(CLIENTS.documents(spark, data_dir), EVENTS.documents(spark, data_dir))
+    clients, events = CLIENTS.documents(spark, data_dir), EVENTS.documents(spark, data_dir)
+    views = CareViews(clients, events, namespace)
     return view_directory(spark, views.refresh()).select("view_name", "row_count", "column_count")
 
 
@@ -174,8 +183,8 @@ def republish_event_views(
     )
 
 
-def _cells_by_type(events: DocumentTable) -> DataFrame:
-    views = publish(events, EVENT_TYPE_VIEWS)
+def _cells_by_type(events: DocumentTable, namespace: str | None) -> DataFrame:
+    views = publish(events, EVENT_TYPE_VIEWS, namespace=namespace)
     return cells_together(events.spark, views, "event_type string", "id bigint")
 
 

@@ -71,11 +71,14 @@ def publish_merged_views(
     return ViewCatalog(submissions.spark, namespace).publish(views)
 
 
-def merged_form_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_form_views(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Publish form views that merge the columns of all suggested renames, and give their cells.
 
     To merge only pairs that someone has checked, call :func:`publish_merged_views` with those.
     """
     suggested = suggest_renamed_keys(spark, data_dir).select("xform_id", "old_key", "new_key")
-    views = publish_merged_views(SUBMISSIONS.documents(spark, data_dir), collect_keys(suggested))
+    submissions = SUBMISSIONS.documents(spark, data_dir)
+    views = publish_merged_views(submissions, collect_keys(suggested), namespace)
     return cells_together(spark, views, "xform_id int", "id bigint")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from keyloom.functions.parsing import may_hold_text
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.variants import Json
+from keyloom.sources.files import Location
 
 DocType = str | int
 
@@ -110,6 +111,12 @@ def register_parquet(spark: SparkSession, name: str, path: str, schema: str) ->
 
     Catalog views can read only such tables. Calling this again picks up files added since.
     """
+    # The catalog would read a missing folder as an empty table, and a relative one as its own.
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
+    path = location.qualified()
+
     table = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
     relation = f"{SOURCE_NAMESPACE}.{identifier(table)}"
     if spark.catalog.tableExists(relation):

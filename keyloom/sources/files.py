@@ -26,6 +26,10 @@ class Location:
         """Whether anything is there."""
         return self._store.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The full path, with its file system."""
+        return self._store.makeQualified(self._hadoop_path).toString()
+
     def is_file(self) -> bool:
         """Whether a single file is there."""
         return self._store.isFile(self._hadoop_path)

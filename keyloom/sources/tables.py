@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,8 +30,7 @@ class Table:
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
-        path = f"{data_dir}/{self.name}.parquet"
-        return path if urlparse(path).scheme else os.path.abspath(path)
+        return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as it is now."""

@@ -17,12 +17,18 @@ def test_a_job_stores_its_tables_and_its_result(spark, sample_dir, tmp_path):
     assert spark.read.parquet(result).count() > 0
 
 
+def test_views_go_to_the_chosen_namespace(spark, sample_dir):
+    command_line.main(["client_flat_view", sample_dir, "--namespace", "reports"])
+    assert spark.table("reports.client_view").count() > 0
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["--help"], "event_type_views: Publish"),
         (["no_such_job", "data"], "there is no job"),
         (["form_views", "data", "--output", "out"], "stores no tables"),
+        (["observation_rows", "data", "--namespace", "reports"], "takes no namespace"),
     ],
 )
 def test_help_and_mistakes_are_explained(capsys, arguments, message):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from dataclasses import replace
@@ -83,6 +84,16 @@ def test_unusable_payloads_are_listed_as_rejects(spark, events, namespace):
     assert view.read().count() == 4
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        form_views(spark, str(tmp_path))
+
+
+def test_a_source_may_be_named_by_a_relative_path(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "with space", client_docs=[care_row(1, {})])
+    assert CLIENTS.documents(spark, os.path.relpath(data_dir)).rows().count() == 1
+
+
 def test_strict_publishing_stops_at_an_unusable_payload(spark, events):
     insert(events, {"a": 1}, "[]")
     with pytest.raises(ValueError, match="id 1 is array"):
