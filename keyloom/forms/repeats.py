@@ -13,7 +13,7 @@ from keyloom.sources.tables import SUBMISSIONS
 # Entries, which have no json_key, alternate with their members. Only an object is an entry, and
 # only a member that is an array goes on.
 _REPEATS = Walk(
-    node_type="struct<repeat_key: string, entry_path: string, json_key: string, value: variant>",
+    carried={"repeat_key": "string", "entry_path": "string", "json_key": "string"},
     root="struct(NULL, NULL, NULL, NULL)",
     members=f"if(_node.json_key IS NULL, {OBJECT_MEMBERS}, {ARRAY_MEMBERS})",
     child="""struct(

@@ -6,6 +6,7 @@ unfolded where it lies, so there is no shuffle and no depth setting.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from keyloom.functions.keyed import last_wins
@@ -37,24 +38,35 @@ class Walk:
     A node is a struct of its ``value`` and whatever is carried down to it.
 
     Attributes:
-        node_type: The type of that struct.
+        carried: The names and types of the fields that come before the value.
         root: The node that stands for the object itself.
         members: SQL over ``_node``: an array of ``(key, value)`` to go on with, or null if the
             walk ends here. Elements of an array have a null key.
         child: SQL over ``_node``, ``_member`` and its position ``_at``: the member's node.
+            It may use what the parent carries, but not the parent's value.
         usual_depth: How deep most documents go. It affects speed only.
     """
 
-    node_type: str
+    carried: Mapping[str, str]
     root: str
     members: str
     child: str
     usual_depth: int
 
+    @property
+    def node_type(self) -> str:
+        """The type of a node."""
+        fields = "".join(f"{name}: {as_type}, " for name, as_type in self.carried.items())
+        return f"struct<{fields}value: variant>"
+
     def typed(self, node: str) -> str:
         """A struct expression as a node."""
         return f"CAST({node} AS {self.node_type})"
 
+    def without_value(self, node: str) -> str:
+        """A node with only what it carries."""
+        return self.typed(f"struct({', '.join(f'{node}.{name}' for name in self.carried)}, NULL)")
+
     def ends(self, document: Json) -> str:
         """The nodes at which the walk ends, level by level; none if the document is no object."""
         top = self._children(f"map_entries({document.members()})")
@@ -99,21 +111,21 @@ def _decoding_child() -> str:
 # A leaf is a non-object reached through objects only: arrays and JSON nulls are leaves, and
 # empty objects vanish. These walks find them by list of keys, JSON Pointer and dotted name.
 LEAF_PATHS = Walk(
-    node_type="struct<path: array<string>, value: variant>",
+    carried={"path": "array<string>"},
     root="struct(array(), NULL)",
     members=OBJECT_MEMBERS,
     child="struct(concat(_node.path, array(_member.key)), _member.value)",
     usual_depth=3,
 )
 LEAF_POINTERS = Walk(
-    node_type="struct<pointer: string, value: variant>",
+    carried={"pointer": "string"},
     root="struct('', NULL)",
     members=OBJECT_MEMBERS,
     child=f"struct({MEMBER_POINTER}, _member.value)",
     usual_depth=3,
 )
 _LEAF_NAMES = Walk(
-    node_type="struct<key: string, value: variant>",
+    carried={"key": "string"},
     root="struct(NULL, NULL)",
     members=OBJECT_MEMBERS,
     child="struct(concat_ws('.', _node.key, _member.key), _member.value)",
@@ -122,7 +134,7 @@ _LEAF_NAMES = Walk(
 
 # Through objects and arrays, down to the scalars.
 SCALARS = Walk(
-    node_type="struct<pointer: string, value: variant>",
+    carried={"pointer": "string"},
     root="struct('', NULL)",
     members=ANY_MEMBERS,
     child=f"struct({MEMBER_POINTER}, _member.value)",
@@ -131,7 +143,7 @@ SCALARS = Walk(
 
 # The same, and also through strings that hold JSON, counting how many were decoded on the way.
 DECODED_SCALARS = Walk(
-    node_type="struct<pointer: string, decode_count: int, value: variant>",
+    carried={"pointer": "string", "decode_count": "int"},
     root="struct('', 0, NULL)",
     members=ANY_MEMBERS,
     child=_decoding_child(),

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.parsing import parse_structure
 from keyloom.functions.quoting import literal
 from keyloom.operators.frames import union_all
-from keyloom.plans.projection import DOCUMENT, parse_step
+from keyloom.plans.projection import DOCUMENT, parsed_having
+from keyloom.sources.documents import ByField
 from keyloom.sources.tables import STORED_SOURCES, DocumentSource
 
 
@@ -34,16 +36,17 @@ def top_level_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every type's top-level keys in column order, with how many rows have and fill each."""
 
     def members(source: DocumentSource) -> DataFrame:
-        doc_type = source.split.doc_type(DOCUMENT) if source.split else literal(source.view_stem)
-        return (
-            source.scan(spark, data_dir)
-            .selectExpr("*", parse_step(source.payload, where=f"{doc_type} IS NOT NULL"))
-            .selectExpr(f"string({doc_type}) AS doc_type", DOCUMENT.root)
-            .selectExpr(
-                f"{literal(source.name)} AS source_table",
-                "doc_type",
-                f"explode({DOCUMENT.members()}) AS (json_key, value)",
-            )
+        rows = source.scan(spark, data_dir)
+        if isinstance(source.split, ByField):
+            typed = parsed_having(rows, source.payload, doc_type=source.split.name)
+            document = DOCUMENT
+        else:
+            typed = rows.selectExpr("*", f"{source.doc_type_text()} AS doc_type")
+            document = parse_structure(source.payload)
+        return typed.where("doc_type IS NOT NULL").selectExpr(
+            f"{literal(source.name)} AS source_table",
+            "doc_type",
+            f"explode({document.members()}) AS (json_key, value)",
         )
 
     in_key_order = Window.partitionBy("source_table", "doc_type").orderBy("json_key")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keyloom.functions.quoting import identifier
-from keyloom.functions.trees import Walk
+from keyloom.functions.trees import LEAF_PATHS, Walk
 from keyloom.functions.variants import Json
 
 
@@ -28,16 +28,47 @@ def unfold(
     if with_root:
         top = f"concat(coalesce({top}, array()), array(NULL))"
     nodes = rows.selectExpr(*kept, f"{walk.typed(walk.root)} AS _node", _each(top))
+
+    # An end node passes through as a single null member. Any other sheds its value first, or
+    # each of its members' rows would hold a copy of all of them.
+    parent = f"if(_members IS NULL, _node, {walk.without_value('_node')}) AS _node"
     for _ in range(walk.usual_depth - 1):
-        members = f"coalesce({walk.members}, array(NULL))"
-        nodes = nodes.selectExpr(*kept, step).selectExpr("*", _each(members))
+        nodes = (
+            nodes.selectExpr(*kept, step)
+            .selectExpr("*", f"{walk.members} AS _members")
+            .selectExpr(*kept, parent, "_members")
+            .selectExpr(*kept, "_node", _each("coalesce(_members, array(NULL))"))
+        )
+    return _finish(nodes.selectExpr(*kept, step), kept, walk, "inline")
+
+
+def leaf_paths(rows: DataFrame, keep: Sequence[str], document: Json) -> DataFrame:
+    """The ``keep`` columns and the ``path`` of every leaf, for work that needs no values.
+
+    One cast to nested maps gives the keys of the upper levels without copying any value out of the
+    document, which is much faster than :func:`unfold`. Every input row gives at least one row;
+    where there is no leaf, the path is null or empty.
+    """
+    kept, depth = [identifier(name) for name in keep], LEAF_PATHS.usual_depth
+    nested_maps = document.cast("map<string, " * depth + "variant" + ">" * depth)
+    longer = "CASE WHEN _is_leaf THEN path WHEN _key IS NOT NULL THEN concat(path, array(_key)) END"
+
+    nodes = rows.selectExpr(*kept, f"{nested_maps} AS _below", "array() AS path")
+    for _ in range(depth):
+        nodes = (
+            nodes.selectExpr("*", "_below IS NULL AS _is_leaf")
+            .selectExpr("*", "explode_outer(_below) AS (_key, _value)")
+            .selectExpr(*kept, "_value AS _below", f"{longer} AS path")
+        )
+    node = f"{LEAF_PATHS.typed('struct(path, _below)')} AS _node"
+    return _finish(nodes.selectExpr(*kept, node), kept, LEAF_PATHS, "inline_outer").drop("value")
+
 
+def _finish(nodes: DataFrame, kept: Sequence[str], walk: Walk, generator: str) -> DataFrame:
+    """The end nodes at or below each ``_node``, however deep they lie."""
     deeper = f"if({walk.members} IS NULL, NULL, {walk.ends_from('array(_node)')}) AS _deeper"
-    return (
-        nodes.selectExpr(*kept, step)
-        .selectExpr("*", deeper)
-        .selectExpr(*kept, "inline(coalesce(_deeper, array(_node)))")
-    )
+    ends = f"{generator}(coalesce(_deeper, array(_node)))"
+    return nodes.selectExpr("*", deeper).selectExpr(*kept, ends)
 
 
 def _each(members: str) -> str:

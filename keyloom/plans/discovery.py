@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import may_show_double, parse, parse_structure
 from keyloom.functions.quoting import identifier, literal
-from keyloom.functions.trees import LEAF_PATHS
 from keyloom.functions.variants import Json, KeyPath
 from keyloom.operators.frames import spread, union_all
-from keyloom.operators.unfold import unfold
+from keyloom.operators.unfold import leaf_paths
 from keyloom.plans.groups import ColumnGroup, KeyedArray, Leaves
 from keyloom.plans.projection import DOCUMENT
 from keyloom.plans.specs import ViewSpec
@@ -90,7 +89,7 @@ def _distinct_keys(
     documents = _typed_documents(table, specs, parsed)
     scans = []
     if Leaves() in groups:
-        leaves = unfold(documents, ["_type", "_filled"], DOCUMENT, LEAF_PATHS, with_root=True)
+        leaves = leaf_paths(documents, ["_type", "_filled"], DOCUMENT)
         group_no = str(groups.index(Leaves()))
         scans.append(leaves.selectExpr("_type", "_filled", group_no, "path").distinct())
     if not scans or any(group.key_lists() for group in groups):

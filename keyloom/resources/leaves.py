@@ -23,7 +23,7 @@ from keyloom.functions.trees import (
     nested_document,
 )
 from keyloom.functions.variants import Json
-from keyloom.operators.unfold import unfold
+from keyloom.operators.unfold import leaf_paths, unfold
 from keyloom.plans.projection import DOCUMENT, parse_step
 from keyloom.resources.identity import live_resources, with_reference_strings
 from keyloom.sources.tables import FORCED_IDS, RESOURCE_VERSIONS
@@ -40,7 +40,7 @@ _SKETCH_SIZE_LOG2 = 14
 
 # An object also gives itself, as one more member that has no key.
 _KINDS = Walk(
-    node_type="struct<pointer: string, kind: string, value: variant>",
+    carried={"pointer": "string", "kind": "string"},
     root="struct('', NULL, NULL)",
     members=f"array_append({OBJECT_MEMBERS}, CAST(struct(NULL, NULL) AS {MEMBER_TYPE}))",
     child=f"""struct(
@@ -60,7 +60,8 @@ def leaf_path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = RESOURCE_VERSIONS.scan(spark, data_dir)
     keep = ["pid", "res_id", "res_type", "res_updated"]
     return (
-        unfold(versions, keep, _BODY_STRUCTURE, LEAF_PATHS)
+        leaf_paths(versions, keep, _BODY_STRUCTURE)
+        .where("size(path) > 0")
         .selectExpr(
             *keep,
             "size(path) AS depth",

@@ -14,7 +14,7 @@ from keyloom.sources.tables import RESOURCE_VERSIONS
 # A node's role says what may follow it. An answer also gives itself, as a member without a key,
 # and members that lead to no answer get no role.
 _ANSWERS = Walk(
-    node_type="struct<role: string, pointer: string, links: array<string>, value: variant>",
+    carried={"role": "string", "pointer": "string", "links": "array<string>"},
     root="struct('response', '', array(), NULL)",
     members=f"""CASE
         WHEN _node.role IN ('items', 'answers') THEN {ARRAY_MEMBERS}

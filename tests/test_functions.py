@@ -13,9 +13,9 @@ from keyloom.functions.parsing import may_hold_text, parse, parse_as, payload_pr
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.scalars import utc_time
 from keyloom.functions.shredding import Shred, disjoint_layers
-from keyloom.functions.trees import LEAF_PATHS, SCALARS, nested_document
+from keyloom.functions.trees import DECODED_SCALARS, LEAF_PATHS, SCALARS, nested_document
 from keyloom.operators.frames import small_frame
-from keyloom.operators.unfold import unfold
+from keyloom.operators.unfold import leaf_paths, unfold
 from tests import awkward
 from tests.datasets import assert_same_rows
 from tests.models import documents as model
@@ -54,6 +54,16 @@ def test_walks_reach_what_recursion_reaches(spark, batch):
     )
 
 
+@few_examples
+@given(batches_of(documents))
+def test_leaf_paths_are_found_and_no_row_goes_missing(spark, batch):
+    batch = [*batch, {}, [1], {"a": {"b": {"c": {"d": {}}}}}, {"a": {"b": {"c": {"d": None}}}}]
+    found = leaf_paths(frame_of(spark, map(json.dumps, batch)), ["id"], parse("json")).collect()
+    expected = [(number, path) for number, each in enumerate(batch) for path in model.leaves(each)]
+    assert sorted((number, tuple(path)) for number, path in found if path) == sorted(expected)
+    assert {number for number, _ in found} == set(range(len(batch)))
+
+
 @few_examples
 @given(batches_of(documents.filter(model.leaves)))
 def test_nesting_leaves_gives_a_document_with_the_same_leaves(spark, batch):
@@ -79,6 +89,12 @@ def test_a_walk_has_no_depth_limit_of_its_own(spark):
     assert_same_rows(depths, [(300, 301)])
 
 
+def test_a_walk_needs_no_more_memory_than_its_document(spark):
+    encoded = [json.dumps({"n": number, "padding": "x" * 20}) for number in range(20_000)]
+    rows = frame_of(spark, [json.dumps({"long": encoded})]).repartition(1)
+    assert unfold(rows, [], parse("json"), DECODED_SCALARS).count() == 2 * len(encoded)
+
+
 @pytest.mark.parametrize(
     "read",
     [parse("json").child("n").text(), parse_as("json", "struct<n: string>") + ".n"],
