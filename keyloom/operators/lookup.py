@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from keyloom.functions.quoting import identifier, literal
 from keyloom.operators.frames import estimated_bytes
 
-# Keys that take up less than this can't overload a task, however they are distributed.
-MIN_KEY_BYTES = 256 * 2**10
+# Fewer rows than this can't overload a task, however they are distributed.
+MIN_ROWS = 20_000
 
 _SAMPLE_ROWS = 200_000
 _MIN_HOT_SHARE = 0.001
@@ -35,12 +35,12 @@ class Salting:
     def of(cls, rows: DataFrame, key: str) -> Salting:
         """The salting for keys that would fill half a task; there are about 1,000 at most."""
         keys, spark = rows.select(identifier(key)), rows.sparkSession
-        if estimated_bytes(keys) < MIN_KEY_BYTES:
+        # A row takes at least a byte, so the smallest frames need not even be counted.
+        if estimated_bytes(rows) < MIN_ROWS or (total := keys.count()) < MIN_ROWS:
             return cls()
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(partitions, spark.sparkContext.defaultParallelism)
 
-        total = max(keys.count(), 1)
         sampled = min(total, _SAMPLE_ROWS)
         is_hot = F.col("count") >= sampled * max(_MIN_HOT_SHARE, 0.5 / tasks)
         counts = keys.sample(sampled / total, seed=0).groupBy(identifier(key)).count()

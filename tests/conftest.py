@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Turn off the shortcuts for small data: broadcasts, merged partitions and unsalted joins."""
-    monkeypatch.setattr(lookup, "MIN_KEY_BYTES", 0)
+    monkeypatch.setattr(lookup, "MIN_ROWS", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
