@@ -13,6 +13,7 @@ from keyloom.operators.records import field_text
 from keyloom.plans.evolving import key_columns, top_level_keys, with_new_keys
 from keyloom.plans.projection import project
 from keyloom.session import concurrently
+from keyloom.sources.documents import DocumentTable
 from keyloom.sources.files import Location, output_folder
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.layouts import BucketedLayout, PartitionedLayout, buckets_for
@@ -37,6 +38,13 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/events", "id", EVENT_RANK)
+        self.quarantine = StoredTable(spark, f"{folder}/events_quarantine")
+
+    def documents(self) -> DocumentTable:
+        """The events as they are now, ready for views to be generated over them."""
+        return DocumentTable.from_frame(
+            self.table.read(), EVENTS.view_stem, EVENTS.envelope, split=EVENTS.split
+        )
 
     def load_once(self, events: DataFrame) -> None:
         """Start the table from a full copy, unless it has been started already."""
@@ -61,6 +69,7 @@ class FlatEventStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/flat_events", "id", EVENT_RANK)
+        self.quarantine = StoredTable(spark, f"{folder}/flat_events_quarantine")
 
     @property
     def keys(self) -> dict[str, str]:
@@ -89,13 +98,13 @@ def event_feed_merge(
 ) -> DataFrame:
     """Upsert the event feed into a stored copy of the events, and give the resulting table.
 
-    Only the rows that change are written. The feed's rows without an id go to ``quarantine``.
+    Only the rows that change are written. The feed's rows without an id go to a quarantine.
     """
     folder = output_folder(spark, output_dir)
     feed = EVENT_FEED.read(spark, data_dir)
     store = EventStore(spark, folder)
     store.load_once(EVENTS.read(spark, data_dir))
-    StoredTable(spark, f"{folder}/quarantine").replace(feed.where("id IS NULL"))
+    store.quarantine.replace(feed.where("id IS NULL"))
     store.merge(feed)
     return store.table.read()
 
@@ -106,13 +115,13 @@ def flat_table_upsert(
     """Upsert the event feed into a stored wide table, and give the table's non-null cells.
 
     New keys become columns that are null in older rows, which are never flattened again. Feed rows
-    without an id or a JSON object go to ``quarantine`` with the reason.
+    without an id or a JSON object go to a quarantine with the reason.
     """
     folder = output_folder(spark, output_dir)
     feed = EVENT_FEED.read(spark, data_dir)
     store = FlatEventStore(spark, folder)
     store.load_once(EVENTS.scan(spark, data_dir))
-    StoredTable(spark, f"{folder}/quarantine").replace(unusable_deliveries(feed))
+    store.quarantine.replace(unusable_deliveries(feed))
     store.merge(feed)
     cells = labelled_cells(store.table.read(), EVENTS.envelope, store.keys)
     return cells.where("value IS NOT NULL")

@@ -16,7 +16,8 @@ from keyloom.functions.variants import KeyPath
 class Field:
     """A place in a document and the type to read it as.
 
-    Dots in ``at`` mean nesting; give a tuple of keys where a key itself has a dot.
+    Dots in ``at`` mean nesting; give a tuple of keys where a key itself has a dot. Values are
+    converted as by Spark's ``try_cast``, which reads ``true`` as the number 1.
     """
 
     at: str | KeyPath

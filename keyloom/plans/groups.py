@@ -21,6 +21,10 @@ from keyloom.sources.documents import DocType
 class ColumnGroup:
     """What all groups have in common. By default a group needs no discovery and hides no key."""
 
+    def __post_init__(self) -> None:
+        if not isinstance(getattr(self, "at", ()), tuple):
+            raise TypeError("A place in a document is a tuple of keys, such as ('details',)")
+
     def key_lists(self) -> str | None:
         """SQL for one document's key paths, as an array of ``(name, keys)``.
 
@@ -52,7 +56,8 @@ class TopLevel(ColumnGroup):
 class SubObject(ColumnGroup):
     """A column ``<prefix>.<key>`` per key of the object at ``at``, one level deep.
 
-    With ``in_string`` the object may also be JSON inside a string.
+    With ``in_string`` the object may also be JSON inside a string. The top-level key that ``at``
+    starts with loses its own column.
     """
 
     at: KeyPath

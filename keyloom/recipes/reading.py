@@ -10,6 +10,7 @@ from keyloom.care.observations import latest_observations
 from keyloom.forms.answers import VERSION_KEY
 from keyloom.functions.keyed import as_object, keyed_entries, last_wins
 from keyloom.functions.parsing import embedded_elements, parse, parse_structure
+from keyloom.functions.scalars import reading
 from keyloom.functions.trees import LEAF_PATHS, LEAF_POINTERS
 from keyloom.functions.variants import Json
 from keyloom.operators.records import Field, field_text, with_fields
@@ -64,9 +65,14 @@ def project_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed record of every client. Rows without the fields stay, with nulls."""
-    age = Field("attributes.age", "double")
-    fields = {"gender": "gender", "birthdate": "birthdate", "age": age}
-    return with_fields(CLIENTS.scan(spark, data_dir), "json", **fields).select("id", *fields)
+    clients = with_fields(
+        CLIENTS.scan(spark, data_dir),
+        "json",
+        gender="gender",
+        birthdate="birthdate",
+        age=Field("attributes.age", "variant"),
+    )
+    return clients.selectExpr("id", "gender", "birthdate", f"{reading(Json('age'))} AS age")
 
 
 def exclude_keys(spark: SparkSession, data_dir: str) -> DataFrame:

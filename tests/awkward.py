@@ -83,7 +83,7 @@ def client_docs() -> list[dict]:
         {"baseEntityId": "c2", "identifiers": {"anc_id": "a-1", "nid": 99943633288663954}},
         {"identifiers": {"NID": "99943633288663954", "x": "", "y": None}, "attributes": "wrong"},
         {"baseEntityId": "", "identifiers": ["wrong"], "attributes": None, "attributes.age": 1},
-        {"baseEntityId": "", "addresses": {"addressType": "no array"}},
+        {"baseEntityId": "", "addresses": {"addressType": "no array"}, "attributes": {"age": True}},
         {"addresses": [home, None, 7, {"city": {"b": 1, "a": 2}}, {**home, "city": "Two"}]},
         {"addresses": [{"addressType": "alone"}], "attributes": ODD_KEYS, **ODD_KEYS},
         "{" + NUMBERS + "}",

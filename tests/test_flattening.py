@@ -12,6 +12,7 @@ from keyloom import (
     ByField,
     DocumentTable,
     Leaves,
+    SubObject,
     TooManyKeys,
     detailed_view,
     discover,
@@ -142,6 +143,11 @@ def test_views_per_type_need_a_split(spark):
         plan_views(DocumentTable.from_frame(frame_of(spark, {}), "t", ["id"]), EVENT_TYPE_VIEWS)
 
 
+def test_a_key_is_not_mistaken_for_a_path_of_letters():
+    with pytest.raises(TypeError, match="tuple of keys"):
+        SubObject("details", prefix="details")
+
+
 def test_only_long_grouped_keys_are_shortened():
     for key in ("g/" + "k" * 57, "k" * 60):
         assert shorten_key(key) == key

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from keyloom import FLAT_VIEW, publish
 from keyloom.care.storage import (
     EventStore,
     FlatEventStore,
@@ -32,6 +33,7 @@ from keyloom.sources.tables import EVENTS, FORCED_IDS, RESOURCE_VERSIONS
 from tests.datasets import (
     add_rows,
     assert_same_rows,
+    care_row,
     physical_plan,
     python_tables,
     rows_of,
@@ -110,10 +112,17 @@ def test_a_feed_applied_again_changes_nothing(spark, awkward_dir, tmp_path, job,
 
     feed = python_tables(awkward_dir).event_feed
     set_aside = [row for row in feed if care.outcome(row) in outcomes]
-    quarantine = StoredTable(spark, tmp_path / "quarantine").read()
+    quarantine = store(spark, tmp_path).quarantine.read()
     assert_same_rows(quarantine.drop("problem"), map(care.whole, set_aside))
 
 
+def test_views_over_the_store_show_merged_rows(spark, tmp_path):
+    stored, feed = [care_row(1, {"a": "old"})], [care_row(1, {"a": "new", "b": 2}, version=2)]
+    event_feed_merge(spark, add_rows(tmp_path / "in", event_docs=stored, event_feed=feed), tmp_path)
+    [view] = publish(EventStore(spark, tmp_path).documents(), FLAT_VIEW)
+    assert_same_rows(view.read(), [(1, None, 2, "new", "2")])
+
+
 def test_quarantined_rows_keep_their_payload(spark, tmp_path):
     data_dir = add_rows(tmp_path / "in", form_submissions=[submission(1, 1, "<html>")])
     payload_validation(spark, data_dir, tmp_path)
