@@ -114,7 +114,7 @@ LEAF_PATHS = Walk(
     carried={"path": "array<string>"},
     root="struct(array(), NULL)",
     members=OBJECT_MEMBERS,
-    child="struct(concat(_node.path, array(_member.key)), _member.value)",
+    child="struct(array_append(_node.path, _member.key), _member.value)",
     usual_depth=3,
 )
 LEAF_POINTERS = Walk(
