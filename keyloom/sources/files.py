@@ -52,11 +52,15 @@ class Location:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(content.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
         stream = self._store.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._store.rename(draft, self._hadoop_path):
@@ -80,23 +84,35 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else scratch_folder(spark)
 
 
+class Scratch:
+    """A new folder for intermediate results, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+        self._folder._store.mkdirs(self._folder._hadoop_path)
+        self._folder._store.deleteOnExit(self._folder._hadoop_path)
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._folder.path
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._folder._store.delete(self._folder._hadoop_path, True)
+        self._folder._store.cancelDeleteOnExit(self._folder._hadoop_path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate results, removed when the application ends."""
-    return _new_scratch(spark).path
+    return Scratch(spark).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder for intermediate results, removed when the block ends."""
-    folder = _new_scratch(spark)
+    folder = Scratch(spark)
     try:
         yield folder.path
     finally:
-        folder._store.delete(folder._hadoop_path, True)
-
-
-def _new_scratch(spark: SparkSession) -> Location:
-    folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
-    folder._store.mkdirs(folder._hadoop_path)
-    folder._store.deleteOnExit(folder._hadoop_path)
-    return folder
+        folder.remove()

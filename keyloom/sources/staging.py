@@ -9,18 +9,35 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.sources.files import scratch_folder, temporary_folder
+from keyloom.session import settings_for_block
+from keyloom.sources.files import Scratch, temporary_folder
 
 _SLOT = "slot_of_split"
+# Once rows are written nothing reads their shuffles again, but Spark would keep those on the
+# executors' disks until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """``rows``, written out and read back. The files stay until the application ends."""
-    return _written(rows, scratch_folder(rows.sparkSession))
+    """``rows``, written out and read back, until :func:`release` or the application's end."""
+    folder = Scratch(rows.sparkSession)
+    staged = _written(rows, folder.path)
+    _folders[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that :func:`stage` gave. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
 
 
 def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,5 +73,6 @@ def held_apart(
 
 
 def _written(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    with settings_for_block(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
