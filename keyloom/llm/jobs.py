@@ -9,11 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, quality_rules, token_counts
+from keyloom.llm import bpe, pii, pii_patterns, quality_rules, secret_scan, token_counts, url_filter
+from keyloom.llm.decontamination import find_leaks
+from keyloom.llm.jaccard_join import JaccardJoin
+from keyloom.llm.language_model import TrigramModel
 from keyloom.llm.quality_classifier import train_classifier
+from keyloom.llm.spans import of_kinds, spans_as_text
+from keyloom.llm.url_filter import ALLOW, BLOCK, UrlRule
 from keyloom.operators.frames import spread
 
 GOOD_QUALITY_SCORE = 0.7
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +46,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a trigram model of nine tenths of them."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(0, of=10)
+    model = TrigramModel.train(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, which items, and how closely."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_leaks(_documents(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "array_join(cast(leaks.item_id AS array<string>), ',') AS item_ids",
+        "array_min(leaks.edits) AS fewest_edits",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where a link is 85% of four-word shingles in common."""
+    return JaccardJoin(shingle_words=4, min_percent=85).components(_documents(spark, data_dir))
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules and the record of its source let it stay."""
     base_rules = F.lit(list(quality_rules.BASE_RULES))
@@ -52,6 +96,20 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    found = secret_scan.find_secrets(_documents(spark, data_dir))
+    return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES], "spans")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by the reputation of its host."""
+    pages = read_table(spark, data_dir, "pages")
+    seeds = url_filter.seed_hosts(pages, URL_RULES)
+    reputations = url_filter.host_reputations(url_filter.host_links(spread(pages)), seeds)
+    return url_filter.judge_urls(pages, URL_RULES, reputations)
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document's lead sentence and paragraphs, which add up to its total."""
     return token_counts.count_tokens_by_section(
@@ -59,6 +117,13 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, and card, phone and identity numbers."""
+    documents = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(spread(documents), pii.train_tagger(documents))
+    return _span_report(found, list(pii_patterns.KINDS), "pattern_spans")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, with digests of the ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load()
@@ -77,6 +142,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def _span_report(found: DataFrame, base_kinds: list[str], base: str) -> DataFrame:
+    """Counts and a digest of the spans of ``base_kinds`` in column ``base``, and all spans."""
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(base, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spans_as_text(of_kinds(base, *base_kinds)), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether a document is in a fold that its id decides; one without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
