@@ -13,6 +13,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -84,7 +85,11 @@ class Vocabulary:
         """The offsets of the fragments into which texts can be cut without changing their ids."""
         longest_first = sorted(self.specials, key=len, reverse=True)
         special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        specials = [match.span() for match in special.finditer(data.data)]
+        specials = [
+            match.span()
+            for start, end in pairwise(offsets.tolist())
+            for match in special.finditer(data.data, start, end)
+        ]
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[offsets] = is_edge[np.array(specials, int).ravel()] = True
         cuts = pretoken_cuts(data, is_edge)
