@@ -36,9 +36,11 @@ def predict_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
             "id", "actual_type", "string(NULL) AS predicted_type", "double(NULL) AS confidence"
         )
 
+    # By default Spark would keep only the most frequent marks.
+    marks = events.select(F.explode("structure")).distinct().count()
     steps = [
         StringIndexer(inputCol="actual_type", outputCol="label"),
-        CountVectorizer(inputCol="structure", outputCol="features", binary=True),
+        CountVectorizer(inputCol="structure", outputCol="features", binary=True, vocabSize=marks),
         NaiveBayes(modelType="bernoulli", smoothing=_SMOOTHING),
     ]
     types, vectors, classifier = Pipeline(stages=steps).fit(events.where(in_training)).stages

@@ -1,8 +1,8 @@
 """Strict JSON parsing on top of ``try_parse_json``.
 
-Two habits of the built-in are corrected here. It stops after the first complete value, so
-``[1] see note`` would pass as JSON; and it keeps ``1.25E7`` as a double, which would print with
-an exponent while every other number prints plain.
+Three habits of the built-in are corrected here. It stops after the first complete value, so
+``[1] see note`` would pass as JSON. It keeps ``1.25E7`` as a double, which would print with an
+exponent while every other number prints plain. And it refuses long strings and deep nesting.
 """
 
 from __future__ import annotations
@@ -10,29 +10,51 @@ from __future__ import annotations
 import json
 import re
 
+from keyloom.functions.numbers import with_exact_numbers
 from keyloom.functions.quoting import let, literal
 from keyloom.functions.variants import Json
 
-_HAS_EXPONENT = literal(r"\d[eE][-+]?\d+\s*(?:[,}\]]|\z)")
-_PRINTED_DOUBLE = r"\.(?:0\b|\d+E)"
-_STRING_NUMBER_OR_REST = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++|[^-+.\deE"]++')
-_EXPONENT_NUMBER = literal(r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?[eE]([-+]?\d{1,3})\z")
+# Spark builds and prints variants by recursion, and holds none of more than 128 MB.
+MAX_DEPTH = 2000
+_MAX_BYTES = 100 * 2**20
+
+_PRINTED_DOUBLE = r"\.(?:0\b|\d+E)|Infinity"
+# No shorter text can break a limit of ``try_parse_json``.
+_ALWAYS_WITHIN_LIMITS = 1000
+_WIDER_LIMITS = (
+    f"map('maxStringLen', '{2**30}', 'maxNumLen', '{2**30}', 'maxNestingDepth', '{MAX_DEPTH + 1}',"
+    " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+_LONG_NUMBER = "\ufdd0"
 
 
 def parse(text: str) -> Json:
-    """The JSON value in the SQL expression ``text``; absent if the text is null or malformed."""
-    return parse_structure(_without_exponents(text))
+    """The JSON value in the SQL expression ``text``; absent if the text is null or malformed.
+
+    A number of more than 38 digits is held as a string, so that it loses none.
+    """
+    return parse_structure(with_exact_numbers(text))
 
 
 def parse_structure(text: str) -> Json:
     """Like :func:`parse` but faster, for callers that print none of the document's numbers.
 
-    The text is parsed as the first of two members of an object. The object comes back with just
-    those two keys only if the text is exactly one value.
+    The text is parsed inside an array, followed by its own hash. The hash comes back as the second
+    element only if the text is exactly one value.
     """
-    wrapped = f"""try_parse_json(concat('{{"document":', {text}, ',"end of document":0}}'))"""
-    is_intact = f"{Json('_wrapped').keys()} = array('document', 'end of document')"
-    return Json(let("_wrapped", wrapped, f"if({is_intact}, _wrapped, NULL)"), ("document",))
+    wrapped = "concat('[', _json, ',', string(xxhash64(_json)), ']')"
+    retried = f"from_json({wrapped}, 'variant', {_WIDER_LIMITS})"
+    retried = f"if(octet_length({wrapped}) > {_ALWAYS_WITHIN_LIMITS}, {retried}, NULL)"
+    is_intact = "try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64(_json)"
+    first = f"if({is_intact}, variant_get(_wrapped, '$[0]'), NULL)"
+    parsed = let("_wrapped", f"coalesce(try_parse_json({wrapped}), {retried})", first)
+    return Json(let("_json", text, parsed))
+
+
+def canonical(text: str) -> str:
+    """The JSON in ``text`` in compact form, with sorted keys and plain numbers of any length."""
+    printed = parse_structure(with_exact_numbers(text, mark=_LONG_NUMBER)).compact()
+    return f"""regexp_replace({printed}, '"{_LONG_NUMBER}([-+.0-9eE]+)"', '$1')"""
 
 
 def parse_as(text: str, as_type: str) -> str:
@@ -53,8 +75,7 @@ def may_show_double(text: str) -> bool:
 
 def embedded(value: Json) -> Json:
     """The JSON that a string value holds, decoded once. Any other value stands for itself."""
-    decoded = parse("_text")
-    return Json(let("_text", value.text(), decoded.root), decoded.path)
+    return Json(let("_text", value.text(), parse("_text").root))
 
 
 def embedded_elements(array: Json, element_type: str) -> str:
@@ -63,9 +84,15 @@ def embedded_elements(array: Json, element_type: str) -> str:
 
 
 def payload_problem(text: str) -> str:
-    """``malformed`` or the JSON kind held instead of an object; null for objects and null text."""
-    found = parse_structure(text)
-    return f"if({text} IS NULL OR {found.is_object()}, NULL, coalesce({found.kind()}, 'malformed'))"
+    """Why a payload can't be flattened; null for objects and for null text.
+
+    That is the JSON kind held instead, ``too_large`` for an object beyond what Spark can hold, or
+    ``malformed``.
+    """
+    found = Json("_payload")
+    refused = f"if({_is_too_large(text)}, 'too_large', 'malformed')"
+    problem = f"if({text} IS NULL OR {found.is_object()}, NULL, coalesce({found.kind()}, {refused}))"
+    return let(found.root, parse_structure(text).root, problem)
 
 
 def may_hold_text(text: str, value: str) -> str:
@@ -83,20 +110,15 @@ def may_hold_text(text: str, value: str) -> str:
     return "(" + " OR ".join(f"{text} RLIKE {literal(re.escape(s))}" for s in spellings) + ")"
 
 
-def _without_exponents(text: str) -> str:
-    """``text`` with each number's exponent replaced by moving its decimal point."""
-    sign, whole, fraction, exponent = (f"_number[{i}]" for i in range(4))
-    shift = f"int({exponent})"
-    padding = f"repeat('0', abs({shift}) + 1)"
-    digits = f"concat({padding}, {whole}, {fraction}, {padding})"
-    pointed = f"overlay({digits}, '.', abs({shift}) + 2 + length({whole}) + {shift}, 0)"
-    spare_zeros = literal(r"^0+(?=\d)|(?<=\d)0+\z")
-    plain = let(
-        "_number",
-        f"split(regexp_replace(_token, {_EXPONENT_NUMBER}, '$1 $2 $3 $4'), ' ')",
-        f"concat({sign}, regexp_replace({pointed}, {spare_zeros}, ''))",
+def _is_too_large(text: str) -> str:
+    """Whether a text that could not be parsed looks like a whole object beyond the limits."""
+    all_but_brackets = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"{}\[\]]++')
+    brackets = f"split(regexp_replace({text}, {all_but_brackets}, ''), '')"
+    deeper = "_depth[0] + if(_bracket IN ('{', '['), 1, -1)"
+    is_too_deep = (
+        f"aggregate({brackets}, array(0, 0),"
+        f" (_depth, _bracket) -> array({deeper}, array_max(_depth)),"
+        f" _depth -> _depth[0] = 0 AND _depth[1] > {MAX_DEPTH})"
     )
-    tokens = f"regexp_extract_all({text}, {_STRING_NUMBER_OR_REST}, 0)"
-    rewrite = f"if(_token RLIKE {_EXPONENT_NUMBER}, {plain}, _token)"
-    rewritten = f"array_join(transform({tokens}, _token -> {rewrite}), '')"
-    return f"if({text} RLIKE {_HAS_EXPONENT}, {rewritten}, {text})"
+    is_braced = f"{text} RLIKE {literal(r'(?s)^\s*\{.*\}\s*\z')}"
+    return f"{is_braced} AND (octet_length({text}) > {_MAX_BYTES} OR {is_too_deep})"

@@ -73,7 +73,8 @@ def payload_validation(
 ) -> DataFrame:
     """Quarantine every row whose payload is neither null nor a JSON object, and list them.
 
-    The problem is ``malformed``, or the JSON kind that the payload holds instead.
+    The problem is ``malformed``, or the JSON kind that the payload holds instead. An object that is
+    too large to flatten is valid and so not listed, but it is quarantined as ``too_large``.
     """
     quarantine = StoredTable(spark, f"{output_folder(spark, output_dir)}/payload_quarantine")
     quarantine.replace(
@@ -87,7 +88,8 @@ def payload_validation(
             for source in STORED_SOURCES
         )
     )
-    return quarantine.read().selectExpr("* EXCEPT (payload)", "length(payload) AS payload_chars")
+    invalid = quarantine.read().where("problem != 'too_large'")
+    return invalid.selectExpr("* EXCEPT (payload)", "length(payload) AS payload_chars")
 
 
 def nested_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:

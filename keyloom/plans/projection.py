@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from keyloom.functions.shredding import Shred, disjoint_layers
 from keyloom.functions.variants import Json, KeyPath
 
 # The parsed payload of the current row, as the values of generated columns refer to it.
-DOCUMENT = replace(parse("NULL"), root="_parsed")
+DOCUMENT = Json("_parsed")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from keyloom.care.fields import CONTACT_VISIT, ENTITY_ID, FIELD_NAME, OBSERVATIO
 from keyloom.care.observations import latest_observations
 from keyloom.forms.answers import VERSION_KEY
 from keyloom.functions.keyed import as_object, keyed_entries, last_wins
-from keyloom.functions.parsing import embedded_elements, parse, parse_structure
+from keyloom.functions.parsing import canonical, embedded_elements, parse, parse_structure
 from keyloom.functions.scalars import reading
 from keyloom.functions.trees import LEAF_PATHS, LEAF_POINTERS
 from keyloom.functions.variants import Json
@@ -35,7 +35,7 @@ _OBSERVATION_ENTRIES = keyed_entries(
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's payload in canonical form, so that equal documents have equal text."""
     feed = EVENT_FEED.scan(spark, data_dir)
-    return feed.selectExpr("id", "server_version", f"{_PAYLOAD.compact()} AS document")
+    return feed.selectExpr("id", "server_version", f"{canonical('json')} AS document")
 
 
 def json_child(spark: SparkSession, data_dir: str) -> DataFrame:

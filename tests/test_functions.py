@@ -9,7 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from keyloom.functions.parsing import may_hold_text, parse, parse_as, payload_problem
+from keyloom.functions.parsing import (
+    MAX_DEPTH,
+    canonical,
+    may_hold_text,
+    parse,
+    parse_as,
+    payload_problem,
+)
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.scalars import utc_time
 from keyloom.functions.shredding import Shred, disjoint_layers
@@ -111,11 +118,37 @@ def test_numbers_print_plain_and_lose_no_digit(spark, read):
         "0e5": "0",
         "1.2345678901234567890123e22": "12345678901234567890123",
         '["1e3", 1e3]': '["1e3",1000]',
+        "1e0003": "1000",
+        "1e40": "1" + "0" * 40,
+        "-1e400": "-1" + "0" * 400,
+        "6.62607015e-34": "0." + "0" * 33 + "662607015",
+        "1e-38": "0." + "0" * 37 + "1",
+        "1234567890" * 4: "1234567890" * 4,
+        "9" * 38 + ".000": "9" * 38,
+        "1.5" + "0" * 50: "1.5",
+        "7" * 3000: "7" * 3000,
+        "1e999999": "1e999999",
         "01e3": None,
+        "{" + "1" * 40 + ": 1e3}": None,
     }
     assert evaluate(spark, read, [f'{{"n": {n}}}' for n in numbers]) == list(numbers.values())
 
 
+def test_long_numbers_stay_numbers_in_canonical_form(spark):
+    [printed] = evaluate(spark, canonical("json"), ['{"b": [1e40, "1e40"], "a": -0.0e0}'])
+    assert printed == '{"a":0,"b":[1' + "0" * 40 + ',"1e40"]}'
+
+
+def test_long_strings_and_deep_nesting_are_not_malformed(spark):
+    def deep(levels: int) -> str:
+        return '{"n": 1, "a":' * levels + "0" + "}" * levels
+
+    long_string = json.dumps({"n": 1, "a": "x" * 20_000_001})
+    payloads = [long_string, deep(1001), deep(MAX_DEPTH + 1), deep(MAX_DEPTH + 1)[:-1]]
+    outcome = f"coalesce({payload_problem('json')}, {parse('json').child('n').text()})"
+    assert evaluate(spark, outcome, payloads) == ["1", "1", "too_large", "malformed"]
+
+
 def test_times_need_a_zone_and_come_out_in_utc(spark):
     times = {
         "2024-11-03T05:00:00Z": datetime(2024, 11, 3, 5),
