@@ -23,14 +23,21 @@ MIN_SCORE = 0.5
 _ASPECTS = ("name", "answer", "pattern")
 
 # Either a like name or like answers speak for a pair, and unlike patterns speak against it. What
-# the answers say counts in step with their number, and never as proof: many questions share
-# "yes" and "no".
+# the answers say counts in step with their number and with how distinctive they are.
 _EVIDENCE = "answers / (answers + 10)"
 _SCORE = (
-    f"(1 - (1 - name_similarity) * (1 - 0.7 * {_EVIDENCE} * answer_similarity))"
+    f"(1 - (1 - name_similarity) * (1 - 0.7 * {_EVIDENCE} * distinctiveness * answer_similarity))"
     f" * (1 - {_EVIDENCE} * (1 - pattern_similarity))"
 )
 
+# Unrelated questions share these answers, and numbers and dates, so they count for little. So do
+# all answers of a question that has only two, whatever its language.
+_STOCK_ANSWERS = (
+    r"(?i)^(yes|no|y|n|maybe|other|none|unknown|n/?a|refused|(do.?not|don.?t).?know|"
+    r"(strongly.)?(dis)?agree|neutral|never|rarely|sometimes|often|always)$"
+)
+_STOCK_WEIGHT = 0.2
+
 # Answers are counted in this many hash buckets, which bounds the profile of a free-text question.
 _ANSWER_BUCKETS = 2**16
 
@@ -42,21 +49,25 @@ def suggest_renamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pair is proposed if each key is the other's best match and ``score``, between 0 and 1, is at
     least a half. For whoever checks the pair, the three similarities behind the score are given,
-    and the number of ``answers`` to the less used of the two keys.
+    the ``distinctiveness`` of the shared answers, and the number of ``answers`` to the less used
+    of the two keys.
     """
     submissions = SUBMISSIONS.scan(spark, data_dir)
     changes = stage(key_changes(submissions))
     described = Window.partitionBy(*_STEP, "json_key", "aspect")
+    is_distinctive = F.col("is_own_word") & (F.count("*").over(described) > 2)
+    rivals = F.count("*").over(Window.partitionBy(*_STEP, "change", "aspect", "feature"))
     features = stage(
         _name_features(changes)
-        .unionByName(_answer_features(submissions, changes))
+        .unionByName(_answer_features(submissions, changes), allowMissingColumns=True)
         .withColumn("share", F.col("count") / F.sum("count").over(described))
+        .withColumn("weight", F.when(is_distinctive, 1 / rivals).otherwise(_STOCK_WEIGHT))
     )
 
     shared = [*_STEP, "aspect", "feature"]
     dropped, added = (
         features.where(F.col("change") == change).selectExpr(
-            *shared, f"json_key AS {side}_key", f"struct(share, submission_count) AS {side}"
+            *shared, f"json_key AS {side}_key", f"struct(share, weight, submission_count) AS {side}"
         )
         for change, side in (("dropped", "old"), ("added", "new"))
     )
@@ -68,10 +79,13 @@ def suggest_renamed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for aspect in _ASPECTS
     ]
     answers = F.min(F.least("old.submission_count", "new.submission_count")).alias("answers")
+    of_answers = F.when(F.col("aspect") == "answer", overlap)
+    weighted = F.sum(of_answers * F.least("old.weight", "new.weight")) / F.sum(of_answers)
+    distinctiveness = F.round(F.zeroifnull(weighted), 6).alias("distinctiveness")
     pairs = (
         dropped.join(added, shared)
         .groupBy(*_STEP, "old_key", "new_key")
-        .agg(*similarities, answers)
+        .agg(*similarities, distinctiveness, answers)
         .selectExpr("*", f"round({_SCORE}, 6) AS score")
         .where(F.col("score") >= MIN_SCORE)
     )
@@ -107,11 +121,12 @@ def _answer_features(submissions: DataFrame, changes: DataFrame) -> DataFrame:
     )
     bucket = f"string(pmod(xxhash64(coalesce(trimmed, to_json(value))), {_ANSWER_BUCKETS}))"
     pattern = "concat_ws(' ', format, int(log2(length(trimmed))))"
+    is_own_word = (F.col("format") == "string") & ~F.col("trimmed").rlike(_STOCK_ANSWERS)
     counts = (
         with_format(answers.join(asked, place, "left_semi"))
         .selectExpr("*", f"stack(2, 'answer', {bucket}, 'pattern', {pattern}) AS (aspect, feature)")
         .groupBy(*place, "aspect", "feature")
-        .agg(F.count("format").alias("count"))
+        .agg(F.count("format").alias("count"), F.every(is_own_word).alias("is_own_word"))
         .where("count > 0")
     )
     return counts.join(asked, place).drop("answered_in")
