@@ -10,28 +10,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-import keyloom
 from keyloom.session import build_session
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = [
+    f"keyloom.{name}" for name in ("care", "forms", "inventory", "recipes", "resources", "streaming")
+]
 
-def find_jobs() -> dict[str, Job]:
+
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
     """Every function that needs only a session and a data folder, and gives a DataFrame."""
     jobs = {}
-    for module in pkgutil.walk_packages(keyloom.__path__, "keyloom."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if inspect.isfunction(member) and member.__module__ == module.name and _is_job(member):
-                jobs[name] = member
+    for package in map(importlib.import_module, packages):
+        for _, module, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module)).items():
+                if inspect.isfunction(member) and member.__module__ == module and _is_job(member):
+                    jobs[name] = member
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    program: str = "keyloom",
+    packages: Sequence[str] = JOB_PACKAGES,
+) -> None:
     """Run the job that ``arguments`` name, and show or store its result."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     parser = argparse.ArgumentParser(
-        prog="python -m keyloom",
-        description=keyloom.__doc__,
+        prog=f"python -m {program}",
+        description=importlib.import_module(program).__doc__,
         epilog="jobs:\n" + "\n".join(f"  {name}: {_summary(job)}" for name, job in jobs.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from keyloom.session import concurrently
 from keyloom.sources.documents import DocumentTable
 from keyloom.sources.files import Location, output_folder
 from keyloom.sources.keyed_table import KeyedTable
-from keyloom.sources.layouts import BucketedLayout, PartitionedLayout, buckets_for
+from keyloom.sources.layouts import BucketedLayout, PartitionedLayout
 from keyloom.sources.staging import held
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import CLIENTS, EVENT_FEED, EVENTS, DocumentSource
@@ -34,17 +36,16 @@ DELIVERY_PROBLEM = (
 
 
 class EventStore:
-    """The stored events, one row per id, and the ``action`` that last changed each row."""
+    """The stored events, one row per id, with the ``action`` that sets each apart from the start."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/events", "id", EVENT_RANK)
         self.quarantine = StoredTable(spark, f"{folder}/events_quarantine")
 
     def documents(self) -> DocumentTable:
-        """The events as they are now, ready for views to be generated over them."""
-        return DocumentTable.from_frame(
-            self.table.read(), EVENTS.view_stem, EVENTS.envelope, split=EVENTS.split
-        )
+        """The events, ready for views that show every later merge without being republished."""
+        relation = self.table.relation
+        return replace(EVENTS.over(self.table.spark, relation()), catch_up=relation)
 
     def load_once(self, events: DataFrame) -> None:
         """Start the table from a full copy, unless it has been started already."""
@@ -56,9 +57,16 @@ class EventStore:
 
         Rows that were merged before outrank nothing, so a repeated merge writes nothing.
         """
-        with held(self.table.winners(feed.where("id IS NOT NULL"))) as winners:
-            if not winners.isEmpty():
-                self.table.update(winners)
+        is_new = "rival IS NULL OR rival.action = 'inserted'"
+        winners = self.table.winners(feed.where("id IS NOT NULL"), "action").selectExpr(
+            *EVENTS.columns, f"if({is_new}, 'inserted', 'updated') AS action"
+        )
+        with held(winners) as changes:
+            if changes.isEmpty():
+                # A merge may have been stopped between storing its rows and telling the catalog.
+                self.table.repoint()
+            else:
+                self.table.update(changes)
 
 
 class FlatEventStore:
@@ -191,7 +199,7 @@ def store_by_entity(
 ) -> BucketedLayout:
     """Store all clients or events with their ``entity_id``, so that one entity is cheap to find."""
     layout = BucketedLayout(spark, f"{folder}/{source.view_stem}s_by_entity", "entity_id")
-    rows = source.scan(spark, data_dir)
-    buckets = buckets_for(Location(spark, source.path(data_dir)).size())
-    layout.write(rows.selectExpr("*", f"{field_text('json', ENTITY_ID)} AS entity_id"), buckets)
+    # Both tables get the same buckets, so that they can be matched as they lie.
+    size = max(Location(spark, each.path(data_dir)).size() for each in (CLIENTS, EVENTS))
+    layout.write(source.read(spark, data_dir), F.expr(field_text("json", ENTITY_ID)), size)
     return layout

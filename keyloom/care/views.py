@@ -6,7 +6,8 @@ cell: a row per non-null generated cell, and ``(0, null, null)`` for a view row
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,15 @@ from keyloom.care.fields import (
     OBSERVATIONS,
     PHYSICAL_EXAM,
 )
-from keyloom.care.storage import store_by_event_type
 from keyloom.operators.frames import small_frame
 from keyloom.plans.catalog import Published, ViewCatalog, cells_together, publish, view_directory
+from keyloom.plans.dictionary import column_lists
 from keyloom.plans.groups import Declared, KeyedArray, SubObject, TopLevel
 from keyloom.plans.refresh import refresh_changed_views
 from keyloom.plans.specs import FLAT_VIEW, ViewSpec, detailed_view
 from keyloom.plans.views import View, plan_views
 from keyloom.session import concurrently
 from keyloom.sources.documents import DocumentTable
-from keyloom.sources.files import output_folder
 from keyloom.sources.tables import CLIENTS, EVENTS
 
 CLIENT_DETAILED_VIEW = detailed_view("identifiers", "attributes")
@@ -47,6 +47,9 @@ CONTACT_VISIT_VIEW = ViewSpec(
     ),
 ).for_type(CONTACT_VISIT)
 
+CLIENT_VIEWS = (FLAT_VIEW, CLIENT_DETAILED_VIEW)
+EVENT_VIEWS = (FLAT_VIEW, EVENT_TYPE_VIEWS, CONTACT_VISIT_VIEW)
+
 # Many databases and BI tools cut column names after this many bytes.
 PORTABLE_NAME_BYTES = 63
 
@@ -61,10 +64,7 @@ class CareViews:
 
     def plan(self) -> list[View]:
         """Define every view, with one discovery scan per table."""
-        wanted = [
-            (self.clients, FLAT_VIEW, CLIENT_DETAILED_VIEW),
-            (self.events, FLAT_VIEW, EVENT_TYPE_VIEWS, CONTACT_VISIT_VIEW),
-        ]
+        wanted = [(self.clients, *CLIENT_VIEWS), (self.events, *EVENT_VIEWS)]
         planned = concurrently(self.events.spark, lambda each: plan_views(*each), wanted)
         return list({view.name: view for views in planned for view in views}.values())
 
@@ -96,20 +96,18 @@ def event_flat_view(spark: SparkSession, data_dir: str, namespace: str | None =
 
 def event_type_views(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish a view per event type, with its observations as columns, and give their cells."""
-    return _cells_by_type(EVENTS.documents(spark, data_dir), namespace)
+    return _cells_by_type(EVENTS.by_type(spark, data_dir), namespace)
 
 
 def event_views_over_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Store the events by type and publish the per-type views over that copy; give their cells.
+    """Keep the events by type in a folder of your choice, and give the cells of views over it.
 
-    A view over the source has to scan all events to find its own. These views read one folder
-    each, so reading all of them costs one scan however many types there are. In return they show
-    the events as of this run.
+    The views are named ``stored_event_<type>_view``. A later run adds only the new event files.
     """
-    layout = store_by_event_type(spark, data_dir, output_folder(spark, output_dir))
-    return _cells_by_type(layout.documents("stored_event", EVENTS.envelope), namespace)
+    events = EVENTS.by_type(spark, data_dir, output_dir)
+    return _cells_by_type(replace(events, name="stored_event"), namespace)
 
 
 def contact_visit_detailed_view(
@@ -121,11 +119,14 @@ def contact_visit_detailed_view(
     return visits.cells("id")
 
 
-def one_event_type_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_event_type_view(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Publish the view of physical exams alone, and read the main findings from it."""
-    [exams] = publish(EVENTS.documents(spark, data_dir), EVENT_TYPE_VIEWS.for_type(PHYSICAL_EXAM))
+    events = EVENTS.documents(spark, data_dir)
+    [exams] = publish(events, EVENT_TYPE_VIEWS.for_type(PHYSICAL_EXAM), namespace=namespace)
     findings = ["weight", "bp_systolic", "bp_diastolic", "pallor", "arm.circumference"]
-    return exams.read().selectExpr(
+    return exams.rows().selectExpr(
         *EVENTS.envelope,
         f"{exams.view.cell(ENTITY_ID)} AS entity_id",
         f"{exams.view.cell(EVENT_DATE)} AS event_date",
@@ -140,7 +141,7 @@ def refresh_all_care_views(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
     """Rebuild every client and event view, and give the number of rows and columns in each."""
-    clients, events = CLIENTS.documents(spark, data_dir), EVENTS.documents(spark, data_dir)
+    clients, events = CLIENTS.documents(spark, data_dir), EVENTS.by_type(spark, data_dir)
     views = CareViews(clients, events, namespace)
     return view_directory(spark, views.refresh()).select("view_name", "row_count", "column_count")
 
@@ -150,13 +151,12 @@ def view_column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``long_names`` counts the names that tools with a limit of 63 bytes would cut.
     """
-    manifest = []
-    for view in plan_views(EVENTS.documents(spark, data_dir), EVENT_TYPE_VIEWS):
-        names = [*view.envelope, *view.generated]
-        too_long = sum(len(name.encode()) > PORTABLE_NAME_BYTES for name in names)
-        manifest.append((view.name, ", ".join(names), len(names), too_long))
-    return small_frame(
-        spark, manifest, "view_name string, column_list string, column_count int, long_names int"
+    too_long = f"filter(columns, name -> octet_length(name) > {PORTABLE_NAME_BYTES})"
+    return column_lists(EVENTS.documents(spark, data_dir), EVENT_TYPE_VIEWS).selectExpr(
+        "view_name",
+        "array_join(columns, ', ') AS column_list",
+        "size(columns) AS column_count",
+        f"size({too_long}) AS long_names",
     )
 
 
@@ -170,12 +170,11 @@ def republish_event_views(
     """
     report = []
     for change in refresh_changed_views(events, EVENT_TYPE_VIEWS, arrived, key_store, namespace):
-        before = _event_keys(change.before) if change.before else set()
+        before = _event_keys(change.before) if change.before else Counter()
         after = _event_keys(change.after)
-        added = sorted(after - before)
-        action = "created" if change.before is None else "replaced" if added else "unchanged"
+        added = sorted((after - before).elements())
         listed = ", ".join(added) if added else None
-        report.append((change.after.doc_type, action, len(before), len(after), listed))
+        report.append((change.after.doc_type, change.action, before.total(), after.total(), listed))
     return small_frame(
         events.spark,
         report,
@@ -188,5 +187,6 @@ def _cells_by_type(events: DocumentTable, namespace: str | None) -> DataFrame:
     return cells_together(events.spark, views, "event_type string", "id bigint")
 
 
-def _event_keys(view: View) -> set[str]:
-    return {".".join(column.origin) for column in view.columns} - {OBSERVATIONS}
+def _event_keys(view: View) -> Counter[str]:
+    """A key per column. Two observation columns can have one key, where a name holds a dot."""
+    return Counter(".".join(column.origin) for column in view.columns)

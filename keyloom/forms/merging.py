@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.forms.renames import suggest_renamed_keys
 from keyloom.forms.views import FORM_VIEWS
+from keyloom.functions.quoting import literal
 from keyloom.functions.variants import KeyPath
 from keyloom.plans.catalog import Published, ViewCatalog, cells_together
 from keyloom.plans.discovery import collect_keys, discover
@@ -19,6 +20,9 @@ from keyloom.plans.views import define_view
 from keyloom.sources.documents import DocType, DocumentTable
 from keyloom.sources.tables import SUBMISSIONS
 
+# A suggestion is merged unchecked only from this score on.
+MIN_MERGED_SCORE = 0.6
+
 
 @dataclass(frozen=True)
 class _MergedKeys(TopLevel):
@@ -31,11 +35,17 @@ class _MergedKeys(TopLevel):
         for history in sorted((self._history(key) for (key,) in sorted(paths)), key=len):
             keys_by_latest[history[-1]].append(history[0])
 
-        columns = []
+        columns, hidden = [], []
         for latest, keys in sorted(keys_by_latest.items()):
-            newest_first = ", ".join(DOCUMENT.child(key).text() for key in keys)
-            value = DOCUMENT.child(latest) if keys == [latest] else f"coalesce({newest_first})"
+            texts = [DOCUMENT.child(key).text() for key in keys]
+            value = DOCUMENT.child(latest) if keys == [latest] else f"coalesce({', '.join(texts)})"
             columns.append(ViewColumn(latest, value, (latest,)))
+            for age, key in enumerate(keys[1:], start=1):
+                newer = f"coalesce({', '.join(texts[:age])})"
+                hidden.append(f"{literal(key)}, if({newer} IS NULL, NULL, {texts[age]})")
+        if hidden:
+            filled = f"map_filter(map({', '.join(hidden)}), (_key, _text) -> _text IS NOT NULL)"
+            columns.append(ViewColumn("superseded_answers", f"nullif(to_json({filled}), '{{}}')"))
         return columns
 
     def _history(self, key: str) -> list[str]:
@@ -56,7 +66,8 @@ def publish_merged_views(
     """Publish a view per form, given its renames as ``(form, old key, new key)``.
 
     A merged column is named after the question's latest key, and shows the answer under the
-    newest key that a submission has.
+    newest key that a submission has. Answers that it also has under older keys are kept together
+    in ``superseded_answers``.
     """
     renamed = defaultdict(dict)
     for form, old_key, new_key in sorted(renames):
@@ -74,11 +85,11 @@ def publish_merged_views(
 def merged_form_views(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
-    """Publish form views that merge the columns of all suggested renames, and give their cells.
+    """Publish form views that merge the columns of likely renames, and give their cells.
 
     To merge only pairs that someone has checked, call :func:`publish_merged_views` with those.
     """
-    suggested = suggest_renamed_keys(spark, data_dir).select("xform_id", "old_key", "new_key")
-    submissions = SUBMISSIONS.documents(spark, data_dir)
-    views = publish_merged_views(submissions, collect_keys(suggested), namespace)
+    likely = suggest_renamed_keys(spark, data_dir).where(f"score >= {MIN_MERGED_SCORE}")
+    renames = collect_keys(likely.select("xform_id", "old_key", "new_key"))
+    views = publish_merged_views(SUBMISSIONS.by_type(spark, data_dir), renames, namespace)
     return cells_together(spark, views, "xform_id int", "id bigint")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 _MIN_BYTES_PER_TASK = 256 * 2**10
 _SPARK_MIN_BYTES_PER_TASK = 4 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,6 +21,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` is computed from, leaving out sources whose size is unknown."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """``rows``, shared out over the cores if they are so few that Spark would leave most idle.
 

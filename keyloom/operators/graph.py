@@ -1,7 +1,8 @@
 """Following links between rows for any number of steps.
 
 Every pass is staged in the shared folder, which keeps plans short and means that a lost executor
-costs only its part of the current pass. The joins are salted, since links pile up on hubs.
+costs only its part of the current pass. It is removed once the next is written. The joins
+are salted, since links pile up on hubs.
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.frames import union_all
+from keyloom.operators.frames import scanned_bytes, union_all
 from keyloom.operators.lookup import Salting, lookup_join
-from keyloom.sources.staging import stage_observed
+from keyloom.sources.registry import Buckets
+from keyloom.sources.staging import release, stage, stage_bucketed, stage_observed
+
+# Once this many frontiers have piled up they become one, which keeps plans short.
+_MAX_FRONTIERS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parent, the edge to that parent moves on to the grandparent, and every other edge moves to the
     parents of its ends. Edges never multiply, and chains halve, until only stars are left.
     """
-    edges = edges.withColumn("moved", F.lit(True))
+    edges = earlier = edges.withColumn("moved", F.lit(True))
     while True:
         edges, seen = stage_observed(edges, moved=F.count_if("moved"))
+        release(earlier)
+        earlier = edges
         if not seen["moved"]:
             break
         parents = edges.groupBy("high").agg(F.min("low"))
@@ -66,9 +73,11 @@ def climb_to_roots(nodes: DataFrame, separator: str) -> DataFrame:
         "0 AS depth",
         "label AS trail",
     )
-    rooted_before = 0
+    rooted_before, earlier = 0, climbed
     while True:
         climbed, seen = stage_observed(climbed, rooted=F.count("root"), climbing=F.count("next"))
+        release(earlier)
+        earlier = climbed
         if not seen["climbing"] or seen["rooted"] == rooted_before:
             break
         rooted_before = seen["rooted"]
@@ -99,25 +108,33 @@ def nearest_goals(nodes: DataFrame, links: DataFrame) -> DataFrame:
     are read more than once, so stage them first if they are costly to compute.
 
     The search spreads backwards from the goals one hop per pass. It goes by names, so nodes that
-    share a name never multiply the links to it, and links leave the search once their node is done.
+    share a name never multiply the links to it. The links are laid out by target once and never
+    move again, and each pass writes only the nodes that it reaches.
     """
+    salting = Salting.of(links, "target")
+    salted = links.selectExpr("*", f"{salting.salt('target', 'node')} AS salt")
+    by_target = stage_bucketed(
+        salted, Buckets.for_size(links.sparkSession, scanned_bytes(links), "target", "salt")
+    )
     reached = [nodes.where("is_goal").selectExpr("node", "name", "node AS goal", "0 AS hops")]
-    waiting, salting = links, Salting.of(links, "target")
     for hops in count(1):
-        frontier = reached[-1].groupBy("name").agg(F.min("goal")).toDF("target", "goal")
-        tried = (
-            salting.join(waiting, frontier, "target")
+        targets = (
+            reached[-1]
+            .groupBy(F.col("name").alias("target"))
+            .agg(F.min("goal").alias("goal"))
+            .selectExpr("*", f"explode({salting.all_salts('target')}) AS salt")
+        )
+        frontier, seen = stage_observed(
+            by_target.join(targets, ["target", "salt"])
             .groupBy("node", "name")
-            .agg(F.min("goal").alias("goal"), F.collect_set("target").alias("targets"))
-            .selectExpr(
-                "node", "name", "goal", "explode_outer(if(goal IS NULL, targets, NULL)) AS target"
-            )
+            .agg(F.min("goal").alias("goal"), F.lit(hops).alias("hops"))
+            .join(union_all(reached), "node", "anti"),
+            arrived=F.count("*"),
         )
-        tried, seen = stage_observed(tried, arrived=F.count("goal"))
         if not seen["arrived"]:
-            break
-        reached.append(
-            tried.where("goal IS NOT NULL").selectExpr("node", "name", "goal", f"{hops} AS hops")
-        )
-        waiting = tried.where("goal IS NULL").drop("goal")
-    return union_all(reached).drop("name")
+            release(by_target, frontier)
+            return union_all(reached).drop("name")
+        if len(reached) == _MAX_FRONTIERS:
+            separate, reached = reached, [stage(union_all(reached))]
+            release(*separate)
+        reached.append(frontier)

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.quoting import identifier, literal
@@ -32,18 +32,22 @@ class Salting:
     salts: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Salting:
-        """The salting for keys that would fill half a task; there are about 1,000 at most."""
-        keys, spark = rows.select(identifier(key)), rows.sparkSession
+    def of(cls, rows: DataFrame, key: str | Column) -> Salting:
+        """The salting for keys that would fill half a task; there are about 1,000 at most.
+
+        A ``key`` that is an expression is computed only for the sampled rows.
+        """
+        spark = rows.sparkSession
         # A row takes at least a byte, so the smallest frames need not even be counted.
-        if estimated_bytes(rows) < MIN_ROWS or (total := keys.count()) < MIN_ROWS:
+        if estimated_bytes(rows) < MIN_ROWS or (total := rows.count()) < MIN_ROWS:
             return cls()
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(partitions, spark.sparkContext.defaultParallelism)
 
         sampled = min(total, _SAMPLE_ROWS)
         is_hot = F.col("count") >= sampled * max(_MIN_HOT_SHARE, 0.5 / tasks)
-        counts = keys.sample(sampled / total, seed=0).groupBy(identifier(key)).count()
+        sample = rows.sample(sampled / total, seed=0)
+        counts = sample.groupBy(identifier(key) if isinstance(key, str) else key).count()
         hot = dict(counts.where(is_hot).collect())
         largest_share = max(hot.values(), default=1) / sampled
         return cls(list(hot), math.ceil(largest_share * tasks * _SALTS_PER_TASK))

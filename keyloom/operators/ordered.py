@@ -6,6 +6,7 @@ summary row per slice carries counts, neighbours and maxima across the cuts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,10 +14,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keyloom.operators.lookup import Salting
 from keyloom.sources.staging import stage
 
 SLICE = "_slice"
 
+# The slice of keys that are in one piece, and so need no summary.
+_UNCUT = -1
+
 
 class SlicedFunction(Protocol):
     """A window function that can be computed slice by slice."""
@@ -105,9 +110,22 @@ def slice_by_range(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return stage(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_by_counter(rows: DataFrame, counter: str, width: int = 4096) -> DataFrame:
-    """``rows`` with the slice column, for an order led by a number that a key doesn't repeat."""
-    return rows.withColumn(SLICE, F.expr(f"{counter} div {width}"))
+def slice_by_counter(rows: DataFrame, key: str, counter: str) -> DataFrame:
+    """``rows`` with the slice column, for an order led by an integer that a key doesn't repeat.
+
+    Only hot keys are cut, at quantiles of their own counters, so that it doesn't matter how those
+    are spaced. Finding the cuts reads these two columns alone, and nothing is staged.
+    """
+    salting = Salting.of(rows, key)
+    shares = [number / salting.salts for number in range(1, salting.salts)]
+    hot = rows.where(F.col(key).isin(list(salting.hot_keys)))
+    cuts = hot.groupBy(key).agg(F.percentile_approx(counter, shares)).collect() if shares else []
+    if not cuts:
+        return rows.withColumn(SLICE, F.lit(_UNCUT))
+    by_key = json.dumps({str(value): own for value, own in cuts})
+    own = F.from_json(F.lit(by_key), "map<string, array<bigint>>")[F.col(key).cast("string")]
+    passed = F.array_size(F.filter(own, lambda cut: cut < F.col(counter)))
+    return rows.withColumn(SLICE, F.coalesce(passed, F.lit(_UNCUT)))
 
 
 def sliced_window(
@@ -125,7 +143,8 @@ def sliced_window(
         results[name] = function.result(F.col(carried), rows)
 
     across_cuts = (
-        sliced.groupBy(key, SLICE)
+        sliced.where(F.col(SLICE) != _UNCUT)
+        .groupBy(key, SLICE)
         .agg(*summaries)
         .withColumns(carries)
         .dropna("all", subset=list(carries))

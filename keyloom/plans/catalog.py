@@ -19,6 +19,7 @@ from keyloom.operators.cells import (
     unpack_cells,
 )
 from keyloom.operators.frames import small_frame, stacked
+from keyloom.plans.discovery import MAX_KEYS, discover
 from keyloom.plans.naming import fold_case
 from keyloom.plans.specs import ViewSpec
 from keyloom.plans.views import View, plan_views, rejects_view
@@ -41,17 +42,23 @@ class Published:
     relation: str
 
     def read(self) -> DataFrame:
-        """The view's rows as they are now."""
+        """The view's rows as they are now, with whatever other writers have added."""
+        if self.view.catch_up:
+            self.view.catch_up()
+        return self.rows()
+
+    def rows(self) -> DataFrame:
+        """The view's rows as plain SQL sees them, without looking for new files first."""
         return self.spark.table(self.relation)
 
     def cells(self, *keep: str) -> DataFrame:
         """The ``keep`` expressions with the number, name and value of each non-null cell."""
-        return filled_cells(self.read(), keep, self.view.generated)
+        return filled_cells(self.rows(), keep, self.view.generated)
 
     def fill_counts(self) -> DataFrame:
         """For each top-level ``json_key`` with a column, ``view_rows`` and ``filled_rows``."""
         return (
-            labelled_cells(self.read(), [], self.view.keys)
+            labelled_cells(self.rows(), [], self.view.keys)
             .groupBy("json_key")
             .agg(F.count("*").alias("view_rows"), F.count("value").alias("filled_rows"))
         )
@@ -123,16 +130,22 @@ class ViewCatalog:
 
 
 def publish(
-    table: DocumentTable, *specs: ViewSpec, namespace: str | None = None, strict: bool = False
+    table: DocumentTable,
+    *specs: ViewSpec,
+    namespace: str | None = None,
+    strict: bool = False,
+    max_keys: int = MAX_KEYS,
 ) -> list[Published]:
     """Discover the keys of ``table`` in one scan, and publish the views that ``specs`` ask for.
 
     With ``strict``, a payload that is malformed or no object is an error, and nothing is published.
+    So is a type with more than ``max_keys`` keys, as when ids are used as keys.
     """
     if strict and (rejected := table.spark.sql(rejects_view(table).sql).first()):
         key = table.envelope[0]
         raise ValueError(f"The payload of {table.name} {key} {rejected[key]} is {rejected[-1]}")
-    return publish_planned(table, plan_views(table, *specs), namespace)
+    views = plan_views(table, *specs, keys=discover(table, specs, max_keys))
+    return publish_planned(table, views, namespace)
 
 
 def publish_planned(
@@ -168,7 +181,7 @@ def cells_together(
     def packed(number: int) -> DataFrame:
         view = views[number].view
         keep = [literal(view.doc_type), row_id]
-        return pack_cells(views[number].read(), keep, view.generated, number)
+        return pack_cells(views[number].rows(), keep, view.generated, number)
 
     frames = concurrently(spark, packed, range(len(views)))
     all_packed = stacked(spark, frames, f"{type_column}, {id_column}, {PACKED_COLUMNS}")
@@ -178,7 +191,7 @@ def cells_together(
 def view_directory(spark: SparkSession, views: Sequence[Published]) -> DataFrame:
     """``view_name``, ``stored_name``, ``column_count`` and ``row_count`` of published views."""
     named, tagged = [], []
-    for published, rows in zip(views, concurrently(spark, Published.read, views)):
+    for published, rows in zip(views, concurrently(spark, Published.rows, views)):
         named.append((published.view.name, published.stored_name, len(rows.columns)))
         tagged.append(rows.selectExpr(literal(published.view.name)))
     counts = stacked(spark, tagged, "view_name string").groupBy("view_name").count()

@@ -6,11 +6,11 @@ keys before the shuffle, and only that set, which is the size of a schema, is co
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import may_show_double, parse, parse_structure
@@ -23,13 +23,14 @@ from keyloom.plans.projection import DOCUMENT
 from keyloom.plans.specs import ViewSpec
 from keyloom.sources.documents import ByField, DocType, DocumentTable
 
-MAX_KEYS = 200_000
+# Far more keys than one view can usefully have as columns.
+MAX_KEYS = 100_000
 
 _KEY_LISTS = "array<struct<name: string, keys: array<string>>>"
 
 
 class TooManyKeys(RuntimeError):
-    """The documents have more distinct keys than could be columns, as when ids are used as keys."""
+    """One document type has more keys than could be columns, as when ids are used as keys."""
 
 
 @dataclass
@@ -51,9 +52,8 @@ class KeySets:
 
 
 def discover(table: DocumentTable, specs: Sequence[ViewSpec], max_keys: int = MAX_KEYS) -> KeySets:
-    """The keys that all ``specs`` need, however many types and groups they have."""
-    groups = list(dict.fromkeys(group for spec in specs for group in spec.groups))
-    payload = identifier(table.payload)
+    """The keys that all ``specs`` need, for any number of types with up to ``max_keys`` each."""
+    groups, payload = groups_of(specs), identifier(table.payload)
     keys = collect_keys(_distinct_keys(table, specs, groups, parse_structure(payload)), max_keys)
 
     # Types and element names are the only values read, and they are hardly ever numbers.
@@ -72,13 +72,32 @@ def discover(table: DocumentTable, specs: Sequence[ViewSpec], max_keys: int = MA
     return found
 
 
+def groups_of(specs: Sequence[ViewSpec]) -> list[ColumnGroup]:
+    """The different column groups of ``specs``, in order."""
+    return list(dict.fromkeys(group for spec in specs for group in spec.groups))
+
+
+def key_table(table: DocumentTable, specs: Sequence[ViewSpec]) -> DataFrame:
+    """What :func:`discover` finds, of any size, as ``(doc_type, filled, group_no, path)``.
+
+    Groups are numbered as by :func:`groups_of`. Rows with a null or empty path only show that a
+    type exists, and ``filled`` that it has a payload.
+    """
+    keys = _distinct_keys(table, specs, groups_of(specs), parse(identifier(table.payload)))
+    return keys.toDF("doc_type", "filled", "group_no", "path")
+
+
 def collect_keys(keys: DataFrame, max_keys: int = MAX_KEYS) -> list[Row]:
-    """All rows of a key set, or an error if there are more than can safely be collected."""
-    rows = keys.limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise TooManyKeys(
-            f"Found more than {max_keys} distinct keys; keep the rare ones in an overflow column"
-        )
+    """All rows of a key set whose first column is the type; an error if a type has too many."""
+    doc_type = keys[0]
+    place = F.row_number().over(Window.partitionBy(doc_type).orderBy(doc_type))
+    rows = keys.withColumn("_place", place).where(f"_place <= {max_keys + 1}").drop("_place").collect()
+    for crowded, count in Counter(row[0] for row in rows).most_common(1):
+        if count > max_keys:
+            raise TooManyKeys(
+                f"Type {crowded} has more than {max_keys} keys;"
+                " raise max_keys, or keep the rare ones in an overflow column"
+            )
     return rows
 
 

@@ -15,8 +15,8 @@ from keyloom.plans.projection import DOCUMENT, ViewColumn
 
 def top_level_keys(rows: DataFrame, payload: str) -> list[str]:
     """The distinct top-level keys in ``rows``, in code-point order."""
-    keys = rows.selectExpr(f"explode({parse_structure(identifier(payload)).keys()})").distinct()
-    return sorted(key for (key,) in collect_keys(keys))
+    keys = rows.selectExpr("'any'", f"explode({parse_structure(identifier(payload)).keys()})")
+    return sorted(key for _, key in collect_keys(keys.distinct()))
 
 
 def with_new_keys(
@@ -25,7 +25,7 @@ def with_new_keys(
     """``columns``, a mapping from column name to key, followed by a column for each new key."""
     namer = ColumnNamer(envelope, taken=columns)
     new_keys = sorted(set(keys) - set(columns.values()))
-    return {**columns, **{namer.assign(key).name: key for key in new_keys}}
+    return {**columns, **{namer.assign(key): key for key in new_keys}}
 
 
 def key_columns(columns: Mapping[str, str]) -> list[ViewColumn]:

@@ -28,7 +28,15 @@ def flatten_by_type(
     split: ByColumn | ByField,
     *groups: ColumnGroup,
 ) -> dict[DocType, DataFrame]:
-    """:func:`flatten` for each document type with that type's own keys, all found in one scan."""
-    table = DocumentTable.from_frame(rows, "rows", envelope, payload, split)
+    """:func:`flatten` for each document type with that type's own keys, all found in one scan.
+
+    Reading each result scans ``rows``. To read many types of a large table, store it in a
+    ``PartitionedLayout`` and call :func:`tables_by_type`.
+    """
+    return tables_by_type(DocumentTable.from_frame(rows, "rows", envelope, payload, split), *groups)
+
+
+def tables_by_type(table: DocumentTable, *groups: ColumnGroup) -> dict[DocType, DataFrame]:
+    """The wide table of each document type of ``table``."""
     views = plan_views(table, ViewSpec("{type}", groups or (TopLevel(),), per_type=True))
     return {view.doc_type: table.spark.sql(view.sql) for view in views}

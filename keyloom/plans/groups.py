@@ -36,6 +36,10 @@ class ColumnGroup:
         """The group's columns in order, under the names that they would like to have."""
         raise NotImplementedError
 
+    def name_prefix(self, doc_type: DocType | None) -> str:
+        """What stands before the dotted path in the name of a discovered column."""
+        return ""
+
     def replaces(self, paths: Collection[KeyPath]) -> str | None:
         """The top-level key whose own column gives way to this group."""
         return None
@@ -68,7 +72,11 @@ class SubObject(ColumnGroup):
         return f"array(struct(NULL AS name, {_part(self.at, self.in_string).keys()} AS keys))"
 
     def columns(self, paths: Collection[KeyPath], doc_type: DocType | None) -> list[ViewColumn]:
-        return _in_name_order(f"{self.prefix}.", _part(self.at, self.in_string), paths, self.at)
+        part = _part(self.at, self.in_string)
+        return _in_name_order(self.name_prefix(doc_type), part, paths, self.at)
+
+    def name_prefix(self, doc_type: DocType | None) -> str:
+        return f"{self.prefix}."
 
     def replaces(self, paths: Collection[KeyPath]) -> str:
         return self.at[0]
@@ -116,7 +124,10 @@ class KeyedArray(ColumnGroup):
 
     def columns(self, paths: Collection[KeyPath], doc_type: DocType | None) -> list[ViewColumn]:
         by_name = keyed_object(self._objects(), self.name_field)
-        return _in_name_order(f"{self.prefix}.", by_name, paths, self.at)
+        return _in_name_order(self.name_prefix(doc_type), by_name, paths, self.at)
+
+    def name_prefix(self, doc_type: DocType | None) -> str:
+        return f"{self.prefix}."
 
     def replaces(self, paths: Collection[KeyPath]) -> str | None:
         return self.at[0] if paths else None
@@ -135,7 +146,10 @@ class Leaves(ColumnGroup):
     """
 
     def columns(self, paths: Collection[KeyPath], doc_type: DocType | None) -> list[ViewColumn]:
-        return _in_name_order(_type_prefix(doc_type), DOCUMENT, paths)
+        return _in_name_order(self.name_prefix(doc_type), DOCUMENT, paths)
+
+    def name_prefix(self, doc_type: DocType | None) -> str:
+        return _type_prefix(doc_type)
 
 
 @dataclass(frozen=True)

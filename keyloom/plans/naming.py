@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.functions.quoting import literal
 
 # A key that is named like an envelope column gets this prefix.
 CLASH_PREFIX = "json."
@@ -14,16 +18,6 @@ KEPT_HEAD = 9
 KEPT_TAIL = 49
 
 
-@dataclass(frozen=True)
-class ColumnName:
-    """A final column name and the rules that shaped it."""
-
-    name: str
-    shortened: bool
-    prefixed: bool
-    suffixed: bool
-
-
 class ColumnNamer:
     """Hands out names that clash neither with the envelope nor with one another.
 
@@ -35,17 +29,53 @@ class ColumnNamer:
         self._taken = self._envelope | set(map(fold_case, taken))
         self._shorten = shorten
 
-    def assign(self, wanted: str) -> ColumnName:
+    def assign(self, wanted: str) -> str:
         """The name for the next column. Repeats of a name end in ``~2``, ``~3``, and so on."""
         short = shorten_key(wanted) if self._shorten else wanted
-        prefixed = fold_case(short) in self._envelope
-        stem = CLASH_PREFIX + short if prefixed else short
+        stem = CLASH_PREFIX + short if fold_case(short) in self._envelope else short
         name, repeat = stem, 1
         while fold_case(name) in self._taken:
             repeat += 1
             name = f"{stem}~{repeat}"
         self._taken.add(fold_case(name))
-        return ColumnName(name, short != wanted, prefixed, repeat > 1)
+        return name
+
+
+def with_column_names(wanted: DataFrame, envelope: Iterable[str], shorten: bool) -> DataFrame:
+    """What a :class:`ColumnNamer` per view gives ``(view_name, wanted_name, turn)``, in turn.
+
+    Adds ``column_name``, and whether it was ``shortened``, ``prefixed`` and ``suffixed``. Names
+    can clash only within a family that differs in case and suffixes, so each is named on its own.
+    """
+    is_long = f"contains(wanted_name, '/') AND length(wanted_name) > {MAX_GROUPED_KEY_LENGTH}"
+    ends = f"concat(left(wanted_name, {KEPT_HEAD}), '~', right(wanted_name, {KEPT_TAIL}))"
+    reserved = f"array({', '.join(literal(fold_case(name)) for name in envelope)})"
+    stems = (
+        wanted.selectExpr("*", f"if({shorten} AND {is_long}, {ends}, wanted_name) AS short")
+        .selectExpr("*", f"array_contains({reserved}, {_folded('short')}) AS prefixed")
+        .selectExpr("*", f"concat(if(prefixed, '{CLASH_PREFIX}', ''), short) AS stem")
+        .selectExpr("*", f"{_folded('stem')} AS folded")
+    )
+    taken = f"concat({reserved}, zip_with(family.folded, given, (stem, end) -> concat(stem, end)))"
+    suffixes = f"transform(sequence(1, size({taken})), n -> if(n = 1, '', concat('~', n)))"
+    free = f"filter({suffixes}, end -> array_position({taken}, concat(next.folded, end)) = 0)[0]"
+    none_yet = "CAST(array() AS array<string>)"
+    chosen = f"aggregate(family, {none_yet}, (given, next) -> array_append(given, {free}))"
+    member = F.struct("turn", "wanted_name", "short", "prefixed", "stem", "folded")
+    return (
+        stems.groupBy("view_name", F.regexp_replace("folded", r"(~\d+)+\z", ""))
+        .agg(F.sort_array(F.collect_list(member)).alias("family"))
+        .selectExpr("view_name", f"inline(arrays_zip(family, {chosen})) AS (member, suffix)")
+        .selectExpr(
+            "view_name",
+            "member.turn",
+            "member.wanted_name",
+            "concat(member.stem, suffix) AS column_name",
+            "member.short != member.wanted_name AS shortened",
+            "member.prefixed",
+            "suffix != '' AS suffixed",
+        )
+    )
 
 
 def shorten_key(key: str) -> str:
@@ -60,3 +90,12 @@ def fold_case(name: str) -> str:
     return "".join(
         letter.upper().lower()[0] if len(letter.upper()) == 1 else letter.lower() for letter in name
     )
+
+
+def _folded(name: str) -> str:
+    """:func:`fold_case` in SQL."""
+    # The inner `left` keeps Spark from shortening lower(upper(x)) to lower(x).
+    there_and_back = "left(lower(left(upper(letter), 1)), 1)"
+    letter = f"if(length(upper(letter)) = 1, {there_and_back}, lower(letter))"
+    by_letter = f"array_join(transform(split({name}, ''), letter -> {letter}), '')"
+    return f"if(length({name}) = octet_length({name}), lower({name}), {by_letter})"

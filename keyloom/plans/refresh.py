@@ -21,6 +21,13 @@ class ViewChange:
     before: View | None
     after: View
 
+    @property
+    def action(self) -> str:
+        """``created``, ``replaced`` or ``unchanged``. The first two are published anew."""
+        if self.before is None:
+            return "created"
+        return "unchanged" if self.before == self.after else "replaced"
+
 
 def refresh_changed_views(
     table: DocumentTable,
@@ -56,7 +63,7 @@ def refresh_changed_views(
 
     catalog = ViewCatalog(table.spark, namespace)
     catalog.publish(
-        [c.after for c in changes if c.after != c.before or not catalog.holds(c.after.name)]
+        [c.after for c in changes if c.action != "unchanged" or not catalog.holds(c.after.name)]
     )
     if merged != kept:
         store.commit(key_sets=[[name, list(map(sorted, own))] for name, own in merged.items()])

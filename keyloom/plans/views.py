@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from keyloom.functions.parsing import payload_problem
 from keyloom.functions.quoting import identifier
@@ -25,6 +25,7 @@ class View:
     envelope: Sequence[str]
     columns: Sequence[ViewColumn]
     doc_type: DocType | None = None
+    catch_up: Callable[[], object] | None = field(default=None, compare=False)
 
     @property
     def generated(self) -> list[str]:
@@ -75,14 +76,15 @@ def define_view(
         sql = f"SELECT {', '.join(step)} FROM ({sql})"
 
     name = spec.name.format(table=table.name, split=table.split and table.split.name, type=doc_type)
-    return View(name, sql, table.envelope, columns, doc_type)
+    return View(name, sql, table.envelope, columns, doc_type, table.catch_up)
 
 
 def rejects_view(table: DocumentTable) -> View:
     """The whole rows whose payload is neither null nor a JSON object, and their ``problem``."""
     problem = f"explode(array_compact(array({payload_problem(identifier(table.payload))})))"
     sql = f"SELECT *, {problem} AS problem FROM {table.relation}"
-    return View(f"{table.name}_rejects", sql, table.envelope, [ViewColumn("problem", problem)])
+    columns = [ViewColumn("problem", problem)]
+    return View(f"{table.name}_rejects", sql, table.envelope, columns, catch_up=table.catch_up)
 
 
 def _name_columns(
@@ -97,5 +99,5 @@ def _name_columns(
     for group, own in zip(spec.groups, paths):
         shown = set(own) - opened if isinstance(group, TopLevel) else own
         for column in group.columns(shown, doc_type):
-            columns.append(replace(column, name=namer.assign(column.name).name))
+            columns.append(replace(column, name=namer.assign(column.name)))
     return sorted(columns, key=lambda column: column.name) if spec.short_names else columns

@@ -14,7 +14,7 @@ from keyloom.functions.quoting import literal
 from keyloom.operators.cells import CELL_COLUMNS, filled_cells, filled_count
 from keyloom.operators.frames import stacked
 from keyloom.plans.catalog import VIEW_NAMESPACE, publish, read_together, view_directory
-from keyloom.plans.flatten import flatten, flatten_by_type
+from keyloom.plans.flatten import flatten, tables_by_type
 from keyloom.plans.groups import KeyedArray, SubObject, TopLevel
 from keyloom.resources.views import (
     DOCUMENT_NAMESPACE,
@@ -86,20 +86,19 @@ def leaf_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_json_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the wide table of each event type in the feed."""
-    feed = EVENT_FEED.read(spark, data_dir)
-    tables = flatten_by_type(feed, ["id"], "json", EVENTS.split, *EVENT_TYPE_VIEWS.groups)
-    return _sizes(spark, tables)
+    feed = replace(EVENT_FEED.by_type(spark, data_dir), envelope=["id"])
+    return _sizes(spark, tables_by_type(feed, *EVENT_TYPE_VIEWS.groups))
 
 
 def split_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the wide table of each form."""
-    submissions = SUBMISSIONS.read(spark, data_dir)
-    return _sizes(spark, flatten_by_type(submissions, ["id"], "json", SUBMISSIONS.split))
+    submissions = replace(SUBMISSIONS.by_type(spark, data_dir), envelope=["id"])
+    return _sizes(spark, tables_by_type(submissions))
 
 
 def split_typed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of the parsed-document views of all resource types."""
-    versions = RESOURCE_VERSIONS.documents(spark, data_dir)
+    versions = RESOURCE_VERSIONS.by_type(spark, data_dir)
     return view_directory(spark, publish(versions, DOCUMENT_VIEWS, namespace=DOCUMENT_NAMESPACE))
 
 

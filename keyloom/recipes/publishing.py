@@ -48,7 +48,7 @@ def republish_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every client and event view as a catalog view, and give their directory."""
-    tables = CLIENTS.documents(spark, data_dir), EVENTS.documents(spark, data_dir)
+    tables = CLIENTS.documents(spark, data_dir), EVENTS.by_type(spark, data_dir)
     return view_directory(spark, CareViews(*tables, namespace=VIEW_NAMESPACE).refresh())
 
 
@@ -65,6 +65,6 @@ def bucket_by_json_field(
 ) -> DataFrame:
     """Store the events by entity, and read those of the busiest entity from its bucket alone."""
     layout = store_by_entity(spark, data_dir, output_folder(spark, output_dir), EVENTS)
-    sizes = layout.read().groupBy("entity_id").count()
+    sizes = layout.read().where("entity_id IS NOT NULL").groupBy("entity_id").count()
     busiest = sizes.orderBy(F.desc("count"), "entity_id").first()
-    return layout.lookup(busiest and busiest["entity_id"])
+    return layout.lookup(busiest["entity_id"]) if busiest else layout.read().limit(0)

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.care.views import CLIENT_DETAILED_VIEW, CareViews
+from keyloom.care.views import CLIENT_DETAILED_VIEW, CLIENT_VIEWS, EVENT_VIEWS
 from keyloom.forms.answers import SUBMISSION_KEYS
 from keyloom.forms.views import form_column_names
-from keyloom.operators.frames import small_frame
-from keyloom.plans.discovery import discover
-from keyloom.plans.views import plan_views
+from keyloom.functions.quoting import literal
+from keyloom.plans.dictionary import column_dictionary, column_lists
+from keyloom.plans.discovery import key_table
 from keyloom.resources.views import DEEP_VIEWS
 from keyloom.sources.tables import CLIENTS, EVENT_FEED, EVENTS, RESOURCE_VERSIONS, SUBMISSIONS
 
 
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of clients, of their identifiers and of their attributes, from one scan."""
-    found = discover(CLIENTS.documents(spark, data_dir), [CLIENT_DETAILED_VIEW])
-    keys = [
-        (group.replaces(paths), key)
-        for (_, group), paths in found.paths.items()
-        for (key,) in paths
-    ]
-    return small_frame(spark, keys, "parent_key string, json_key string")
+    parents = ", ".join(literal(group.replaces(())) for group in CLIENT_DETAILED_VIEW.groups)
+    return (
+        key_table(CLIENTS.documents(spark, data_dir), [CLIENT_DETAILED_VIEW])
+        .where("path IS NOT NULL")
+        .selectExpr(f"array({parents})[group_no] AS parent_key", "path[0] AS json_key")
+    )
 
 
 def discover_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +32,15 @@ def discover_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered columns of every client and event view that a refresh would publish."""
-    views = CareViews(CLIENTS.documents(spark, data_dir), EVENTS.documents(spark, data_dir)).plan()
-    manifest = [(view.name, ", ".join([*view.envelope, *view.generated])) for view in views]
-    return small_frame(spark, manifest, "view_name string, column_list string")
+    clients = column_lists(CLIENTS.documents(spark, data_dir), *CLIENT_VIEWS)
+    events = column_lists(EVENTS.documents(spark, data_dir), *EVENT_VIEWS)
+    return clients.union(events).selectExpr("view_name", "array_join(columns, ', ') AS column_list")
 
 
 def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every generated column in the flattened resource views."""
-    positions = [
-        (view.doc_type, number, name)
-        for view in plan_views(RESOURCE_VERSIONS.documents(spark, data_dir), DEEP_VIEWS)
-        for number, name in enumerate(view.generated, start=1)
-    ]
-    return small_frame(spark, positions, "res_type string, column_no int, column_name string")
+    columns = column_dictionary(RESOURCE_VERSIONS.documents(spark, data_dir), DEEP_VIEWS)
+    return columns.selectExpr("doc_type AS res_type", "column_no", "column_name")
 
 
 def shorten_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +51,8 @@ def shorten_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client keys whose columns had to be renamed to tell them from another column."""
-    [view] = plan_views(CLIENTS.documents(spark, data_dir), CLIENT_DETAILED_VIEW)
-    names = [(".".join(column.origin), column.name) for column in view.columns]
-    renamed = [(wanted, given) for wanted, given in names if wanted != given]
-    return small_frame(spark, renamed, "wanted_name string, column_name string")
+    columns = column_dictionary(CLIENTS.documents(spark, data_dir), CLIENT_DETAILED_VIEW)
+    return columns.where("wanted_name != column_name").select("wanted_name", "column_name")
 
 
 def match_and_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def resource_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     even where a clock ran backwards.
     """
     return sliced_window(
-        slice_by_counter(RESOURCE_VERSIONS.scan(spark, data_dir), "res_ver").selectExpr(
+        slice_by_counter(RESOURCE_VERSIONS.scan(spark, data_dir), "res_id", "res_ver").selectExpr(
             "*", f"{field_text('res_text_vc', 'status')} AS status"
         ),
         "res_id",
@@ -52,35 +52,28 @@ def resource_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the leaves ``added``, ``removed`` or ``changed`` between successive readable versions.
 
-    Versions are paired by their ids alone. The two bodies of a pair then meet in one row and are
-    compared there, so leaves are never shuffled.
+    Each body is shuffled once, to meet the body before it in one row. They are compared there, so
+    leaves are never shuffled.
     """
-    readable = stage(
-        with_fields(RESOURCE_VERSIONS.scan(spark, data_dir), "res_text_vc", body=Field((), OPAQUE))
-        .where("body IS NOT NULL")
-        .select("pid", "res_id", "res_ver")
-    )
+    versions = slice_by_counter(RESOURCE_VERSIONS.scan(spark, data_dir), "res_id", "res_ver")
     pairs = sliced_window(
-        slice_by_counter(readable, "res_ver"),
+        with_fields(versions, "res_text_vc", body=Field((), OPAQUE)).where("body IS NOT NULL"),
         "res_id",
         VERSION_ORDER,
-        previous_pid=Previous("pid"),
+        old_body=Previous("res_text_vc"),
         previous_ver=Previous("res_ver"),
     )
-    bodies = RESOURCE_VERSIONS.read(spark, data_dir).select("pid", "res_text_vc")
 
     def leaves_of(body: str) -> str:
         leaves = LEAF_POINTERS.ends(parse(body))
         return f"map_from_entries(transform({leaves}, leaf -> (leaf.pointer, to_json(leaf.value))))"
 
     side_by_side = (
-        f"map_zip_with({leaves_of('old_body')}, {leaves_of('new_body')},"
+        f"map_zip_with({leaves_of('old_body')}, {leaves_of('res_text_vc')},"
         " (pointer, old_json, new_json) -> struct(old_json, new_json))"
     )
     return (
-        pairs.join(bodies.toDF("previous_pid", "old_body"), "previous_pid")
-        .join(bodies.toDF("pid", "new_body").hint("merge"), "pid")
-        .where("old_body != new_body")
+        pairs.where("old_body != res_text_vc")
         .selectExpr("*", f"explode({side_by_side}) AS (pointer, leaf)")
         .where("NOT leaf.old_json <=> leaf.new_json")
         .selectExpr(

@@ -46,10 +46,9 @@ def with_live_reference_strings(versions: DocumentTable, forced_ids: str) -> Doc
     one task. Any that grow later are left to Spark's own handling of skew.
     """
     salting = Salting.of(versions.rows(), "res_id")
-    public_ids = (
-        f"SELECT resource_pid, {_PUBLIC_ID} AS _public_id FROM {forced_ids} GROUP BY resource_pid"
-    )
-    copies = f"SELECT *, explode({salting.all_salts('resource_pid')}) AS _salt FROM ({public_ids})"
+    salted = f"SELECT *, explode({salting.all_salts('resource_pid')}) AS _salt FROM {forced_ids}"
+    # Spark sees that these have one row per join key, and skips the join for reads that need none.
+    copies = f"SELECT resource_pid, _salt, {_PUBLIC_ID} AS _public_id FROM ({salted}) GROUP BY 1, 2"
     joined = (
         f"(SELECT versions.*, {_REFERENCE_STRING} AS reference_string"
         f" FROM {versions.relation} AS versions LEFT JOIN ({copies})"

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,9 @@ from pyspark.sql.types import StringType
 from keyloom.functions.parsing import may_hold_text
 from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.variants import Json
-from keyloom.sources.files import Location
 
 DocType = str | int
 
-SOURCE_NAMESPACE = "document_sources"
-
 
 @dataclass(frozen=True)
 class ByColumn:
@@ -69,6 +65,7 @@ class DocumentTable:
         envelope: The columns that every view passes through, in order.
         payload: The column that holds the document as JSON text.
         split: What tells document types apart, if the table mixes several.
+        catch_up: Makes ``relation`` show what other sessions have written since.
     """
 
     spark: SparkSession
@@ -77,6 +74,7 @@ class DocumentTable:
     envelope: Sequence[str]
     payload: str = "json"
     split: ByColumn | ByField | None = None
+    catch_up: Callable[[], object] | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if not self.envelope:
@@ -104,25 +102,3 @@ class DocumentTable:
     def rows(self) -> DataFrame:
         """The table as it is stored."""
         return self.spark.sql(f"SELECT * FROM {self.relation}")
-
-
-def register_parquet(spark: SparkSession, name: str, path: str, schema: str) -> str:
-    """Make files known to the catalog as an external table, and give its SQL name.
-
-    Catalog views can read only such tables. Calling this again picks up files added since.
-    """
-    # The catalog would read a missing folder as an empty table, and a relative one as its own.
-    location = Location(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(path)
-    path = location.qualified()
-
-    table = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
-    relation = f"{SOURCE_NAMESPACE}.{identifier(table)}"
-    if spark.catalog.tableExists(relation):
-        spark.catalog.refreshTable(relation)
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SOURCE_NAMESPACE}")
-        stored_as = f"USING parquet LOCATION {literal(path)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {relation} ({schema}) {stored_as}")
-    return relation

@@ -84,13 +84,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else scratch_folder(spark)
 
 
-class Scratch:
-    """A new folder for intermediate results, removed at the latest when the application ends."""
+class OwnFolder:
+    """A folder that this application has made, and so is the only kind that it may remove."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        if self._folder.exists():
+            raise FileExistsError(path)
         self._folder._store.mkdirs(self._folder._hadoop_path)
-        self._folder._store.deleteOnExit(self._folder._hadoop_path)
 
     @property
     def path(self) -> str:
@@ -103,6 +104,14 @@ class Scratch:
         self._folder._store.cancelDeleteOnExit(self._folder._hadoop_path)
 
 
+class Scratch(OwnFolder):
+    """A new folder for intermediate results, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+        self._folder._store.deleteOnExit(self._folder._hadoop_path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate results, removed when the application ends."""
     return Scratch(spark).path

@@ -7,15 +7,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.sources.stored import StoredTable
+from keyloom.sources.stored import MAX_PARTS, StoredTable
 
 
 class FoldedTable(StoredTable):
     """Each part holds one batch's partial aggregates, and reading combines them.
 
     ``fold`` reduces rows to one per key, with the same columns. It must give the same result in
-    one step as in several, as sums, minima and maxima do. Once there are more than ``max_parts``
-    parts they are folded into one.
+    one step as in several, as sums, minima and maxima do.
     """
 
     def __init__(
@@ -23,11 +22,10 @@ class FoldedTable(StoredTable):
         spark: SparkSession,
         path: str,
         fold: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_parts)
         self.fold = fold
-        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -37,5 +35,6 @@ class FoldedTable(StoredTable):
     def add(self, partials: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store the aggregates of one batch, which have at most one row per key."""
         self.append(partials, notes)
-        if len(self.folders()) > self.max_parts:
-            self.compact()
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows)

@@ -1,4 +1,4 @@
-"""A stored table with one row per key, updated without rewriting the rows that didn't change."""
+"""A stored table with one row per key, updated without moving the rows that didn't change."""
 
 from __future__ import annotations
 
@@ -8,58 +8,73 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.quoting import identifier
+from keyloom.operators.frames import scanned_bytes
 from keyloom.operators.latest import latest_per_key
-from keyloom.sources.stored import StoredTable
+from keyloom.sources.registry import Buckets
+from keyloom.sources.stored import MAX_PARTS, StoredTable
 
 
 class KeyedTable(StoredTable):
     """The first part holds every key as of some moment, and later parts hold only changed rows.
 
-    Of two rows with one key, that with the greater ``rank`` columns wins; nulls rank lowest. After
-    ``max_updates`` updates the parts are folded into one, which keeps reading cheap.
+    The first part is bucketed by key, so reads and updates shuffle only the changes. It is written
+    anew only once they have grown to its size. Of two rows with one key, that with the greater
+    ``rank`` columns wins; nulls rank lowest.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, rank: Sequence[str], max_updates: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        rank: Sequence[str],
+        max_updates: int = MAX_PARTS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_updates)
         self.key = key
         self.rank = list(rank)
-        self.max_updates = max_updates
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
-        parts = self.folders()
-        base, later = self._read_folders(parts[:1]), parts[1:]
-        if not later:
-            return base
-        changes = self._read_folders(later)
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
-        if len(later) > 1:
-            changes = latest_per_key(changes, [self.key], self.rank)
-        return untouched.unionByName(changes)
+        return self.spark.sql(self._query())
 
-    def winners(self, candidates: DataFrame) -> DataFrame:
-        """Per key, the best candidate if it outranks the stored row, and its ``action``.
+    def winners(self, candidates: DataFrame, *carried: str) -> DataFrame:
+        """Per key, the best candidate if it outranks the stored row.
 
-        The action is ``inserted`` for a new key and ``updated`` for a known one.
+        The struct ``rival`` has the rank and ``carried`` columns of that row, if there is one.
         """
         best = latest_per_key(candidates, [self.key], self.rank)
-        rivals = (
-            self.read()
-            .join(candidates.select(self.key).distinct(), self.key, "left_semi")
-            .select(self.key, F.struct(*self.rank).alias("_rival"))
-        )
-        is_new = F.col("_rival").isNull()
-        return (
-            best.join(rivals, self.key, "left")
-            .where(is_new | (F.struct(*self.rank) > F.col("_rival")))
-            .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-            .drop("_rival")
+        rivals = self.rows_for(candidates).select(
+            self.key, F.struct(*self.rank, *carried).alias("rival")
         )
+        outranks = F.struct(*self.rank) > F.struct(*(f"rival.{name}" for name in self.rank))
+        return best.join(rivals, self.key, "left").where(F.col("rival").isNull() | outranks)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``."""
+        keys = wanted.select(self.key).distinct().hint("shuffle_hash")
+        return self.read().join(keys, self.key, "left_semi")
 
     def update(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Store ``rows``: at most one per key, each outranking the stored row of its key."""
         self.append(rows, notes)
-        if len(self.folders()) > self.max_updates:
-            self.compact()
+
+    def _first_part_buckets(self, rows: DataFrame) -> Buckets:
+        return Buckets.for_size(self.spark, scanned_bytes(rows), self.key)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.rank)
+
+    def _query(self) -> str:
+        base = self._select(self.parts[:1])
+        if len(self.parts) < 2:
+            return base
+        key, changes = identifier(self.key), self._select(self.parts[1:])
+        best_first = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in self.rank)
+        place = f"row_number() OVER (PARTITION BY {key} ORDER BY {best_first}) AS _place"
+        return (
+            f"SELECT /*+ SHUFFLE_HASH(changed) */ * FROM ({base}) base"
+            f" ANTI JOIN ({changes}) changed ON base.{key} = changed.{key} UNION ALL"
+            f" SELECT * EXCEPT (_place) FROM (SELECT *, {place} FROM ({changes})) WHERE _place = 1"
+        )

@@ -1,29 +1,28 @@
 """Stored layouts that do for a JSON field what an index does in a database.
 
 Spark can't skip files by a value inside JSON text. Once the field is a column and the files are
-arranged by it, a lookup opens only the folder that can hold its value.
+arranged by it, a filter on that column opens only the files that can hold its value.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.sources.documents import ByColumn, DocType, DocumentTable, register_parquet
+from keyloom.operators.frames import spread
+from keyloom.operators.lookup import Salting
+from keyloom.sources.documents import ByColumn, DocType, DocumentTable
+from keyloom.sources.registry import Buckets
 from keyloom.sources.stored import StoredTable
 
 _FOLDER = "folder"
 
-_LANES = 8
-_MIN_BUCKETS = 16
-_BYTES_PER_BUCKET = 4 * 2**30
 
-
-class _Layout(ABC):
-    """A stored table in which the value of the text ``column`` decides a row's folder."""
+class PartitionedLayout:
+    """One folder per value of ``column``, for a field with few values such as a document type."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.table = StoredTable(spark, path)
@@ -33,74 +32,105 @@ class _Layout(ABC):
         """All rows."""
         return self.table.read().drop(_FOLDER)
 
-    def lookup(self, value: str | None) -> DataFrame:
-        """The rows that have ``value``, read from one folder."""
-        wanted = f"string({literal(value)})"
-        in_folder = self.table.read().where(f"{_FOLDER} = {self._folder_of(wanted)}")
-        return in_folder.where(f"{identifier(self.column)} <=> {wanted}").drop(_FOLDER)
+    def lookup(self, value: DocType | None) -> DataFrame:
+        """The rows that have ``value``, read from its folders alone."""
+        return self.table.read().where(_ByFolder(self.column).scan_filter("", value)).drop(_FOLDER)
 
-    @abstractmethod
-    def _folder_of(self, value: str) -> str:
-        """SQL for the folder that holds a value."""
+    def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Replace the table. Nothing is shuffled: each task writes a file per value it meets."""
+        self.table.replace(self._placed(rows), notes, partition_by=_FOLDER)
 
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add rows to a table that has been written. Views over it show them at once."""
+        self.table.append(self._placed(rows), notes)
 
-class PartitionedLayout(_Layout):
-    """One folder per value, for a field with few values such as a document type."""
+    def follow(self, source: str, schema: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring the table level with the Parquet files at ``source``, put through ``prepare``.
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the table. Nothing is shuffled: each task writes a file per value it meets."""
-        placed = rows.selectExpr("*", f"{self._folder_of(identifier(self.column))} AS {_FOLDER}")
-        self.table.replace(placed, partition_by=[_FOLDER])
+        Files that are newer than all copied ones are appended. The manifest keeps a checksum of
+        the copied files' names, sizes and times, and if any of them has changed or gone, or an
+        older one has appeared, the table is written anew.
+        """
+        self.table.reload()
+        spark, (since, copied) = self.table.spark, self.table.manifest.get("source", (-1, None))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+        time, mark = "unix_millis(modificationTime)", "xxhash64(path, length, modificationTime)"
+        until, present, older = files.selectExpr(
+            f"coalesce(max({time}), -1)",
+            f"zeroifnull(bit_xor({mark}))",
+            f"zeroifnull(bit_xor({mark}) FILTER (WHERE {time} <= {since}))",
+        ).first()
+        if present == copied:
+            return
+        store, since = (self.append, since) if older == copied else (self.write, -1)
+        is_wanted = f"unix_millis(_metadata.file_modification_time) BETWEEN {since + 1} AND {until}"
+        rows = spark.read.schema(schema).parquet(source).where(is_wanted)
+        try:
+            store(prepare(rows), {"source": [until, present]})
+        except FileExistsError:
+            # Another job has just brought the table further.
+            self.follow(source, schema, prepare)
 
     def documents(self, name: str, envelope: Sequence[str], payload: str = "json") -> DocumentTable:
-        """The table as it is now, split so that each type's view reads only its own folder."""
-        spark, [folder] = self.table.spark, self.table.folders()
-        relation = register_parquet(spark, name, folder, self.table.schema().toDDL())
-        return DocumentTable(spark, name, relation, envelope, payload, _ByFolder(self.column))
+        """The table, split so that each type's view reads only its own folders."""
+        split, relation = _ByFolder(self.column), self.table.relation
+        return DocumentTable(self.table.spark, name, relation(), envelope, payload, split, relation)
 
-    def _folder_of(self, value: str) -> str:
-        return _folder_name(value)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{_folder_name(identifier(self.column))} AS {_FOLDER}")
 
 
-class BucketedLayout(_Layout):
-    """One folder per hash bucket, sorted inside, for a field with many values such as an id."""
+class BucketedLayout:
+    """Hash buckets of ``column``, sorted inside, for a field with many values such as an id.
 
-    def write(self, rows: DataFrame, buckets: int) -> None:
-        """Replace the table.
+    A SQL filter on one value reads one bucket, and a join on the column shuffles none.
+    """
 
-        One value can make its bucket very large, so every bucket is written in several lanes, and
-        Spark splits a lane that is still too large.
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.table = StoredTable(spark, path)
+        self.column = column
+
+    @property
+    def hot_values(self) -> list[str | None]:
+        """The values that had too many rows for one task when the table was written."""
+        return self.table.manifest["hot_values"]
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.table.spark.table(self.table.relation())
+
+    def lookup(self, value: str | None) -> DataFrame:
+        """The rows that have ``value``, read from one bucket."""
+        wanted = "IS NULL" if value is None else f"= {literal(value)}"
+        return self.read().where(f"{identifier(self.column)} {wanted}")
+
+    def write(self, rows: DataFrame, value: Column, size: int) -> None:
+        """Replace the table by ``rows`` and their ``value``, in buckets that suit ``size`` bytes.
+
+        The rows of a hot value are written by several tasks, to files that several tasks can read.
         """
-        column = identifier(self.column)
-        placed = (
-            rows.selectExpr("*", f"{_bucket(column, buckets)} AS {_FOLDER}")
-            .selectExpr("*", f"{_bucket('*', _LANES)} AS _lane")
-            .hint("rebalance", _FOLDER, "_lane")
-            .drop("_lane")
-            .sortWithinPartitions(_FOLDER, column)
+        salting = Salting.of(rows, value)
+        salt = salting.salt(identifier(self.column), ", ".join(map(identifier, rows.columns)))
+        self.table.replace(
+            spread(rows).withColumn(self.column, value),
+            {"hot_values": salting.hot_keys},
+            buckets=Buckets.for_size(rows.sparkSession, size, self.column),
+            salt=salt if salting.hot_keys else None,
         )
-        self.table.replace(placed, {"buckets": buckets}, partition_by=[_FOLDER])
 
-    def _folder_of(self, value: str) -> str:
-        return _bucket(value, self.table.manifest["buckets"])
+    def documents(self, name: str, envelope: Sequence[str], payload: str = "json") -> DocumentTable:
+        """The table, with ``column`` after the envelope."""
+        shown, relation = [*envelope, self.column], self.table.relation
+        return DocumentTable(self.table.spark, name, relation(), shown, payload, None, relation)
 
 
 class _ByFolder(ByColumn):
-    def scan_filter(self, payload: str, doc_type: DocType) -> str:
-        in_folder = f"{_FOLDER} = {_folder_name(literal(doc_type))}"
-        return f"{in_folder} AND {super().scan_filter(payload, doc_type)}"
-
-
-def buckets_for(table_bytes: int) -> int:
-    """A number of buckets that keeps the cost of a lookup level as the table grows."""
-    return max(_MIN_BUCKETS, table_bytes // _BYTES_PER_BUCKET)
+    def scan_filter(self, payload: str, doc_type: DocType | None) -> str:
+        value = literal(doc_type)
+        return f"{_FOLDER} = {_folder_name(value)} AND {identifier(self.name)} <=> {value}"
 
 
 def _folder_name(value: str) -> str:
     """A short, readable name. Values themselves can be empty, long or differ only in case."""
-    readable = f"left(regexp_replace({value}, '[^A-Za-z0-9]+', '_'), 40)"
-    return f"concat_ws('-', {readable}, hex(xxhash64({value})))"
-
-
-def _bucket(value: str, buckets: int) -> str:
-    return f"pmod(xxhash64({value}), {buckets})"
+    readable = f"left(regexp_replace(string({value}), '[^A-Za-z0-9]+', '_'), 40)"
+    return f"concat_ws('-', {readable}, hex(xxhash64(string({value}))))"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from keyloom.functions.quoting import identifier, literal
 from keyloom.session import settings_for_block
 from keyloom.sources.files import Scratch, temporary_folder
+from keyloom.sources.registry import Buckets, register_parquet
 
 _SLOT = "slot_of_split"
 # Once rows are written nothing reads their shuffles again, but Spark would keep those on the
@@ -33,6 +34,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_bucketed(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """Like :func:`stage`, for rows that are joined many times on the same keys."""
+    spark, folder = rows.sparkSession, Scratch(rows.sparkSession)
+    buckets.write(rows, folder.path)
+    table = register_parquet(spark, "staged", folder.path, rows.schema, buckets)
+    staged = spark.table(table)
+    # The frame holds all that it needs of the table, which is external, so its files stay.
+    spark.sql(f"DROP TABLE {table}")
+    _folders[staged] = folder
+    return staged
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the files of frames that :func:`stage` gave. Any other frame is left alone."""
     for frame in frames:

@@ -2,7 +2,7 @@
 
 Overwriting a folder leaves nothing to read if the job stops midway, and appending to one repeats
 rows when a batch is replayed. So every write goes to a new folder, and counts only once a small
-numbered manifest names it. Nothing is ever deleted here: a superseded folder can be removed
+numbered manifest names it. Nothing is deleted unasked: a superseded folder can be removed
 whenever its readers are done.
 """
 
@@ -17,8 +17,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyloom.operators.frames import empty_frame
-from keyloom.sources.files import Location
+from keyloom.functions.quoting import identifier, literal
+from keyloom.operators.frames import empty_frame, union_all
+from keyloom.sources.files import Location, OwnFolder
+from keyloom.sources.registry import Buckets, StandIn, register_folders, register_parquet
+
+MAX_PARTS = 16
+
+_PART = "part_of_table"
+
+_parts_made_here: dict[str, OwnFolder] = {}
 
 
 class Output:
@@ -27,6 +35,10 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the latest manifest, whoever wrote it."""
         self.version = self._latest_version()
         self.manifest: dict[str, Any] = (
             json.loads(self._manifest_file(self.version).read_text()) if self.version else {}
@@ -36,9 +48,14 @@ class Output:
         """Whether any write has been completed."""
         return self.version > 0
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the folders that make up the current content, oldest first."""
+        return self.manifest.get("parts", [])
+
     def folders(self) -> list[str]:
-        """The folders that make up the current content, oldest first."""
-        return [f"{self.path}/{part}" for part in self.manifest.get("parts", [])]
+        """The paths of the :attr:`parts`."""
+        return [f"{self.path}/{part}" for part in self.parts]
 
     def superseded(self) -> list[str]:
         """The folders left by replaced or failed writes. A write under way is not among them."""
@@ -72,12 +89,28 @@ class Output:
 
 
 class StoredTable(Output):
-    """A Parquet table. Each write can record ``notes`` in the same manifest as its rows."""
+    """A Parquet table. Each write can record ``notes`` in the same manifest as its rows.
+
+    Beyond ``max_parts`` parts, the newest are merged, back to the first that is no larger than
+    all after it. So a table that grows for ever has few parts, and rewrites each row few times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
+        super().__init__(spark, path)
+        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """All rows. Columns that were added after a row was written are null in it."""
         return self._read_folders(self.folders())
 
+    def relation(self) -> str:
+        """A SQL name that shows the table's latest rows, now and after every later write."""
+        self.reload()
+        stand_in, version = StandIn(self.spark, self.path), f"{self.version} {self.parts[-1:]}"
+        if stand_in.version() != version:
+            stand_in.point_at(self._query(), version)
+        return stand_in.name
+
     def schema(self) -> StructType:
         """The table's columns."""
         return StructType.fromJson(self.manifest["schema"])
@@ -91,31 +124,105 @@ class StoredTable(Output):
         rows: DataFrame,
         notes: Mapping[str, Any] | None = None,
         *,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+        salt: str | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. A partitioned table can't be appended to."""
-        self._write(rows, [], notes, partition_by)
+        """Make ``rows`` the whole table, in ``buckets`` or in a folder per value of a column.
+
+        That column's values must be plain names. Rows that are appended later are not bucketed.
+        """
+        buckets = buckets or self._first_part_buckets(rows)
+        layout = {"partition_by": partition_by, "buckets": buckets}
+        self._write(rows, [], {**(notes or {}), **layout}, partition_by, buckets, salt)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, which must have all of the table's columns and may have more."""
-        self._write(rows, self.manifest.get("parts", []), notes, ())
+        self._write_after(self.parts, rows, notes or {})
+        if len(self.parts) > self.max_parts:
+            sizes = [Location(self.spark, folder).size() for folder in self.folders()]
+            outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+            self.compact(next(outgrown, -2))
+
+    def compact(self, first_part: int = 0) -> None:
+        """Rewrite the parts from ``first_part`` on as one."""
+        merged = self._merged(self._read_folders(self.folders()[first_part:]))
+        self._write_after(self.parts[:first_part], merged, {})
+
+    def commit(self, **changes: Any) -> None:
+        super().commit(**changes)
+        self.repoint()
+
+    def repoint(self) -> None:
+        """Bring :meth:`relation` up to date, if it is in use."""
+        if StandIn(self.spark, self.path).version():
+            self.relation()
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded folders that this application wrote, and give the others."""
+        for folder in _parts_made_here.keys() & self.superseded():
+            _parts_made_here.pop(folder).remove()
+        return self.superseded()
+
+    def _first_part_buckets(self, rows: DataFrame) -> Buckets | None:
+        return None
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """What is kept of the rows of several parts when they become one."""
+        return rows
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which makes it faster to read after many appends."""
-        self.replace(self.read())
+    def _write_after(self, kept: list[str], rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        if kept:
+            self._write(rows, kept, notes, self.manifest.get("partition_by"))
+        else:
+            self.replace(rows, notes, partition_by=self.manifest.get("partition_by"))
 
     def _write(
         self,
         rows: DataFrame,
-        kept_parts: list[str],
-        notes: Mapping[str, Any] | None,
-        partition_by: Sequence[str],
+        kept: list[str],
+        notes: Mapping[str, Any],
+        partition_by: str | None,
+        buckets: Buckets | None = None,
+        salt: str | None = None,
     ) -> None:
         part = self.new_part()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
-        self.commit(parts=[*kept_parts, part], schema=rows.schema.jsonValue(), **(notes or {}))
+        folder = f"{self.path}/{part}"
+        _parts_made_here[folder] = OwnFolder(self.spark, folder)
+        if buckets:
+            buckets.write(rows, folder, salt)
+        else:
+            rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+        self.commit(parts=[*kept, part], schema=rows.schema.jsonValue(), **notes)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema())
-        return self.spark.read.schema(self.schema()).parquet(*folders)
+        read = self.spark.read.schema(self.schema()).parquet
+        return union_all(map(read, folders)) if self.manifest.get("partition_by") else read(*folders)
+
+    def _query(self) -> str:
+        """:meth:`read` as SQL that a catalog view can hold."""
+        return self._select(self.parts)
+
+    def _select(self, parts: list[str]) -> str:
+        schema, level = self.schema(), self.manifest.get("partition_by")
+        columns = ", ".join(map(identifier, schema.names))
+        if self.manifest.get("buckets") and parts == self.parts[:1]:
+            buckets = Buckets(*self.manifest["buckets"])
+            table = register_parquet(self.spark, "buckets", self.folders()[0], schema, buckets)
+            return f"SELECT {columns} FROM {table}"
+
+        folders = {(part,): part for part in parts}
+        if level:
+            folders = {
+                (part, name.removeprefix(f"{level}=")): f"{part}/{name}"
+                for part in parts
+                for name in Location(self.spark, f"{self.path}/{part}").names()
+                if name.startswith(f"{level}=")
+            }
+        stored = [field for field in schema if field.name != level]
+        levels = [_PART, level] if level else [_PART]
+        table = register_folders(self.spark, self.path, stored, levels, folders)
+        listed = ", ".join(map(literal, parts or [None]))
+        return f"SELECT {columns} FROM {table} WHERE {_PART} IN ({listed})"

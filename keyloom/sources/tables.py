@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.functions.parsing import parse_as
 from keyloom.functions.quoting import identifier, literal
 from keyloom.operators.frames import spread
-from keyloom.sources.documents import ByColumn, ByField, DocumentTable, register_parquet
+from keyloom.sources.documents import ByColumn, ByField, DocumentTable
 from keyloom.sources.files import Location
+from keyloom.sources.layouts import PartitionedLayout
+from keyloom.sources.registry import register_parquet
 
 # Bounds the work that a stream repeats after a stop, and what one micro-batch holds at a time.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -88,7 +94,42 @@ class DocumentSource(Table):
 
     def documents(self, spark: SparkSession, data_dir: str) -> DocumentTable:
         """The stored table, ready for views to be generated over it."""
-        return self.over(spark, self.register(spark, data_dir))
+        register = partial(self.register, spark, data_dir)
+        return replace(self.over(spark, register()), catch_up=register)
+
+    def by_type(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DocumentTable:
+        """Like :meth:`documents`, but over a lasting copy with a folder per type.
+
+        Reading the views of all types then costs one scan, and not one each. The copy is made
+        once, in ``output_dir`` or else in the warehouse, of the rows as ``convert`` leaves them.
+        Later calls append new files to it, and published views show their rows from then on.
+        """
+        source = Location(spark, self.path(data_dir))
+        if not source.exists():
+            raise FileNotFoundError(source.path)
+        origin = source.qualified() + (convert.__name__ if convert else "")
+        name = f"{self.name}_by_type_{hashlib.sha256(origin.encode()).hexdigest()[:10]}"
+        folder = output_dir or spark.conf.get("spark.sql.warehouse.dir")
+        column = "doc_type" if isinstance(self.split, ByField) else self.split.name
+        layout = PartitionedLayout(spark, f"{folder}/{name}", column)
+
+        def prepare(rows: DataFrame) -> DataFrame:
+            typed = {} if column in self.columns else {column: F.expr(self.doc_type_text())}
+            return spread(convert(rows) if convert else rows).withColumns(typed)
+
+        def catch_up() -> None:
+            layout.follow(source.path, self.schema, prepare)
+            layout.table.repoint()
+
+        catch_up()
+        documents = layout.documents(self.view_stem, self.envelope, self.payload)
+        return replace(documents, catch_up=catch_up)
 
 
 _CARE_COLUMNS = {

@@ -74,7 +74,7 @@ def _distinct_rows(lines: DataFrame) -> DataFrame:
 
 
 def _with_earlier_copies(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    earlier = table.read().selectExpr("digest", "copies AS earlier")
+    earlier = table.rows_for(rows).selectExpr("digest", "copies AS earlier")
     return (
         rows.join(earlier, "digest", "left")
         .withColumn("copies", F.expr("copies + coalesce(earlier, 0)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.care.fields import ENTITY_ID, EVENT_TYPE
 from keyloom.care.storage import DELIVERY_PROBLEM, EventStore, unusable_deliveries
@@ -43,7 +44,8 @@ class FlatFeed:
 
     Members whose keys have no column are kept together in ``rescued``. A redelivery can come any
     time later, which rules out a watermark; rather than keep all rows in stream state, each batch
-    is checked against the ``digest`` column of the table. Unusable rows go to a quarantine.
+    is checked against the ``digest`` of the stored rows that have like server versions, which are
+    arrival times and so lie in few files. Unusable rows go to a quarantine.
     """
 
     _CARRIED = (*EVENTS.envelope, "digest")
@@ -65,12 +67,12 @@ class FlatFeed:
 
     def append(self, batch: Batch) -> None:
         """Add a batch to the table and the quarantine, unless they have it already."""
-        rows = with_digest(batch.rows)
+        rows, near = with_digest(batch.rows), near_values(batch.rows, "server_version")
         if not batch.is_in(self.table):
-            usable = _unseen(rows.where(f"{DELIVERY_PROBLEM} IS NULL"), self.table)
+            usable = _unseen(rows.where(f"{DELIVERY_PROBLEM} IS NULL"), self.table, near)
             self.table.append(self._flattened(usable, self.keys), batch.receipt)
         if not batch.is_in(self.quarantine):
-            unusable = _unseen(unusable_deliveries(rows), self.quarantine)
+            unusable = _unseen(unusable_deliveries(rows), self.quarantine, near)
             self.quarantine.append(unusable, batch.receipt)
 
     def _flattened(self, events: DataFrame, keys: dict[str, str]) -> DataFrame:
@@ -98,6 +100,19 @@ def stream_flatten_events(
     )
 
 
-def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
+def near_values(rows: DataFrame, column: str, ranges: int = 64) -> str:
+    """A filter that passes all values of an integer column in ``rows``, and that Parquet can use.
+
+    Their span is cut into equal ``ranges``, and each is narrowed to the values that it holds.
+    """
+    values = rows.select(column).dropna()
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    place = F.expr(f"{column} DIV {((high or 0) - (low or 0)) // ranges + 1}")
+    ends = values.groupBy(place).agg(F.min(column), F.max(column)).collect()
+    within = (f"({column} >= {first} AND {column} <= {last})" for _, first, last in ends)
+    return " OR ".join([f"{column} IS NULL", *within])
+
+
+def _unseen(rows: DataFrame, table: StoredTable, near: str) -> DataFrame:
     once = rows.distinct()
-    return once.join(table.read(), "digest", "left_anti") if table.exists() else once
+    return once.join(table.read().where(near), "digest", "left_anti") if table.exists() else once

@@ -28,6 +28,8 @@ BROKEN_PAYLOADS = [
     '{"eventType": "Check"} and more',
     '{"eventType": "Check"}, "more": 1',
     '{"eventType": "Check"}}',
+    '{"a":1},"end of document":0} junk',
+    '{"a":1},0] junk',
     '{"eventType": "Check", "n": NaN}',
 ]
 
@@ -58,6 +60,16 @@ NUMBERS = (
     ' "weight": 1.42031174E7, "zero": 0.0, "text": "1e3, 2.0]"'
 )
 
+_ANSWERS = {"a": 1.50, "g": [{"g/b": "x & y"}, {"g/b": None, "in": {"g/c": [1]}}], "n:d": None}
+_SENT_XML = [
+    '<?xml version="1.0" encoding="latin-1"?><r xmlns:n="urn:n"><a k="v">1.5</a><a> é</a><e/>'
+    "<g>mixed<b>x &amp; <![CDATA[y]]></b></g><g><b>z</b><c>[1]</c></g><n:d>4</n:d></r>",
+    "<r>only the root</r>",
+    '<!DOCTYPE r [<!ENTITY e "text">]><r><a>&e;</a></r>',
+    "<r><a>cut",
+    "",
+]
+
 
 def nested(depth: int, innermost):
     return innermost if depth == 0 else {f"level{depth}": nested(depth - 1, innermost), "at": depth}
@@ -120,6 +132,8 @@ def event_docs() -> list[dict]:
         obs("pallor", ["5", ["x"]], fieldDataType="multi"),
         obs("pallor", None, fieldDataType="multi"),
         obs("arm.circumference", "no array"),
+        obs("a.b", [], c="dot in the field"),
+        obs("a", [], **{"b.c": "dot in the attribute"}),
         obs("unanswered", [None], fieldDataType="choice"),
         obs(None, [0]),
         {"values": []},
@@ -182,6 +196,7 @@ def event_feed() -> list[dict]:
         care_row(100, event("Physical Exam", _rev="revived too late"), 4),
         care_row(101, event("Check", formSubmissionId="f1"), None),
         care_row(201, {"untyped": True}, None),
+        care_row(202, event("", obs=[]), 9),
         care_row(None, event("Check", without_id=1), 7),
         care_row(None, None, None),
         care_row(None, None, None),
@@ -228,6 +243,8 @@ def form_submissions() -> list[dict]:
     return [
         *(submission(n, *each, status="web") for n, each in enumerate(documents, start=1)),
         submission(100, 1, {"head/age": "41", "only in deleted": 1}, deleted_at=day(1)),
+        *(submission(200 + n, None, _ANSWERS, xml=xml) for n, xml in enumerate(_SENT_XML)),
+        submission(210, None, "cut", xml=_SENT_XML[0]),
     ]
 
 

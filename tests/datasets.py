@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import cache
@@ -84,6 +85,26 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame) -> list[str]:
+    """The plan below each shuffle of a frame that hasn't run yet."""
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            found.append(node.toString())
+        waiting += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+def buckets_read(frame) -> set[str]:
+    """The numbers of the buckets whose files are handed to the tasks of a plain scan."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    files = (file for task in scan.inputRDD().partitions() for file in task.files())
+    return {re.search(r"_(\d+)\.c\d+\.", file.toString())[1] for file in files}
+
+
 def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

@@ -99,9 +99,19 @@ def detailed_view(rows):
     return wide_view(rows, groups, ENVELOPE)
 
 
+def observation_cells(row):
+    return {
+        (f"obs.{field}.{attribute}", field): value
+        for observation in objects_in(body(row).get("obs"))
+        for field in [text(observation, NAME) or ""]
+        for attribute, value in observation.items()
+        if attribute != NAME
+    }
+
+
 def type_view(rows):
     top = top_level("obs") if any(map(observation_columns, rows)) else body
-    return wide_view(rows, [top, observation_columns], ENVELOPE)
+    return wide_view(rows, [top, observation_cells], ENVELOPE)
 
 
 def visit_view(rows):
@@ -181,11 +191,17 @@ def event_keys(row):
     return {*top_level("obs")(row), *observation_columns(row)}
 
 
+def view_keys(rows):
+    observed = set(all_keys(map(observation_cells, rows)))
+    top = top_level("obs") if observed else body
+    return observed | {(key,) for key in all_keys(map(top, rows))}
+
+
 def republish_changed_views(tables):
     earlier = grouped(tables.event_docs, event_type)
     for name, rows in grouped_by_known(tables.event_docs + tables.event_feed, event_type).items():
-        before, after = all_keys(map(event_keys, earlier[name])), all_keys(map(event_keys, rows))
-        added = [key for key in after if key not in before]
+        before, after = view_keys(earlier[name]), view_keys(rows)
+        added = [key for key, *_ in sorted(after - before)]
         action = "replaced" if before and added else "unchanged" if before else "created"
         yield name, action, len(before), len(after), ", ".join(added) if added else None
 
@@ -509,3 +525,23 @@ def client_identity_groups(tables):
             merged = groups[row["id"]] | groups[first_holder.setdefault(mark, row["id"])]
             groups.update(dict.fromkeys(merged, merged))
     return [(member, min(group), len(group)) for member, group in groups.items()]
+
+
+def entity_records_by_sql(tables):
+    clients, events = grouped(tables.client_docs, entity), grouped(tables.event_docs, entity)
+    nobody = [{"id": None, "json": None}]
+    for name in set(map(entity, tables.event_feed)) - {None}:
+        for client in clients[name] or nobody:
+            person = [text(body(client), key) for key in ("firstName", "birthdate")]
+            for event in events[name] or nobody:
+                happened = event_type(event), text(body(event), "eventDate")
+                yield name, client["id"], event["id"], *person, *happened
+
+
+def erase_deleted_clients(tables):
+    people = grouped_by_known(tables.client_docs, entity)
+    erased = {name for name, rows in people.items() if not live(rows)}
+    for table in ("client_docs", "event_docs"):
+        for row in getattr(tables, table):
+            is_erased = entity(row) in erased
+            yield table, row["id"], is_erased, *((None,) * 3 if is_erased else whole(row)[1:])

@@ -97,6 +97,13 @@ def scalars(value, path=()):
         yield path, value
 
 
+def all_values(value, path=()):
+    """Every value below a document, with ``*`` in its path for each step into an array."""
+    for step, member in [*as_object(value).items(), *(("*", each) for each in as_array(value))]:
+        yield (*path, step), member
+        yield from all_values(member, (*path, step))
+
+
 def keyed(elements, name_field, prefix):
     return {
         f"{prefix}.{text(element, name_field) or ''}.{attribute}": value
@@ -151,10 +158,13 @@ def final_names(wanted, envelope):
 
 
 def wide_view(rows, groups, envelope):
-    """Column names and each row's cells, where each group maps a row to ``{name: value}``."""
+    """Column names and each row's cells, where each group maps a row to ``{name: value}``.
+
+    A name may also be a tuple that begins with it, for different columns that want one name.
+    """
     members = [[group(row) for row in rows] for group in groups]
     columns = [(per_row, name) for per_row in members for name in all_keys(per_row)]
-    names = final_names([name for _, name in columns], envelope)
+    names = final_names([n if isinstance(n, str) else n[0] for _, n in columns], envelope)
     return names, [[text(per_row[i], name) for per_row, name in columns] for i in range(len(rows))]
 
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import datetime
+from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
 from tests.models.documents import (
     all_keys,
+    all_values,
     as_array,
     as_object,
     body,
     compact,
     filled,
     final_names,
+    grouped,
     grouped_by_known,
     text,
 )
@@ -154,3 +158,30 @@ def stream_split_forms(tables):
         cells = sum(value is not None for row in rows for value in body(row).values())
         last = max(row["date_created"] for row in rows)
         yield form, len(rows), len(all_keys(map(body, rows))), cells, last
+
+
+def _xml_answers(element, path=()):
+    children = [node for node in element.childNodes if node.nodeType == node.ELEMENT_NODE]
+    for child in children:
+        yield from _xml_answers(child, (*path, child.tagName))
+    value = "".join(node.data for node in element.childNodes if isinstance(node, minidom.Text))
+    if path and value and not children:
+        yield "/".join(path), value
+
+
+def recover_answers_from_xml(tables):
+    for row in tables.form_submissions:
+        try:
+            sent = minidom.parseString(row["xml"] or "")
+        except ExpatError:
+            sent = None
+        if sent is None or sent.doctype:
+            yield row["id"], row["xform_id"], "", 0, None, "unreadable"
+            continue
+        members = grouped(all_values(body(row)), lambda each: each[0][-1])
+        answers = grouped(_xml_answers(sent.documentElement), lambda answer: answer[0])
+        for path, own in answers.items():
+            stored = {text(value) for _, value in members[path]} - {None}
+            for number, (_, value) in enumerate(own, start=1):
+                outcome = "confirmed" if value in stored else "differs" if stored else "recovered"
+                yield row["id"], row["xform_id"], path, number, value, outcome

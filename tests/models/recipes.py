@@ -19,7 +19,6 @@ from tests.models.documents import (
     keyed,
     leaves,
     load,
-    nulls_lowest,
     pointer,
     reading,
     text,
@@ -164,7 +163,7 @@ def partition_by_json_field(tables):
 
 def bucket_by_json_field(tables):
     by_entity = grouped(tables.event_docs, care.entity)
-    busiest = min(by_entity, key=lambda e: (-len(by_entity[e]), nulls_lowest(e)), default=None)
+    busiest = min(by_entity.keys() - {None}, key=lambda entity: (-len(by_entity[entity]), entity))
     return [(*care.whole(row), busiest) for row in by_entity[busiest]]
 
 

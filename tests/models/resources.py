@@ -10,6 +10,7 @@ from types import SimpleNamespace
 from tests.models.documents import (
     MALFORMED,
     all_keys,
+    all_values,
     as_array,
     at,
     body,
@@ -322,3 +323,28 @@ def questionnaire_answer_rows(tables):
 
     for row in live(tables, "QuestionnaireResponse"):
         yield from ((row["res_id"], *answer) for answer in answers(body(row), (), []))
+
+
+def _common_type(values):
+    kinds = set(map(kind, values))
+    if kinds == {"number"}:
+        is_whole = all(value == int(value) and -(2**63) <= value < 2**63 for value in values)
+        return "bigint" if is_whole else "double"
+    if kinds == {"object"} and any(values):
+        return "struct"
+    return kinds.pop() if kinds in ({"array"}, {"boolean"}) else "string"
+
+
+def typed_resource_tables(tables):
+    for res_type, rows in grouped(tables.resource_versions, lambda row: row["res_type"]).items():
+        found = grouped((each for row in rows for each in all_values(body(row))), lambda e: e[0])
+        types = {(): "struct"}
+        for path in sorted(found, key=len):
+            if types.get(path[:-1]) in ("struct", "array"):
+                values = [value for _, value in found[path] if value is not None]
+                types[path] = _common_type(values)
+                ends = [None, None]
+                if types[path] in ("bigint", "double"):
+                    ends = [float(min(values)), float(max(values))]
+                chars = sum(map(len, map(text, values))) if types[path] == "string" else None
+                yield res_type, pointer(path), types[path], len(values), *ends, chars

@@ -17,9 +17,17 @@ def test_a_job_stores_its_tables_and_its_result(spark, sample_dir, tmp_path):
     assert spark.read.parquet(result).count() > 0
 
 
-def test_views_go_to_the_chosen_namespace(spark, sample_dir):
-    command_line.main(["client_flat_view", sample_dir, "--namespace", "reports"])
-    assert spark.table("reports.client_view").count() > 0
+@pytest.mark.parametrize(
+    ("job", "view"),
+    [
+        ("client_flat_view", "client_view"),
+        ("one_event_type_view", "event_physical_exam_view"),
+        ("one_form_view", "form_submissions_xform_id_101_view"),
+    ],
+)
+def test_views_go_to_the_chosen_namespace(spark, sample_dir, job, view):
+    command_line.main([job, sample_dir, "--namespace", "reports"])
+    assert spark.table(f"reports.{view}").count() > 0
 
 
 @pytest.mark.parametrize(

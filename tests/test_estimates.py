@@ -22,8 +22,8 @@ from tests.models.documents import body, grouped, leaves, load, pointer, reading
 
 
 @pytest.fixture(scope="module")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def larger_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.1")
 
 
 @pytest.fixture(params=["awkward_dir", "larger_dir"])
@@ -94,6 +94,23 @@ def test_prediction_with_little_to_learn_from(spark, tmp_path, training, expecte
     assert_same_rows(predicted, [(5, "held out", expected, expected and 1.0)])
 
 
+def test_a_rare_mark_counts_among_very_many(spark, tmp_path):
+    common = {"details": {f"key {number}": 0 for number in range(2**18 + 10)}}
+    shapes = [("a", "one"), ("b", "other"), ("a", "one"), ("b", "other")]
+    events = [
+        care_row(number, {"eventType": name, mark: 0, **common})
+        for number, (name, mark) in zip((1, 2, 5, 10), shapes)
+    ]
+    predicted = predict_event_type(spark, add_rows(tmp_path, event_docs=events))
+    assert_same_rows(predicted.select("actual_type", "predicted_type"), ["aa", "bb"])
+
+
+def test_the_renames_in_the_sample_tables_are_proposed(spark, larger_dir):
+    proposed = rows_of(suggest_renamed_keys(spark, larger_dir).select("old_key", "new_key"))
+    assert len(proposed) == 14
+    assert all(new.startswith(old) for old, new in proposed)
+
+
 def test_families_follow_key_sets_and_mostly_match_forms(spark, data_dir):
     shapes = {row["id"]: frozenset(body(row)) for row in python_tables(data_dir).form_submissions}
     got = rows_of(cluster_submission_shapes(spark, data_dir))
@@ -116,6 +133,12 @@ def test_renamed_keys_are_told_from_keys_that_merely_came_and_went(spark, tmp_pa
         ("q7", "roof_material", lambda: chance.choice(["tin", "thatch", "tile"])),
         ("home/built", None, lambda: f"20{chance.randrange(10, 24)}-01-15"),
         (None, "home/area", lambda: str(chance.randrange(200, 900) / 10)),
+        ("health/smokes", None, lambda: chance.choice(["yes", "no"])),
+        (None, "assets/owns_radio", lambda: chance.choice(["yes", "no"])),
+        ("sante/fume", None, lambda: chance.choice(["oui", "non"])),
+        (None, "biens/velo", lambda: chance.choice(["oui", "non"])),
+        ("visit/rating", None, lambda: chance.choice("12345")),
+        (None, "farm/goats", lambda: chance.choice("12345")),
     ]
     rows = []
     for number in range(200):

@@ -159,7 +159,7 @@ def test_names_are_unique_ignoring_case():
     namer = ColumnNamer(["id"])
     wanted = ["A", "ID", "a", "a~2", "id", "json.id", "σ", "ς"]
     given_names = ["A", "json.ID", "a~2", "a~2~2", "json.id~2", "json.id~3", "σ", "ς~2"]
-    assert [namer.assign(name).name for name in wanted] == given_names
+    assert [namer.assign(name) for name in wanted] == given_names
 
 
 def test_a_stored_column_keeps_its_name_when_a_key_arrives_that_sorts_before_it():

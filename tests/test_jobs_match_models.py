@@ -37,6 +37,8 @@ DATA_DEPENDENT = [
     "client_identity_groups",
     "cluster_submission_shapes",
     "entity_lookup_layout",
+    "entity_records_by_sql",
+    "erase_deleted_clients",
     "event_type_layout",
     "event_type_views",
     "flat_table_upsert",
@@ -54,12 +56,15 @@ DATA_DEPENDENT = [
     "stream_flatten_events",
     "stream_key_registry",
     "stream_split_forms",
+    "typed_resource_tables",
 ]
 
 # The jobs that treat hot keys differently once tables are large.
 SALTED_OR_SLICED = [
     "client_event_timeline",
     "client_identity_groups",
+    "entity_records_by_sql",
+    "erase_deleted_clients",
     "events_with_clients",
     "location_hierarchy",
     "observation_patient_as_of",
@@ -67,7 +72,10 @@ SALTED_OR_SLICED = [
     "patient_record_closure",
     "resent_events",
     "resolve_reference",
+    "resource_flat_views",
     "resource_reference_links",
+    "resource_version_changes",
+    "resource_version_intervals",
     "visit_linked_events",
 ]
 

@@ -128,6 +128,18 @@ def test_only_views_with_new_keys_are_republished(spark, events, tmp_path):
     assert_same_rows(spark.table(f"{events.name}_b_view").select("k"), [(None,), ("1",)])
 
 
+def test_a_raw_array_counts_as_a_key_until_it_is_opened(spark, events, tmp_path):
+    observed = [{"formSubmissionField": "kg", "values": []}]
+    reports = [
+        rows_of(republish_event_views(events, insert(events, {"eventType": "a", **more}), tmp_path))
+        for more in ({}, {"obs": []}, {"obs": observed})
+    ]
+    assert reports[1:] == [
+        [("a", "replaced", 1, 2, "obs")],
+        [("a", "replaced", 2, 2, "obs.kg.values")],
+    ]
+
+
 def test_catalog_names_are_safe_distinct_and_stable(spark, awkward_dir):
     first = rows_of(publish_all_to_catalog(spark, awkward_dir, "everything"))
     assert_same_rows(publish_all_to_catalog(spark, awkward_dir, "everything"), first)
@@ -173,9 +185,10 @@ def test_renames_are_followed_to_the_latest_key_but_not_in_circles(spark, tmp_pa
     rows = [submission(number, 7, each) for number, each in enumerate(documents)]
     submissions = SUBMISSIONS.documents(spark, add_rows(tmp_path, form_submissions=rows))
     [merged] = publish_merged_views(submissions, [(7, *pair) for pair in ("ab", "bc", "xy", "yx")])
-    assert merged.view.generated == ["c", "x", "y"]
+    assert merged.view.generated == ["c", "superseded_answers", "x", "y"]
     assert_same_rows(
-        merged.read().select("c", "x", "y"), [("1", "4", None), ("2", None, "5"), ("3", None, None)]
+        merged.read().select(merged.view.generated),
+        [("1", None, "4", None), ("2", None, None, "5"), ("3", '{"a":"0"}', None, None)],
     )
 
 

@@ -14,9 +14,9 @@ from keyloom.forms.views import FORM_VIEWS
 from keyloom.operators.frames import spread
 from keyloom.plans import discovery
 from keyloom.resources.identity import latest_versions
-from keyloom.resources.views import publish_deep_views
+from keyloom.resources.views import publish_deep_views, with_unpacked_bodies
 from keyloom.sources.tables import EVENTS, RESOURCE_VERSIONS, SUBMISSIONS
-from tests.datasets import physical_plan
+from tests.datasets import physical_plan, shuffles
 
 JOBS = find_jobs()
 
@@ -70,6 +70,40 @@ def test_forced_ids_are_not_broadcast_once_they_are_large(spark, as_if_large, sa
     assert parses(encounters.read()) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "event_type_views",
+        "form_views",
+        "form_views_with_overflow",
+        "resource_document_views",
+        "resource_flat_views",
+        "resource_leaf_views",
+        "split_by_form",
+        "split_by_json_field",
+    ],
+)
+def test_every_branch_of_a_fan_out_reads_its_own_folder(spark, sample_dir, name):
+    scans = re.findall(r"FileScan(?!.*forced_ids).*", physical_plan(JOBS[name](spark, sample_dir)))
+    folders = [re.search(r"PartitionFilters: [^\]]*folder#\d+ = ([\w-]+)", scan)[1] for scan in scans]
+    assert len(set(folders)) == len(folders) > 5
+
+
+def test_counting_a_resource_view_needs_no_join(spark, as_if_large, sample_dir):
+    [devices] = publish_deep_views(spark, sample_dir, "Device")
+    assert "Join" not in physical_plan(devices.read().groupBy().count())
+
+
+def test_only_gzipped_bodies_enter_python(spark, sample_dir):
+    plan = physical_plan(with_unpacked_bodies(RESOURCE_VERSIONS.read(spark, sample_dir)))
+    [below_python] = plan.split("ArrowEvalPython")[1:]
+    assert "PushedFilters: [EqualNullSafe(res_encoding,JSONC)]" in below_python
+
+
+def test_bodies_are_shuffled_once_to_be_compared(spark, sample_dir):
+    assert len(shuffles(JOBS["resource_version_changes"](spark, sample_dir))) == 1
+
+
 def test_old_versions_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(latest_versions(RESOURCE_VERSIONS.read(spark, sample_dir)))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -33,6 +33,7 @@ from keyloom.sources.tables import EVENTS, FORCED_IDS, RESOURCE_VERSIONS
 from tests.datasets import (
     add_rows,
     assert_same_rows,
+    buckets_read,
     care_row,
     physical_plan,
     python_tables,
@@ -140,7 +141,10 @@ def test_a_lookup_reads_one_folder_and_a_rerun_replaces_the_table(spark, awkward
         for value, rows in grouped(events, field).items():
             found = layout.lookup(value)
             assert_same_rows(found, [(*care.whole(row), value) for row in rows])
-            assert re.search(r"PartitionFilters: \[[^\]]*\(folder#\d+L? = ", physical_plan(found))
+            if layout is by_type:
+                assert re.search(r"PartitionFilters: [^\]]*\(folder#\d+ = ", physical_plan(found))
+            else:
+                assert len(buckets_read(found)) == 1
 
 
 def test_a_resumed_run_writes_only_unfinished_types(spark, tmp_path):
