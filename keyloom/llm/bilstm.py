@@ -19,7 +19,7 @@ _LEAK = 0.03
 
 @dataclass(frozen=True, eq=False)
 class BiLstmCrf:
-    """The weights. ``gates`` makes input, forget and output gates and the new cell, in that order."""
+    """The weights. ``gates`` gives the input, forget and output gates, and then the new cell."""
 
     embedding: np.ndarray
     gates: np.ndarray

@@ -35,6 +35,7 @@ from keyloom.operators.graph import connected_components
 from keyloom.operators.lookup import lookup_join
 from keyloom.sources.staging import release, stage
 
+_PROBED = "set_id long, size long, probes array<long>"
 _PRODUCT = "row long, reach long, root long"
 
 
@@ -92,8 +93,7 @@ class JaccardJoin:
     def _grouped(self, documents: DataFrame, key: str, text: str, count_links: bool) -> DataFrame:
         texts = documents.select(column(key).alias("key"), _identity(key, text), column(text))
         texts = texts.toDF("key", "identity", "text")
-        described = "set_id long, size long, probes array<long>"
-        rows = stage(unpacked(map_texts(texts, "text", ["key", "identity"], self._probe, described)))
+        rows = stage(unpacked(map_texts(texts, "text", ["key", "identity"], self._probe, _PROBED)))
         sets = stage(
             rows.groupBy("set_id", "size").agg(
                 F.count("*").alias("copies"),
@@ -317,7 +317,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(starts[-1], np.int64)
     padded[ranges(starts[:-1], words.counts)] = words.hashes()
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles, offsets = window_hashes(padded, width)[ranges(starts[:-1], counts)], offsets_of(counts)
+    shingles = window_hashes(padded, width)[ranges(starts[:-1], counts)]
+    offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
     is_new = run_starts(shingles, owners_of(counts))

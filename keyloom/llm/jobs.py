@@ -104,10 +104,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rules or else by the reputation of its host."""
-    pages = read_table(spark, data_dir, "pages")
-    seeds = url_filter.seed_hosts(pages, URL_RULES)
-    reputations = url_filter.host_reputations(url_filter.host_links(spread(pages)), seeds)
-    return url_filter.judge_urls(pages, URL_RULES, reputations)
+    return url_filter.filter_pages(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,15 +60,17 @@ class TrigramModel:
         folder = Location(spark, output_folder(spark, folder)).qualified()
         Location(spark, f"{folder}/settings.json").create_text(json.dumps([shard_size, discounts]))
         chunks = Chunks.of(documents, text, keep=[F.lit(0)])
-        model = cls(WordIds.count(chunks, folder, shard_size), shard_size, discounts)
-        resolved = model.words.resolve(chunks)
+        words = WordIds.count(chunks, folder, shard_size)
+        resolved = words.resolve(chunks)
         release(chunks.rows)
+
+        model = cls(words, shard_size, discounts)
         counted = parcels.send(resolved.select("chunk", "lengths", "ids", "tokens"), model._counts)
         by_shard = parcels.to_everyone(counted, model._shards, columns=4).groupBy("addressee")
         by_shard.applyInArrow(lambda received: model._build(received), "addressee long").count()
         release(resolved)
-        classes = [model.words.class_sizes.tolist(), model.words.class_tokens.tolist()]
-        Location(spark, f"{folder}/words.json").create_text(json.dumps([model.words.shards, classes]))
+        classes = [words.class_sizes.tolist(), words.class_tokens.tolist()]
+        Location(spark, f"{folder}/words.json").create_text(json.dumps([words.shards, classes]))
         return model
 
     @classmethod
@@ -123,7 +125,8 @@ class TrigramModel:
 
     def _heads(self, middle: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Heads are numbered through in the order of their words."""
-        count, sizes, place = self._heads_by_class, self.words.class_sizes, self.words.class_of(middle)
+        count, sizes = self._heads_by_class, self.words.class_sizes
+        place = self.words.class_of(middle)
         shift = offsets_of(count * sizes)[:-1] - offsets_of(sizes)[:-1] * count
         return shift[place] + middle * count[place] + after % count[place]
 
@@ -156,7 +159,8 @@ class TrigramModel:
 
     def _counts(self, chunk: int, *encoded) -> Iterator[Parcel]:
         trigrams = pa.table(self._trigrams(*encoded), ["before", "head", "after"])
-        counted = trigrams.group_by(trigrams.column_names, use_threads=False).aggregate([([], "count_all")])
+        alike = trigrams.group_by(trigrams.column_names, use_threads=False)
+        counted = alike.aggregate([([], "count_all")])
         return self._dealt(chunk, *(values.to_numpy() for values in counted.columns))
 
     def _questions(self, chunk: int, lengths: list[int], *encoded) -> Iterator[Parcel]:
@@ -167,18 +171,15 @@ class TrigramModel:
 
     def _build(self, received: pa.Table) -> pa.Table:
         *trigrams, counts = np.hstack([*map(unpack, received["payload"].to_pylist())])
-        by_class = self.words.class_probabilities()
-        trie = Trie.estimate(
-            trigrams, counts, lambda ids: by_class[self.words.class_of(ids)], self._mass, self.discounts
-        )
+        trie = Trie.estimate(trigrams, counts, self.words.unigram, self._mass, self.discounts)
         parcels.write_arrays(self._file(received["addressee"][0].as_py()), trie.buffers())
         return received.select(["addressee"])[:1]
 
     def _answers(self, shard: int, questions: list) -> Iterator[parcels.Columns]:
         """For each question, the texts of its chunk and what this shard's trigrams cost them."""
         *trigrams, _ = np.hstack(questions)
-        unigram_costs = costs_of(self.words.class_probabilities())[self.words.class_of(trigrams[2])]
-        costs = Trie.from_buffers(parcels.map_arrays(self._file(shard))).costs(trigrams, unigram_costs)
+        trie = Trie.from_buffers(parcels.map_arrays(self._file(shard)))
+        costs = trie.costs(trigrams, costs_of(self.words.unigram(trigrams[2])))
         for *_, texts in questions:
             totals, costs = np.bincount(texts, costs[: len(texts)]), costs[len(texts) :]
             present = np.flatnonzero(np.bincount(texts))

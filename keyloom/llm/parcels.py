@@ -39,7 +39,8 @@ def pack(*columns: np.ndarray) -> bytes:
     pieces = [bytes([len(columns), *widths])]
     for values, width in zip(columns, widths):
         for plane in values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]:
-            pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            pieces.append(stream.compress(plane.tobytes()))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*pieces, stream.flush()])
 
 
@@ -127,8 +128,8 @@ def write_arrays(uri: str, arrays: Columns) -> None:
 def map_arrays(uri: str) -> list[np.ndarray]:
     """The arrays of a file: mapped into memory if its store is mounted, and read otherwise."""
     store, path = _store(uri)
-    opened = pa.memory_map(path) if isinstance(store, LocalFileSystem) else store.open_input_file(path)
-    with opened as source:
+    opened = pa.memory_map if isinstance(store, LocalFileSystem) else store.open_input_file
+    with opened(path) as source:
         return [lists.values.to_numpy() for lists in pa.ipc.open_file(source).get_batch(0).columns]
 
 

@@ -74,8 +74,8 @@ def mask_personal_data(documents: DataFrame, tagger: SpanTagger, text: str = "te
     """
 
     def masked(texts: pa.Array) -> list:
-        _, found = _find(texts, tagger)
-        return [[_mask(each.as_py(), spans) if spans else None for each, spans in zip(texts, found)]]
+        found = zip(texts, _find(texts, tagger)[1])
+        return [[_mask(each.as_py(), spans) if spans else None for each, spans in found]]
 
     rows = map_texts(documents, text, documents.columns, masked, "masked string")
     kept = {name: F.col("kept")[name] for name in documents.columns}

@@ -36,6 +36,7 @@ _HARMLESS_FORMATS = (
     *("9999-99-99", "99/99/9999", "99.99.9999", "99:99:99", "9999-9999", "O-O", "+O", "O O O"),
     *("HHHH", 'W = "HHH"', "W9", "@W", "W.com", "W.W.org/W", "W-W"),
 )
+_SURROUNDINGS = [("", "")] * 6 + [("", mark) for mark in ".,;!"] + ["()", '""', "<>"]
 _FILLER = "Please write to us, or call. The number is below."
 
 
@@ -82,7 +83,7 @@ def _augmented(text: str, random: Random) -> Example:
     form = random.choice(_FORMATS.get(kind, _HARMLESS_FORMATS))
     value = "".join(fills[mark]() if mark in fills else mark for mark in form)
     value = value.upper() if random.random() < 0.1 else value
-    opening, closing = random.choice([("", "")] * 6 + [("", c) for c in ".,;!"] + ["()", '""', "<>"])
+    opening, closing = random.choice(_SURROUNDINGS)
     cut = random.randint(0, max(EXAMPLE_CHARS - len(value) - 4, 0))
     before = f"{text[:cut].rstrip()} {opening}"
     whole = f"{before}{value}{closing} {text[cut:].lstrip()}"[:EXAMPLE_CHARS]

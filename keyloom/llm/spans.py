@@ -17,7 +17,7 @@ def running_sums(numbers: Column) -> Column:
 
     def reach_further(partial: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda value, at: value + F.zeroifnull(F.get(partial, at - reach)))
+        return F.transform(partial, lambda own, at: own + F.zeroifnull(F.get(partial, at - reach)))
 
     steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(numbers), F.lit(1))).cast("int"))
     return F.aggregate(steps, numbers, reach_further)

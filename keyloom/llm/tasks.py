@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -99,13 +100,14 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that don't have it installed."""
-    if spark.sparkContext in _contexts_with_package:
-        return
     package, content = Path(__file__).parents[1], io.BytesIO()
+    # A package that was imported from an archive came with the job, and so is everywhere.
+    if spark.sparkContext in _contexts_with_package or not package.is_dir():
+        return
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    shipped = Location(spark, f"{scratch_folder(spark)}/{package.name}.zip")
+    shipped = Location(spark, f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip")
     shipped.create_bytes(content.getvalue())
     spark.sparkContext.addPyFile(shipped.qualified())
     _contexts_with_package.add(spark.sparkContext)

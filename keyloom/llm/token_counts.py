@@ -111,9 +111,9 @@ def _attribute(vocabulary: Vocabulary, texts: pa.Array, sections: pa.Array, rule
     overlap = np.minimum(token_ends[token], ends[section])
     overlap -= np.maximum(token_starts[token], starts[section])
     gained = np.bincount(section, _shares(token, overlap, rule), len(starts))
+    inside = last_inside - first_inside
     counts = pa.StructArray.from_arrays(
-        [(last_inside - first_inside + gained).astype(float), np.bincount(section, None, len(starts))],
-        ["n_tokens", "n_crossing"],
+        [(inside + gained).astype(float), last - first - inside], ["n_tokens", "n_crossing"]
     )
     return lists(counts, offsets_of(per_text)), np.diff(token_offsets)
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.tasks import Kept, column, packed, unpacked
+from keyloom.operators.frames import spread
 from keyloom.operators.lookup import Salting, lookup_join
-from keyloom.sources.staging import release, stage, stage_observed
+from keyloom.sources.staging import held, release, stage, stage_observed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,7 +27,7 @@ BLOCKED_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra"
 
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
-_CREDITED_HOST = r"(?i)(?:&copy;|©)\s*(?:\d{4}\s+)?([a-z0-9][a-z0-9.-]*\.[a-z]{2,})"
+_PARENT_DOMAIN = r"^[^.]+\.(.+\.[^.\d]+)$"
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,13 @@ def host_of(url: str | Column) -> Column:
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The distinct ``(source, target)`` pairs of different hosts.
 
-    A page refers to the hosts of its absolute links, and to a host that it credits after a
-    copyright sign.
+    A page refers to the hosts of its absolute links. A subdomain also refers to the domain that
+    it is under, and so shares the distrust of a blocked one.
     """
-    targets = (F.regexp_extract_all(column(html), F.lit(p)) for p in (_LINKED_HOST, _CREDITED_HOST))
+    linked = F.regexp_extract_all(F.coalesce(column(html), F.lit("")), F.lit(_LINKED_HOST))
+    parent = F.regexp_extract_all(host_of(url), F.lit(_PARENT_DOMAIN))
     return (
-        pages.select(host_of(url).alias("source"), F.explode(F.array_union(*targets)))
+        pages.select(host_of(url).alias("source"), F.explode_outer(F.array_union(linked, parent)))
         .select("source", _ascii_lower(F.col("col")).alias("target"))
         .where("source != '' AND source != target")
         .distinct()
@@ -101,12 +103,9 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def seed_hosts(
-    pages: DataFrame,
-    rules: Sequence[UrlRule],
-    blocked_words: Sequence[str] = BLOCKED_WORDS,
-    url: str = "url",
+    hosts: DataFrame, rules: Sequence[UrlRule], blocked_words: Sequence[str] = BLOCKED_WORDS
 ) -> DataFrame:
-    """``(host, verdict)`` for hosts with a blocked word in their name or a rule for all paths."""
+    """``(host, verdict)`` for the ``host`` names with a blocked word, or a rule for all paths."""
     host = F.col("host")
     words = "|".join(map(re.escape, blocked_words)) or "(?!)"
     whole_host_rules = sorted(
@@ -116,10 +115,23 @@ def seed_hosts(
         F.when(host.rlike(f"(?<![a-z])(?:{words})(?![a-z])"), BLOCK),
         *(F.when(rule.covers(host), rule.verdict) for rule in whole_host_rules),
     )
-    hosts = pages.select(host_of(url).alias("host")).distinct()
     return hosts.select("host", verdict.alias("verdict")).dropna()
 
 
+def filter_pages(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    url: str = "url",
+    html: str = "html",
+    keep: Kept = ("page_id",),
+) -> DataFrame:
+    """:func:`judge_urls` by the pages' own links, with seeds among all the hosts that they name."""
+    with held(host_links(spread(pages), url, html)) as links:
+        hosts = pages.select(host_of(url).alias("host")).union(links.select("target")).distinct()
+        reputations = host_reputations(links, seed_hosts(hosts, rules))
+    return judge_urls(pages, rules, reputations, url, keep)
+
+
 def host_reputations(
     links: DataFrame,
     seeds: DataFrame,
@@ -162,7 +174,7 @@ def host_reputations(
         scale = total[f"{verdict}_seeds"] / (total[f"{verdict}_rank"] or 1)
         return F.sum(F.when(F.col("verdict") == verdict, F.col("rank") * scale).otherwise(0))
 
-    outweighs = F.col("distrust") >= F.greatest(F.lit(min_distrust), distrust_ratio * F.col("trust"))
+    threshold = F.greatest(F.lit(min_distrust), distrust_ratio * F.col("trust"))
     reputations = stage(
         ranks.groupBy("host")
         .agg(
@@ -170,7 +182,7 @@ def host_reputations(
             scaled(BLOCK).alias("distrust"),
             F.max(F.when(F.col("is_seed"), F.col("verdict") == BLOCK)).alias("blocked"),
         )
-        .withColumn("blocked", F.coalesce("blocked", outweighs))
+        .withColumn("blocked", F.coalesce("blocked", F.col("distrust") >= threshold))
     )
     release(steps, ranks)
     return reputations

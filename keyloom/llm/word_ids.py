@@ -29,6 +29,7 @@ START, UNKNOWN = 0, 1
 # Single words are smoothed by adding this to every count, also that of the unknown word.
 PSEUDOCOUNT = 0.1
 
+_COUNTED = "shard long, words binary, classes array<struct<class long, size long, tokens long>>"
 _END_HASH = 0
 _CHUNK_BYTES = 6 * 2**20
 _CLASSES_PER_DOUBLING = 8
@@ -63,7 +64,7 @@ class Chunks:
 
 @dataclass(frozen=True, eq=False)
 class WordIds:
-    """Where the vocabulary lies, and the first id, the size and the tokens of each class."""
+    """Where the vocabulary lies, and the words and tokens of each class, in order of ids."""
 
     folder: str
     shards: int
@@ -81,10 +82,7 @@ class WordIds:
         counted = stage(
             parcels.to_everyone(sent, shards, columns=2)
             .groupBy("addressee")
-            .applyInArrow(
-                lambda table: _count_shard(table),
-                "shard long, words binary, classes array<struct<class long, size long, tokens long>>",
-            )
+            .applyInArrow(lambda received: _count_shard(received), _COUNTED)
         )
         parts = counted.selectExpr("shard", "inline(classes)")
         classes = sorted(parts.groupBy("class").sum("size", "tokens").collect(), reverse=True)
@@ -130,6 +128,10 @@ class WordIds:
         """The probability of a word of each class, at the mean count of that class."""
         return self.probability(self.class_tokens / self.class_sizes)
 
+    def unigram(self, ids: np.ndarray) -> np.ndarray:
+        """The probability of each word, going by its class."""
+        return self.class_probabilities()[self.class_of(ids)]
+
     def resolve(self, chunks: Chunks) -> DataFrame:
         """Staged ``(chunk, kept, lengths, known, unigram_scores, ids, tokens)``.
 
@@ -159,11 +161,12 @@ class WordIds:
         hashes, ids, counts = parcels.map_arrays(self._file(shard))
         at = pc.index_in(np.concatenate([asked for (asked,) in questions]), pa.array(hashes))
         told = [pc.take(ids, at).fill_null(UNKNOWN), pc.take(counts, at).fill_null(0)]
-        return np.hsplit(np.array(told), np.cumsum([len(asked) for (asked,) in questions[:-1]], dtype=int))
+        return np.hsplit(np.array(told), offsets_of([len(asked) for (asked,) in questions])[1:-1])
 
     def _with_ids(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         ids, counts = np.hstack([*map(unpack, answers.sort_by("sender")["payload"].to_pylist())])
-        (tokens,), offsets = unpack(chunk["tokens"][0].as_py()), offsets_of(chunk["lengths"][0].values)
+        [tokens] = unpack(chunk["tokens"][0].as_py())
+        offsets = offsets_of(chunk["lengths"][0].values)
         scores = np.add.reduceat(np.log10(self.probability(counts))[tokens], offsets[:-1])
         distinct, places = factorized(np.append(ids, START))
         return pa.table(

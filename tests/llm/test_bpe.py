@@ -16,8 +16,9 @@ from keyloom.llm.arrays import lists
 from tests.datasets import assert_same_rows
 from tests.llm.corpus import frame_of, odd_rows
 
-TRICKY = [*"' sltrevmd1!\n\té漢😀\u00a0\u2003\u0085\x1c²", "'ll", "'re", "  ", "<|endoftext|>", "<|end"]
-tricky_texts = st.lists(st.sampled_from([*TRICKY, "oftext|>"]), max_size=12).map("".join)
+TRICKY = [*"' sltrevmd1!\n\té漢😀\u00a0\u2003\u0085\x1c²", "'ll", "'re", "  "]
+SPECIAL = ["<|endoftext|>", "<|end", "oftext|>"]
+tricky_texts = st.lists(st.sampled_from(TRICKY + SPECIAL), max_size=12).map("".join)
 
 
 @settings(max_examples=200, deadline=None)

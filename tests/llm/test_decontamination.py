@@ -53,8 +53,8 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(monkeypatch, l
         for text in range(len(texts))
         for item in range(len(items))
     }
-    found = {}
-    for text, item, _, _, edits in zip(*qgrams.PassageIndex(items, 80, 10, 8).search(pa.array(texts))):
+    found, index = {}, qgrams.PassageIndex(items, 80, 10, 8)
+    for text, item, _, _, edits in zip(*index.search(pa.array(texts))):
         found[text, item] = min(edits, found.get((text, item), edits))
     assert found == {pair: n for pair, n in distances.items() if n <= len(items[pair[1]]) // 10}
     assert 50 < len(found) < len(texts)

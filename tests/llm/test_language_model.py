@@ -70,7 +70,8 @@ def test_parcels_give_back_their_records(records):
 
 def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, tmp_path):
     training = [*((n, prose(n, n % 50)) for n in range(200)), *odd_rows()]
-    texts = [text for _, text in training[180:]] + [prose(n, n % 7) + " new" for n in range(500, 550)]
+    texts = [text for _, text in training[180:]]
+    texts += [prose(n, n % 7) + " new" for n in range(500, 550)]
     folder = str(tmp_path / "with space")
     TrigramModel.train(frame_of(spark, training), folder, DISCOUNTS, shard_size=8000)
     model, plain = TrigramModel.load(spark, folder), PlainModel(text for _, text in training)

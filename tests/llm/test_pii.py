@@ -61,7 +61,8 @@ def test_long_runs_take_the_patterns_no_long_time():
 
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
-    model = BiLstmCrf(*(3 * each.astype(float) for each in astuple(BiLstmCrf.untrained(5, 3, 2, 3, 0))))
+    weights = astuple(BiLstmCrf.untrained(symbols=5, tags=3, width=2, hidden=3, seed=0))
+    model = BiLstmCrf(*(3 * each.astype(float) for each in weights))
     symbols, tags = random.integers(5, size=(6, 4)), random.integers(3, size=(6, 4))
     loss, gradients = model.gradients(symbols, tags, leak=0)
     for field, gradient in zip(fields(model), gradients, strict=True):
@@ -110,7 +111,7 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_other_numbers_alone(spark, t
         "card 4242 4242 4242 4241 and id 900-12-3456.": "card [CARD] and id [SSN].",
         "both +15550104477@example.com at once": "both [EMAIL] at once",
     }
-    clean = ["Version 2.0 of 2024-03-01 costs $1,250.99.", 'key = "%040x"' % Random(1).getrandbits(160)]
+    clean = ["Version 2.0 of 2024-03-01 costs $1,250.99.", f"key {Random(1).getrandbits(160):x}"]
     unchanged = [*enumerate(clean, 10), *odd_rows()]
     documents = frame_of(spark, [*enumerate(masks), *unchanged])
 

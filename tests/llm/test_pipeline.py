@@ -11,7 +11,7 @@ ITEM = prose(50, 40)
 
 
 def data_dir(spark, folder, texts, items):
-    rows = [(key, text, None, "site", text and len(text)) for key, text in texts]
+    rows = [(key, text, None, "site", len(text or "")) for key, text in texts]
     frame_of(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     frame_of(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

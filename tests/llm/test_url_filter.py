@@ -7,20 +7,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from keyloom.llm.url_filter import (
-    ALLOW,
-    BLOCK,
-    UrlRule,
-    host_links,
-    host_reputations,
-    judge_urls,
-    seed_hosts,
-)
+from keyloom.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_pages, host_reputations
 from tests.datasets import assert_same_rows
 from tests.llm.corpus import frame_of
 
 PAGES = "page_id long, url string, html string"
-RULES = [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "example.org", "/es/"), UrlRule(ALLOW, "test", "/ok")]
+RULES = [
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(ALLOW, "test", "/ok"),
+]
 
 
 def pagerank(links, seeds, size, damping):
@@ -34,8 +30,7 @@ def pagerank(links, seeds, size, damping):
 
 
 def judged(spark, rows):
-    pages = frame_of(spark, rows, PAGES)
-    return judge_urls(pages, RULES, host_reputations(host_links(pages), seed_hosts(pages, RULES)))
+    return filter_pages(frame_of(spark, rows, PAGES), RULES)
 
 
 def test_trust_flows_along_links_and_distrust_against_them(spark, as_if_large):
@@ -63,12 +58,14 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
         "news.test": "<a href='http://big-casino.test?story'>",
         "library.org": '<a href="http://news.test/a"> <a href="/local">',
         "apart.test": None,
+        "sub.farm.test": None,
+        "seller.test": '<a href="http://uncrawled-pills.test">',
     }
     rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(links.items())]
     found = judged(spark, [*rows, (9, "http://farm.test/ok/1", "")])
     assert_same_rows(
         found.where("verdict = 'block'").select("host"),
-        [("big-casino.test",), ("farm.test",), ("feeder.test",)],
+        [(f"{name}.test",) for name in ("big-casino", "farm", "feeder", "sub.farm", "seller")],
     )
 
 
