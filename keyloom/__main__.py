@@ -14,9 +14,14 @@ from keyloom.session import build_session
 
 Job = Callable[..., DataFrame]
 
-JOB_PACKAGES = [
-    f"keyloom.{name}" for name in ("care", "forms", "inventory", "recipes", "resources", "streaming")
-]
+JOB_PACKAGES = (
+    "keyloom.care",
+    "keyloom.forms",
+    "keyloom.inventory",
+    "keyloom.recipes",
+    "keyloom.resources",
+    "keyloom.streaming",
+)
 
 
 def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:

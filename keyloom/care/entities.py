@@ -32,7 +32,9 @@ class EntityViews:
     hot_entities: Sequence[str]
 
     @classmethod
-    def publish(cls, spark: SparkSession, data_dir: str, folder: str, namespace: str) -> EntityViews:
+    def publish(
+        cls, spark: SparkSession, data_dir: str, folder: str, namespace: str
+    ) -> EntityViews:
         """Store both tables by entity in ``folder``, replacing earlier ones, and publish them."""
 
         def stored(source: DocumentSource) -> tuple[Published, list]:
@@ -68,9 +70,8 @@ class EntityViews:
         if self.hot_entities:
             hot = events.where(is_hot).join(stage(people.where(is_hot)), "entity_id")
             records = records.unionByName(hot)
-        return records.select(
-            "entity_id", "client_id", "event_id", "first_name", "birthdate", "event_type", "event_date"
-        )
+        ids = "entity_id", "client_id", "event_id"
+        return records.select(*ids, "first_name", "birthdate", "event_type", "event_date")
 
 
 def entity_records_by_sql(

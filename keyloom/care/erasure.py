@@ -112,5 +112,5 @@ def erase_deleted_clients(
     copies.load_once(data_dir)
     copies.publish(namespace)
     if left_over := copies.erase():
-        warnings.warn(f"Erased rows may remain in folders of earlier runs: {left_over}", stacklevel=2)
+        warnings.warn(f"Earlier runs' folders may hold erased rows: {left_over}", stacklevel=2)
     return copies.rows()

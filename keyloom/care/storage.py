@@ -36,7 +36,7 @@ DELIVERY_PROBLEM = (
 
 
 class EventStore:
-    """The stored events, one row per id, with the ``action`` that sets each apart from the start."""
+    """The stored events, one row per id, and each row's ``action`` since the first copy."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/events", "id", EVENT_RANK)

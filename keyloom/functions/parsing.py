@@ -91,7 +91,8 @@ def payload_problem(text: str) -> str:
     """
     found = Json("_payload")
     refused = f"if({_is_too_large(text)}, 'too_large', 'malformed')"
-    problem = f"if({text} IS NULL OR {found.is_object()}, NULL, coalesce({found.kind()}, {refused}))"
+    is_fine = f"{text} IS NULL OR {found.is_object()}"
+    problem = f"if({is_fine}, NULL, coalesce({found.kind()}, {refused}))"
     return let(found.root, parse_structure(text).root, problem)
 
 

@@ -7,6 +7,7 @@ partners are copied to meet them. The sample decides how evenly work is spread,
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ MIN_ROWS = 20_000
 _SAMPLE_ROWS = 200_000
 _MIN_HOT_SHARE = 0.001
 _SALTS_PER_TASK = 4
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Salting:
         """``rows`` joined to a ``lookup`` that has at most one row per key."""
         if not self.hot_keys:
             return rows.join(lookup, key, how)
-        salted = rows.selectExpr("*", f"{self.salt(identifier(key), '*')} AS _salt")
+        hashable = (identifier(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+        salted = rows.selectExpr("*", f"{self.salt(identifier(key), ', '.join(hashable))} AS _salt")
         copies = lookup.selectExpr("*", f"explode({self.all_salts(identifier(key))}) AS _salt")
         return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

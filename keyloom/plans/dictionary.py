@@ -20,6 +20,7 @@ from keyloom.sources.staging import stage
 
 # Stands for the document type in names, until each row puts in its own.
 _ANY_TYPE = "\N{OBJECT REPLACEMENT CHARACTER}"
+_WANTED = "view_name string, place array<int>, wanted_name string, path array<string>, key string"
 
 
 def column_dictionary(table: DocumentTable, *specs: ViewSpec) -> DataFrame:
@@ -66,10 +67,9 @@ def _columns_of(table: DocumentTable, spec: ViewSpec, groups: list, keys: DataFr
             if (replaced := group.replaces(paths)) is not None:
                 opened.append(having.selectExpr("view_name", literal(replaced)))
 
-    schema = "view_name string, place array<int>, wanted_name string, path array<string>, key string"
     hidden = stacked(table.spark, opened, "view_name string, key string")
     shown = (
-        stacked(table.spark, wanted, schema)
+        stacked(table.spark, wanted, _WANTED)
         .join(hidden.distinct(), ["view_name", "key"], "anti")
         .repartition("view_name")
         .distinct()

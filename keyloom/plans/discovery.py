@@ -91,7 +91,8 @@ def collect_keys(keys: DataFrame, max_keys: int = MAX_KEYS) -> list[Row]:
     """All rows of a key set whose first column is the type; an error if a type has too many."""
     doc_type = keys[0]
     place = F.row_number().over(Window.partitionBy(doc_type).orderBy(doc_type))
-    rows = keys.withColumn("_place", place).where(f"_place <= {max_keys + 1}").drop("_place").collect()
+    bounded = keys.withColumn("_place", place).where(f"_place <= {max_keys + 1}")
+    rows = bounded.drop("_place").collect()
     for crowded, count in Counter(row[0] for row in rows).most_common(1):
         if count > max_keys:
             raise TooManyKeys(

@@ -199,7 +199,9 @@ class StoredTable(Output):
         if not folders:
             return empty_frame(self.spark, self.schema())
         read = self.spark.read.schema(self.schema()).parquet
-        return union_all(map(read, folders)) if self.manifest.get("partition_by") else read(*folders)
+        if self.manifest.get("partition_by"):
+            return union_all(map(read, folders))
+        return read(*folders)
 
     def _query(self) -> str:
         """:meth:`read` as SQL that a catalog view can hold."""

@@ -85,7 +85,8 @@ def test_forced_ids_are_not_broadcast_once_they_are_large(spark, as_if_large, sa
 )
 def test_every_branch_of_a_fan_out_reads_its_own_folder(spark, sample_dir, name):
     scans = re.findall(r"FileScan(?!.*forced_ids).*", physical_plan(JOBS[name](spark, sample_dir)))
-    folders = [re.search(r"PartitionFilters: [^\]]*folder#\d+ = ([\w-]+)", scan)[1] for scan in scans]
+    pruned = re.compile(r"PartitionFilters: [^\]]*folder#\d+ = ([\w-]+)")
+    folders = [pruned.search(scan)[1] for scan in scans]
     assert len(set(folders)) == len(folders) > 5
 
 
