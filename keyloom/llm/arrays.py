@@ -63,6 +63,13 @@ def factorized(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], places
 
 
+def distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """:func:`factorized` for pairs of integers that fit in 63 bits together."""
+    bits = int(other.max(initial=0)).bit_length()
+    pairs, places = factorized(one << bits | other)
+    return (pairs >> bits, pairs & (1 << bits) - 1), places
+
+
 def weighted_slices(weights: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices that weigh less than ``limit`` without their last element."""
     starts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // limit)).tolist()

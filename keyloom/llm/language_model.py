@@ -12,18 +12,26 @@ own, so the model still adds up to one.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import parcels
-from keyloom.llm.arrays import factorized, offsets_of, owners_of, scrambled, sorting_order
+from keyloom.llm.arrays import (
+    distinct_pairs,
+    factorized,
+    offsets_of,
+    owners_of,
+    scrambled,
+    sorting_order,
+)
 from keyloom.llm.ngram_trie import COST_STEP, Trie, costs_of
-from keyloom.llm.parcels import Parcel, unpack
+from keyloom.llm.parcels import Columns, unpack
+from keyloom.llm.shared_arrays import map_arrays, write_arrays
 from keyloom.llm.tasks import Kept, unpacked
 from keyloom.llm.word_ids import START, UNKNOWN, Chunks, WordIds
 from keyloom.sources.files import Location, output_folder
@@ -65,9 +73,10 @@ class TrigramModel:
         release(chunks.rows)
 
         model = cls(words, shard_size, discounts)
-        counted = parcels.send(resolved.select("chunk", "lengths", "ids", "tokens"), model._counts)
-        by_shard = parcels.to_everyone(counted, model._shards, columns=4).groupBy("addressee")
-        by_shard.applyInArrow(lambda received: model._build(received), "addressee long").count()
+        encoded = resolved.select("lengths", "ids", "tokens")
+        counted = parcels.send(encoded, model._counts, model._shards)
+        by_shard = parcels.to_everyone(counted, model._shards, columns=5).groupBy("address")
+        by_shard.applyInArrow(lambda own: model._build(own), "address long").count()
         release(resolved)
         classes = [words.class_sizes.tolist(), words.class_tokens.tolist()]
         Location(spark, f"{folder}/words.json").create_text(json.dumps([words.shards, classes]))
@@ -94,10 +103,11 @@ class TrigramModel:
         chunks = Chunks.of(documents, text, keep)
         resolved = self.words.resolve(chunks)
         release(chunks.rows)
-        asked = parcels.send(resolved.select("chunk", "lengths", "ids", "tokens"), self._questions)
+        encoded = resolved.select("chunk", "lengths", "ids", "tokens")
+        asked = parcels.send(encoded, self._questions, self._shards)
         costs = (
-            parcels.ask(asked, self._answers)
-            .groupBy("addressee")
+            parcels.forward(asked, self._answers, chunks.count)
+            .groupBy("address")
             .applyInArrow(lambda answers: _total_costs(answers), "chunk long, costs array<long>")
         )
         scores = stage(
@@ -150,43 +160,42 @@ class TrigramModel:
         before[firsts] = START
         return before, self._heads(middle, after), after
 
-    def _dealt(self, chunk: int, *columns: np.ndarray) -> Iterator[Parcel]:
+    def _dealt(self, *columns: np.ndarray) -> Columns:
         """Records that begin with a trigram, by shard. Ordered by head, they compress better."""
         heads, places = factorized(columns[1])
         shards = scrambled(heads) % self._shards
         order = sorting_order((shards * len(heads) + np.arange(len(heads)))[places])
-        return parcels.addressed(chunk, shards[places[order]], [each[order] for each in columns])
+        return shards[places[order]], *(values[order] for values in columns)
 
-    def _counts(self, chunk: int, *encoded) -> Iterator[Parcel]:
+    def _counts(self, *encoded) -> Columns:
         trigrams = pa.table(self._trigrams(*encoded), ["before", "head", "after"])
         alike = trigrams.group_by(trigrams.column_names, use_threads=False)
         counted = alike.aggregate([([], "count_all")])
-        return self._dealt(chunk, *(values.to_numpy() for values in counted.columns))
+        return self._dealt(*(values.to_numpy() for values in counted.columns))
 
-    def _questions(self, chunk: int, lengths: list[int], *encoded) -> Iterator[Parcel]:
-        return self._dealt(chunk, *self._trigrams(lengths, *encoded), owners_of(lengths))
+    def _questions(self, chunk: int, lengths: list[int], *encoded) -> Columns:
+        *trigrams, texts = self._dealt(*self._trigrams(lengths, *encoded), owners_of(lengths))
+        return *trigrams, np.full_like(texts, chunk), texts
 
     def _file(self, shard: int) -> str:
         return f"{self.words.folder}/trie-{shard}.arrow"
 
-    def _build(self, received: pa.Table) -> pa.Table:
-        *trigrams, counts = np.hstack([*map(unpack, received["payload"].to_pylist())])
+    def _build(self, own: pa.Table) -> pa.Table:
+        *trigrams, counts = parcels.received(own)
         trie = Trie.estimate(trigrams, counts, self.words.unigram, self._mass, self.discounts)
-        parcels.write_arrays(self._file(received["addressee"][0].as_py()), trie.buffers())
-        return received.select(["addressee"])[:1]
+        write_arrays(self._file(own["address"][0].as_py()), trie.buffers())
+        return own.select(["address"])[:1]
 
-    def _answers(self, shard: int, questions: list) -> Iterator[parcels.Columns]:
-        """For each question, the texts of its chunk and what this shard's trigrams cost them."""
-        *trigrams, _ = np.hstack(questions)
-        trie = Trie.from_buffers(parcels.map_arrays(self._file(shard)))
+    def _answers(self, questions: np.ndarray) -> Columns:
+        """``(chunk, text, cost)``: what some trigrams of one shard cost each text."""
+        shard, *trigrams, chunk, text = questions
+        trie = Trie.from_buffers(map_arrays(self._file(shard[0])))
         costs = trie.costs(trigrams, costs_of(self.words.unigram(trigrams[2])))
-        for *_, texts in questions:
-            totals, costs = np.bincount(texts, costs[: len(texts)]), costs[len(texts) :]
-            present = np.flatnonzero(np.bincount(texts))
-            yield np.diff(present, prepend=0), totals[present].astype(np.int64)
+        chunks = pc.dictionary_encode(chunk)
+        (chunk, text), places = distinct_pairs(chunks.indices.to_numpy().astype(np.int64), text)
+        return chunks.dictionary.to_numpy()[chunk], text, np.bincount(places, costs).astype(int)
 
 
 def _total_costs(answers: pa.Table) -> pa.Table:
-    gaps, costs = zip(*map(unpack, answers["payload"].to_pylist()))
-    totals = np.bincount(np.concatenate([*map(np.cumsum, gaps)]), np.concatenate(costs))
-    return pa.table({"chunk": answers["addressee"][:1], "costs": [totals.astype(np.int64)]})
+    totals = np.bincount(*parcels.received(answers)).astype(np.int64)
+    return pa.table({"chunk": answers["address"][:1], "costs": [totals]})

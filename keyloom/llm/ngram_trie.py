@@ -20,7 +20,7 @@ from itertools import batched
 
 import numpy as np
 
-from keyloom.llm.arrays import factorized, offsets_of, run_starts
+from keyloom.llm.arrays import distinct_pairs, factorized, offsets_of, run_starts
 from keyloom.llm.elias_fano import EliasFano, PackedIntegers
 
 COST_STEP = 1 / 32
@@ -52,7 +52,7 @@ class Level:
     def find(self, parents: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The position of each parent's child with that key; -1 if none, or if either is -1."""
         asked = np.flatnonzero((parents >= 0) & (keys >= 0))
-        (parent, key), question = _distinct_pairs(parents[asked], keys[asked])
+        (parent, key), question = distinct_pairs(parents[asked], keys[asked])
         wanted = self.keys[self.pointers[parent]] + key + 1
         at = np.minimum(self.keys.successors(wanted), self.pointers[parent + 1])
         found = np.full(len(parents), -1)
@@ -88,9 +88,9 @@ class Trie:
         """
         before, head, after = trigrams
         heads, head = factorized(head)
-        (follower_head, follower_word), follower = _distinct_pairs(head, after)
-        (context_head, context_word), context = _distinct_pairs(head, before)
-        (trigram_context, trigram_follower), trigram = _distinct_pairs(context, follower)
+        (follower_head, follower_word), follower = distinct_pairs(head, after)
+        (context_head, context_word), context = distinct_pairs(head, before)
+        (trigram_context, trigram_follower), trigram = distinct_pairs(context, follower)
 
         share = mass(heads)[follower_head]
         own, head_backoff = _discounted(follower_head, follower, counts, discounts[0])
@@ -145,12 +145,6 @@ def costs_of(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / -COST_STEP).astype(np.int64)
 
 
-def _distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[tuple, np.ndarray]:
-    bits = int(other.max(initial=0)).bit_length()
-    pairs, places = factorized(one << bits | other)
-    return (pairs >> bits, pairs & (1 << bits) - 1), places
-
-
 def _discounted(
     parents: np.ndarray, children: np.ndarray, counts: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:

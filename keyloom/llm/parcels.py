@@ -1,141 +1,128 @@
-"""Moving many small records through a shuffle, and keeping arrays in shared files.
+"""Shuffling very many small records.
 
-A Spark row per token would be several times the size of the text. A *parcel* is one row with all
-records that a sender has for one addressee, as compressed columns.
+A Spark row per token would be several times the size of the text. A *parcel* is one row with many
+records that go the same way, as compressed columns of integers, of which the first is the address.
+A task splits its records a bounded number of ways, so parcels stay full however many addresses
+there are; beyond that number they are split further after another shuffle.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
-from urllib.parse import quote
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import run_starts
+from keyloom.llm.arrays import run_starts, scrambled, sorting_order
 
-PARCELS = "addressee long, sender long, payload binary"
+MAX_FAN_OUT = 512
 
-Parcel = tuple[int, int, bytes]
 Columns = Sequence[np.ndarray]
 
-_ARROW_PARCELS = pa.schema({"addressee": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
-_BYTES_AT_ONCE = 6 * 2**20
+_PARCELS = "address long, payload binary"
+_ARROW_PARCELS = pa.schema({"address": pa.int64(), "payload": pa.binary()})
+_RECORDS_AT_ONCE = 2**20
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of integers, compressed byte plane by byte plane."""
-    widths = [
-        8 if values.min(initial=0) < 0 else (int(values.max(initial=1)).bit_length() + 7) // 8
-        for values in columns
-    ]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
-    pieces = [bytes([len(columns), *widths])]
-    for values, width in zip(columns, widths):
-        for plane in values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]:
+    """Equally long columns, each less its least value, compressed byte plane by byte plane."""
+    ends = [(int(each.min()), int(each.max())) if len(each) else (0, 0) for each in columns]
+    layout = [(least, ((most - least).bit_length() + 7) // 8) for least, most in ends]
+    size = len(columns[0]) * sum(width for _, width in layout)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size)
+    pieces = [np.array([(len(columns[0]), len(columns)), *layout], "<i8").tobytes()]
+    for values, (least, width) in zip(columns, layout):
+        for plane in np.subtract(values, least, dtype="<i8").view("u1").reshape(-1, 8).T[:width]:
             pieces.append(stream.compress(plane.tobytes()))
             pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*pieces, stream.flush()])
 
 
-def unpack(payload: bytes) -> np.ndarray:
-    """The columns that :func:`pack` was given, as the rows of an array."""
-    widths = payload[1 : 1 + payload[0]]
-    planes = np.frombuffer(zstandard.decompress(payload[1 + len(widths) :]), np.uint8)
-    planes = planes.reshape(sum(widths), -1)
-    columns = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((values, byte) for values, width in zip(columns, widths) for byte in range(width))
-    for (values, byte), plane in zip(places, planes):
-        values[:, byte] = plane
-    return columns.view("<i8")[..., 0]
+def unpack(*payloads: bytes) -> np.ndarray:
+    """The columns that :func:`pack` was given, one payload after another, as rows of an array."""
+    unpacked = []
+    for payload in payloads:
+        length, count = np.frombuffer(payload, "<i8", 2)
+        layout = np.frombuffer(payload, "<i8", 2 * count, offset=16).reshape(-1, 2)
+        planes = np.frombuffer(zstandard.decompress(payload[16 + layout.nbytes :]), np.uint8)
+        columns = np.zeros((count, length, 8), np.uint8)
+        places = [own[:, byte] for own, (_, width) in zip(columns, layout) for byte in range(width)]
+        for place, plane in zip(places, planes.reshape(len(places), length)):
+            place[:] = plane
+        unpacked.append(columns.view("<i8")[..., 0] + layout[:, :1])
+    return np.hstack(unpacked)
 
 
-def addressed(sender: int, addressees: np.ndarray, columns: Columns) -> Iterator[Parcel]:
-    """Records as parcels; they come ordered by addressee."""
-    starts = np.flatnonzero(run_starts(addressees)).tolist()
-    for start, end in pairwise([*starts, len(addressees)]):
-        yield int(addressees[start]), sender, pack(*(values[start:end] for values in columns))
+def received(parcels: pa.Table) -> np.ndarray:
+    """The records of the parcels for one address, without that address."""
+    return unpack(*parcels["payload"].to_pylist())[1:]
 
 
-def send(rows: DataFrame, parcels_of: Callable[..., Iterable[Parcel]]) -> DataFrame:
-    """The parcels that a function makes from the values of each of some large rows."""
+def send(rows: DataFrame, records_of: Callable[..., Columns], addresses: int) -> DataFrame:
+    """Parcels of the records that a function makes from the values of each of some large rows."""
+    return _routed(rows, lambda values: (records_of(*row) for row in values), addresses)
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in values_by_row(batches):
-            yield _batch(parcels_of(*row))
 
-    return rows.mapInArrow(apply, PARCELS)
-
-
-def to_everyone(parcels: DataFrame, addressees: int, columns: int) -> DataFrame:
-    """``parcels`` and an empty one for each addressee, so that none goes without."""
-    empty = F.lit(pack(*np.empty((columns, 0), np.int64)))
-    return parcels.union(parcels.sparkSession.range(addressees).select("id", "id", empty))
-
-
-def ask(
-    questions: DataFrame, answer: Callable[[int, list[Columns]], Iterable[Columns]]
+def forward(
+    parcels: DataFrame, convert: Callable[[np.ndarray], Columns], addresses: int
 ) -> DataFrame:
-    """A parcel back to the sender of each question.
+    """Parcels of what ``convert`` makes of a bounded number of one address's records at a time.
 
-    ``answer`` gets an addressee and a bounded number of its questions, and gives an answer for
-    each. Spark may share out the questions of a busy addressee over several tasks.
+    Spark may share out the records of a busy address over several tasks.
     """
-
-    def reply(addressee: int, waiting: list[Parcel]) -> pa.RecordBatch:
-        answers = answer(addressee, [unpack(payload) for _, _, payload in waiting])
-        return _batch((asked[1], addressee, pack(*told)) for asked, told in zip(waiting, answers))
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for addressee, parcels in groupby(values_by_row(batches), key=lambda parcel: parcel[0]):
-            waiting, size = [], 0
-            for parcel in parcels:
-                if size > _BYTES_AT_ONCE:
-                    yield reply(addressee, waiting)
-                    waiting, size = [], 0
-                waiting.append(parcel)
-                size += zstandard.frame_content_size(parcel[2][1 + parcel[2][0] :])
-            yield reply(addressee, waiting)
-
-    ordered = questions.hint("rebalance", "addressee").sortWithinPartitions("addressee")
-    return ordered.mapInArrow(apply, PARCELS)
+    return _routed(_by_address(parcels), lambda rows: map(convert, _gathered(rows)), addresses)
 
 
-def values_by_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples of Python values."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
-
-
-def write_arrays(uri: str, arrays: Columns) -> None:
-    """Store arrays in a file that appears whole or not at all, so a task may be run again."""
-    store, path = _store(uri)
-    columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-    batch = pa.record_batch(columns, [str(place) for place in range(len(columns))])
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-        writer.write(batch)
-    store.move(draft, path)
-
-
-def map_arrays(uri: str) -> list[np.ndarray]:
-    """The arrays of a file: mapped into memory if its store is mounted, and read otherwise."""
-    store, path = _store(uri)
-    opened = pa.memory_map if isinstance(store, LocalFileSystem) else store.open_input_file
-    with opened(path) as source:
-        return [lists.values.to_numpy() for lists in pa.ipc.open_file(source).get_batch(0).columns]
-
-
-def _store(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
+def to_everyone(parcels: DataFrame, addresses: int, columns: int) -> DataFrame:
+    """``parcels`` and an empty one for each address from 0 on, so that none goes without."""
+    empty = F.lit(pack(*np.empty((columns, 0), np.int64)))
+    return parcels.union(parcels.sparkSession.range(addresses).select("id", empty))
 
 
-def _batch(parcels: Iterable[Parcel]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(_ARROW_PARCELS)))
+def _routed(
+    rows: DataFrame,
+    records_of: Callable[[Iterable[tuple]], Iterable[Columns]],
+    addresses: int,
+    lanes_before: int = 1,
+) -> DataFrame:
+    lanes = lanes_before * MAX_FAN_OUT
+    is_last_leg = addresses <= lanes
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = ([cell.as_py() for cell in row] for each in batches for row in zip(*each.columns))
+        for records in records_of(values):
+            yield _parcels(records[0] if is_last_leg else scrambled(records[0]) % lanes, records)
+
+    sent = rows.mapInArrow(split, _PARCELS)
+    return sent if is_last_leg else _routed(_by_address(sent), _gathered, addresses, lanes)
+
+
+def _parcels(ways: np.ndarray, records: Columns) -> pa.RecordBatch:
+    if (ways[1:] < ways[:-1]).any():
+        order = sorting_order(ways)
+        ways, records = ways[order], [values[order] for values in records]
+    starts = np.flatnonzero(run_starts(ways))
+    parts = (slice(*ends) for ends in pairwise([*starts, len(ways)]))
+    payloads = [pack(*(values[part] for values in records)) for part in parts]
+    return pa.record_batch([ways[starts], payloads], schema=_ARROW_PARCELS)
+
+
+def _by_address(parcels: DataFrame) -> DataFrame:
+    return parcels.hint("rebalance", "address").sortWithinPartitions("address")
+
+
+def _gathered(parcels: Iterable[tuple]) -> Iterator[np.ndarray]:
+    for _, own in groupby(parcels, key=itemgetter(0)):
+        waiting, records = [], 0
+        for _, payload in own:
+            if records > _RECORDS_AT_ONCE:
+                yield unpack(*waiting)
+                waiting, records = [], 0
+            waiting.append(payload)
+            records += int.from_bytes(payload[:8], "little")
+        yield unpack(*waiting)

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from keyloom.llm import parcels
 from keyloom.llm.arrays import factorized, lists, offsets_of, ranges, sorting_order, sums
 from keyloom.llm.parcels import pack, unpack
+from keyloom.llm.shared_arrays import map_arrays, write_arrays
 from keyloom.llm.tasks import Kept, bounded_slices, kept_and_text, ship_package
 from keyloom.llm.words import Words
 from keyloom.sources.staging import release, stage, stage_observed
@@ -40,8 +41,8 @@ class Chunks:
     """Staged texts, some MB to a row. Each row numbers its own distinct words."""
 
     rows: DataFrame
+    count: int
     texts: int
-    tokens: int
     words: int
 
     @classmethod
@@ -55,8 +56,8 @@ class Chunks:
             texts.mapInArrow(_tokenize, StructType([kept, *StructType.fromDDL(made)])).withColumn(
                 "chunk", F.monotonically_increasing_id()
             ),
+            count=F.count("*"),
             texts=F.expr("zeroifnull(sum(size(lengths)))"),
-            tokens=F.expr("zeroifnull(sum(aggregate(lengths, 0L, (sum, each) -> sum + each)))"),
             words=F.expr("zeroifnull(sum(n_words))"),
         )
         return cls(rows, **totals)
@@ -76,13 +77,12 @@ class WordIds:
         """Count all words of ``chunks``, and store them with their ids in ``folder``."""
         shards = chunks.words // shard_size + 1
         sent = parcels.send(
-            chunks.rows.select("chunk", "words"),
-            lambda chunk, words: _by_shard(chunk, unpack(words), shards),
+            chunks.rows.select("words"), lambda words: _sharded(shards, *unpack(words)), shards
         )
         counted = stage(
-            parcels.to_everyone(sent, shards, columns=2)
-            .groupBy("addressee")
-            .applyInArrow(lambda received: _count_shard(received), _COUNTED)
+            parcels.to_everyone(sent, shards, columns=3)
+            .groupBy("address")
+            .applyInArrow(lambda own: _count_shard(own), _COUNTED)
         )
         parts = counted.selectExpr("shard", "inline(classes)")
         classes = sorted(parts.groupBy("class").sum("size", "tokens").collect(), reverse=True)
@@ -97,16 +97,8 @@ class WordIds:
             .agg(F.sort_array(F.collect_list("place")).alias("places"))
         )
 
-        def store(shard: int, words: bytes, places: list | None) -> tuple:
-            hashes, counts = unpack(words)
-            firsts = np.array([class_start[each] + before for each, before in places or ()], int)
-            _, class_of = factorized(_classes(counts))
-            ids = np.empty_like(counts)
-            ids[sorting_order(class_of)] = ranges(firsts, np.bincount(class_of))
-            parcels.write_arrays(vocabulary._file(shard), [hashes, ids, counts])
-            return ()
-
-        parcels.send(counted.drop("classes").join(places, "shard", "left"), store).count()
+        by_shard = counted.drop("classes").join(places, "shard", "left").groupBy("shard")
+        by_shard.applyInArrow(lambda own: vocabulary._store(own, class_start), "shard long").count()
         release(counted)
         return vocabulary
 
@@ -137,17 +129,14 @@ class WordIds:
 
         ``tokens`` are places in ``ids``, which ascend from :data:`START`.
         """
-        questions = parcels.send(
-            chunks.rows.select("chunk", "words"),
-            lambda chunk, words: _by_shard(chunk, unpack(words)[:1], self.shards),
-        )
-        answers = parcels.ask(questions, self._look_up)
+        questions = parcels.send(chunks.rows.select("chunk", "words"), self._questions, self.shards)
+        answers = parcels.forward(questions, self._answers, chunks.count)
         carried = [chunks.rows.schema[name] for name in ("chunk", "kept", "lengths")]
         made = "known array<long>, unigram_scores array<double>, ids binary, tokens binary"
         return stage(
             chunks.rows.drop("words", "n_words")
             .groupBy("chunk")
-            .cogroup(answers.groupBy("addressee"))
+            .cogroup(answers.groupBy("address"))
             .applyInArrow(
                 lambda chunk, told: self._with_ids(chunk, told),
                 StructType([*carried, *StructType.fromDDL(made)]),
@@ -157,14 +146,30 @@ class WordIds:
     def _file(self, shard: int) -> str:
         return f"{self.folder}/words-{shard}.arrow"
 
-    def _look_up(self, shard: int, questions: list) -> Iterator[parcels.Columns]:
-        hashes, ids, counts = parcels.map_arrays(self._file(shard))
-        at = pc.index_in(np.concatenate([asked for (asked,) in questions]), pa.array(hashes))
-        told = [pc.take(ids, at).fill_null(UNKNOWN), pc.take(counts, at).fill_null(0)]
-        return np.hsplit(np.array(told), offsets_of([len(asked) for (asked,) in questions])[1:-1])
+    def _store(self, shard: pa.Table, class_start: dict[int, int]) -> pa.Table:
+        [(number, words, places)] = (row.values() for row in shard.to_pylist())
+        hashes, counts = unpack(words)
+        firsts = np.array([class_start[each] + before for each, before in places or ()], int)
+        _, class_of = factorized(_classes(counts))
+        ids = np.empty_like(counts)
+        ids[sorting_order(class_of)] = ranges(firsts, np.bincount(class_of))
+        write_arrays(self._file(number), [hashes, ids, counts])
+        return shard.select(["shard"])
+
+    def _questions(self, chunk: int, words: bytes) -> parcels.Columns:
+        hashes, _ = unpack(words)
+        return _sharded(self.shards, hashes, np.full_like(hashes, chunk), np.arange(len(hashes)))
+
+    def _answers(self, questions: np.ndarray) -> parcels.Columns:
+        shard, asked, chunk, place = questions
+        hashes, ids, counts = map_arrays(self._file(shard[0]))
+        at = pc.index_in(asked, pa.array(hashes))
+        told = pc.take(ids, at).fill_null(UNKNOWN), pc.take(counts, at).fill_null(0)
+        return chunk, place, *(values.to_numpy() for values in told)
 
     def _with_ids(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, counts = np.hstack([*map(unpack, answers.sort_by("sender")["payload"].to_pylist())])
+        told = parcels.received(answers)
+        _, ids, counts = told[:, sorting_order(told[0])]
         [tokens] = unpack(chunk["tokens"][0].as_py())
         offsets = offsets_of(chunk["lengths"][0].values)
         scores = np.add.reduceat(np.log10(self.probability(counts))[tokens], offsets[:-1])
@@ -197,17 +202,17 @@ def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _by_shard(chunk: int, words: np.ndarray, shards: int) -> Iterator[parcels.Parcel]:
+def _sharded(shards: int, hashes: np.ndarray, *others: np.ndarray) -> parcels.Columns:
     """A shard is a range of hashes, so words in order of their hashes are in order of shards."""
-    return parcels.addressed(chunk, ((words[0] >> 32) + 2**31) * shards >> 32, words)
+    return ((hashes >> 32) + 2**31) * shards >> 32, hashes, *others
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(2 ** np.arange(0, 63, 1 / _CLASSES_PER_DOUBLING), counts + 0.5)
 
 
-def _count_shard(received: pa.Table) -> pa.Table:
-    hashes, counts = np.hstack([*map(unpack, received["payload"].to_pylist())])
+def _count_shard(own: pa.Table) -> pa.Table:
+    hashes, counts = parcels.received(own)
     hashes, places = np.unique(hashes, return_inverse=True)
     counts = np.bincount(places, counts).astype(np.int64)
     classes, class_of = factorized(_classes(counts))
@@ -217,7 +222,7 @@ def _count_shard(received: pa.Table) -> pa.Table:
     )
     return pa.table(
         {
-            "shard": received["addressee"][:1],
+            "shard": own["address"][:1],
             "words": [pack(hashes, counts)],
             "classes": lists(summary, np.array([0, len(summary)])),
         }

@@ -15,6 +15,7 @@ from keyloom.llm import parcels
 from keyloom.llm.elias_fano import EliasFano
 from keyloom.llm.language_model import TrigramModel
 from keyloom.llm.ngram_trie import COST_STEP
+from tests.datasets import assert_same_rows, rows_of
 from tests.llm.corpus import frame_of, odd_rows, prose, words_of
 
 END, DISCOUNTS = " end", (0.7, 0.85)
@@ -96,12 +97,18 @@ def test_probabilities_add_up_to_one_also_after_words_that_are_split(spark, as_i
         total = 0
         for after in outcomes:
             head = model._heads(np.array([middle]), np.array([after]))
-            [(shard, _, question)] = model._dealt(0, np.array([before]), head, *np.c_[[after, 0]])
-            [(_, cost)] = model._answers(shard, [parcels.unpack(question)])
+            *_, cost = model._answers(model._dealt(*np.c_[[before, head[0], after, 0, 0]]))
             total += 10 ** (-cost[0] * COST_STEP)
         assert total == pytest.approx(1, abs=0.05)
 
 
+def test_scores_are_the_same_when_parcels_take_several_legs(spark, monkeypatch):
+    documents = frame_of(spark, [(n, prose(n, 30)) for n in range(40)])
+    direct = rows_of(TrigramModel.train(documents, shard_size=200).score(documents))
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    assert_same_rows(TrigramModel.train(documents, shard_size=200).score(documents), direct)
+
+
 def test_repeated_rows_are_scored_alike_and_empty_tables_work(spark):
     model = TrigramModel.train(frame_of(spark, []))
     assert model.score(frame_of(spark, [])).collect() == []
