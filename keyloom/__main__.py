@@ -76,7 +76,8 @@ def main(
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     needed = [each.name for each in signature.parameters.values() if each.default is each.empty]
-    return needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    fits = needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    return fits and not function.__name__.startswith("_")
 
 
 def _summary(job: Job) -> str:

@@ -1,29 +1,33 @@
 """Respelling the numbers of a JSON text so that Spark keeps every digit and prints no exponent.
 
 Spark reads a number as a double if it has an exponent or more than 38 digits. Moving the decimal
-point makes most of them exact decimals. The few that no decimal can hold are put in quotes.
+point makes most of them exact decimals. The few that no decimal can hold are put in quotes, and
+may be marked so that the quotes can be taken off again once they are printed.
 """
 
 from __future__ import annotations
 
+import re
+
 from keyloom.functions.quoting import let, literal
 
+# A code point that Unicode sets aside for such uses inside a program.
+LONG_NUMBER_MARK = "\ufdd0"
+
 _DECIMAL_DIGITS = 38
 
 _MAY_BE_INEXACT = literal(
     rf'\d(?:[eE][-+]?\d++\s*+(?:[,}}\]]|\z)|(?<![\d."]\d)[\d.]{{{_DECIMAL_DIGITS}}})'
 )
-_STRING_NUMBER_OR_REST = literal(
-    r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++(?:\s*+:)?|[^-+.\deE"]++'
-)
+_STRING_NUMBER_OR_REST = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++(?:\s*+:)?|[^-+.\deE"]++')
 _MANTISSA = r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?"
 _NUMBER = literal(rf"{_MANTISSA}(?:[eE]([-+]?)0*(\d{{1,5}}))?\z")
 # Written out, such a number would take more than 100 KB, so it stays as it is spelt.
 _VAST_NUMBER = literal(rf"{_MANTISSA}[eE][-+]?\d+\z")
 
 
-def with_exact_numbers(text: str, mark: str = "") -> str:
-    """SQL for ``text`` with its numbers in plain form; quoted ones begin with ``mark``."""
+def with_exact_numbers(text: str, marked: bool = False) -> str:
+    """SQL for ``text`` with its numbers in plain form, and the longest in quotes."""
     sign, whole, fraction, exponent_sign, exponent = (f"_number[{i}]" for i in range(5))
     shift = f"int(concat({exponent_sign}, '0', {exponent}))"
     padding = f"repeat('0', abs({shift}) + 1)"
@@ -36,7 +40,7 @@ def with_exact_numbers(text: str, mark: str = "") -> str:
         f"concat({sign}, {shortest})",
     )
     too_long = literal(rf"^-?(?:0\.)?+(?:\d\.?){{{_DECIMAL_DIGITS + 1}}}.*")
-    quoted = literal(f'"{mark}$0"')
+    quoted = literal(f'"{LONG_NUMBER_MARK}$0"' if marked else '"$0"')
     rewrite = (
         f"if(_token RLIKE {_NUMBER}, regexp_replace({plain}, {too_long}, {quoted}),"
         f" regexp_replace(_token, {_VAST_NUMBER}, {quoted}))"
@@ -44,3 +48,15 @@ def with_exact_numbers(text: str, mark: str = "") -> str:
     tokens = f"regexp_extract_all({text}, {_STRING_NUMBER_OR_REST}, 0)"
     rewritten = f"array_join(transform({tokens}, _token -> {rewrite}), '')"
     return f"if({text} RLIKE {_MAY_BE_INEXACT}, {rewritten}, {text})"
+
+
+def unmarked(printed: str, quote: str = '"') -> str:
+    """SQL for JSON text with its marked numbers out of their quotes."""
+    marked = f"{re.escape(quote)}{LONG_NUMBER_MARK}([-+.0-9eE]+){re.escape(quote)}"
+    return f"regexp_replace({printed}, {literal(marked)}, '$1')"
+
+
+def unmarked_record(record: str) -> str:
+    """SQL for a struct as JSON, without marks in its texts and in the JSON text that they hold."""
+    inside_cells = unmarked(f"to_json({record})", quote='\\"')
+    return f"regexp_replace({inside_cells}, '(?<=\"){LONG_NUMBER_MARK}(?=-?[0-9])', '')"

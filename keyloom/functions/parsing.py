@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 
-from keyloom.functions.numbers import with_exact_numbers
+from keyloom.functions.numbers import LONG_NUMBER_MARK, unmarked, unmarked_record, with_exact_numbers
 from keyloom.functions.quoting import let, literal
 from keyloom.functions.variants import Json
 
@@ -25,7 +25,6 @@ _WIDER_LIMITS = (
     f"map('maxStringLen', '{2**30}', 'maxNumLen', '{2**30}', 'maxNestingDepth', '{MAX_DEPTH + 1}',"
     " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
-_LONG_NUMBER = "\ufdd0"
 
 
 def parse(text: str) -> Json:
@@ -53,8 +52,7 @@ def parse_structure(text: str) -> Json:
 
 def canonical(text: str) -> str:
     """The JSON in ``text`` in compact form, with sorted keys and plain numbers of any length."""
-    printed = parse_structure(with_exact_numbers(text, mark=_LONG_NUMBER)).compact()
-    return f"""regexp_replace({printed}, '"{_LONG_NUMBER}([-+.0-9eE]+)"', '$1')"""
+    return unmarked(parse_structure(with_exact_numbers(text, marked=True)).compact())
 
 
 def parse_as(text: str, as_type: str) -> str:
@@ -64,8 +62,11 @@ def parse_as(text: str, as_type: str) -> str:
     rows whose result shows something that looks like a double.
     """
     suspect = f"CAST(_part AS string) RLIKE {literal(_PRINTED_DOUBLE)}"
-    checked = f"if({suspect}, {parse(text).cast(as_type)}, _part)"
-    return let("_part", parse_structure(text).cast(as_type), checked)
+    is_marked = f"contains(CAST(_exact AS string), '{LONG_NUMBER_MARK}')"
+    restored = parse_structure(unmarked_record("struct(_exact AS it)")).child("it").cast(as_type)
+    exact = parse_structure(with_exact_numbers(text, marked=True)).cast(as_type)
+    reread = let("_exact", exact, f"if({is_marked}, {restored}, _exact)")
+    return let("_part", parse_structure(text).cast(as_type), f"if({suspect}, {reread}, _part)")
 
 
 def may_show_double(text: str) -> bool:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from keyloom.functions.parsing import parse
+from keyloom.functions.numbers import LONG_NUMBER_MARK, unmarked_record, with_exact_numbers
+from keyloom.functions.parsing import parse, parse_structure
 from keyloom.functions.quoting import identifier
 from keyloom.functions.shredding import Shred, disjoint_layers
 from keyloom.functions.variants import Json, KeyPath
@@ -34,10 +35,7 @@ def parse_step(payload: str, where: str | None = None) -> str:
     Without a test it is a plain expression, which reads of the envelope alone skip. With one it is
     a generator, since Spark would copy the parse into an ordinary filter and so run it twice.
     """
-    parsed = parse(identifier(payload)).root
-    if where:
-        parsed = f"explode(filter(array({parsed}), {DOCUMENT.root} -> {where}))"
-    return f"{parsed} AS {DOCUMENT.root}"
+    return _document_step(parse(identifier(payload)), where)
 
 
 def parsed_having(rows: DataFrame, payload: str, /, **required: str) -> DataFrame:
@@ -48,8 +46,13 @@ def parsed_having(rows: DataFrame, payload: str, /, **required: str) -> DataFram
     return parsed.selectExpr("*", *(f"{text} AS {name}" for name, text in texts.items()))
 
 
-def column_steps(envelope: Sequence[str], columns: Sequence[ViewColumn]) -> list[list[str]]:
-    """Two select lists over :data:`DOCUMENT`: a few wide casts, and the columns taken from them."""
+def column_steps(
+    envelope: Sequence[str], payload: str, columns: Sequence[ViewColumn], where: str | None = None
+) -> list[list[str]]:
+    """Select lists that parse the payload, make a few wide casts, and take the columns from them.
+
+    ``where`` is a test on :data:`DOCUMENT`, as for :func:`parse_step`.
+    """
     paths_by_root: dict[str, list[KeyPath]] = {}
     for column in columns:
         if isinstance(column.value, Json):
@@ -59,22 +62,39 @@ def column_steps(envelope: Sequence[str], columns: Sequence[ViewColumn]) -> list
     fields: dict[Json | str, str] = {}
     for root, paths in paths_by_root.items():
         for layer in disjoint_layers(paths):
-            shred, name = Shred(dict.fromkeys(layer, "string")), f"_cast{len(casts)}"
-            casts.append(f"{shred.numbered(Json(root).cast(shred.keyed_type))} AS {name}")
-            fields.update({Json(root, path): shred.field(name, path) for path in layer})
+            shred, number = Shred(dict.fromkeys(layer, "string")), len(casts)
+            casts.append(f"{shred.numbered(Json(root).cast(shred.keyed_type))} AS _cast{number}")
+            fields |= {Json(root, path): shred.field(f"_cells{number}", path) for path in layer}
 
     generated = [
         f"{fields.get(column.value, column.value)} AS {identifier(column.name)}"
         for column in columns
     ]
-    return [["*", *casts], [*map(identifier, envelope), *generated]]
+    # Long numbers are marked only if all that reads the document is a cast, which can be mended.
+    marked = not any(isinstance(c.value, str) and DOCUMENT.root in c.value for c in columns)
+    mended = [
+        f"if(_is_marked, from_json({unmarked_record(f'_cast{n}')}, typeof(_cast{n})), _cast{n})"
+        f" AS _cells{n}"
+        for n in range(len(casts))
+    ]
+    return [
+        ["*", f"{with_exact_numbers(identifier(payload), marked)} AS _exact"],
+        ["*", _document_step(parse_structure("_exact"), where)],
+        ["*", f"contains(_exact, '{LONG_NUMBER_MARK}') AS _is_marked", *casts],
+        ["*", *mended],
+        [*map(identifier, envelope), *generated],
+    ]
 
 
 def project(
     rows: DataFrame, envelope: Sequence[str], payload: str, columns: Sequence[ViewColumn]
 ) -> DataFrame:
     """The envelope and the given columns of a batch or streaming DataFrame."""
-    rows = rows.selectExpr("*", parse_step(payload))
-    for step in column_steps(envelope, columns):
+    for step in column_steps(envelope, payload, columns):
         rows = rows.selectExpr(*step)
     return rows
+
+
+def _document_step(parsed: Json, where: str | None) -> str:
+    tested = f"explode(filter(array({parsed.root}), {DOCUMENT.root} -> {where}))"
+    return f"{tested if where else parsed.root} AS {DOCUMENT.root}"

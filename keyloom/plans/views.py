@@ -11,7 +11,7 @@ from keyloom.functions.variants import KeyPath
 from keyloom.plans.discovery import KeySets, discover
 from keyloom.plans.groups import TopLevel
 from keyloom.plans.naming import ColumnNamer
-from keyloom.plans.projection import DOCUMENT, ViewColumn, column_steps, parse_step
+from keyloom.plans.projection import DOCUMENT, ViewColumn, column_steps
 from keyloom.plans.specs import ViewSpec
 from keyloom.sources.documents import DocType, DocumentTable
 
@@ -66,13 +66,11 @@ def define_view(
 ) -> View:
     """The view of one type, or of all rows, given the paths of each of the spec's groups."""
     columns = _name_columns(table, spec, doc_type, paths)
-    if doc_type is None:
-        sql = f"SELECT *, {parse_step(table.payload)} FROM {table.relation}"
-    else:
-        parsed = parse_step(table.payload, where=table.split.document_filter(DOCUMENT, doc_type))
-        scan_filter = table.split.scan_filter(identifier(table.payload), doc_type)
-        sql = f"SELECT *, {parsed} FROM {table.relation} WHERE {scan_filter}"
-    for step in column_steps(table.envelope, columns):
+    sql, where = f"SELECT * FROM {table.relation}", None
+    if doc_type is not None:
+        sql += f" WHERE {table.split.scan_filter(identifier(table.payload), doc_type)}"
+        where = table.split.document_filter(DOCUMENT, doc_type)
+    for step in column_steps(table.envelope, table.payload, columns, where):
         sql = f"SELECT {', '.join(step)} FROM ({sql})"
 
     name = spec.name.format(table=table.name, split=table.split and table.split.name, type=doc_type)

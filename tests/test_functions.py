@@ -22,7 +22,9 @@ from keyloom.functions.scalars import utc_time
 from keyloom.functions.shredding import Shred, disjoint_layers
 from keyloom.functions.trees import DECODED_SCALARS, LEAF_PATHS, SCALARS, nested_document
 from keyloom.operators.frames import small_frame
+from keyloom.operators.records import field_text
 from keyloom.operators.unfold import leaf_paths, unfold
+from keyloom.plans.flatten import flatten
 from tests import awkward
 from tests.datasets import assert_same_rows
 from tests.models import documents as model
@@ -134,9 +136,12 @@ def test_numbers_print_plain_and_lose_no_digit(spark, read):
     assert evaluate(spark, read, [f'{{"n": {n}}}' for n in numbers]) == list(numbers.values())
 
 
-def test_long_numbers_stay_numbers_in_canonical_form(spark):
-    [printed] = evaluate(spark, canonical("json"), ['{"b": [1e40, "1e40"], "a": -0.0e0}'])
-    assert printed == '{"a":0,"b":[1' + "0" * 40 + ',"1e40"]}'
+def test_long_numbers_stay_numbers_inside_json_text(spark):
+    long = "1" + "0" * 40
+    payload, array = f'{{"b": [1e40, "{long}"], "a": -0.0e0, "c": 1e40}}', f'[{long},"{long}"]'
+    assert evaluate(spark, canonical("json"), [payload]) == [f'{{"a":0,"b":{array},"c":{long}}}']
+    assert evaluate(spark, field_text("json", "b"), [payload]) == [array]
+    assert_same_rows(flatten(frame_of(spark, [payload]), ["id"], "json"), [(0, "0", array, long)])
 
 
 def test_long_strings_and_deep_nesting_are_not_malformed(spark):
