@@ -2,6 +2,7 @@
 
 from keyloom.operators.records import Field, with_fields
 from keyloom.plans.catalog import Published, ViewCatalog, publish
+from keyloom.plans.dictionary import column_dictionary
 from keyloom.plans.discovery import TooManyKeys, discover
 from keyloom.plans.flatten import flatten, flatten_by_type
 from keyloom.plans.groups import (
@@ -40,6 +41,7 @@ __all__ = [
     "ViewSpec",
     "WholeDocument",
     "build_session",
+    "column_dictionary",
     "detailed_view",
     "discover",
     "flatten",

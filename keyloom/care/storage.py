@@ -91,7 +91,8 @@ class FlatEventStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Flatten and write the usable feed rows that outrank the stored row, and no others."""
-        with held(self.table.winners(feed.where(f"{DELIVERY_PROBLEM} IS NULL"))) as winners:
+        usable = feed.where(f"{DELIVERY_PROBLEM} IS NULL")
+        with held(self.table.winners(usable).drop("rival")) as winners:
             if not winners.isEmpty():
                 self._store(winners)
 

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # There is a sketch per column, and past this many groups Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Plain SQL then sees files that other programs add within a minute; by default it never does.
+    "spark.sql.metadataCacheTTLSeconds": "60",
     "spark.ui.enabled": "false",
 }
 
