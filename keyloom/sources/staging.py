@@ -53,7 +53,7 @@ def release(*frames: DataFrame) -> None:
             folder.remove()
 
 
-def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and also gives aggregates that are taken while the rows are written."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
