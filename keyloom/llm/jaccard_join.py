@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import flattened, lists, offsets_of, owners_of, ranges, run_starts, sums
@@ -33,10 +33,12 @@ from keyloom.llm.tasks import column, map_texts, packed, unpacked
 from keyloom.llm.words import Words, window_hashes
 from keyloom.operators.graph import connected_components
 from keyloom.operators.lookup import lookup_join
-from keyloom.sources.staging import release, stage
+from keyloom.sources.staging import release, stage, stage_observed
 
 _PROBED = "set_id long, size long, probes array<long>"
 _PRODUCT = "row long, reach long, root long"
+_PRODUCTS_PER_TASK = 4
+_FEWEST_BLOCK_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -162,9 +164,10 @@ class JaccardJoin:
         return members
 
     def _blocked(self, members: DataFrame) -> DataFrame:
-        """The matrix, ``(row, size, shared, weight, leader, part)``; the last two name a block.
+        """The matrix, ``(row, size, shared, weight, leader, part, block)``.
 
-        A row's leader is the lowest row whose prefix meets its own.
+        A row follows the lowest row whose prefix meets its own, and the one that this follows is
+        its leader. The rows of a leader are cut into parts, each of which is a block.
         """
         rows = stage(
             members.groupBy("row", "size").agg(
@@ -172,19 +175,28 @@ class JaccardJoin:
             )
         )
         prefixes = rows.select("row", "size", self._prefix_shingles())
-        lowest = prefixes.groupBy("shingle").agg(F.min("row").alias("leader"))
-        led = stage(
+        lowest = prefixes.groupBy("shingle").agg(F.min("row").alias("followed"))
+        following = stage(
             lookup_join(prefixes, shingle=lowest)
             .groupBy("row", "size")
-            .agg(F.min("leader").alias("leader"))
+            .agg(F.min("followed").alias("followed"))
         )
-        blocks = F.greatest(F.count("*") / self.block_rows, F.sum("size") / self.block_entries)
-        parts = led.groupBy("leader").agg(F.ceil(blocks).alias("parts"))
+        further = following.selectExpr("row AS followed", "followed AS leader")
+        led, seen = stage_observed(lookup_join(following, followed=further), rows=F.count("*"))
+        parts = led.groupBy("leader").agg(self._parts(members.sparkSession, seen["rows"]))
         placed = lookup_join(led, leader=parts).selectExpr("row", "leader", "pmod(row, parts) part")
         matrix = stage(rows.join(placed, "row").withColumn("block", F.xxhash64("leader", "part")))
-        release(rows, led)
+        release(rows, following, led)
         return matrix
 
+    def _parts(self, spark: SparkSession, all_rows: int) -> Column:
+        """Enough blocks to keep each bounded, and to spread a hot leader's products over tasks."""
+        rows, tasks = F.count("*"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bounded = F.greatest(rows / self.block_rows, F.sum("size") / self.block_entries)
+        products = _PRODUCTS_PER_TASK * tasks * rows / max(all_rows, 1)
+        spread = F.least(F.sqrt(2 * products), rows / _FEWEST_BLOCK_ROWS)
+        return F.ceil(F.greatest(bounded, spread)).alias("parts")
+
     def _all_products(self, matrix: DataFrame) -> DataFrame:
         postings = self._postings(matrix)
         pairs = self._meeting(postings, postings, "one.block < other.block OR one.rows > 1")
