@@ -69,7 +69,8 @@ class JaccardJoin:
         Repeated rows and keys are rows like any other.
 
         Counting links takes every product within a group of different texts, so the work grows
-        with the square of such a group's blocks. :meth:`deduplicate` needs only a few of them.
+        with the square of such a group's blocks. :meth:`deduplicate` skips the products of blocks
+        that are already connected.
         """
         grouped = self._grouped(documents, key, text, count_links=True)
         return grouped.select(F.col("key").alias(key), "n_shingles", "component_id", "n_links")
@@ -213,22 +214,25 @@ class JaccardJoin:
             "explode(array(block, xxhash64(leader, greatest(part - 1, 0)))) AS other",
         )
         near = self._multiplied(matrix, neighbours.distinct())
-        postings = stage(self._postings(_with_components(matrix, near), "component"))
+        only = F.expr("if(min(component) = max(component), min(component), NULL) AS component")
+        postings = stage(self._postings(_with_components(matrix, near), only))
         largest = (
             postings.groupBy("shingle", "component")
-            .count()
+            .agg(F.count("component").alias("blocks"))
             .groupBy("shingle")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+            .agg(F.max(F.struct("blocks", "component"))["component"].alias("largest"))
         )
-        outsiders = lookup_join(postings, shingle=largest).where("component != largest")
-        pairs = self._meeting(outsiders, postings, "one.component != other.component")
+        outsiders = lookup_join(postings, shingle=largest).where("(component = largest) IS NOT TRUE")
+        differ = "one.block != other.block AND (one.component = other.component) IS NOT TRUE"
+        pairs = self._meeting(outsiders, postings, differ)
         return near.union(self._multiplied(matrix, pairs))
 
-    def _postings(self, matrix: DataFrame, *also_by: str) -> DataFrame:
+    def _postings(self, matrix: DataFrame, *aggregates: Column) -> DataFrame:
         return (
-            matrix.select("block", *also_by, "size", self._prefix_shingles())
-            .groupBy("shingle", "block", *also_by)
+            matrix.select("*", self._prefix_shingles())
+            .groupBy("shingle", "block")
             .agg(
+                *aggregates,
                 F.count("*").alias("rows"),
                 F.min("size").alias("smallest"),
                 F.max("size").alias("biggest"),
