@@ -96,14 +96,17 @@ class JaccardJoin:
     def _grouped(self, documents: DataFrame, key: str, text: str, count_links: bool) -> DataFrame:
         texts = documents.select(column(key).alias("key"), _identity(key, text), column(text))
         texts = texts.toDF("key", "identity", "text")
-        rows = stage(unpacked(map_texts(texts, "text", ["key", "identity"], self._probe, _PROBED)))
+        probed = stage(map_texts(texts, "text", ["key", "identity"], self._probe, _PROBED))
+        rows = stage(unpacked(probed.drop("probes")))
         sets = stage(
             rows.groupBy("set_id", "size").agg(
                 F.count("*").alias("copies"),
                 F.min(F.expr("struct(key IS NULL AS no_key, key, identity)")).alias("first"),
             )
         )
-        members = self._shared_shingles(texts, self._suspects(rows, sets))
+        suspects = stage(self._suspects(probed, sets))
+        release(probed)
+        members = self._shared_shingles(texts, suspects)
         matrix = self._blocked(members)
         products = self._all_products(matrix) if count_links else self._needed_products(matrix)
         linked = self._linked_sets(members, matrix, products)
@@ -114,7 +117,7 @@ class JaccardJoin:
             "coalesce(n_links, copies - 1) AS n_links",
         )
         grouped = stage(
-            lookup_join(rows.drop("probes"), set_id=outcomes).selectExpr(
+            lookup_join(rows, set_id=outcomes).selectExpr(
                 "key",
                 "identity",
                 "size AS n_shingles",
@@ -124,13 +127,13 @@ class JaccardJoin:
                 "group_rows",
             )
         )
-        release(rows, sets, members, matrix, products)
+        release(rows, sets, suspects, members, matrix, products)
         return grouped
 
-    def _suspects(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    def _suspects(self, probed: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets that the first bound doesn't rule out, judging by their probes alone."""
         unshared = (
-            rows.select("set_id", F.explode("probes").alias("shingle"))
+            probed.select("set_id", F.explode("probes").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("highest"))
             .where("set_id = highest")
