@@ -89,9 +89,11 @@ class JaccardJoin:
             .distinct()
         )
         rows = documents.select(packed(documents.columns), _identity(key, text))
-        marked = rows.join(surplus, "identity", "left")
-        firsts = marked.where("is_first").dropDuplicates(["is_first", "identity"])
-        return unpacked(marked.where("is_first IS NULL").union(firsts).select("kept"))
+        marked = rows.join(surplus.hint("shuffle_hash"), "identity", "left")
+        # Grouped by the join's own key, a much-repeated row could not be split over tasks.
+        firsts = marked.where("is_first").selectExpr("kept", "~identity AS copy_of")
+        once = firsts.dropDuplicates(["copy_of"]).select("kept")
+        return unpacked(marked.where("is_first IS NULL").select("kept").union(once))
 
     def _grouped(self, documents: DataFrame, key: str, text: str, count_links: bool) -> DataFrame:
         texts = documents.select(column(key).alias("key"), _identity(key, text), column(text))
@@ -147,7 +149,7 @@ class JaccardJoin:
     def _shared_shingles(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         """Each suspect's ``shared`` shingles, rarest first, and the ``row`` that stands for it."""
         chosen = suspects.select("set_id", "copies", "first", "first.identity")
-        examples = texts.join(chosen, "identity").dropDuplicates(["set_id"])
+        examples = texts.join(chosen.hint("shuffle_hash"), "identity").dropDuplicates(["set_id"])
         carried = ["set_id", "copies", "first"]
         sets = stage(
             unpacked(map_texts(examples, "text", carried, self._shingle, "shingles array<long>"))
