@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.arrays import offsets_of, owners_of, ranges, run_starts, scrambled, sums
 from keyloom.llm.tasks import Kept, column, map_texts, packed, unpacked
 from keyloom.llm.words import WORD_PATTERN, Words, window_hashes
-from keyloom.operators.lookup import lookup_join
+from keyloom.operators.lookup import Salting, lookup_join
 from keyloom.sources.staging import stage
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -37,6 +37,9 @@ RULES = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
 }
 
+MAX_HOST_RATE = 0.6
+
+_FAILS_NO_RULE = "size(failed_rules) = 0"
 # The prior counts as this many documents at least, and at most.
 _PRIOR_STRENGTH = (2.0, 1000.0)
 
@@ -74,7 +77,7 @@ def judge_by_host(
     documents: DataFrame,
     host: str | Column = "source",
     rules: Mapping[str, str] = RULES,
-    max_host_rate: float = 0.6,
+    max_host_rate: float = MAX_HOST_RATE,
     text: str = "text",
     keep: Kept = ("doc_id",),
 ) -> DataFrame:
@@ -87,25 +90,36 @@ def judge_by_host(
     A null text has no words. Rows without a host are judged by the rules alone. Repeated rows are
     all counted and all returned, and an empty table gives an empty result.
     """
-    schema = ", ".join(f"{name} long" for name in MEASURES)
-    carried = [packed(keep), column(host).cast("string").alias("host")]
-    failed = [F.when(F.expr(condition), name) for name, condition in rules.items()]
-    measured = stage(
-        map_texts(documents, text, carried, _measure, schema).select(
-            "kept.*", *MEASURES, F.array_compact(F.array(*failed)).alias("failed_rules")
-        )
-    )
+    measured = stage(_measured(documents, host, rules, text, keep))
     judged = lookup_join(measured, host=host_verdicts(measured, max_host_rate)).selectExpr(
         "kept",
         *MEASURES,
         "failed_rules",
         "host_rate",
         "host_blocked IS TRUE AS host_blocked",
-        "size(failed_rules) = 0 AND host_blocked IS NOT TRUE AS accepted",
+        f"{_FAILS_NO_RULE} AND host_blocked IS NOT TRUE AS accepted",
     )
     return unpacked(judged)
 
 
+def accepted_documents(
+    documents: DataFrame,
+    host: str | Column = "source",
+    rules: Mapping[str, str] = RULES,
+    max_host_rate: float = MAX_HOST_RATE,
+    text: str = "text",
+) -> DataFrame:
+    """The whole rows that :func:`judge_by_host` accepts.
+
+    Texts are measured twice, which costs less than storing them while their hosts are judged.
+    """
+    verdicts = host_verdicts(_measured(documents, host, rules, text, [F.lit(0)]), max_host_rate)
+    blocked = stage(verdicts.where("host_blocked").select("host"))
+    passing = _measured(documents, host, rules, text, documents.columns).where(_FAILS_NO_RULE)
+    salting = Salting.of(documents, column(host).cast("string"))
+    return unpacked(salting.join(passing, blocked, "host", "anti").select("kept"))
+
+
 def host_verdicts(documents: DataFrame, max_host_rate: float) -> DataFrame:
     """``(host, host_rate, host_blocked)`` for documents ``(host, failed_rules)``."""
     hosts = stage(
@@ -123,6 +137,17 @@ def host_verdicts(documents: DataFrame, max_host_rate: float) -> DataFrame:
     return hosts.select("host", rate.alias("host_rate"), blocked.alias("host_blocked"))
 
 
+def _measured(
+    documents: DataFrame, host: str | Column, rules: Mapping[str, str], text: str, keep: Kept
+) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in MEASURES)
+    carried = [packed(keep), column(host).cast("string").alias("host")]
+    failed = [F.when(F.expr(condition), name) for name, condition in rules.items()]
+    return map_texts(documents, text, carried, _measure, schema).select(
+        "kept.*", *MEASURES, F.array_compact(F.array(*failed)).alias("failed_rules")
+    )
+
+
 def _measure(texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
 

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from keyloom.llm.quality_rules import MEASURES, BetaPrior, judge_by_host
+from keyloom.llm.quality_rules import MEASURES, BetaPrior, accepted_documents, judge_by_host
 from keyloom.operators.frames import small_frame
 from tests.datasets import assert_same_rows
 from tests.llm.corpus import frame_of, odd_rows, prose, words_of
@@ -45,12 +45,14 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark, as_if
         for host, (failing, clean) in failing_and_clean.items()
         for number in range(failing + clean)
     ]
-    judged = judge_by_host(frame_of(spark, rows, SCHEMA), keep=["source"])
+    documents = frame_of(spark, rows, SCHEMA).selectExpr("*", "map('any', 'type') AS extra")
+    judged = judge_by_host(documents, keep=["source"])
     assert judged.count() == len(rows)
-    assert_same_rows(
-        judged.where("accepted").groupBy("source").count(),
-        [(host, clean) for host, (_, clean) in failing_and_clean.items() if host != "spam"],
-    )
+    for accepted in (judged.where("accepted"), accepted_documents(documents)):
+        assert_same_rows(
+            accepted.groupBy("source").count(),
+            [(host, clean) for host, (_, clean) in failing_and_clean.items() if host != "spam"],
+        )
 
 
 def test_a_lone_host_is_not_blocked(spark):
