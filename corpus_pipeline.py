@@ -14,7 +14,7 @@ from keyloom.llm import bpe, pii
 from keyloom.llm.decontamination import find_leaks
 from keyloom.llm.jaccard_join import JaccardJoin
 from keyloom.llm.jobs import read_table
-from keyloom.llm.quality_rules import judge_by_host
+from keyloom.llm.quality_rules import accepted_documents
 from keyloom.llm.tasks import packed
 from keyloom.operators.frames import spread
 from keyloom.sources.staging import release, stage
@@ -22,8 +22,7 @@ from keyloom.sources.staging import release, stage
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule, as null and empty ones do, and blocked sources."""
-    judged = judge_by_host(spread(docs), keep=[packed(docs.columns).alias("document")])
-    return judged.where("accepted").select("document.*")
+    return accepted_documents(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
