@@ -35,8 +35,13 @@ def column(name: str | Column) -> Column:
 
 
 def kept_and_text(rows: DataFrame, text: str | Column, keep: Kept) -> DataFrame:
-    """``(kept, text)``: the kept columns as one struct, and the text with null as empty."""
-    return rows.select(packed(keep), F.coalesce(column(text), F.lit("")).alias("text"))
+    """``(kept, text)``: the kept columns as one struct, and the :func:`readable` text."""
+    return rows.select(packed(keep), readable(text).alias("text"))
+
+
+def readable(text: str | Column) -> Column:
+    """A text with null as empty, and with U+FFFD for any bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column(text)), F.lit(""))
 
 
 def packed(keep: Kept) -> Column:

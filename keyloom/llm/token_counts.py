@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.arrays import lists, offsets_of, owners_of, ranges, run_starts, utf8_bytes
 from keyloom.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
 from keyloom.llm.spans import SPANS, running_sums
-from keyloom.llm.tasks import Kept, column, map_values, packed, unpacked
+from keyloom.llm.tasks import Kept, column, map_values, packed, readable, unpacked
 
 # Who gets a token that overlaps several sections: the one with most of its characters (the
 # earlier one in a tie), the earliest one, or each in proportion to its characters.
@@ -30,7 +30,7 @@ def outline(text: str | Column = "text") -> Column:
 
     White space belongs to the section before it. A null or empty text is an empty lead.
     """
-    whole = F.coalesce(column(text), F.lit(""))
+    whole = readable(text)
     pieces = F.regexp_extract_all(whole, F.lit(r"\A[^\n]*?(?:[.!?]\s+|\n\s*|\z)|[^\n]+\s*"), 0)
     lengths = F.transform(pieces, lambda piece: F.length(piece))
     return F.zip_with(
@@ -69,7 +69,7 @@ def count_tokens_by_section(
     counted = map_values(
         documents.select(
             packed(keep),
-            F.coalesce(column(text), F.lit("")).alias("text"),
+            readable(text).alias("text"),
             column(sections).cast(SPANS).alias("sections"),
         ),
         lambda texts, spans: [spans, *_attribute(shared.value, texts, spans, rule)],

@@ -53,6 +53,12 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
     assert bpe.decode(bpe.encode(frame_of(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_bytes_that_are_no_text_are_replaced(spark, vocabulary):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert_same_rows(bpe.decode(bpe.encode(broken, vocabulary), vocabulary), [(1, "a\ufffdb")])
+
+
 def test_broken_ids_decode_as_the_tokenizer_decodes_them(spark, vocabulary, tokenizer):
     cut_off = tokenizer.encode("a😀").ids[:-1] + [64, 99_999]
     rows = [(0, cut_off), (1, None), (2, [None, -1, 64])]
