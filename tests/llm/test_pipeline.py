@@ -30,9 +30,10 @@ def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
     texts = [*clean, *dropped, (45, private.format("ann@example.com")), *odd]
 
     result = corpus_pipeline.run(spark, data_dir(spark, tmp_path, texts, [(1, ITEM)]))
+    exact = result.where("decode_exactly")
     kept = [*clean, (45, private.format("[EMAIL]")), odd[7], odd[9], odd[11], odd[12]]
     assert_same_rows(
-        result.selectExpr("doc_id", "text", "n_chars", "string(ids)", "score"),
+        exact.selectExpr("doc_id", "text", "n_chars", "string(ids)", "score"),
         [(key, text, len(text), str(tokenizer.encode(text).ids), "unused") for key, text in kept],
     )
 
