@@ -136,14 +136,26 @@ class PassageIndex:
             hits = ranges(first[part], sizes[part])
             diagonals = np.repeat(at[part] + self._reach, sizes[part]) - self._place_of[hits]
             cells = self._passage_of[hits] * np.int64(strips) + diagonals // self._stride
-            cells.sort()
-            begins = np.flatnonzero(run_starts(cells))
-            cells, counts = cells[begins], np.diff(begins, append=len(cells))
-            counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-            promising.append(cells[counts >= self._least_hits[cells // strips]])
+            promising.append(self._full_enough(cells, self._place_of[hits], strips))
         passages, strip = np.divmod(np.unique(np.concatenate(promising)), strips)
         return passages, strip * self._stride - self._reach
 
+    def _full_enough(self, cells: np.ndarray, places: np.ndarray, strips: int) -> np.ndarray:
+        """The cells, a passage and a strip each, that have enough hits together with the next."""
+        bits = self._reach.bit_length()
+        hits = np.sort(cells << bits | places)
+        begins = np.flatnonzero(run_starts(hits >> bits))
+        cells, counts = hits[begins] >> bits, np.diff(begins, append=len(hits))
+        counts[:-1] += counts[1:] * (np.diff(cells) == 1)
+        full = np.flatnonzero(counts >= self._least_hits[cells // strips])
+        cells, counts = cells[full], counts[full]
+
+        # Text that repeats itself hits a few q-grams over and over, and each must count only once.
+        places = hits[ranges(begins[full], counts)] & (1 << bits) - 1
+        by_band = np.sort(owners_of(counts) << bits | places)
+        different = np.bincount(by_band[run_starts(by_band)] >> bits)
+        return cells[different >= self._least_hits[cells // strips]]
+
     def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """``(passage, start, end, edits)`` of the best alignment in each band, if good enough."""
         lengths, lowest = self._lengths[passages], diagonals - self._stride

@@ -86,6 +86,12 @@ def test_quotes_are_found_through_case_punctuation_and_typos(spark, chars_per_pa
     assert_same_rows(whole, [(1, len(before), len(before + first), 0)])
 
 
+def test_text_that_repeats_a_few_qgrams_is_not_aligned(monkeypatch):
+    index = qgrams.PassageIndex([f"{prose(1, 9)} the the the {prose(2, 9)}"], 80, 10, 24)
+    monkeypatch.setattr(index, "_align", None)
+    assert len(index.search(pa.array(["the " * 1000]))[0]) == 0
+
+
 def test_either_table_may_be_empty(spark):
     documents, items = frame_of(spark, [(1, "text")]), frame_of(spark, [(1, prose(1, 30))], ITEMS)
     assert find_leaks(documents.limit(0), items).collect() == []
