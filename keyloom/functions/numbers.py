@@ -16,9 +16,9 @@ LONG_NUMBER_MARK = "\ufdd0"
 
 _DECIMAL_DIGITS = 38
 
-_MAY_BE_INEXACT = literal(
-    rf'\d(?:[eE][-+]?\d++\s*+(?:[,}}\]]|\z)|(?<![\d."]\d)[\d.]{{{_DECIMAL_DIGITS}}})'
-)
+_FIRST_DIGIT = r'\d(?<![\w."]\d)'
+_EXPONENT = r"[\d.]*+[eE][-+]?\d++\s*+(?:[,}\]]|\z)"
+_MAY_BE_INEXACT = literal(rf"{_FIRST_DIGIT}(?:[\d.]{{{_DECIMAL_DIGITS}}}|{_EXPONENT})")
 _STRING_NUMBER_OR_REST = literal(r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++(?:\s*+:)?|[^-+.\deE"]++')
 _MANTISSA = r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?"
 _NUMBER = literal(rf"{_MANTISSA}(?:[eE]([-+]?)0*(\d{{1,5}}))?\z")

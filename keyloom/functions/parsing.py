@@ -12,15 +12,13 @@ import re
 
 from keyloom.functions.numbers import LONG_NUMBER_MARK, unmarked, unmarked_record, with_exact_numbers
 from keyloom.functions.quoting import let, literal
-from keyloom.functions.variants import Json
+from keyloom.functions.variants import FIRST, Json
 
 # Spark builds and prints variants by recursion, and holds none of more than 128 MB.
 MAX_DEPTH = 2000
 _MAX_BYTES = 100 * 2**20
 
 _PRINTED_DOUBLE = r"\.(?:0\b|\d+E)|Infinity"
-# No shorter text can break a limit of ``try_parse_json``.
-_ALWAYS_WITHIN_LIMITS = 1000
 _WIDER_LIMITS = (
     f"map('maxStringLen', '{2**30}', 'maxNumLen', '{2**30}', 'maxNestingDepth', '{MAX_DEPTH + 1}',"
     " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -41,13 +39,13 @@ def parse_structure(text: str) -> Json:
     The text is parsed inside an array, followed by its own hash. The hash comes back as the second
     element only if the text is exactly one value.
     """
-    wrapped = "concat('[', _json, ',', string(xxhash64(_json)), ']')"
+    if not re.fullmatch(r"`?\w+`?", text):
+        return Json(let("_json", text, parse_structure("_json").root), (FIRST,))
+    wrapped = f"concat('[', {text}, ',', string(xxhash64({text})), ']')"
     retried = f"from_json({wrapped}, 'variant', {_WIDER_LIMITS})"
-    retried = f"if(octet_length({wrapped}) > {_ALWAYS_WITHIN_LIMITS}, {retried}, NULL)"
-    is_intact = "try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64(_json)"
-    first = f"if({is_intact}, variant_get(_wrapped, '$[0]'), NULL)"
-    parsed = let("_wrapped", f"coalesce(try_parse_json({wrapped}), {retried})", first)
-    return Json(let("_json", text, parsed))
+    parsed = f"coalesce(try_parse_json({wrapped}), {retried})"
+    is_intact = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text})"
+    return Json(let("_wrapped", parsed, f"if({is_intact}, _wrapped, NULL)"), (FIRST,))
 
 
 def canonical(text: str) -> str:
@@ -76,7 +74,7 @@ def may_show_double(text: str) -> bool:
 
 def embedded(value: Json) -> Json:
     """The JSON that a string value holds, decoded once. Any other value stands for itself."""
-    return Json(let("_text", value.text(), parse("_text").root))
+    return Json(let("_text", value.text(), parse("_text").root), (FIRST,))
 
 
 def embedded_elements(array: Json, element_type: str) -> str:
@@ -90,7 +88,7 @@ def payload_problem(text: str) -> str:
     That is the JSON kind held instead, ``too_large`` for an object beyond what Spark can hold, or
     ``malformed``.
     """
-    found = Json("_payload")
+    found = Json("_payload", (FIRST,))
     refused = f"if({_is_too_large(text)}, 'too_large', 'malformed')"
     is_fine = f"{text} IS NULL OR {found.is_object()}"
     problem = f"if({is_fine}, NULL, coalesce({found.kind()}, {refused}))"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from keyloom.functions.quoting import identifier
-from keyloom.functions.variants import KeyPath
+from keyloom.functions.variants import FIRST, KeyPath
 
 
 class Shred:
@@ -39,6 +39,9 @@ class Shred:
         branches: dict[str, dict[KeyPath, str]] = {}
         for path, as_type in types.items():
             branches.setdefault(path[len(at)], {})[path] = as_type
+        if FIRST in branches:
+            keyed_type, numbered_type = self._describe(types, (*at, FIRST), f"{field}[0]")
+            return f"array<{keyed_type}>", f"array<{numbered_type}>"
         keyed, numbered = [], []
         for number, (key, below) in enumerate(branches.items()):
             keyed_type, numbered_type = self._describe(below, (*at, key), f"{field}.f{number}")

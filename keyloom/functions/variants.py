@@ -9,6 +9,9 @@ from keyloom.functions.quoting import identifier, let, literal
 
 KeyPath = tuple[str, ...]
 
+# In place of a key, this steps to the first element of an array that is known to have one.
+FIRST = 0
+
 # Casting to a struct without fields tests for an object without decoding its members.
 OPAQUE = "struct<>"
 
@@ -31,8 +34,10 @@ class Json:
     def cast(self, as_type: str) -> str:
         """The value as a Spark type; parts that don't fit the type are null."""
         for key in reversed(self.path):
-            as_type = f"struct<{identifier(key)}: {as_type}>"
-        return ".".join([f"try_cast({self.root} AS {as_type})", *map(identifier, self.path)])
+            opening = "array<" if key == FIRST else f"struct<{identifier(key)}: "
+            as_type = f"{opening}{as_type}>"
+        steps = ("[0]" if key == FIRST else f".{identifier(key)}" for key in self.path)
+        return f"try_cast({self.root} AS {as_type}){''.join(steps)}"
 
     def variant(self) -> str:
         """The value as a variant of its own."""

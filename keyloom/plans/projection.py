@@ -11,10 +11,10 @@ from keyloom.functions.numbers import LONG_NUMBER_MARK, unmarked_record, with_ex
 from keyloom.functions.parsing import parse, parse_structure
 from keyloom.functions.quoting import identifier
 from keyloom.functions.shredding import Shred, disjoint_layers
-from keyloom.functions.variants import Json, KeyPath
+from keyloom.functions.variants import FIRST, Json, KeyPath
 
 # The parsed payload of the current row, as the values of generated columns refer to it.
-DOCUMENT = Json("_parsed")
+DOCUMENT = Json("_parsed", (FIRST,))
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ class PartitionedLayout:
         return self.table.read().where(_ByFolder(self.column).scan_filter("", value)).drop(_FOLDER)
 
     def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace the table. Nothing is shuffled: each task writes a file per value it meets."""
+        """Replace the table."""
         self.table.replace(self._placed(rows), notes, partition_by=_FOLDER)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
@@ -77,7 +77,9 @@ class PartitionedLayout:
         return DocumentTable(self.table.spark, name, relation(), envelope, payload, split, relation)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{_folder_name(identifier(self.column))} AS {_FOLDER}")
+        """Rebalancing gives rare values few files, and splits frequent ones over many tasks."""
+        placed = rows.selectExpr("*", f"{_folder_name(identifier(self.column))} AS {_FOLDER}")
+        return placed.hint("rebalance", _FOLDER)
 
 
 class BucketedLayout:

@@ -120,8 +120,10 @@ class DocumentSource(Table):
         layout = PartitionedLayout(spark, f"{folder}/{name}", column)
 
         def prepare(rows: DataFrame) -> DataFrame:
-            typed = {} if column in self.columns else {column: F.expr(self.doc_type_text())}
-            return spread(convert(rows) if convert else rows).withColumns(typed)
+            rows = convert(rows) if convert else rows
+            if column in self.columns:
+                return rows
+            return spread(rows).withColumn(column, F.expr(self.doc_type_text()))
 
         def catch_up() -> None:
             layout.follow(source.path, self.schema, prepare)
