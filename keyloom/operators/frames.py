@@ -34,10 +34,16 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark gives a task at least 4 MB of Parquet, which is seconds of work once it is parsed as
     JSON. A table that is large enough to fill the cores is returned as it is, with no shuffle.
     """
+    tasks = tasks_to_spread_over(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def tasks_to_spread_over(rows: DataFrame) -> int | None:
+    """The number of tasks for :func:`spread`, or None if ``rows`` are best left as they are."""
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
     tasks_as_it_is = size // _SPARK_MIN_BYTES_PER_TASK + 1
-    return rows.repartition(tasks) if tasks >= 2 * tasks_as_it_is else rows
+    return tasks if tasks >= 2 * tasks_as_it_is else None
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

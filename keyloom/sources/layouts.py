@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from keyloom.functions.quoting import identifier, literal
-from keyloom.operators.frames import spread
+from keyloom.operators.frames import spread, tasks_to_spread_over
 from keyloom.operators.lookup import Salting
 from keyloom.sources.documents import ByColumn, DocType, DocumentTable
 from keyloom.sources.registry import Buckets
@@ -77,8 +77,10 @@ class PartitionedLayout:
         return DocumentTable(self.table.spark, name, relation(), envelope, payload, split, relation)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives rare values few files, and splits frequent ones over many tasks."""
+        """Rows dealt out so that a rare value gets one file, and a frequent one many."""
         placed = rows.selectExpr("*", f"{_folder_name(identifier(self.column))} AS {_FOLDER}")
+        if tasks := tasks_to_spread_over(rows):
+            return placed.repartitionByRange(tasks, _FOLDER, identifier(rows.columns[0]))
         return placed.hint("rebalance", _FOLDER)
 
 
