@@ -10,7 +10,12 @@ from __future__ import annotations
 import json
 import re
 
-from keyloom.functions.numbers import LONG_NUMBER_MARK, unmarked, unmarked_record, with_exact_numbers
+from keyloom.functions.numbers import (
+    LONG_NUMBER_MARK,
+    unmarked,
+    unmarked_record,
+    with_exact_numbers,
+)
 from keyloom.functions.quoting import let, literal
 from keyloom.functions.variants import FIRST, Json
 

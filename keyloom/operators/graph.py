@@ -1,8 +1,8 @@
 """Following links between rows for any number of steps.
 
 Every pass is staged in the shared folder, which keeps plans short and means that a lost executor
-costs only its part of the current pass. It is removed once the next is written. The joins
-are salted, since links pile up on hubs.
+costs only its part of the current pass. It is removed once the next is written. The joins are
+salted, since links pile up on hubs.
 """
 
 from __future__ import annotations

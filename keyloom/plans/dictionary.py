@@ -1,7 +1,7 @@
 """The columns that views would have, as a table, for any number of types and keys.
 
-Publishing names columns on the driver, where view definitions are written. These plans apply the
-same rules on the cluster and collect nothing.
+Publishing names columns in Python, as it writes view definitions. These plans apply the same rules
+on the cluster and collect nothing.
 """
 
 from __future__ import annotations

@@ -102,7 +102,7 @@ def infer_shapes(
 def all_values(
     rows: DataFrame, keep: Sequence[str], document: Json, with_root: bool = False
 ) -> DataFrame:
-    """``steps``, ``narrowest`` type and, for scalars, the ``value`` of all that is in a document."""
+    """``steps``, ``narrowest`` type and, for scalars, the ``value`` of all in a document."""
     return unfold(rows, keep, document, _ALL_VALUES, with_root=with_root)
 
 
