@@ -25,6 +25,7 @@ Kept = Sequence[str | Column]
 
 SLICE_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
@@ -87,7 +88,7 @@ def map_values(
             computed = map(pa.array, compute(*values), arrow_types)
             yield pa.record_batch([kept, *computed], ["kept", *made.names])
 
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(apply, StructType([rows.schema["kept"], *made]))
 
 
@@ -99,11 +100,24 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa
             sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)
         else:
             sizes = pc.binary_length(values)
-        for part in weighted_slices(sizes.fill_null(0).to_numpy() + _BYTES_PER_ROW, limit):
+        sizes = sizes.fill_null(0).to_numpy() + _BYTES_PER_ROW
+        even_share = sizes.sum() // max(round(sizes.sum() / limit), 1) + 1
+        for part in weighted_slices(sizes, even_share):
             yield batch[part]
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
+
+    Unless it has been chosen, the size of Arrow batches is lowered for the session: a task holds
+    several copies of one outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that don't have it installed."""
     package, content = Path(__file__).parents[1], io.BytesIO()
     # A package that was imported from an archive came with the job, and so is everywhere.

@@ -21,7 +21,7 @@ from keyloom.llm import parcels
 from keyloom.llm.arrays import factorized, lists, offsets_of, ranges, sorting_order, sums
 from keyloom.llm.parcels import pack, unpack
 from keyloom.llm.shared_arrays import map_arrays, write_arrays
-from keyloom.llm.tasks import Kept, bounded_slices, kept_and_text, ship_package
+from keyloom.llm.tasks import Kept, bounded_slices, kept_and_text, prepare_session
 from keyloom.llm.words import Words
 from keyloom.sources.staging import release, stage, stage_observed
 
@@ -51,7 +51,7 @@ class Chunks:
         texts = kept_and_text(documents, text, keep)
         made = "lengths array<long>, n_words long, words binary, tokens binary"
         kept = StructField("kept", ArrayType(texts.schema["kept"].dataType))
-        ship_package(documents.sparkSession)
+        prepare_session(documents.sparkSession)
         rows, totals = stage_observed(
             texts.mapInArrow(_tokenize, StructType([kept, *StructType.fromDDL(made)])).withColumn(
                 "chunk", F.monotonically_increasing_id()
