@@ -180,6 +180,21 @@ def encode(
     return unpacked(encoded)
 
 
+def encode_and_verify(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Kept = ("doc_id",)
+) -> DataFrame:
+    """Like :func:`encode`, and also whether the ids ``decode_exactly``, in the same task."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = lists(*shared.value.encode(texts))
+        return ids, pc.equal(texts, pa.array(shared.value.decode(ids), texts.type))
+
+    results = "ids array<int>, decode_exactly boolean"
+    texts = kept_and_text(documents, text, keep)
+    return unpacked(map_values(texts, round_trip, results, ENCODING_SLICE_BYTES))
+
+
 def decode(
     encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", keep: Kept = ("doc_id",)
 ) -> DataFrame:

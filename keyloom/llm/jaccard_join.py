@@ -227,7 +227,8 @@ class JaccardJoin:
             .groupBy("shingle")
             .agg(F.max(F.struct("blocks", "component"))["component"].alias("largest"))
         )
-        outsiders = lookup_join(postings, shingle=largest).where("(component = largest) IS NOT TRUE")
+        compared = lookup_join(postings, shingle=largest)
+        outsiders = compared.where("(component = largest) IS NOT TRUE")
         differ = "one.block != other.block AND (one.component = other.component) IS NOT TRUE"
         pairs = self._meeting(outsiders, postings, differ)
         return near.union(self._multiplied(matrix, pairs))

@@ -2,7 +2,7 @@
 
 Words are counted in shards, by their 64-bit hashes, and the shards are kept as shared files. Ids
 are dealt out by *class*, the rough logarithm of a word's count. So an id alone tells how frequent
-its word is, from a table of a few hundred classes, and that table is all that the driver holds.
+its word is, from a table of a few hundred classes, and that table is all that is ever collected.
 """
 
 from __future__ import annotations
