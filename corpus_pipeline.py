@@ -15,7 +15,7 @@ from keyloom.llm.decontamination import find_leaks
 from keyloom.llm.jaccard_join import JaccardJoin
 from keyloom.llm.jobs import read_table
 from keyloom.llm.quality_rules import accepted_documents
-from keyloom.llm.tasks import packed, unpacked
+from keyloom.llm.tasks import packed
 from keyloom.operators.frames import spread
 from keyloom.sources.staging import release, stage
 
@@ -50,16 +50,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(spread(docs), vocabulary, keep=docs.columns)
-    decoded = bpe.decode(encoded, vocabulary, keep=[packed(encoded.columns).alias("document")])
-    return unpacked(
-        decoded.selectExpr(
-            "document AS kept",
-            "bigint(size(document.ids)) AS n_tokens",
-            "text = coalesce(document.text, '') AS decode_exactly",
-        )
-    )
+    encoded = bpe.encode_and_verify(spread(docs), bpe.Vocabulary.load(), keep=docs.columns)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
