@@ -12,7 +12,9 @@ own, so the model still adds up to one.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +108,7 @@ class TrigramModel:
         encoded = resolved.select("chunk", "lengths", "ids", "tokens")
         asked = parcels.send(encoded, self._questions, self._shards)
         costs = (
-            parcels.forward(asked, self._answers, chunks.count)
+            parcels.forward(asked, partial(self._answers, _LastOpened()), chunks.count)
             .groupBy("address")
             .applyInArrow(lambda answers: _total_costs(answers), "chunk long, costs array<long>")
         )
@@ -186,16 +188,27 @@ class TrigramModel:
         write_arrays(self._file(own["address"][0].as_py()), trie.buffers())
         return own.select(["address"])[:1]
 
-    def _answers(self, questions: np.ndarray) -> Columns:
+    def _answers(self, opened: Callable[[str], Trie], questions: np.ndarray) -> Columns:
         """``(chunk, text, cost)``: what some trigrams of one shard cost each text."""
         shard, *trigrams, chunk, text = questions
-        trie = Trie.from_buffers(map_arrays(self._file(shard[0])))
+        trie = opened(self._file(shard[0]))
         costs = trie.costs(trigrams, costs_of(self.words.unigram(trigrams[2])))
         chunks = pc.dictionary_encode(chunk)
         (chunk, text), places = distinct_pairs(chunks.indices.to_numpy().astype(np.int64), text)
         return chunks.dictionary.to_numpy()[chunk], text, np.bincount(places, costs).astype(int)
 
 
+class _LastOpened:
+    """Opens tries, and keeps the latest for as long as its task asks for it."""
+
+    path = trie = None
+
+    def __call__(self, path: str) -> Trie:
+        if path != self.path:
+            self.path, self.trie = path, Trie.from_buffers(map_arrays(path))
+        return self.trie
+
+
 def _total_costs(answers: pa.Table) -> pa.Table:
     totals = np.bincount(*parcels.received(answers)).astype(np.int64)
     return pa.table({"chunk": answers["address"][:1], "costs": [totals]})

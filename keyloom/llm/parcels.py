@@ -26,7 +26,7 @@ Columns = Sequence[np.ndarray]
 
 _PARCELS = "address long, payload binary"
 _ARROW_PARCELS = pa.schema({"address": pa.int64(), "payload": pa.binary()})
-_RECORDS_AT_ONCE = 2**20
+_RECORDS_AT_ONCE = 400_000
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -97,6 +97,7 @@ def _routed(
         values = ([cell.as_py() for cell in row] for each in batches for row in zip(*each.columns))
         for records in records_of(values):
             yield _parcels(records[0] if is_last_leg else scrambled(records[0]) % lanes, records)
+            pa.default_memory_pool().release_unused()
 
     sent = rows.mapInArrow(split, _PARCELS)
     return sent if is_last_leg else _routed(_by_address(sent), _gathered, addresses, lanes)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from keyloom.llm import parcels
 from keyloom.llm.elias_fano import EliasFano
-from keyloom.llm.language_model import TrigramModel
+from keyloom.llm.language_model import TrigramModel, _LastOpened
 from keyloom.llm.ngram_trie import COST_STEP
 from tests.datasets import assert_same_rows, rows_of
 from tests.llm.corpus import frame_of, odd_rows, prose, words_of
@@ -97,7 +97,8 @@ def test_probabilities_add_up_to_one_also_after_words_that_are_split(spark, as_i
         total = 0
         for after in outcomes:
             head = model._heads(np.array([middle]), np.array([after]))
-            *_, cost = model._answers(model._dealt(*np.c_[[before, head[0], after, 0, 0]]))
+            question = model._dealt(*np.c_[[before, head[0], after, 0, 0]])
+            *_, cost = model._answers(_LastOpened(), question)
             total += 10 ** (-cost[0] * COST_STEP)
         assert total == pytest.approx(1, abs=0.05)
 
