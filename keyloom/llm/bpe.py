@@ -2,8 +2,8 @@
 
 A merge across two bytes would give a token that holds them side by side. So wherever no token of
 the vocabulary does, the text can be cut without changing its ids. Together with the tokenizer's
-own splits this leaves short fragments, which repeat a lot: each distinct fragment of a slice of
-texts is encoded once, on its own, and the ids are strung together again.
+own splits this leaves short fragments, which repeat a lot: each distinct fragment that a task has
+not met lately is encoded once, on its own, and the ids are strung together again.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from keyloom.llm.arrays import binaries, flattened, lists, offsets_of, utf8_bytes
 from keyloom.llm.pretokens import pretoken_cuts
@@ -29,11 +31,13 @@ from keyloom.llm.tasks import Kept, column, kept_and_text, map_values, packed, u
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Larger slices repeat more fragments.
 ENCODING_SLICE_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 3 * 2**20
 
 # Fragments are merged in step, one merge each per pass, which doesn't suit longer ones than this.
 _LONGEST_IN_STEP = 48
 _FRAGMENTS_IN_STEP = 2**14
 _NO_MERGE = 2**30
+_HASH_FACTOR = 0x2545F4914F6CDD1D
 
 # Vocabulary files spell each byte as a printable character; the rest move to U+0100 and on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,6 +45,66 @@ _MOVED = [byte for byte in range(256) if byte not in _PRINTABLE]
 _SPELLING = [chr(0x100 + _MOVED.index(byte) if byte in _MOVED else byte) for byte in range(256)]
 
 
+@dataclass(frozen=True, eq=False)
+class MergeRanks:
+    """The rank of each pair of ids that merges, in a hash table that is built only once.
+
+    A pair whose slot is taken lies in the next free one.
+    """
+
+    pairs: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: list[int]) -> MergeRanks:
+        """The table of ``left << 32 | right`` for each merge, in order of rank."""
+        table = cls(np.array([*pairs, -1]), np.full(8 << len(pairs).bit_length(), _NO_MERGE, "i4"))
+        for rank, slot in enumerate(table._first_slots(table.pairs[:-1]).tolist()):
+            while table.slots[slot] != _NO_MERGE:
+                slot = (slot + 1) % len(table.slots)
+            table.slots[slot] = rank
+        return table
+
+    def __getitem__(self, pairs: np.ndarray) -> np.ndarray:
+        slots = self._first_slots(pairs)
+        ranks = self.slots.take(slots).astype(np.int64)
+        searching = np.flatnonzero(self._is_other(ranks, pairs))
+        while len(searching):
+            slots[searching] += 1
+            ranks[searching] = self.slots.take(slots[searching], mode="wrap")
+            searching = searching[self._is_other(ranks[searching], pairs[searching])]
+        return ranks
+
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs * _HASH_FACTOR >> 65 - len(self.slots).bit_length() & len(self.slots) - 1
+
+    def _is_other(self, ranks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return (ranks != _NO_MERGE) & (self.pairs.take(ranks, mode="clip") != pairs)
+
+
+class RecentFragments:
+    """The ids of the fragments that were met last, up to ``limit`` bytes of fragments."""
+
+    def __init__(self, limit: int = _REMEMBERED_BYTES):
+        self.limit = limit
+        self.fragments = pa.array([], pa.large_binary())
+        self.ids = pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, fragments: pa.Array, merge: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``fragments``, of which only the new ones are given to ``merge``."""
+        places = pc.index_in(self.fragments, fragments)
+        known, is_unused = places.drop_null().to_numpy(), places.is_null()
+        new = np.delete(np.arange(len(fragments)), known)
+        ids = pa.concat_arrays([self.ids.filter(places.is_valid()), merge(fragments.take(new))])
+        ids = ids.take(pc.inverse_permutation(np.concatenate([known, new])))
+
+        latest_first = pa.concat_arrays([fragments, self.fragments.filter(is_unused)])
+        kept = np.searchsorted(utf8_bytes(latest_first)[1], self.limit, "right") - 1
+        self.fragments = latest_first[:kept]
+        self.ids = pa.concat_arrays([ids, self.ids.filter(is_unused)])[:kept]
+        return ids
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The tables of a byte-level BPE tokenizer. Their size is that of its file, a few MB."""
@@ -49,7 +113,7 @@ class Vocabulary:
     tokens: pa.Array
     specials: dict[bytes, int]
     byte_ids: np.ndarray
-    merge_pairs: pa.Array
+    merge_ranks: MergeRanks
     merge_results: np.ndarray
     is_forced_cut: np.ndarray
 
@@ -76,7 +140,7 @@ class Vocabulary:
             tokens,
             specials,
             byte_ids=np.array([ids[spelled] for spelled in _SPELLING], np.int32),
-            merge_pairs=pa.array([ids[left] << 32 | ids[right] for left, right in merges], "int64"),
+            merge_ranks=MergeRanks.of([ids[left] << 32 | ids[right] for left, right in merges]),
             merge_results=np.array([ids[left + right] for left, right in merges], np.int32),
             is_forced_cut=_pairs_in_no_token(tokens),
         )
@@ -98,13 +162,19 @@ class Vocabulary:
             cuts[start + 1 : end] = False
         return np.flatnonzero(cuts)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array, recent: RecentFragments | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         data, offsets = utf8_bytes(texts)
         cuts = self.cuts(data, offsets)
         fragments = binaries(data, cuts).dictionary_encode()
-        ids, ends = flattened(self._encode_fragments(fragments.dictionary).take(fragments.indices))
-        return ids, ends[np.searchsorted(cuts, offsets)]
+        recent = recent or RecentFragments()
+        ids, borders = flattened(recent.ids_of(fragments.dictionary, self._encode_fragments))
+        # Arrow copies strings whole, but lists element by element.
+        as_bytes = binaries(ids.view(np.uint8), borders * ids.itemsize)
+        strung, ends = utf8_bytes(as_bytes.take(fragments.indices))
+        return strung.view(ids.dtype), ends[np.searchsorted(cuts, offsets)] // ids.itemsize
 
     def decode(self, ids: pa.Array) -> list[str]:
         """The text of each list of ids. Unknown ids are skipped and broken UTF-8 is replaced."""
@@ -120,18 +190,19 @@ class Vocabulary:
         is_long = pc.greater(pc.binary_length(fragments), _LONGEST_IN_STEP)
         is_alone = pc.or_(is_special, is_long).to_numpy(zero_copy_only=False)
         alone, in_step = np.flatnonzero(is_alone), np.flatnonzero(~is_alone)
-        encoded = map(self._encode_alone, fragments.take(alone).to_pylist())
+        model = _merge_model(self.definition) if is_long.true_count else None
+        encoded = (self._encode_alone(each, model) for each in fragments.take(alone).to_pylist())
         parts = [(alone, pa.array(encoded, pa.list_(pa.int32())))]
         for start in range(0, len(in_step), _FRAGMENTS_IN_STEP):
             parts += self._encode_in_step(fragments, in_step[start : start + _FRAGMENTS_IN_STEP])
         numbers, ids = zip(*parts)
         return pa.concat_arrays(ids).take(pc.inverse_permutation(np.concatenate(numbers)))
 
-    def _encode_alone(self, fragment: bytes) -> list[int]:
+    def _encode_alone(self, fragment: bytes, model: Model | None) -> list[int]:
         if fragment in self.specials:
             return [self.specials[fragment]]
         spelled = fragment.decode("latin-1").translate(_SPELLING)
-        return [token.id for token in _merge_model(self.definition).tokenize(spelled)]
+        return [token.id for token in model.tokenize(spelled)]
 
     def _encode_in_step(self, fragments: pa.Array, numbers: np.ndarray) -> list[tuple]:
         """``(numbers, ids)`` of the fragments that each pass finishes."""
@@ -160,7 +231,7 @@ class Vocabulary:
     def _ranks(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the merge of each symbol ``at`` these positions with the next one."""
         pairs = symbols[at].astype(np.int64) << 32 | symbols.take(at + 1, mode="clip")
-        return pc.index_in(pairs, self.merge_pairs).fill_null(_NO_MERGE).to_numpy().astype(np.int64)
+        return self.merge_ranks[pairs]
 
 
 def encode(
@@ -170,10 +241,10 @@ def encode(
 
     Nothing is added, cut or padded. The string of a special token becomes that token.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, recent = documents.sparkSession.sparkContext.broadcast(vocabulary), RecentFragments()
     encoded = map_values(
         kept_and_text(documents, text, keep),
-        lambda texts: [lists(*shared.value.encode(texts))],
+        lambda texts: [lists(*shared.value.encode(texts, recent))],
         "ids array<int>",
         ENCODING_SLICE_BYTES,
     )

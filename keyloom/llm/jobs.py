@@ -125,7 +125,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, with digests of the ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load()
     encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
-    printed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    # As JSON, the ids are printed with commas between them without a string being made for each.
+    encoded = encoded.withColumn("listed", F.to_json("ids").cast("binary"))
+    printed = F.expr("substring(listed, 2, length(listed) - 2)")
     summary = [
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -43,6 +43,36 @@ def test_words_are_cut_exactly_where_no_token_holds_the_pair(vocabulary):
     assert expected and cuts[1:-1].tolist() == expected
 
 
+def test_every_merge_is_found_and_no_other_pair(vocabulary):
+    table = vocabulary.merge_ranks
+    pairs = table.pairs[:-1]
+    assert table[pairs].tolist() == list(range(len(pairs)))
+    assert set(table[np.setdiff1d(pairs + 1, pairs)].tolist()) == {bpe._NO_MERGE}
+
+
+def test_a_fragment_is_not_merged_again_in_a_later_slice(vocabulary, monkeypatch):
+    merged, merge, recent = [], bpe.Vocabulary._encode_fragments, bpe.RecentFragments()
+
+    def watched(self, fragments):
+        merged.extend(fragments.to_pylist())
+        return merge(self, fragments)
+
+    monkeypatch.setattr(bpe.Vocabulary, "_encode_fragments", watched)
+    for text in (" one two", " three", " two one four"):
+        vocabulary.encode(pa.array([text]), recent)
+    assert merged == [b" one", b" two", b" three", b" four"]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(tricky_texts | st.just("a" * 60), max_size=4)), st.integers(0, 200))
+def test_remembered_fragments_are_bounded_and_change_no_id(vocabulary, tokenizer, slices, limit):
+    recent = bpe.RecentFragments(limit)
+    for texts in slices:
+        ids = lists(*vocabulary.encode(pa.array(texts, pa.string()), recent))
+        assert ids.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+        assert sum(map(len, recent.fragments.to_pylist())) <= limit
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
     encoded = bpe.encode(frame_of(spark, odd_rows()), vocabulary)
     both = bpe.decode(encoded, vocabulary, keep=encoded.columns)
