@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from keyloom.functions.parsing import parse, parse_structure
-from keyloom.functions.quoting import identifier
+from keyloom.functions.quoting import identifier, literal
 from keyloom.functions.trees import ANY_MEMBERS, MEMBER, Walk
 from keyloom.functions.variants import Json
 from keyloom.operators.unfold import unfold
@@ -42,6 +42,15 @@ _ALL_VALUES = Walk(
     usual_depth=3,
 )
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# The spelling of such a number shows whether it is a bigint.
+_SHORT_NUMBER = r"-?\d{1,18}+(?:\.\d{1,18}+)?+(?![\d.eE])"
+_UP_TO_SCALAR = (
+    rf'(?s)\G((?:[^-"\d]++|"{_REST_OF_STRING}\s*+:|(?!{_SHORT_NUMBER})[-+.\deE]++)*+)'
+    rf'(?:("){_REST_OF_STRING}|-?\d++(?:\.0++(?!\d)|(\.)\d++)?)'
+)
+_UP_TO_FALSE = rf'(?s)\G((?:[^"f]++|"{_REST_OF_STRING})*+)false'
+
 
 @dataclass
 class Shape:
@@ -91,14 +100,30 @@ class Shape:
 def infer_shapes(
     rows: DataFrame, split: str, payload: str, max_keys: int = MAX_KEYS
 ) -> dict[DocType, Shape]:
-    """The shape of the objects in ``payload`` for each value of ``split``, from one scan."""
-    values = all_values(rows, [split], parse_structure(identifier(payload)), with_root=True)
+    """The shape of the well-formed objects in ``payload`` for each value of ``split``.
+
+    One scan reduces every document to its :func:`outline`, and each different outline is walked.
+    """
+    text = identifier(payload)
+    outlines = rows.selectExpr(identifier(split), f"{outline(text)} AS {text}").distinct()
+    # Outlines compress so well that Spark would leave all of the walking to a few tasks.
+    outlines = outlines.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    values = all_values(outlines, [split], parse_structure(text), with_root=True)
     shapes = defaultdict(lambda: Shape({"object"}))
     for doc_type, steps, narrowest in collect_keys(values.drop("value").distinct(), max_keys):
         _below(shapes[doc_type], steps).types.add(narrowest or "object")
     return dict(shapes)
 
 
+def outline(text: str) -> str:
+    """SQL for well-formed JSON with the same keys and narrowest types, but stock values.
+
+    These are ``"11"``, ``11``, ``1.1`` and ``true``. Long numbers and those with exponents stay.
+    """
+    stock = f"regexp_replace({text}, {literal(_UP_TO_SCALAR)}, {literal(r'$1$2\1$3\1$2')})"
+    return f"regexp_replace({stock}, {literal(_UP_TO_FALSE)}, '$1true')"
+
+
 def all_values(
     rows: DataFrame, keep: Sequence[str], document: Json, with_root: bool = False
 ) -> DataFrame:
