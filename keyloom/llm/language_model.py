@@ -5,14 +5,14 @@ dealt to shards by their middle word. A shard then has all that smoothing and ba
 training takes one shuffle of trigrams, and scoring one more, to tasks that map the shard's file.
 
 A word that is too frequent for one shard is split into several *heads*, each for some of the
-words that can follow it. Each head shares out as much probability as those words have on their
-own, so the model still adds up to one.
+words that can follow it. The counts that smoothing divides by are added up over all of its heads
+before the tries are built, so no score depends on whether or how a word is split.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,22 +24,26 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import parcels
 from keyloom.llm.arrays import (
+    binaries,
     distinct_pairs,
     factorized,
     offsets_of,
     owners_of,
     scrambled,
     sorting_order,
+    utf8_bytes,
 )
-from keyloom.llm.ngram_trie import COST_STEP, Trie, costs_of
+from keyloom.llm.context_totals import TALLIES, ContextTotals
+from keyloom.llm.ngram_trie import COST_STEP, Trie, costs_of, tally_contexts
 from keyloom.llm.parcels import Columns, unpack
 from keyloom.llm.shared_arrays import map_arrays, write_arrays
 from keyloom.llm.tasks import Kept, unpacked
 from keyloom.llm.word_ids import START, UNKNOWN, Chunks, WordIds
-from keyloom.sources.files import Location, output_folder
+from keyloom.sources.files import Location, output_folder, temporary_folder
 from keyloom.sources.staging import release, stage
 
 _HEADS_PER_SHARD = 4
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,14 @@ class TrigramModel:
         encoded = resolved.select("lengths", "ids", "tokens")
         counted = parcels.send(encoded, model._counts, model._shards)
         by_shard = parcels.to_everyone(counted, model._shards, columns=5).groupBy("address")
-        by_shard.applyInArrow(lambda own: model._build(own), "address long").count()
-        release(resolved)
+        with temporary_folder(spark) as scratch:
+            waiting = Location(spark, scratch).qualified()
+            tallies = by_shard.applyInArrow(lambda own: model._tally(own, waiting), TALLIES)
+            model._totals.write(tallies)
+            release(resolved)
+            tasks = min(model._shards, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+            shards = spark.range(model._shards, numPartitions=tasks)
+            shards.mapInArrow(lambda own: model._build(own, waiting), shards.schema).count()
         classes = [words.class_sizes.tolist(), words.class_tokens.tolist()]
         Location(spark, f"{folder}/words.json").create_text(json.dumps([words.shards, classes]))
         return model
@@ -135,23 +145,26 @@ class TrigramModel:
         mean_counts = self.words.class_tokens // self.words.class_sizes
         return mean_counts * _HEADS_PER_SHARD // self.shard_size + 1
 
+    @property
+    def _totals(self) -> ContextTotals:
+        return ContextTotals(self.words, self._heads_by_class > 1, self.shard_size)
+
     def _heads(self, middle: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Heads are numbered through in the order of their words."""
+        return self.words.parts(middle, self._heads_by_class, after)
+
+    def _split_words(self, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the heads whose word has others too, and those words."""
         count, sizes = self._heads_by_class, self.words.class_sizes
-        place = self.words.class_of(middle)
-        shift = offsets_of(count * sizes)[:-1] - offsets_of(sizes)[:-1] * count
-        return shift[place] + middle * count[place] + after % count[place]
-
-    def _mass(self, heads: np.ndarray) -> np.ndarray:
-        """The probability of all the words that each head is for."""
-        count, bounds = self._heads_by_class, offsets_of(self.words.class_sizes)[UNKNOWN:]
-        first_heads = offsets_of(count * self.words.class_sizes)
-        place, mass = np.searchsorted(first_heads, heads, "right") - 1, np.ones(len(heads))
-        for at in np.flatnonzero(count[place] > 1):
-            modulus, remainder = count[place[at]], heads[at] - first_heads[place[at]]
-            words = np.diff((bounds - remainder - 1) // modulus)
-            mass[at] = words @ self.words.class_probabilities()[UNKNOWN:]
-        return mass
+        first_heads = offsets_of(count * sizes)
+        place = np.searchsorted(first_heads, heads, "right") - 1
+        at = np.flatnonzero(count[place] > 1)
+        place = place[at]
+        return at, offsets_of(sizes)[place] + (heads[at] - first_heads[place]) // count[place]
+
+    def _shared_totals(self, before: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        totals, (at, middle) = np.zeros((2, len(heads)), np.int64), self._split_words(heads)
+        totals[:, at] = self._totals.find(before[at], middle)
+        return totals
 
     def _trigrams(self, lengths: list[int], ids: bytes, tokens: bytes) -> tuple[np.ndarray, ...]:
         """``(a, head, c)`` for every token ``c`` of a chunk."""
@@ -182,17 +195,31 @@ class TrigramModel:
     def _file(self, shard: int) -> str:
         return f"{self.words.folder}/trie-{shard}.arrow"
 
-    def _build(self, own: pa.Table) -> pa.Table:
-        *trigrams, counts = parcels.received(own)
-        trie = Trie.estimate(trigrams, counts, self.words.unigram, self._mass, self.discounts)
-        write_arrays(self._file(own["address"][0].as_py()), trie.buffers())
-        return own.select(["address"])[:1]
+    def _tally(self, own: pa.Table, waiting: str) -> pa.Table:
+        """A shard's part of the totals of split words. Its parcels are left in ``waiting``."""
+        payloads = utf8_bytes(own["payload"].combine_chunks())
+        write_arrays(f"{waiting}/{own['address'][0].as_py()}.arrow", payloads)
+        records = parcels.received(own)
+        *trigrams, counts = records[:, self._split_words(records[1])[0]]
+        before, heads, totals = tally_contexts(trigrams, counts)
+        return self._totals.tallies(before, self._split_words(heads)[1], totals)
+
+    def _build(self, shards: Iterable[pa.RecordBatch], waiting: str) -> Iterator[pa.RecordBatch]:
+        smoothing = self.words.unigram, self._shared_totals, self.discounts
+        for batch in shards:
+            for shard in batch["id"].to_pylist():
+                payloads = binaries(*map_arrays(f"{waiting}/{shard}.arrow"))
+                _, *trigrams, counts = unpack(*payloads.to_pylist())
+                trie = Trie.estimate(trigrams, counts, *smoothing)
+                write_arrays(self._file(shard), trie.buffers())
+            yield batch
 
     def _answers(self, opened: Callable[[str], Trie], questions: np.ndarray) -> Columns:
         """``(chunk, text, cost)``: what some trigrams of one shard cost each text."""
         shard, *trigrams, chunk, text = questions
         trie = opened(self._file(shard[0]))
-        costs = trie.costs(trigrams, costs_of(self.words.unigram(trigrams[2])))
+        unigram_costs = costs_of(self.words.unigram(trigrams[2]))
+        costs = trie.costs(trigrams, unigram_costs, self._shared_totals, self.discounts)
         chunks = pc.dictionary_encode(chunk)
         (chunk, text), places = distinct_pairs(chunks.indices.to_numpy().astype(np.int64), text)
         return chunks.dictionary.to_numpy()[chunk], text, np.bincount(places, costs).astype(int)

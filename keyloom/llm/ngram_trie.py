@@ -24,6 +24,12 @@ from keyloom.llm.arrays import distinct_pairs, factorized, offsets_of, run_start
 from keyloom.llm.elias_fano import EliasFano, PackedIntegers
 
 COST_STEP = 1 / 32
+# In place of ``a``, this stands for the context of ``b`` alone.
+ANY_WORD = -1
+
+# Given contexts ``(a, head)``: the tokens and the different words that follow each in the whole
+# corpus. Both are zero where the head has all trigrams of its word, and so knows them itself.
+SharedTotals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,23 +85,21 @@ class Trie:
         trigrams: Sequence[np.ndarray],
         counts: np.ndarray,
         unigram: Callable[[np.ndarray], np.ndarray],
-        mass: Callable[[np.ndarray], np.ndarray],
+        shared: SharedTotals,
         discounts: tuple[float, float],
     ) -> Trie:
-        """The trie of ``(a, head, c)`` trigrams, which may be repeated, and their counts.
-
-        ``mass`` says how much of the probability after ``b`` a head has to share out.
-        """
+        """The trie of ``(a, head, c)`` trigrams, which may be repeated, and their counts."""
         before, head, after = trigrams
         heads, head = factorized(head)
         (follower_head, follower_word), follower = distinct_pairs(head, after)
         (context_head, context_word), context = distinct_pairs(head, before)
         (trigram_context, trigram_follower), trigram = distinct_pairs(context, follower)
 
-        share = mass(heads)[follower_head]
-        own, head_backoff = _discounted(follower_head, follower, counts, discounts[0])
-        bigram = share * own + head_backoff[follower_head] * unigram(follower_word)
-        own, context_backoff = _discounted(trigram_context, trigram, counts, discounts[1])
+        totals = shared(np.full_like(heads, ANY_WORD), heads)
+        own, head_backoff = _discounted(follower_head, follower, counts, totals, discounts[0])
+        bigram = own + head_backoff[follower_head] * unigram(follower_word)
+        totals = shared(context_word, heads[context_head])
+        own, context_backoff = _discounted(trigram_context, trigram, counts, totals, discounts[1])
         lower = context_backoff[trigram_context] * bigram[trigram_follower]
         first_follower = np.flatnonzero(run_starts(follower_head))[context_head[trigram_context]]
         ranks = trigram_follower - first_follower
@@ -103,7 +107,7 @@ class Trie:
             Level.of(np.zeros_like(heads), heads, head_backoff),
             Level.of(follower_head, follower_word, bigram),
             Level.of(context_head, context_word, context_backoff),
-            Level.of(trigram_context, ranks, share[trigram_follower] * own + lower),
+            Level.of(trigram_context, ranks, own + lower),
         )
 
     @classmethod
@@ -129,15 +133,44 @@ class Trie:
             buffers.append(level.costs.data)
         return buffers
 
-    def costs(self, trigrams: Sequence[np.ndarray], unigram_costs: np.ndarray) -> np.ndarray:
+    def costs(
+        self,
+        trigrams: Sequence[np.ndarray],
+        unigram_costs: np.ndarray,
+        shared: SharedTotals,
+        discounts: tuple[float, float],
+    ) -> np.ndarray:
         """The cost of the last word of each ``(a, head, c)``, backing off as far as needed."""
-        before, head, after = trigrams
-        head = self.heads.find(np.zeros_like(head), head)
+        before, heads, after = trigrams
+
+        def backoff(level: Level, at: np.ndarray, words: np.ndarray, discount: float) -> np.ndarray:
+            # A context that this head lacks may have occurred with another head of the word.
+            costs, lacking = level.cost(at, 0), np.flatnonzero(at < 0)
+            tokens, followers = shared(words[lacking], heads[lacking])
+            seen = tokens > 0
+            costs[lacking[seen]] = costs_of(discount * followers[seen] / tokens[seen])
+            return costs
+
+        head = self.heads.find(np.zeros_like(heads), heads)
         follower, context = self.followers.find(head, after), self.contexts.find(head, before)
         rank = follower - self.followers.pointers[np.maximum(head, 0)]
-        bigram = self.followers.cost(follower, self.heads.cost(head, 0) + unigram_costs)
-        trigram = self.trigrams.find(context, rank)
-        return self.trigrams.cost(trigram, self.contexts.cost(context, 0) + bigram)
+        to_unigram = backoff(self.heads, head, np.full_like(heads, ANY_WORD), discounts[0])
+        to_bigram = backoff(self.contexts, context, before, discounts[1])
+        bigram = self.followers.cost(follower, to_unigram + unigram_costs)
+        return self.trigrams.cost(self.trigrams.find(context, rank), to_bigram + bigram)
+
+
+def tally_contexts(trigrams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``a`` and ``head`` of every context, and the tokens and different words that follow it."""
+    before, head, after = trigrams
+    tallies = []
+    for words in (np.full_like(before, ANY_WORD), before):
+        (context_head, context_word), context = distinct_pairs(head, words - ANY_WORD)
+        (followed, _), _ = distinct_pairs(context, after)
+        tokens = np.bincount(context, counts).astype(np.int64)
+        tallies.append([context_word + ANY_WORD, context_head, tokens, np.bincount(followed)])
+    both = np.hstack(tallies)
+    return both[0], both[1], both[2:]
 
 
 def costs_of(probabilities: np.ndarray) -> np.ndarray:
@@ -146,9 +179,14 @@ def costs_of(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _discounted(
-    parents: np.ndarray, children: np.ndarray, counts: np.ndarray, discount: float
+    parents: np.ndarray,
+    children: np.ndarray,
+    counts: np.ndarray,
+    shared: np.ndarray,
+    discount: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each child's discounted share of its parent's count, and what is left of each parent's."""
     own = np.bincount(children, counts)
-    totals = np.bincount(parents, own)
-    return (own - discount) / totals[parents], discount * np.bincount(parents) / totals
+    local = np.bincount(parents, own), np.bincount(parents)
+    tokens, followers = np.where(shared > 0, shared, local)
+    return (own - discount) / tokens[parents], discount * followers / tokens

@@ -111,6 +111,15 @@ class WordIds:
         """The place of each id's class; :data:`START` and :data:`UNKNOWN` have their own."""
         return np.searchsorted(np.cumsum(self.class_sizes), ids, "right")
 
+    def parts(self, ids: np.ndarray, by_class: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The part of each word that another word picks, where words have parts ``by_class``.
+
+        Parts are numbered through in the order of their words.
+        """
+        sizes, place = self.class_sizes, self.class_of(ids)
+        shift = offsets_of(by_class * sizes)[:-1] - offsets_of(sizes)[:-1] * by_class
+        return shift[place] + ids * by_class[place] + others % by_class[place]
+
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """The smoothed probability of a word with each count."""
         outcomes = self.class_sizes[UNKNOWN:].sum()

@@ -103,6 +103,17 @@ def test_probabilities_add_up_to_one_also_after_words_that_are_split(spark, as_i
         assert total == pytest.approx(1, abs=0.05)
 
 
+def test_scores_are_the_same_however_words_are_split(spark):
+    chance, words = Random(2), ["hot"] * 30 + ["warm"] * 10 + [f"w{n}" for n in range(90)]
+    lines = [" ".join(chance.choices(words, k=chance.randrange(20))) for _ in range(160)]
+    # Only one word ever follows "lone", so most of its heads are empty.
+    training = frame_of(spark, enumerate([*lines[:100], *["lone w1"] * 70]))
+    texts = frame_of(spark, enumerate([*lines, "new hot new", "lone w2 lone hot lone", None]))
+    whole, split = (TrigramModel.train(training, shard_size=size) for size in (2**20, 60))
+    assert whole._heads_by_class.max() == 1 and split._heads_by_class.max() > 5
+    assert_same_rows(split.score(texts), rows_of(whole.score(texts)))
+
+
 def test_scores_are_the_same_when_parcels_take_several_legs(spark, monkeypatch):
     documents = frame_of(spark, [(n, prose(n, 30)) for n in range(40)])
     direct = rows_of(TrigramModel.train(documents, shard_size=200).score(documents))
