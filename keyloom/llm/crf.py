personal_data_spans: score only windows that can hold a span

Symptom: personal_data_spans took 441 CPU seconds a GB on 0.51 GB, 399 of them in Python.
Evidence: Most of the profile was the network and its Viterbi bound, run on every window with all scores held at once, though a span is dropped afterwards unless it has an "@" or four digits outside a word.
Fix: Apply that condition before the network. The bound now holds for each window alone, and a text is scored whole if a possible span reaches a skipped window, so the spans are the same. Taggers with other kinds still score everything.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 364 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2555 -> 433 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 204 -> 113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -38,14 +38,24 @@ def loss_and_gradients(
 def may_be_inside(leads: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Where the best path can have another tag than 0, given each position's best lead over it.
 
-    A run of such tags must score more than tag 0 would in its place, or the path would drop it.
+    A run of such tags must score more than tag 0 would, both up to a position and from it on, or
+    the path would drop that part. Positions lie along the last axis, and may be a piece of a longer
+    sequence: the answer holds whatever comes before and after them.
     """
     relative = transitions - transitions[0, 0]
     staying = relative[1:, 1:].max()
-    entering_and_leaving = relative[0, 1:].max() + relative[1:, 0].max() - staying
-    gained = np.concatenate([[0], np.cumsum(leads + staying, dtype=float)])
-    best_run = np.maximum.accumulate(gained[:0:-1])[::-1] - np.minimum.accumulate(gained[:-1])
-    return best_run >= -entering_and_leaving
+    entering = np.full(leads.shape[-1], relative[0, 1:].max())
+    leaving = np.full(leads.shape[-1], relative[1:, 0].max())
+    # Inside a run and at the ends of a piece, any tag may be the neighbour, so the best one counts.
+    entering[0] = from_any = (relative[:, 1:] - relative[:, :1]).max()
+    leaving[-1] = to_any = (relative[1:] - relative[0]).max()
+
+    gains = np.ascontiguousarray(leads + staying)
+    after = gains.cumsum(axis=-1, dtype=float)
+    before = after - gains
+    best_start = np.maximum.accumulate(entering - before, axis=-1)
+    best_end = np.maximum.accumulate((after + leaving)[..., ::-1], axis=-1)[..., ::-1]
+    return (best_start + after >= staying - to_any) & (best_end - before >= staying - from_any)
 
 
 def best_tags(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Finding and masking personal data.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers in their strict forms. A
-bidirectional LSTM with CRF transitions reads every character too, and adds what they miss, such
-as phone numbers without a country code, mistyped card numbers and social security numbers.
+bidirectional LSTM with CRF transitions tags the characters too, and adds what they miss, such
+as phone numbers without a country code, mistyped card numbers and social security numbers. It is
+spared only the passages in which no span of any of its kinds could be plausible.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ from keyloom.llm.tasks import Kept, column, map_texts, unpacked
 
 # How many digits a span of the tagger must have to be what it is tagged as.
 _DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(10, 16), "ssn": range(9, 10)}
+_FURTHER_DIGITS = min(counts.start for counts in _DIGITS.values()) - 1
+# A plausible e-mail address or number overlaps a match: "@", or enough digits without a letter.
+_PLAUSIBLE_PLACE = re.compile(f"[0-9@](?:(?<=@)|(?:[^0-9A-Za-z]*+[0-9]){{{_FURTHER_DIGITS},}}+)")
 
 
 def train_tagger(
@@ -88,10 +93,11 @@ def _complete(spans: Sequence[Span] | None) -> list[Span]:
 
 
 def _find(texts: pa.Array, tagger: SpanTagger) -> tuple[list[list[Span]], list[list[Span]]]:
-    may_match = pc.match_substring_regex(texts, NEEDED_CHARACTER).to_pylist()
+    may_match = pc.match_substring_regex(texts, NEEDED_CHARACTER)
+    by_tagger = _tagged(texts, tagger, may_match)
     rank = [*KINDS, *tagger.kinds].index
     by_patterns, by_both = [], []
-    for value, is_searched, tagged in zip(texts, may_match, tagger.spans(texts)):
+    for value, is_searched, tagged in zip(texts, may_match.to_pylist(), by_tagger):
         text = value.as_py() if is_searched or tagged else ""
         sure = pattern_spans(text) if is_searched else []
         taken = bytearray(len(text))
@@ -103,6 +109,15 @@ def _find(texts: pa.Array, tagger: SpanTagger) -> tuple[list[list[Span]], list[l
     return by_patterns, by_both
 
 
+def _tagged(texts: pa.Array, tagger: SpanTagger, has_digit_or_at: pa.Array) -> list[list[Span]]:
+    """The tagger's spans of each text, but for some that :func:`_is_plausible` would turn down."""
+    # A span of a kind without a rule is plausible anywhere.
+    if set(tagger.kinds) - {"email", *_DIGITS}:
+        return tagger.spans(texts)
+    found = iter(tagger.spans(texts.filter(has_digit_or_at), touching=_PLAUSIBLE_PLACE))
+    return [next(found) if is_tagged else [] for is_tagged in has_digit_or_at.to_pylist()]
+
+
 def _is_plausible(text: str, kind: str, start: int, end: int) -> bool:
     if kind == "email":
         return "." in text[start + 1 : end].partition("@")[2]

@@ -7,8 +7,9 @@ so a span that lies across windows comes out in one piece.
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from keyloom.llm import crf
-from keyloom.llm.arrays import code_points, offsets_of, ranges, run_starts
+from keyloom.llm.arrays import code_points, offsets_of, owners_of, ranges, run_starts
 from keyloom.llm.bilstm import BiLstmCrf
 
 Span = tuple[str, int, int]
@@ -62,8 +63,12 @@ class SpanTagger:
         network = network.trained(symbols.reshape(tags.shape).T, tags.T, steps, 32, 0.02, seed)
         return cls(kinds, network)
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each text, which don't depend on the other texts."""
+    def spans(self, texts: pa.Array, touching: re.Pattern | None = None) -> list[list[Span]]:
+        """The spans of each text, which don't depend on the other texts.
+
+        With ``touching``, spans that overlap none of its matches may be left out, which saves
+        scoring the windows far from a match. The other spans are the same as without it.
+        """
         symbols, offsets = _symbols(texts)
         lengths, stride = np.diff(offsets), self.window - 2 * self.margin
         windows = -(-lengths // stride)
@@ -73,7 +78,11 @@ class SpanTagger:
             padded[place : place + end - start] = symbols[start:end]
         starts = np.repeat(places[:-1], windows) + ranges(np.zeros_like(windows), windows) * stride
 
-        at, scores = self._doubtful(padded, starts)
+        if touching is None:
+            at, scores = self._doubtful(padded, starts)
+        else:
+            matches = _matches(texts, touching, places + self.margin)
+            at, scores = self._doubtful_around(matches, padded, starts, owners_of(windows))
         text = np.searchsorted(places, at, "right") - 1
         inside = at - places[text] < lengths[text]
         text, at, scores = text[inside], (at - places[text])[inside], scores[inside]
@@ -92,14 +101,57 @@ class SpanTagger:
         """The positions that may be in a span, and their scores. Only they need Viterbi."""
         windows = sliding_window_view(padded, self.window)
         middle = slice(self.margin, self.window - self.margin)
-        scores = np.empty((middle.stop - middle.start, len(self.kinds) + 1, len(starts)), "f4")
+        places, kept = [starts[:0]], [np.empty((0, len(self.kinds) + 1), "f4")]
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            scores[..., part] = self.network.scores(windows[starts[part]].T)[middle]
-        leads = (scores[:, 1:].max(axis=1) - scores[:, 0]).T.ravel()
-        doubtful = np.flatnonzero(crf.may_be_inside(leads, self.network.transitions))
-        window, at = np.divmod(doubtful, len(scores))
-        return starts[window] + at, scores[at, :, window]
+            part = starts[first : first + _WINDOWS_AT_ONCE]
+            scores = self.network.scores(windows[part].T)[middle]
+            leads = (scores[:, 1:].max(axis=1) - scores[:, 0]).T
+            window, at = np.nonzero(crf.may_be_inside(leads, self.network.transitions))
+            places.append(part[window] + at)
+            kept.append(scores[at, :, window])
+        return np.concatenate(places), np.concatenate(kept)
+
+    def _doubtful_around(
+        self, matches: Iterable[slice], padded: np.ndarray, starts: np.ndarray, text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The whole stretches of :meth:`_doubtful` positions that overlap one of ``matches``.
+
+        The windows that see a match are scored first. If such a stretch runs up to another window,
+        the rest of its ``text`` is scored too, so that no path is decided on a part of its scores.
+        """
+        matched = np.zeros(len(padded), bool)
+        for match in matches:
+            matched[match] = True
+
+        def is_wanted(at: np.ndarray) -> np.ndarray:
+            stretch = run_starts(at - np.arange(len(at))).cumsum()
+            return np.isin(stretch, stretch[matched[at + self.margin]])
+
+        near = sliding_window_view(matched, self.window)[starts].any(axis=1)
+        at, scores = self._doubtful(padded, starts[near])
+        wanted = is_wanted(at)
+        neighbours = [starts - 1, starts + self.window - 2 * self.margin]
+        reached = ~near & np.isin(neighbours, at[wanted], kind="table").any(axis=0)
+        if reached.any():
+            rest = ~near & np.isin(text, text[reached])
+            at, scores = _merged(at, scores, *self._doubtful(padded, starts[rest]))
+            wanted = is_wanted(at)
+        return at[wanted], scores[wanted]
+
+
+def _matches(texts: pa.Array, pattern: re.Pattern, places: np.ndarray) -> Iterator[slice]:
+    """Where ``pattern`` matches, if the texts start at ``places``."""
+    for text, place in zip(texts, places.tolist()):
+        for match in pattern.finditer(text.as_py()):
+            yield slice(place + match.start(), place + match.end())
+
+
+def _merged(
+    at: np.ndarray, scores: np.ndarray, other_at: np.ndarray, other_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two sets of rising positions and their scores, as one."""
+    slots = np.searchsorted(at, other_at)
+    return np.insert(at, slots, other_at), np.insert(scores, slots, other_scores, axis=0)
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from keyloom.llm import crf, pii
 from keyloom.llm.bilstm import BiLstmCrf
 from keyloom.llm.pii_examples import training_examples
 from keyloom.llm.pii_patterns import pattern_spans
+from keyloom.llm.span_tagger import SpanTagger
 from keyloom.llm.spans import SPANS
 from tests.datasets import assert_same_rows
 from tests.llm.corpus import frame_of, odd_rows, prose
@@ -91,6 +92,17 @@ def test_viterbi_finds_the_best_of_all_paths_where_spans_may_be(seed):
     assert crf.best_tags(scores, lengths, transitions).tolist() == expected
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_piece_alone_tells_where_the_whole_path_may_be_inside(seed):
+    random = np.random.default_rng(seed)
+    transitions = random.normal(size=(3, 3)) + seed % 5 * np.eye(3)
+    scores = random.normal(size=(600, 3)) * 4 + [3, 0, 0]
+    tags = crf.best_tags(scores, np.array([600]), transitions)
+    leads = scores[:, 1:].max(axis=1) - scores[:, 0]
+    for length in (1, 2, 5, 600):
+        assert crf.may_be_inside(leads.reshape(-1, length), transitions).ravel()[tags > 0].all()
+
+
 def test_held_out_snippets_are_tagged_exactly(tagger):
     examples = training_examples([(prose(n, 80), []) for n in range(900, 920)], 1000, seed=7)
     found = tagger.spans(pa.array([text for text, _ in examples]))
@@ -104,6 +116,62 @@ def test_a_span_is_whole_wherever_the_windows_are_cut(tagger):
     assert tagger.spans(pa.array(texts)) == expected
 
 
+def test_only_windows_that_may_hold_a_plausible_span_are_scored(tagger, monkeypatch):
+    scored, scores = [], BiLstmCrf.scores
+
+    def counted(network, symbols):
+        scored.append(symbols.shape[1])
+        return scores(network, symbols)
+
+    monkeypatch.setattr(BiLstmCrf, "scores", counted)
+    filler = "see page 12 of part 3 and so on " * 100
+    texts = pa.array([prose(1, 500), filler, f"{filler}call 555-010-4477 or {filler}"])
+    assert pii._find(texts, tagger)[1] == [[], [], [("phone", 3205, 3217)]]
+    assert sum(scored) == 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_spans_that_touch_a_match_are_those_of_the_whole_text(tagger, seed):
+    # Random weights and tiny windows give spans that run on over many windows.
+    network = BiLstmCrf.untrained(tagger.network.embedding.shape[1], 3, 4, 4, seed)
+    network = replace(network, output=network.output * 2 ** (seed % 7))
+    erratic, random = SpanTagger(["a", "b"], network, window=8, margin=seed % 3), Random(seed)
+    pieces = ["@", *"7 .-xé😀" * 3, "word " * 4, "9" * 30, " " * 30]
+    texts = ["".join(random.choices(pieces, k=count)) for count in range(80)]
+    whole, around = (erratic.spans(pa.array(texts), each) for each in (None, re.compile("@")))
+    for text, every, some in zip(texts, whole, around, strict=True):
+        assert some == [span for span in every if span in some or "@" in text[span[1] : span[2]]]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*PIECES, *"7\n²"]), max_size=8).map("".join))
+def test_every_plausible_span_overlaps_a_plausible_place(text):
+    places = [match.span() for match in pii._PLAUSIBLE_PLACE.finditer(text)]
+    for start, end in itertools.combinations(range(len(text) + 1), 2):
+        if any(pii._is_plausible(text, kind, start, end) for kind in ("email", *pii._DIGITS)):
+            assert any(first < end and start < last for first, last in places)
+
+
+def test_a_kind_without_a_rule_is_found_in_texts_without_digits():
+    def example(number):
+        before = prose(number, 12)[: number % 30] + " "
+        return f"{before}PX#QR and so on", [("patient", len(before), len(before) + 5)]
+
+    text, spans = example(999)
+    tagger = SpanTagger.fit([example(number) for number in range(200)], steps=100)
+    assert pii._find(pa.array([text]), tagger)[1] == [spans]
+
+
+def test_null_empty_and_repeated_rows_keep_their_own_spans(spark, tagger):
+    call, phone = "call 555-010-4477 now", [("phone", 5, 17)]
+    rows = [(1, None, []), (2, call, phone), (2, call, phone), (2, "", []), (3, "page 7", [])]
+    rows += [(None, call, phone), (None, None, []), (4, "@", []), (5, " \n\0😀", [])]
+    documents = frame_of(spark, [row[:2] for row in rows]).coalesce(1)
+    found = pii.find_personal_data(documents, tagger, keep=["doc_id", "text"]).collect()
+    found = [(row.doc_id, row.text, list(map(tuple, row.spans))) for row in found]
+    assert sorted(found, key=repr) == sorted(rows, key=repr)
+
+
 def test_the_tagger_adds_to_the_patterns_and_leaves_other_numbers_alone(spark, tagger):
     masks = {
         "write to ann.lee@mail.example.com today": "write to [EMAIL] today",
