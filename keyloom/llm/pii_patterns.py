personal_data_spans: let the patterns skip ahead

Symptom: personal_data_spans still took 46 Python CPU seconds a GB on 0.51 GB, and the patterns were the largest item of its profile.
Evidence: The IP and e-mail patterns began with a look-behind, so they were tried at every character and took many times as long as the card and phone patterns.
Fix: Begin both with the character they need, and guard against restarts inside a long run after it. The matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 364 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2555 -> 433 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 204 -> 113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,10 +6,11 @@ import regex
 
 from keyloom.llm.span_tagger import Span
 
-# The look-behinds change no match. They keep the search from starting over inside a long run.
+# (*SKIP) and the look-behind change no match. They keep the search from starting over inside a long
+# run. No pattern begins with them, or it would be tried at every character of a text.
 _PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "email": r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }

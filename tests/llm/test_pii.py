@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm import crf, pii
+from keyloom.llm import crf, pii, pii_patterns
 from keyloom.llm.bilstm import BiLstmCrf
 from keyloom.llm.pii_examples import training_examples
 from keyloom.llm.pii_patterns import pattern_spans
@@ -56,6 +56,25 @@ def test_the_patterns_match_as_their_plain_forms_do(text):
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("", []),
+        ("a@b.c_d@e.f", [("email", 0, 5), ("email", 5, 11)]),
+        ("a@b@c.d @e.f g@", [("email", 2, 7)]),
+        ("1.2.3.4.5.6.7.8", [("ip", 0, 7), ("ip", 8, 15)]),
+        ("1234.2.3.4 ٣001.2.3.4", [("ip", 12, 21)]),
+    ],
+)
+def test_matches_may_adjoin_and_start_inside_no_failed_run(text, expected):
+    assert pattern_spans(text) == expected
+
+
+@pytest.mark.parametrize("kind", pii_patterns.KINDS)
+def test_a_pattern_begins_with_a_character_that_the_search_can_skip_to(kind):
+    assert pii_patterns._PATTERNS[kind].startswith(("[", r"\+"))
+
+
 def test_long_runs_take_the_patterns_no_long_time():
     assert pattern_spans("a" * 10**6 + " @ " + "7" * 10**6 + ".1.1.1") == []
 
